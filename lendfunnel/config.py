@@ -5,7 +5,7 @@ from __future__ import annotations
 import tomllib
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, fields, replace
-from datetime import date
+from datetime import date, timedelta
 
 APPLICATION_PAGES = (
     "error",
@@ -108,6 +108,13 @@ class Campaign:
         """The promoted products in display order."""
         return tuple(self.card_keys)
 
+    def month_end(self, months_back: int) -> date:
+        """The last day of the month that lies ``months_back`` (one or more) before the run's."""
+        day = self.run_date
+        for _ in range(months_back):
+            day = day.replace(day=1) - timedelta(days=1)
+        return day
+
     def as_of(self, run_date: date) -> Campaign:
         """The same campaign, reported up to another day."""
         return replace(self, run_date=run_date)

@@ -3,7 +3,8 @@
 The ``sql`` folder of each package defines its queries for the default campaign, in DuckDB's dialect
 and in the most literal way: pairs are joined, calendars are spelled out, and nothing is optimised.
 The tests hold the Spark jobs to these definitions. A file names the other files that it builds on
-in ``-- uses:`` lines.
+in ``-- uses:`` lines. There, ``name as of 2026-05-31`` provides ``earlier_name``: the same
+definition for another run date.
 """
 
 from __future__ import annotations
@@ -11,7 +12,9 @@ from __future__ import annotations
 from functools import cache
 from pathlib import Path
 
-_USES = "-- uses:"
+from lendfunnel.config import CAMPAIGN
+
+_USES, _AS_OF = "-- uses:", " as of "
 
 
 def definition(name: str) -> str:
@@ -21,6 +24,10 @@ def definition(name: str) -> str:
     def include(step: str) -> None:
         if step in steps:
             return
+        if _AS_OF in step:
+            step, run_date = step.split(_AS_OF)
+            steps[f"earlier_{step}"] = definition(step).replace(str(CAMPAIGN.run_date), run_date)
+            return
         text = _files()[step].read_text(encoding="utf-8")
         for line in text.splitlines():
             if line.startswith(_USES):

@@ -17,15 +17,20 @@ def month_key(day: str) -> str:
     return f"date_format({day}, 'yyyy-MM')"
 
 
-def month_id(day: str) -> str:
-    """A date's month as the number ``yyyymm``."""
-    return f"(year({day}) * 100 + month({day}))"
+def is_month_id(number: str) -> str:
+    """Whether a number names a month as ``yyyymm``, the way the seller snapshots do."""
+    return f"{number} BETWEEN 100001 AND 999912 AND {number} % 100 BETWEEN 1 AND 12"
+
+
+def next_month_id(number: str) -> str:
+    """The ``yyyymm`` number of the following month."""
+    return f"IF({number} % 100 = 12, {number} + 89, {number} + 1)"
 
 
 def month_from_id(number: str) -> str:
     """The first day of the month ``yyyymm``, or null if the number names no month."""
-    valid = f"{number} BETWEEN 100001 AND 999912 AND {number} % 100 BETWEEN 1 AND 12"
-    return f"IF({valid}, make_date(CAST({number} DIV 100 AS INT), {number} % 100, 1), NULL)"
+    first_day = f"make_date(CAST({number} DIV 100 AS INT), {number} % 100, 1)"
+    return f"IF({is_month_id(number)}, {first_day}, NULL)"
 
 
 def lookback_start(day: str) -> str:

@@ -83,10 +83,10 @@ def clicked_any(campaign: Campaign) -> str:
     return any_of(*(f"clicks_{product} != 0" for product in campaign.products))
 
 
-def clicked_products(activity: DataFrame, campaign: Campaign) -> DataFrame:
-    """Repeat each row per ``product`` clicked, with that product's ``clicks`` and ``depth``."""
+def clicked_products(activity: DataFrame, campaign: Campaign, *more: str) -> DataFrame:
+    """Repeat each row per ``product`` clicked, with that product's ``clicks`` and ``more``."""
     products = rows_of(
-        record(product=literal(product), clicks=f"clicks_{product}", depth=f"depth_{product}")
+        record(product=literal(product), **{name: f"{name}_{product}" for name in ("clicks", *more)})
         for product in campaign.products
     )
     return activity.where(clicked_any(campaign)).selectExpr("*", products).where("clicks != 0")
@@ -118,7 +118,7 @@ def audience(activity: DataFrame, campaign: Campaign) -> DataFrame:
 def application_depth(activity: DataFrame, campaign: Campaign, *keys: str) -> DataFrame:
     """The furthest ``step`` and ``path`` of each product both clicked and visited in a row."""
     return (
-        clicked_products(activity, campaign)
+        clicked_products(activity, campaign, "depth")
         .where("depth IS NOT NULL")
         .selectExpr(*SELLER_PRODUCT, *keys, *step_and_path("depth", campaign))
     )

@@ -25,7 +25,7 @@ def build_cubes(
     wanted = set(names)
     shared = []
     if wanted & {MONTHLY, COHORT}:
-        data = Datasets(data.sources, data.campaign, data.full_activity)
+        data = data.with_one_activity()
         shared.append(data.full_activity)
         if EXPOSURE in wanted:
             shared.append(data.campaign_sellers)

@@ -46,6 +46,10 @@ class Datasets:
         """The datasets over a folder of Parquet tables."""
         return cls(Sources.from_folder(spark, source_dir), campaign)
 
+    def with_one_activity(self) -> Datasets:
+        """The same datasets, all derived from ``full_activity``, so that caching it serves all."""
+        return Datasets(self.sources, self.campaign, self.full_activity)
+
     # What sellers did
 
     @cached_property

@@ -31,6 +31,7 @@ def eligible_offers(standing_offers: DataFrame, sellers: DataFrame) -> DataFrame
     return per_segment(
         standing_offers.join(sellers, SELLER_MONTH),
         *_OFFER_FACTS,
+        "created_date",
         "user_status",
         "amount_lc AS offer_lc",
         "amount_usd AS offer_usd",

@@ -26,7 +26,8 @@ def snapshot_rows(segments: DataFrame, units: DataFrame, campaign: Campaign) ->
     is_seller = f"cust_type = {literal(campaign.seller_type)} AS is_seller"
     is_online = f"unit = {literal(campaign.online_unit)} AS is_online"
     return stack(
-        segments.selectExpr(*keys, "segment", is_seller), units.selectExpr(*keys, is_online)
+        segments.selectExpr(*keys, "true AS is_segment_row", "segment", is_seller),
+        units.selectExpr(*keys, "false AS is_segment_row", is_online),
     ).where("cust_id IS NOT NULL")
 
 

@@ -61,9 +61,8 @@ class MissingSnapshotError(FileNotFoundError):
 def write_snapshot(cube: DataFrame, folder: Folder, name: str) -> None:
     """Replace a cube's snapshot: ordered JSON lines with explicit nulls and the month's name."""
     labelled = cube.selectExpr("*", f"{month_name('month')} AS month_name")
-    replacing(labelled.orderBy(*CUBES[name].order)).json(
-        (folder / name).path, ignoreNullFields=False
-    )
+    ordered = labelled.orderBy(*CUBES[name].order)
+    replacing(ordered).json((folder / name).path, ignoreNullFields=False)
 
 
 def read_snapshot(folder: Folder, name: str) -> DataFrame:
