@@ -12,7 +12,14 @@ from lendfunnel.functions.daysets import earliest_day, from_day
 from lendfunnel.functions.expressions import literal, record, rows_of
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.operators.slices import in_each_slice
-from lendfunnel.plans.activity import EVENT_MONTH, SELLER, own_product, seller_activity, timelines
+from lendfunnel.plans.activity import (
+    EVENT_MONTH,
+    SELLER,
+    own_product,
+    product_columns,
+    seller_activity,
+    timelines,
+)
 from lendfunnel.plans.attribution import OFFER
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import VISIT, is_event
@@ -74,7 +81,7 @@ def ordered_funnel(
         for stage, step in (("simulations", SIMULATOR_STEP), ("reviews", REVIEW_STEP))
         for product in campaign.products
     }
-    clicks = [f"clicks_{product}" for product in campaign.products]
+    clicks = product_columns("clicks", campaign)
     activity = seller_activity(events, campaign, more_days=visits)
     last_credits = summarize(
         credits.where(f"created_date <= {literal(campaign.run_date)}"),
@@ -103,7 +110,9 @@ def ordered_funnel(
     )
 
 
-def unique_sellers(journeys: DataFrame, touched_credits: DataFrame, campaign: Campaign) -> DataFrame:
+def unique_sellers(
+    journeys: DataFrame, touched_credits: DataFrame, campaign: Campaign
+) -> DataFrame:
     """The cohort funnel in distinct sellers, for every subtotal of site, month and product.
 
     A seller has a handful of journeys at most. They are gathered by seller before being repeated

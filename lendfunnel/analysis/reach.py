@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
-from lendfunnel.functions.expressions import array_of
+from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.operators.joins import until_superseded
 from lendfunnel.operators.spans import count_per_day
@@ -35,12 +35,11 @@ def rolling_reach(
     """
     keys = [*SELLER, "kind"]
     active_days = events.selectExpr(*keys, "event_date").distinct()
+    ages_out = "date_add(first_day, window_days - 1)"
     spans = (
-        until_superseded(active_days, keys, "event_date", f"date_add(event_date, {max(windows)})")
+        until_superseded(active_days, keys, "event_date", literal(campaign.run_date))
         .selectExpr("*", f"explode({array_of(windows)}) AS window_days")
-        .selectExpr(
-            "* EXCEPT (last_day)", "least(last_day, date_add(first_day, window_days - 1)) AS last_day"
-        )
+        .selectExpr("* EXCEPT (last_day)", f"least(last_day, {ages_out}) AS last_day")
     )
     series = {"site": campaign.sites, "kind": (VIEW, CLICK), "window_days": windows}
     return summarize(

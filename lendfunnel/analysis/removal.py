@@ -74,4 +74,5 @@ def _chance_to_win(campaign: Campaign, removed: str) -> str:
         transform({array_of([*campaign.products, WON])}, target ->
             IF(origin = {removed}, 0D, coalesce(chances[array(origin, target)], 0D))))"""
     bypass = "zip_with(line, m[k], (direct, onward) -> direct + line[k] * onward / (1 - m[k][k]))"
-    return f"reduce({array_of(range(n))}, {matrix}, (m, k) -> transform(m, line -> {bypass}))[{n}][{n}]"
+    solved = f"reduce({array_of(range(n))}, {matrix}, (m, k) -> transform(m, line -> {bypass}))"
+    return f"{solved}[{n}][{n}]"

@@ -53,14 +53,15 @@ def reach_subtotals(daily: DataFrame, campaign: Campaign) -> DataFrame:
 
 def clicker_overlap(clicks: DataFrame, campaign: Campaign) -> DataFrame:
     """Per site and pair of products, the sellers who clicked either and both, by theta sketches."""
+
+    def sketch(product: str) -> str:
+        return f"theta_sketch_agg(IF({is_event(CLICK, product)}, cust_id, NULL), {SKETCH_BITS})"
+
     every_site = clicks.sparkSession.sql(f"SELECT explode({array_of(campaign.sites)}) AS site")
     sketches = summarize(
         stack(clicks, every_site),
         ["site"],
-        **{
-            f"of_{name}": f"theta_sketch_agg(IF({is_event(CLICK, name)}, cust_id, NULL), {SKETCH_BITS})"
-            for name in campaign.products
-        },
+        **{f"of_{product}": sketch(product) for product in campaign.products},
     )
     pairs = rows_of(
         record(

@@ -14,5 +14,6 @@ WITH totals AS (
           SELECT false AS monthly, * FROM cohort_cube)
     GROUP BY ALL
 )
-SELECT *, monthly_offered = cohort_offered AND monthly_originated = cohort_originated AS counts_agree
+SELECT *,
+       monthly_offered = cohort_offered AND monthly_originated = cohort_originated AS counts_agree
 FROM totals

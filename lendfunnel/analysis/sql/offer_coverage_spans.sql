@@ -7,6 +7,7 @@ WITH spans AS (
           FROM live_offer_days)
     GROUP BY cust_id, site, run
 )
-SELECT *, (span_start - lag(span_end) OVER (PARTITION BY cust_id, site ORDER BY span_start) - 1)::INT
+SELECT *,
+       (span_start - lag(span_end) OVER (PARTITION BY cust_id, site ORDER BY span_start) - 1)::INT
           AS gap_days
 FROM spans

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from lendfunnel.functions.expressions import array_of, recode
+from lendfunnel.functions.expressions import recode
 
 # Seller segments and application stages. The leading digit makes them sort in business order.
 SEGMENT_LABELS = {"LONGTAIL": "1.LONGTAIL", "SMB": "2.SMB", "BIG SELLERS": "3.BIG SELLERS"}
@@ -45,7 +45,7 @@ def stage_label(step: str) -> str:
 
 def month_name(day: str) -> str:
     """The name of a date's month, or ``?`` without a date."""
-    return f"coalesce(element_at({array_of(MONTH_NAMES)}, month({day})), '?')"
+    return recode(f"month({day})", dict(enumerate(MONTH_NAMES, start=1)), "?")
 
 
 def without_sort_prefix(label: str) -> str:

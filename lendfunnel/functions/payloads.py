@@ -1,38 +1,60 @@
 """Strict reading of the JSON payloads in the tracking log.
 
-Spark's JSON functions accept single quotes and ignore whatever follows the first value. A payload
-is therefore parsed as the first element of ``[payload, null]``: that gives two elements only if the
-payload is exactly one well-formed value. A malformed payload gives null, never an error.
+Spark's JSON functions accept single quotes, ignore whatever follows the first value, and return
+what they could read of a damaged one. A payload is therefore parsed inside ``[payload, null]``, and
+counts only if that gives two elements and no damage. A malformed payload never raises an error.
 """
 
 from __future__ import annotations
 
-from lendfunnel.functions.expressions import all_of, any_of, literal
+import json
+import re
 
-_STRICT = "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false')"
+from lendfunnel.functions.expressions import all_of, any_of, literal, record
+
+_STRICT = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
+    " 'columnNameOfCorruptRecord', 'damage')"
+)
 _ESCAPE = literal("\\")
 
+_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+_PLAIN_MEMBER = rf"{_PLAIN_TEXT}:(?:{_PLAIN_TEXT}|0|[1-9][0-9]*+)"
+
 
 def payload_says(payload: str, key: str, text: str) -> str:
     """Whether a payload is a JSON object that holds ``text`` under a dotted key.
 
-    Only payloads that spell the text out, or contain an escape that might, are parsed.
+    Parsing is most of the cost of reading the log, so two cheaper tests come first. A payload that
+    neither spells the text out nor has an escape cannot hold it. One that is a compact, flat object
+    with that member certainly does.
     """
-    member = "STRING"
+    members, wanted = "STRING", literal(text)
     for name in reversed(key.split(".")):
-        member = f"STRUCT<{name}: {member}>"
+        members, wanted = f"STRUCT<{name}: {members}>", record(**{name: wanted})
+    intact = record(items=f"array({wanted}, NULL)", damage="CAST(NULL AS STRING)")
+    holds = [f"{parsed(payload, members)} = {intact}"]
+    if "." not in key:
+        holds.insert(0, f"{payload} RLIKE {literal(_flat_object_with(key, text))}")
     return all_of(
         any_of(f"contains({payload}, {literal(text)})", f"contains({payload}, {_ESCAPE})"),
-        f"{_framed(payload, member)}.{key} = array({literal(text)}, NULL)",
+        any_of(*holds),
     )
 
 
-def payload_members(payload: str, *names: str) -> str:
-    """A struct of top-level members as text, or null unless the payload is a JSON object."""
-    members = ", ".join(f"{name}: STRING" for name in names)
-    framed = _framed(payload, f"STRUCT<{members}>")
-    return f"IF(size({framed}) = 2, get({framed}, 0), NULL)"
+def parsed(payload: str, members: str) -> str:
+    """A payload read as the struct type ``members``, for ``object_in`` to judge."""
+    framed = f"""concat('{{"items":[', {payload}, ',null]}}')"""
+    return f"from_json({framed}, 'items ARRAY<{members}>, damage STRING', {_STRICT})"
+
+
+def object_in(result: str) -> str:
+    """The members of a parsed payload, or null unless the payload is a JSON object."""
+    intact = f"{result}.damage IS NULL AND size({result}.items) = 2"
+    return f"IF({intact}, get({result}.items, 0), NULL)"
 
 
-def _framed(payload: str, element: str) -> str:
-    return f"from_json(concat('[', {payload}, ',null]'), 'ARRAY<{element}>', {_STRICT})"
+def _flat_object_with(key: str, text: str) -> str:
+    name, value = re.escape(json.dumps(key)), re.escape(json.dumps(text))
+    other = f"(?!{name}){_PLAIN_MEMBER}"
+    return rf"\A\{{(?:{other},)*+{name}:{value}(?:,{other})*+\}}\z"

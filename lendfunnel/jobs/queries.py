@@ -92,7 +92,7 @@ def incremental_audience_merge(
 ) -> DataFrame:
     """Merge views and clicks into the touch table by month of arrival, and return the table."""
     table = TouchTable(output_folder(spark, output_dir, "touches"), campaign)
-    table.merge_months(Sources.from_folder(spark, source_dir))
+    table.catch_up(Sources.from_folder(spark, source_dir))
     return table.read()
 
 

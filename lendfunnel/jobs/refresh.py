@@ -15,13 +15,14 @@ from lendfunnel.jobs.tracking import read_loaded
 from lendfunnel.jobs.validation import checked_sources
 from lendfunnel.plans.cubes import build_cubes
 from lendfunnel.plans.datasets import Datasets
-from lendfunnel.reports.dashboards import PANELS, Reports, with_panels
+from lendfunnel.reports.dashboards import PANELS, SHARED_PANELS, Reports, with_panels
 from lendfunnel.runtime import concurrently
 from lendfunnel.sources.extract import write_extract
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.snapshots import CUBES, MONTHLY
 
-DASHBOARD_DATA = (*with_panels(PANELS), "penetration", "filter_options")
+DASHBOARD_DATA = (*with_panels(PANELS), *SHARED_PANELS)
+ALL_REPORTS = (*DASHBOARD_DATA, "sheet_summary")
 REPORTS_FOLDER = "reports"
 
 log = logging.getLogger(__name__)
@@ -72,7 +73,7 @@ def build_snapshots(data: Datasets, run: Run, names: Sequence[str] = tuple(CUBES
 
 def _write_reports(run: Run, output: Folder, campaign: Campaign, *, with_spreadsheet: bool) -> None:
     cubes = run.cubes()
-    names = (*DASHBOARD_DATA, "sheet_summary") if with_spreadsheet else DASHBOARD_DATA
+    names = ALL_REPORTS if with_spreadsheet else DASHBOARD_DATA
     reports = Reports(cubes, campaign)
     writes = [partial(reports.write, names, output / REPORTS_FOLDER, datetime.now(UTC))]
     if with_spreadsheet:

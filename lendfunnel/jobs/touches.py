@@ -2,17 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendfunnel.config import Campaign
-from lendfunnel.functions.dates import month_from_id, month_start
-from lendfunnel.functions.expressions import all_of, literal, one_of
+from lendfunnel.functions.dates import month_start
+from lendfunnel.functions.expressions import all_of, one_of
 from lendfunnel.functions.scope import in_period
 from lendfunnel.operators.grouping import stack, summarize
-from lendfunnel.plans.activity import SELLER_MONTH, audience
+from lendfunnel.plans.activity import SELLER_MONTH, audience, product_columns
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.sources.batches import BatchTable
 from lendfunnel.sources.folders import Folder
@@ -20,17 +17,19 @@ from lendfunnel.sources.tables import Sources
 
 # The two logs, each with the column that dates its events.
 _LOGS = {"tracks": "event_date", "card_clicks": "click_date"}
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 class TouchTable:
     """The stored touches, and the views and clicks that later batches may still complete.
 
-    A batch is applied once its touches are stored, so the table is its own record of progress.
+    A batch is numbered by its last ``loaded_ts``, in microseconds, and is applied once its touches
+    are stored. The table is thus its own record of how far the logs have been read.
     """
 
     def __init__(self, output: Folder, campaign: Campaign) -> None:
         self.campaign = campaign
-        self._clicks = [f"clicks_{product}" for product in campaign.products]
+        self._clicks = product_columns("clicks", campaign)
         day_sets = ", ".join(f"{name} bigint" for name in ("views", *self._clicks))
         self.seen = BatchTable(
             output / "seen", f"cust_id bigint, site string, month date, {day_sets}"
@@ -39,67 +38,66 @@ class TouchTable:
             output / "touches", "cust_id bigint, site string, product string, touch_date date"
         )
 
-    def merge_months(self, sources: Sources) -> None:
-        """Apply the logs by month of arrival, resuming after the last month applied.
+    def catch_up(self, sources: Sources) -> None:
+        """Apply the rows loaded since the last applied batch, one month of arrival at a time."""
+        applied = max(self.touches.batches(), default=None)
+        for batch in self._pending_batches(_loaded_between(sources, applied, None)):
+            self._merge(_loaded_between(sources, applied, batch), applied, batch)
+            applied = batch
 
-        A month is applied only once, so pass logs whose last month has ended. Use ``merge`` with
-        batch numbers of your own for shorter batches.
-        """
-        last_applied = max(self.touches.batches(), default=0)
-        for month in self._arrival_months(sources):
-            batch = month.year * 100 + month.month
-            if batch > last_applied:
-                arrived = {name: sources[name].where(_arrived_in(month)) for name in _LOGS}
-                self.merge(batch, sources.replacing(**arrived))
+    def read(self) -> DataFrame:
+        """All touches. ``added_in`` is the month of arrival of the batch that completed each."""
+        return self.touches.read().selectExpr(
+            "* EXCEPT (batch)", f"{_month_of(_moment('batch'))} AS added_in"
+        )
 
-    def merge(self, batch: int, arrived: Sources) -> None:
-        """Add the touches that a batch of ``tracks`` and ``card_clicks`` completes.
+    def _pending_batches(self, unread: Sources) -> list[int]:
+        """The last arrival of each month that brought events of the period."""
+        arrivals = stack(
+            *(
+                unread[name].where(in_period(day, self.campaign)).selectExpr("loaded_ts")
+                for name, day in _LOGS.items()
+            )
+        )
+        last = f"timestampdiff(MICROSECOND, {_EPOCH}, max(loaded_ts))"
+        months = summarize(arrivals, [_month_of("loaded_ts")], batch=last)
+        return sorted(month.batch for month in months.collect())
+
+    def _merge(self, arrived: Sources, applied: int | None, batch: int) -> None:
+        """Store a batch's activity, then the touches that it completes.
 
         Earlier batches are read in reduced form, and only for the months that this one is about.
         """
-        if self.touches.has(batch):
-            return
         activity = Datasets(arrived, self.campaign).card_activity
         self.seen.add(batch, activity.selectExpr(*self.seen.schema.names))
-        months = self.seen.read([batch]).agg(F.collect_set("month")).first()[0]
-        known = self.seen.read().where(one_of("month", months))
-        self.touches.add(batch, audience(self._not_yet_touched(known, batch), self.campaign))
-
-    def read(self) -> DataFrame:
-        """All touches. ``added_in`` is the month of arrival of the batch that completed each."""
-        return self.touches.read().selectExpr(
-            "* EXCEPT (batch)", f"{month_from_id('CAST(batch AS INT)')} AS added_in"
-        )
+        known = self.seen.read().where(one_of("month", self.seen.values_in(batch, "month")))
+        was_applied = "false" if applied is None else f"batch <= {applied}"
 
-    def _not_yet_touched(self, known: DataFrame, batch: int) -> DataFrame:
-        """All activity so far, less the click days that were touches before this batch."""
+        def untouched(clicks: str) -> str:
+            before = (f"bit_or(IF({was_applied}, {days}, 0L))" for days in (clicks, "views"))
+            return f"bit_or({clicks}) & ~({' & '.join(before)})"
 
-        def before(days: str) -> str:
-            return f"bit_or(IF(batch < {batch}, {days}, 0L))"
-
-        return summarize(
+        merged = summarize(
             known,
             SELLER_MONTH,
             views="bit_or(views)",
-            **{
-                days: f"bit_or({days}) & ~({before(days)} & {before('views')})"
-                for days in self._clicks
-            },
+            **{clicks: untouched(clicks) for clicks in self._clicks},
         )
+        self.touches.add(batch, audience(merged, self.campaign))
 
-    def _arrival_months(self, sources: Sources) -> list[date]:
-        arrivals = stack(
-            *(
-                sources[name].where(in_period(day, self.campaign)).selectExpr("loaded_ts")
-                for name, day in _LOGS.items()
-            )
-        )
-        month = month_start("CAST(loaded_ts AS DATE)")
-        return sorted(summarize(arrivals, [], months=f"collect_set({month})").first().months)
+
+def _loaded_between(sources: Sources, after: int | None, until: int | None) -> Sources:
+    bounds = [
+        f"loaded_ts {comparison} {_moment(f'{batch}L')}"
+        for comparison, batch in ((">", after), ("<=", until))
+        if batch is not None
+    ]
+    return sources.replacing(**{name: sources[name].where(all_of(*bounds)) for name in _LOGS})
+
+
+def _moment(batch: str) -> str:
+    return f"timestampadd(MICROSECOND, {batch}, {_EPOCH})"
 
 
-def _arrived_in(month: date) -> str:
-    return all_of(
-        f"loaded_ts >= CAST({literal(month)} AS TIMESTAMP_NTZ)",
-        f"loaded_ts < CAST(add_months({literal(month)}, 1) AS TIMESTAMP_NTZ)",
-    )
+def _month_of(moment: str) -> str:
+    return month_start(f"CAST({moment} AS DATE)")

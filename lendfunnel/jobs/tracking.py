@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendfunnel.functions.expressions import array_of, literal
-from lendfunnel.functions.payloads import payload_members
+from lendfunnel.functions.payloads import object_in, parsed
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import replacing
@@ -91,13 +91,13 @@ def load_summary(output: Folder, view_component: str, line_payload: str) -> Data
 def _decoded(tracks: DataFrame) -> DataFrame:
     """Add ``is_object`` and the two payload values. Only the rare credit line is parsed twice."""
     line_product = "get_json_object(event_data, '$.credit_line.product')"
-    return tracks.selectExpr(
-        "*", f"{payload_members('event_data', 'component_id', 'credit_line')} AS payload"
-    ).selectExpr(
-        "* EXCEPT (payload)",
-        "payload IS NOT NULL AS is_object",
-        "payload.component_id",
-        f"IF(payload.credit_line IS NULL, NULL, {line_product}) AS line_product",
+    members = parsed("event_data", "STRUCT<component_id: STRING, credit_line: STRING>")
+    payload = object_in("parsed")
+    return tracks.selectExpr("*", f"{members} AS parsed").selectExpr(
+        "* EXCEPT (parsed)",
+        f"{payload} IS NOT NULL AS is_object",
+        f"{payload}.component_id AS component_id",
+        f"IF({payload}.credit_line IS NULL, NULL, {line_product}) AS line_product",
     )
 
 

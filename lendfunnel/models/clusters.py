@@ -41,7 +41,7 @@ def cluster_sellers(counts: DataFrame, clusters: int = 5, starts: int = 3) -> Da
     """
     distinct = summarize(counts, COUNTS, sellers="count(*)")
     points = checkpointed(with_features(distinct, _POINT, "sellers"))
-    if points.isEmpty():
+    if points.count() < 2:
         return counts.selectExpr("*", "0 AS cluster")
     fits = concurrently(
         counts.sparkSession,

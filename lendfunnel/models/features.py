@@ -16,7 +16,13 @@ from lendfunnel.functions.expressions import literal
 from lendfunnel.functions.labels import NEW, OLD, user_class
 from lendfunnel.functions.scope import in_scope
 from lendfunnel.operators.grouping import stack
-from lendfunnel.plans.activity import SELLER, own_product, seller_activity, timelines
+from lendfunnel.plans.activity import (
+    SELLER,
+    own_product,
+    product_columns,
+    seller_activity,
+    timelines,
+)
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import is_event
 from lendfunnel.plans.universe_offers import is_renewal
@@ -43,7 +49,7 @@ def history_activity(data: Datasets) -> DataFrame:
 
 def with_history(offers: DataFrame, activity: DataFrame, campaign: Campaign) -> DataFrame:
     """Add the seller's timeline, and their days with views, clicks and credits before the offer."""
-    clicks = [f"clicks_{product}" for product in campaign.products]
+    clicks = product_columns("clicks", campaign)
     counted = {
         "past_views": "m.views",
         "past_clicks": f"({' | '.join(f'm.{column}' for column in clicks)})",
@@ -51,10 +57,8 @@ def with_history(offers: DataFrame, activity: DataFrame, campaign: Campaign) ->
         "past_credits": "m.credits",
     }
     joined = offers.join(timelines(activity, ["views", "credits", *clicks]), SELLER, "left")
-    return joined.selectExpr(
-        "*",
-        *(f"{days_around_offer(days, -HISTORY_DAYS, 0)} AS {name}" for name, days in counted.items()),
-    )
+    past = (f"{days_around_offer(counted[name], -HISTORY_DAYS, 0)} AS {name}" for name in counted)
+    return joined.selectExpr("*", *past)
 
 
 def days_around_offer(days: str, first: int, end: int) -> str:

@@ -26,15 +26,11 @@ class Filter:
     choices: Sequence[str] | None = None
 
     def passed(self) -> str:
-        """A generator of the choices that a row passes."""
-        offered = (
-            f"{self.value} IS NOT NULL"
-            if self.choices is None
-            else one_of(self.value, self.choices)
-        )
-        everything = literal(ALL)
-        choices = f"IF({offered}, array({self.value}, {everything}), array({everything}))"
-        return f"explode({choices}) AS {self.name}"
+        """The array of choices that a row passes."""
+        is_choice = f"{self.value} IS NOT NULL"
+        if self.choices is not None:
+            is_choice = one_of(self.value, self.choices)
+        return f"IF({is_choice}, array({self.value}, {literal(ALL)}), array({literal(ALL)}))"
 
     def offered(self) -> str:
         """Aggregate: all choices."""
@@ -44,7 +40,7 @@ class Filter:
 
 def in_each_slice(rows: DataFrame, filters: Sequence[Filter], *columns: str) -> DataFrame:
     """Repeat ``columns`` for every combination of choices that their row passes."""
-    return rows.selectExpr(*(choice.passed() for choice in filters), *columns)
+    return _combinations(_with_choices(rows, filters, columns), filters)
 
 
 def slice_totals(
@@ -52,14 +48,16 @@ def slice_totals(
 ) -> DataFrame:
     """Sum measures for each combination of choices, counting nulls as zero.
 
-    With ``dense``, combinations that no row passes are present too, as zeros.
+    With ``dense``, an empty row that passes every choice makes all combinations appear.
     """
-    names = [choice.name for choice in filters]
-    rows = in_each_slice(cube, filters, *(f"{value} AS {name}" for name, value in measures.items()))
+    rows = _with_choices(cube, filters, [f"{value} AS {name}" for name, value in measures.items()])
     if dense:
-        offered = summarize(cube, [], **{choice.name: choice.offered() for choice in filters})
-        rows = stack(rows, offered.selectExpr(*(f"explode({name}) AS {name}" for name in names)))
-    return summarize(rows, names, **{name: f"coalesce(sum({name}), 0L)" for name in measures})
+        rows = stack(rows, summarize(cube, [], **{each.name: each.offered() for each in filters}))
+    return summarize(
+        _combinations(rows, filters),
+        [each.name for each in filters],
+        **{name: f"coalesce(sum({name}), 0L)" for name in measures},
+    )
 
 
 def select_slice(rows: DataFrame, /, **choices: Value) -> DataFrame:
@@ -71,3 +69,14 @@ def select_slice(rows: DataFrame, /, **choices: Value) -> DataFrame:
 def unfiltered(slices: DataFrame, *names: str) -> DataFrame:
     """The slices that leave the named filters at ALL, without those columns."""
     return select_slice(slices, **dict.fromkeys(names, ALL)).drop(*names)
+
+
+def _with_choices(rows: DataFrame, filters: Sequence[Filter], columns: Sequence[str]) -> DataFrame:
+    return rows.selectExpr(*(f"{each.passed()} AS {each.name}" for each in filters), *columns)
+
+
+def _combinations(rows: DataFrame, filters: Sequence[Filter]) -> DataFrame:
+    names = [each.name for each in filters]
+    return rows.selectExpr(
+        *(f"explode({name}) AS {name}" for name in names), f"* EXCEPT ({', '.join(names)})"
+    )

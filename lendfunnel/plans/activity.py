@@ -63,8 +63,8 @@ def over_period(activity: DataFrame, campaign: Campaign) -> DataFrame:
         activity,
         SELLER,
         views="bit_or(views)",
-        **{f"clicks_{product}": f"bit_or(clicks_{product})" for product in campaign.products},
-        **{f"depth_{product}": f"max(depth_{product})" for product in campaign.products},
+        **{clicks: f"bit_or({clicks})" for clicks in product_columns("clicks", campaign)},
+        **{depth: f"max({depth})" for depth in product_columns("depth", campaign)},
     )
 
 
@@ -73,6 +73,11 @@ def timelines(activity: DataFrame, columns: Sequence[str]) -> DataFrame:
     return summarize(activity, SELLER, months=f"collect_list(struct(month, {', '.join(columns)}))")
 
 
+def product_columns(prefix: str, campaign: Campaign) -> list[str]:
+    """The columns ``<prefix>_<product>`` of all products."""
+    return [f"{prefix}_{product}" for product in campaign.products]
+
+
 def own_product(prefix: str, campaign: Campaign) -> str:
     """The column ``<prefix>_<product>`` that belongs to the row's own ``product``."""
     return choose("product", {product: f"{prefix}_{product}" for product in campaign.products})
@@ -80,13 +85,14 @@ def own_product(prefix: str, campaign: Campaign) -> str:
 
 def clicked_any(campaign: Campaign) -> str:
     """Whether an activity row has a click on any product."""
-    return any_of(*(f"clicks_{product} != 0" for product in campaign.products))
+    return any_of(*(f"{clicks} != 0" for clicks in product_columns("clicks", campaign)))
 
 
 def clicked_products(activity: DataFrame, campaign: Campaign, *more: str) -> DataFrame:
     """Repeat each row per ``product`` clicked, with that product's ``clicks`` and ``more``."""
+    columns = ["clicks", *more]
     products = rows_of(
-        record(product=literal(product), **{name: f"{name}_{product}" for name in ("clicks", *more)})
+        record(product=literal(product), **{name: f"{name}_{product}" for name in columns})
         for product in campaign.products
     )
     return activity.where(clicked_any(campaign)).selectExpr("*", products).where("clicks != 0")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from contextlib import ExitStack
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -19,25 +20,37 @@ def build_cubes(
 ) -> dict[str, Stored]:
     """Hand each named cube to ``store``, which must write it, and return what ``store`` returns.
 
-    Whatever is needed more than once is cached until the last cube is stored, so each log is
-    scanned once however many cubes are built.
+    What the cubes share is cached until they are stored, so each log is scanned once however many
+    cubes are built. The universe shares nothing with the funnel cubes and is built beside them.
     """
-    wanted = set(names)
-    shared = []
-    if wanted & {MONTHLY, COHORT}:
+    if {MONTHLY, COHORT} & set(names):
         data = data.with_one_activity()
-        shared.append(data.full_activity)
-        if EXPOSURE in wanted:
-            shared.append(data.campaign_sellers)
-    if wanted >= {MONTHLY, COHORT}:
-        shared += [data.eligible_offers, data.touched_credits]
-    if UNIVERSE in wanted:
-        shared.append(data.sellers_ever)
-    with persisted(*shared):
-        stored = concurrently(data.spark, lambda name: store(name, getattr(data, name)), names)
-    return dict(zip(names, stored))
+
+    def build(group: Sequence[str]) -> dict[str, Stored]:
+        with ExitStack() as cached:
+            for dataset in _shared_datasets(set(group)):
+                cached.enter_context(persisted(getattr(data, dataset)))
+            stored = concurrently(data.spark, lambda name: store(name, getattr(data, name)), group)
+        return dict(zip(group, stored))
+
+    groups = [[n for n in names if n != UNIVERSE], [n for n in names if n == UNIVERSE]]
+    funnel, universe = concurrently(data.spark, build, groups)
+    return funnel | universe
 
 
 def computed_cubes(data: Datasets, *names: str) -> dict[str, DataFrame]:
     """The named cubes, computed once so that reports can read them repeatedly."""
     return build_cubes(data, names, lambda _, cube: checkpointed(cube))
+
+
+def _shared_datasets(cubes: set[str]) -> list[str]:
+    """The datasets that a set of cubes reads more than once, upstream first."""
+    from_offers = len(cubes & {MONTHLY, COHORT})
+    reused = {
+        "full_activity": from_offers > 0,
+        "campaign_sellers": from_offers > 0 and EXPOSURE in cubes,
+        "eligible_offers": from_offers > 1,
+        "touched_credits": from_offers > 1,
+        "sellers_ever": UNIVERSE in cubes,
+    }
+    return [dataset for dataset, is_reused in reused.items() if is_reused]

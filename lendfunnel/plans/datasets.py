@@ -10,6 +10,7 @@ from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.functions.expressions import one_of
 from lendfunnel.functions.scope import month_id_in_period
 from lendfunnel.operators.grouping import stack
+from lendfunnel.operators.joins import has_hot_key
 from lendfunnel.plans import (
     activity,
     attribution,
@@ -145,17 +146,22 @@ class Datasets:
     def cohort_journeys(self) -> DataFrame:
         return funnel.cohort_journeys(self.eligible_offers, self.full_activity, self.campaign)
 
+    @cached_property
+    def has_hot_offer(self) -> bool:
+        """Whether one offer id, such as a placeholder, is on too many credits for a single task."""
+        return has_hot_key(self.promoted_credits, attribution.OFFER)
+
     @cached_property
     def offer_outcomes(self) -> DataFrame:
-        return funnel.offer_outcomes(
-            self.cohort_journeys, self.sources["entities"], self.attributed_credits
-        )
+        journeys = funnel.with_entity_type(self.cohort_journeys, self.sources["entities"])
+        return funnel.with_credits(journeys, self.attributed_credits, hot_offer=self.has_hot_offer)
 
     @cached_property
     def monthly_cube(self) -> DataFrame:
-        return funnel.monthly_cube(
-            self.eligible_offers, self.full_activity, self.touched_credits, self.campaign
-        )
+        journeys = funnel.monthly_journeys(self.eligible_offers, self.full_activity, self.campaign)
+        credits = attribution.attributed_credits(self.touched_credits, with_first_credit=False)
+        outcomes = funnel.with_credits(journeys, credits, hot_offer=self.has_hot_offer)
+        return funnel.monthly_cube(outcomes, self.campaign)
 
     @cached_property
     def exposure_cube(self) -> DataFrame:

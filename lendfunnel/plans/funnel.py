@@ -17,9 +17,9 @@ from lendfunnel.functions.expressions import literal, record, rows_of
 from lendfunnel.functions.labels import stage_label
 from lendfunnel.functions.money import whole_sum
 from lendfunnel.operators.grouping import summarize
-from lendfunnel.operators.joins import left_join_many
+from lendfunnel.operators.joins import left_join
 from lendfunnel.plans.activity import SELLER, SELLER_MONTH, clicked_any, over_period, own_product
-from lendfunnel.plans.attribution import OFFER, attributed_credits
+from lendfunnel.plans.attribution import OFFER
 from lendfunnel.plans.sellers import per_segment
 
 _OFFER_FACTS = ["offer_id", "cust_id", "site", "month", "product"]
@@ -38,15 +38,11 @@ def eligible_offers(standing_offers: DataFrame, sellers: DataFrame) -> DataFrame
     )
 
 
-def monthly_cube(
-    offers: DataFrame, activity: DataFrame, touched_credits: DataFrame, campaign: Campaign
-) -> DataFrame:
-    """Eligible offers by the depth reached in their month, with their attributed credits."""
-    journeys = offers.join(activity.where(clicked_any(campaign)), SELLER_MONTH, "left").selectExpr(
+def monthly_journeys(offers: DataFrame, activity: DataFrame, campaign: Campaign) -> DataFrame:
+    """Eligible offers with the ``depth`` reached in their own month."""
+    return offers.join(activity.where(clicked_any(campaign)), SELLER_MONTH, "left").selectExpr(
         *_ELIGIBLE_OFFER, "user_status", _depth_if_clicked(campaign)
     )
-    credits = attributed_credits(touched_credits, with_first_credit=False)
-    return _cube(with_credits(journeys, credits), ["user_status"], campaign)
 
 
 def cohort_journeys(offers: DataFrame, activity: DataFrame, campaign: Campaign) -> DataFrame:
@@ -59,22 +55,26 @@ def cohort_journeys(offers: DataFrame, activity: DataFrame, campaign: Campaign)
     )
 
 
-def offer_outcomes(journeys: DataFrame, entities: DataFrame, credits: DataFrame) -> DataFrame:
-    """Cohort journeys with their ``entity_type``, once per attributed credit."""
-    typed = journeys.join(entities.selectExpr("cust_id", "entity_type"), "cust_id", "left")
-    return with_credits(typed, credits)
+def with_entity_type(journeys: DataFrame, entities: DataFrame) -> DataFrame:
+    """Add whether each offer's customer is a person or a company, if known."""
+    return journeys.join(entities.selectExpr("cust_id", "entity_type"), "cust_id", "left")
 
 
-def with_credits(journeys: DataFrame, credits: DataFrame) -> DataFrame:
-    """Repeat each offer per attributed credit. ``credit_cust_id`` is null if it has none."""
+def with_credits(journeys: DataFrame, credits: DataFrame, *, hot_offer: bool) -> DataFrame:
+    """The *outcomes*: each offer once per attributed credit, or with a null ``credit_cust_id``."""
     renamed = credits.drop("product").withColumnsRenamed(
         {"cust_id": "credit_cust_id", "amount_lc": "credit_lc", "amount_usd": "credit_usd"}
     )
-    return left_join_many(journeys, renamed, OFFER)
+    return left_join(journeys, renamed, OFFER, hot_right=hot_offer)
+
+
+def monthly_cube(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
+    """Monthly outcomes by month of the offer, depth and the offer's user status."""
+    return _cube(outcomes, ["user_status"], campaign)
 
 
 def cohort_cube(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
-    """Offer outcomes by month of the offer, depth, first-credit flag and entity type."""
+    """Cohort outcomes by month of the offer, depth, first-credit flag and entity type."""
     return _cube(
         outcomes,
         ["first_credit", "entity_type"],

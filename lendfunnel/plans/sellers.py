@@ -32,7 +32,7 @@ def snapshot_rows(segments: DataFrame, units: DataFrame, campaign: Campaign) ->
 
 
 def eligible_months(snapshots: DataFrame) -> DataFrame:
-    """Each eligible ``cust_id``, ``site`` and ``month``, with its ``pairs`` in all and by segment."""
+    """Each eligible ``cust_id``, ``site`` and ``month``, with ``pairs`` in all and by segment."""
     by_segment = {
         _pairs_of(segment): f"count_if(segment = {literal(segment)}) * count_if(is_online)"
         for segment in SEGMENT_LABELS

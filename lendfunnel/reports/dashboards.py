@@ -18,26 +18,28 @@ from lendfunnel.sources.snapshots import COHORT, EXPOSURE, MONTHLY, UNIVERSE
 
 # Each dashboard is a report of headline figures, stored together with these panels.
 PANELS = {
-    "monthly_dashboard": (
-        "monthly_funnel",
-        "insights",
-        "monthly_largest_drop",
-        "product_mix",
-        "monthly_detail",
-    ),
+    "monthly_dashboard": ("monthly_funnel", "insights", "product_mix", "monthly_detail"),
     "origination_dashboard": ("origination_funnel", "product_mix"),
     "cohort_dashboard": (
         "cohort_funnel",
-        "cohort_insights",
         "largest_drop",
         "new_user_share",
         "origination_trend",
-        "cohort_product_mix",
         "cohort_detail",
     ),
     "placement_dashboard": ("placement_funnel", "stacked_evolution"),
     "new_old_dashboard": (),
 }
+# Further panels, which a refresh stores once for whichever dashboards show them.
+SHARED_PANELS = (
+    "penetration",
+    "filter_options",
+    "site_comparison",
+    "monthly_largest_drop",
+    "stage_conversion",
+    "cohort_insights",
+    "cohort_product_mix",
+)
 
 
 class Reports:
@@ -58,7 +60,7 @@ class Reports:
 
         if len(names) > 1:
             shared = {MONTHLY: "monthly_slices", COHORT: "placement_slices"}
-            concurrently(folder.spark, keep, [shared[cube] for cube in shared if cube in self.cubes])
+            concurrently(folder.spark, keep, [shared[cube] for cube in shared.keys() & self.cubes])
         concurrently(folder.spark, write, names)
 
     @cached_property

@@ -26,6 +26,9 @@ def build_session(name: str = "lendfunnel") -> SparkSession:
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        # A refresh generates several hundred classes, many of them more than once.
+        .config("spark.sql.codegen.cache.maxEntries", "1000")
         .getOrCreate()
     )
 
@@ -49,15 +52,19 @@ def checkpointed(rows: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def persisted(*datasets: DataFrame) -> Iterator[None]:
-    """Cache datasets for the length of a block. Lost partitions are recomputed from lineage."""
-    for dataset in datasets:
-        dataset.persist()
+def persisted(rows: DataFrame) -> Iterator[None]:
+    """Cache rows for the length of a block. Lost partitions are recomputed from lineage.
+
+    The cache starts to fill at once, while the block is still planning what reads it. If that
+    fails, the block's own action meets the same error.
+    """
+    rows.persist()
     try:
-        yield
+        with ThreadPoolExecutor(1) as background:
+            background.submit(inheritable_thread_target(rows.sparkSession)(rows.isEmpty))
+            yield
     finally:
-        for dataset in reversed(datasets):
-            dataset.unpersist()
+        rows.unpersist()
 
 
 def concurrently(

@@ -7,11 +7,12 @@ order, and adding one again changes nothing, so a job that stops anywhere can si
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import LongType, StructField, StructType
 
-from lendfunnel.operators.grouping import first_per_key
+from lendfunnel.operators.grouping import first_per_key, summarize
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import is_complete, replacing
 
@@ -24,16 +25,18 @@ class BatchTable:
     def __init__(self, folder: Folder, schema: StructType | str) -> None:
         self.folder = folder
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self._complete: set[int] = set()
 
     def batches(self) -> list[int]:
-        """The complete batches in ascending order. Only the last folder can be unfinished."""
+        """The complete batches in ascending order."""
         names = [name for name in self.folder.names() if name.startswith(_PREFIX)]
-        found = sorted(int(name.removeprefix(_PREFIX)) for name in names)
-        return found[:-1] if found and not self.has(found[-1]) else found
+        return sorted(filter(self.has, (int(name.removeprefix(_PREFIX)) for name in names)))
 
     def has(self, batch: int) -> bool:
-        """Whether a batch is complete."""
-        return is_complete(self._folder_of(batch))
+        """Whether a batch is complete. One that is stays so, and is not looked up again."""
+        if batch not in self._complete and is_complete(self._folder_of(batch)):
+            self._complete.add(batch)
+        return batch in self._complete
 
     def add(self, batch: int, rows: DataFrame) -> None:
         """Store a batch, unless it is complete already."""
@@ -58,6 +61,10 @@ class BatchTable:
             .parquet(self.folder.path)
         )
 
+    def values_in(self, batch: int, column: str) -> list[Any]:
+        """The distinct values in one batch of a column that has few, such as the month."""
+        return summarize(self.read([batch]), [], found=f"collect_set({column})").first().found
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a table in which each batch replaces the one before."""
         earlier = [batch for batch in self.batches() if before is None or batch < before]
@@ -75,7 +82,7 @@ class UpsertTable(BatchTable):
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType, keys: Sequence[str], compact_every: int = 24
+        self, folder: Folder, schema: StructType | str, keys: Sequence[str], compact_every: int = 24
     ) -> None:
         super().__init__(folder / "changes", schema)
         self.compacted = BatchTable(folder / "compacted", schema)

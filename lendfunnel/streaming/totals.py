@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from lendfunnel.functions.expressions import one_of
 from lendfunnel.operators.grouping import stack, summarize
-from lendfunnel.plans.activity import SELLER_MONTH
+from lendfunnel.plans.activity import SELLER_MONTH, product_columns
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.funnel import exposure_cube
 from lendfunnel.plans.universe_lending import card_originations
@@ -45,7 +45,7 @@ def daily_reach_job(data: Datasets, output: Folder) -> StreamJob:
 
 def exposure_cube_job(data: Datasets, output: Folder) -> StreamJob:
     """Keep the exposure cube, from streams of views and clicks and the static seller snapshots."""
-    clicks = [f"clicks_{product}" for product in data.campaign.products]
+    clicks = product_columns("clicks", data.campaign)
     sellers = data.campaign_sellers
     return _monthly_totals_job(
         "exposure_cube",
@@ -81,8 +81,7 @@ def _monthly_totals_job(
     totals = BatchTable(output / name, total(sellers.read([]), "true").schema)
 
     def recount(batch: int) -> None:
-        changed = summarize(sellers.read([batch]), [], months="collect_set(month)").first().months
-        is_changed = one_of("month", changed)
+        is_changed = one_of("month", sellers.values_in(batch, "month"))
         unchanged = totals.latest(before=batch).where(f"NOT {is_changed}")
         totals.add(batch, stack(unchanged, total(sellers.current().where(is_changed), is_changed)))
 

@@ -19,6 +19,12 @@ def database(source_dir):
     return connection
 
 
+def defined_rows(name, source_dir, columns):
+    """Some columns of a SQL definition's result, as sorted tuples."""
+    with database(source_dir) as connection:
+        return in_order(connection.sql(f"SELECT {columns} FROM ({definition(name)})").fetchall())
+
+
 def rows(frame, *columns):
     """A result as sorted tuples, optionally of some columns only."""
     chosen = frame.select(*columns) if columns else frame
