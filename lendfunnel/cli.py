@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from lendfunnel.catalog import named_queries
 from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.jobs.refresh import ALL_REPORTS, REPORTS_FOLDER, refresh
+from lendfunnel.jobs.runs import Run
 from lendfunnel.operators.slices import select_slice
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.reports.dashboards import Reports
 from lendfunnel.runtime import build_session
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import read_report
@@ -54,8 +56,13 @@ def _query(options: argparse.Namespace) -> None:
 
 
 def _show(options: argparse.Namespace) -> None:
-    reports = Folder(build_session(), options.output) / REPORTS_FOLDER
-    _present(read_report(reports, options.name), options)
+    output = Folder(build_session(), options.output)
+    if options.within:
+        run = Run.published(output)
+        reports = Reports(run.cubes(), run.campaign).within(**dict(options.within))
+        _present(getattr(reports, options.name)(), options)
+    else:
+        _present(read_report(output / REPORTS_FOLDER, options.name), options)
 
 
 def _stream(options: argparse.Namespace) -> None:
@@ -64,8 +71,8 @@ def _stream(options: argparse.Namespace) -> None:
     sources = live_sources(spark, options.source, streamed, options.max_files)
     job = build(Datasets(sources, _campaign(options)), Folder(spark, options.output))
     if options.every:
-        job.follow(options.every)
-        spark.streams.awaitAnyTermination()
+        with job.following(options.every):
+            spark.streams.awaitAnyTermination()
     else:
         _present(job.catch_up(), options)
 
@@ -120,6 +127,13 @@ def _parser() -> argparse.ArgumentParser:
     command = commands.add_parser("show", parents=[rows], help="print a slice of a stored report")
     command.add_argument("name", choices=ALL_REPORTS, metavar="REPORT")
     command.add_argument("--output", required=True, help="output folder of a refresh")
+    command.add_argument(
+        "--within",
+        type=_condition,
+        nargs="+",
+        metavar="FILTER=VALUE",
+        help="compute the report anew from this part of the published cubes",
+    )
     command.set_defaults(command=_show)
 
     command = commands.add_parser("query", parents=[settings, rows], help="run a named query")

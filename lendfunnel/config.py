@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import json
 import tomllib
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field, fields, replace
+from dataclasses import asdict, dataclass, field, fields, replace
 from datetime import date, timedelta
+from typing import Any
 
 APPLICATION_PAGES = (
     "error",
@@ -119,15 +121,29 @@ class Campaign:
         """The same campaign, reported up to another day."""
         return replace(self, run_date=run_date)
 
+    def settings(self) -> dict[str, Any]:
+        """All settings as plain JSON values, for recording what a stored result was built with."""
+        return json.loads(json.dumps(asdict(self), default=date.isoformat))
+
+    @classmethod
+    def from_settings(cls, settings: Mapping[str, Any]) -> Campaign:
+        """The defaults, overridden by settings in which dates may be ISO text."""
+        defaults = {setting.name: setting.default for setting in fields(cls)}
+        unknown = sorted(settings.keys() - defaults.keys())
+        if unknown:
+            raise ValueError(f"unknown campaign settings: {', '.join(unknown)}")
+        days = {
+            name: date.fromisoformat(str(value))
+            for name, value in settings.items()
+            if isinstance(defaults[name], date)
+        }
+        return cls(**{**settings, **days})
+
     @classmethod
     def from_toml(cls, path: str) -> Campaign:
         """Read a file whose top-level keys override the defaults."""
         with open(path, "rb") as file:
-            settings = tomllib.load(file)
-        unknown = sorted(settings.keys() - {setting.name for setting in fields(cls)})
-        if unknown:
-            raise ValueError(f"unknown campaign settings in {path}: {', '.join(unknown)}")
-        return cls(**settings)
+            return cls.from_settings(tomllib.load(file))
 
 
 CAMPAIGN = Campaign()

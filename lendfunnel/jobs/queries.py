@@ -120,7 +120,7 @@ def _as_published(output: Folder, phase: str) -> DataFrame:
     return controls.cube_sizes(run.cubes()).selectExpr(
         f"{literal(phase)} AS phase",
         "dataset",
-        f"{literal(run.run_date)} AS run_date",
+        f"{literal(run.campaign.run_date)} AS run_date",
         "cube_rows",
         "sellers",
     )

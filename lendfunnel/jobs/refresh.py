@@ -43,23 +43,23 @@ def refresh(
     Every run covers the whole period, which is how late rows get counted. Calling it again after a
     failure builds only what the failed run had not finished.
 
-    With ``replay``, no source is read: the dashboards are rebuilt from the published snapshots,
-    and snapshots, extract and summary stay as they are. ``tracking_dir`` names a loaded tracking
-    log to read in place of the raw one.
+    With ``replay``, no source is read: the dashboards are rebuilt from the published snapshots and
+    the settings recorded with them, while snapshots, extract and summary stay as they are.
+    ``tracking_dir`` names a loaded tracking log to read in place of the raw one.
     """
     output = Folder(spark, output_dir)
-    campaign = campaign.as_of(run_date)
     if replay:
         run = Run.published(output)
-        _write_reports(run, output, campaign, with_spreadsheet=False)
+        _write_reports(run, output, with_spreadsheet=False)
     else:
+        campaign = campaign.as_of(run_date)
         sources = checked_sources(spark, source_dir)
         if tracking_dir:
             sources = sources.replacing(tracks=read_loaded(Folder(spark, tracking_dir)))
         run = Run.start(output, source_dir, campaign)
         build_snapshots(Datasets(sources, campaign), run)
         run.publish()
-        _write_reports(run, output, campaign, with_spreadsheet=True)
+        _write_reports(run, output, with_spreadsheet=True)
         run.close()
     for name, rows in run.row_counts().items():
         log.info("%s: %d rows", name, rows)
@@ -71,10 +71,10 @@ def build_snapshots(data: Datasets, run: Run, names: Sequence[str] = tuple(CUBES
     build_cubes(data, [name for name in run.unfinished() if name in names], run.store)
 
 
-def _write_reports(run: Run, output: Folder, campaign: Campaign, *, with_spreadsheet: bool) -> None:
+def _write_reports(run: Run, output: Folder, *, with_spreadsheet: bool) -> None:
     cubes = run.cubes()
     names = ALL_REPORTS if with_spreadsheet else DASHBOARD_DATA
-    reports = Reports(cubes, campaign)
+    reports = Reports(cubes, run.campaign)
     writes = [partial(reports.write, names, output / REPORTS_FOLDER, datetime.now(UTC))]
     if with_spreadsheet:
         writes.append(partial(write_extract, cubes[MONTHLY], output))

@@ -7,10 +7,6 @@ cubes are finished, so the four snapshots replace those of the previous run in o
 
 from __future__ import annotations
 
-import json
-from dataclasses import asdict
-from datetime import date
-
 from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
@@ -29,9 +25,7 @@ class Run:
     @classmethod
     def start(cls, output: Folder, source_dir: str, campaign: Campaign) -> Run:
         """Resume the last run if it is still open and has the same settings, else begin one."""
-        settings = json.loads(
-            json.dumps({"source_dir": source_dir, **asdict(campaign)}, default=str)
-        )
+        settings = {"source_dir": str(source_dir), "campaign": campaign.settings()}
         numbers = _run_numbers(output)
         if numbers:
             last = _run_folder(output, numbers[-1])
@@ -52,9 +46,9 @@ class Run:
         raise MissingSnapshotError(f"no snapshots have been published in {output.path}")
 
     @property
-    def run_date(self) -> date:
-        """The last day that the run covers."""
-        return date.fromisoformat(self.folder.read_record(_STARTED)["run_date"])
+    def campaign(self) -> Campaign:
+        """The settings of the run, its run date included."""
+        return Campaign.from_settings(self.folder.read_record(_STARTED)["campaign"])
 
     def unfinished(self) -> list[str]:
         """The cubes that remain to be built."""

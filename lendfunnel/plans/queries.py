@@ -100,6 +100,18 @@ def depth_ever(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAI
     return activity.application_depth(whole_period, campaign)
 
 
+def seller_exposure(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Everyone the card reached in the period: whether they saw it, and what they clicked."""
+    data = Datasets.open(spark, source_dir, campaign)
+    return activity.seller_activity(data.card_events, campaign, per=[]).selectExpr(
+        *activity.SELLER,
+        "views != 0 AS viewed",
+        *(f"clicks_{product} != 0 AS clicked_{product}" for product in campaign.products),
+    )
+
+
 def offer_outcomes(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:

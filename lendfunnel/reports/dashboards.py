@@ -9,7 +9,8 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 
 from lendfunnel.config import CAMPAIGN, Campaign
-from lendfunnel.operators.slices import unfiltered
+from lendfunnel.functions.expressions import literal
+from lendfunnel.operators.slices import ALL, unfiltered
 from lendfunnel.reports import comparisons, funnels, headlines, series, slices, tables
 from lendfunnel.runtime import checkpointed, concurrently
 from lendfunnel.sources.folders import Folder
@@ -41,6 +42,13 @@ SHARED_PANELS = (
     "cohort_product_mix",
 )
 
+_CUBE_FILTERS = {
+    MONTHLY: (*slices.MONTHLY_FILTERS, "segment"),
+    EXPOSURE: slices.MONTHLY_FILTERS,
+    COHORT: slices.COHORT_FILTERS,
+    UNIVERSE: ("site", "month"),
+}
+
 
 class Reports:
     """Every report over one set of cubes. A report needs only the cubes that it reads."""
@@ -49,6 +57,20 @@ class Reports:
         self.cubes = cubes
         self.campaign = campaign
 
+    def within(self, **choices: str) -> Reports:
+        """The same reports over part of the cubes, such as ``segment="2.SMB"``.
+
+        This applies a filter to reports that have no column for it. As on the dashboards, a cube
+        that lacks the dimension stays whole.
+        """
+        cubes = dict(self.cubes)
+        for dropdown in slices.filters(self.campaign, *choices):
+            chosen = f"{dropdown.value} = {literal(choices[dropdown.name])}"
+            for name in cubes:
+                if dropdown.name in _CUBE_FILTERS[name] and choices[dropdown.name] != ALL:
+                    cubes[name] = cubes[name].where(chosen)
+        return Reports(cubes, self.campaign)
+
     def write(self, names: Sequence[str], folder: Folder, refreshed_at: datetime) -> None:
         """Replace the named reports in a folder. Slices are computed once for all of them."""
 

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Iterator
+import threading
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
@@ -18,6 +19,10 @@ Result = TypeVar("Result")
 
 CONCURRENT_JOBS = 8
 
+# Lets adaptive execution size a cached dataset's partitions, as it does those of any other.
+_ADAPTIVE_CACHE = "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning"
+_SETTINGS_LOCK = threading.RLock()
+
 
 def build_session(name: str = "lendfunnel") -> SparkSession:
     """The session of the command-line jobs. Cluster size and memory come from spark-submit."""
@@ -51,6 +56,23 @@ def checkpointed(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for one call that copies them, such as starting a stream, then undo them."""
+    with _SETTINGS_LOCK:
+        before = {key: spark.conf.get(key, None) for key in settings}
+        try:
+            for key, value in settings.items():
+                spark.conf.set(key, value)
+            yield
+        finally:
+            for key, value in before.items():
+                if value is None:
+                    spark.conf.unset(key)
+                else:
+                    spark.conf.set(key, value)
+
+
 @contextmanager
 def persisted(rows: DataFrame) -> Iterator[None]:
     """Cache rows for the length of a block. Lost partitions are recomputed from lineage.
@@ -58,10 +80,12 @@ def persisted(rows: DataFrame) -> Iterator[None]:
     The cache starts to fill at once, while the block is still planning what reads it. If that
     fails, the block's own action meets the same error.
     """
-    rows.persist()
+    spark = rows.sparkSession
+    with configured(spark, {_ADAPTIVE_CACHE: spark.conf.get(_ADAPTIVE_CACHE, "true")}):
+        rows.persist()
     try:
         with ThreadPoolExecutor(1) as background:
-            background.submit(inheritable_thread_target(rows.sparkSession)(rows.isEmpty))
+            background.submit(inheritable_thread_target(spark)(rows.isEmpty))
             yield
     finally:
         rows.unpersist()

@@ -12,6 +12,9 @@ from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import is_complete, replacing
 from lendfunnel.sources.tables import TABLES, Sources, table_path
 
+# A very large table takes more batches instead, so that a failure repeats only so much work.
+MOST_FILES_PER_BATCH = 10_000
+
 
 def live_sources(
     spark: SparkSession, source_dir: str, streamed: Sequence[str], max_files: int | None = None
@@ -45,7 +48,8 @@ def backfill_sources(
                 writer = replacing(stored[name]).option("maxRecordsPerFile", rows_per_file)
                 writer.parquet(pieces.path)
             path, files = pieces.path, [n for n in pieces.names() if n.endswith(".parquet")]
-        return _read_stream(spark, name, path, max(len(files) // batches, 1))
+        per_batch = min(max(len(files) // batches, 1), MOST_FILES_PER_BATCH)
+        return _read_stream(spark, name, path, per_batch)
 
     return stored.replacing(**dict(zip(streamed, concurrently(spark, stream, streamed))))
 

@@ -6,13 +6,14 @@ tables ignore a batch that they already hold. Together, no row is lost or double
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from lendfunnel.runtime import configured, persisted
 from lendfunnel.sources.batches import BatchTable
 from lendfunnel.sources.folders import Folder
 
@@ -56,6 +57,7 @@ class Flow:
 class StreamJob:
     """Flows, upstream first, that keep a ``result`` current in an output folder.
 
+    ``lookups`` are static datasets that every batch reads; they are cached while the job runs.
     ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first
     start of a job.
     """
@@ -63,16 +65,35 @@ class StreamJob:
     output: Folder
     flows: Sequence[Flow]
     result: Callable[[], DataFrame]
+    lookups: Sequence[DataFrame] = ()
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        for flow in self.flows:
-            self._start(flow, state_partitions, availableNow=True).awaitTermination()
+        with self._running() as running:
+            for flow in self.flows:
+                query = self._start(flow, state_partitions, availableNow=True)
+                running.callback(query.stop)
+                query.awaitTermination()
         return self.result()
 
-    def follow(self, interval: str, state_partitions: int | None = None) -> list[StreamingQuery]:
-        """Keep processing new files, looking for them at an interval such as ``5 minutes``."""
-        return [self._start(flow, state_partitions, processingTime=interval) for flow in self.flows]
+    @contextmanager
+    def following(
+        self, interval: str, state_partitions: int | None = None
+    ) -> Iterator[list[StreamingQuery]]:
+        """For the length of a block, look for new files at an interval such as ``5 minutes``."""
+        with self._running() as running:
+            queries = []
+            for flow in self.flows:
+                queries.append(self._start(flow, state_partitions, processingTime=interval))
+                running.callback(queries[-1].stop)
+            yield queries
+
+    @contextmanager
+    def _running(self) -> Iterator[ExitStack]:
+        with ExitStack() as running:
+            for lookup in self.lookups:
+                running.enter_context(persisted(lookup))
+            yield running
 
     def _start(self, flow: Flow, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
         spark = self.output.spark
@@ -85,21 +106,5 @@ class StreamJob:
             .foreachBatch(flow.store)
             .trigger(**trigger)
         )
-        with _configured(spark, settings):
+        with configured(spark, settings):
             return writer.start()
-
-
-@contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply settings while a stream starts. It copies them, and the session gets its own back."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -46,44 +47,41 @@ def daily_reach_job(data: Datasets, output: Folder) -> StreamJob:
 def exposure_cube_job(data: Datasets, output: Folder) -> StreamJob:
     """Keep the exposure cube, from streams of views and clicks and the static seller snapshots."""
     clicks = product_columns("clicks", data.campaign)
-    sellers = data.campaign_sellers
     return _monthly_totals_job(
         "exposure_cube",
         data.card_activity.selectExpr(*SELLER_MONTH, "views", *clicks),
-        lambda activity, months: exposure_cube(activity, sellers.where(months), data.campaign),
+        data.campaign_sellers.selectExpr(*SELLER_MONTH),
+        partial(exposure_cube, campaign=data.campaign),
         output,
     )
 
 
 def card_originations_job(data: Datasets, output: Folder) -> StreamJob:
     """Keep monthly purchasers and USD spent. Sellers' sums stay unrounded between batches."""
-    holders = data.cardholders
     return _monthly_totals_job(
-        "card_originations",
-        data.card_spending,
-        lambda spending, _: card_originations(spending, holders),
-        output,
+        "card_originations", data.card_spending, data.cardholders, card_originations, output
     )
 
 
 def _monthly_totals_job(
     name: str,
     seller_months: DataFrame,
-    total: Callable[[DataFrame, str], DataFrame],
+    eligible: DataFrame,
+    total: Callable[[DataFrame, DataFrame], DataFrame],
     output: Folder,
 ) -> StreamJob:
     """Upsert a running row per seller and month, and total again the months that a batch changed.
 
-    The totals come from the same code as the daily refresh. Eligibility is looked up anew each
-    time, so an event that arrives before its month's seller snapshot is not lost.
+    ``total`` is the function that the daily refresh uses. Eligibility applies only there: a seller
+    whose snapshot row comes after their events counts when a later run totals that month again.
     """
     sellers = UpsertTable(output / f"{name}_sellers", seller_months.schema, SELLER_MONTH)
-    totals = BatchTable(output / name, total(sellers.read([]), "true").schema)
+    totals = BatchTable(output / name, total(seller_months, eligible).schema)
 
     def recount(batch: int) -> None:
         is_changed = one_of("month", sellers.values_in(batch, "month"))
         unchanged = totals.latest(before=batch).where(f"NOT {is_changed}")
-        totals.add(batch, stack(unchanged, total(sellers.current().where(is_changed), is_changed)))
+        totals.add(batch, stack(unchanged, total(sellers.current().where(is_changed), eligible)))
 
     flow = Flow(name, seller_months, sellers, afterwards=recount)
-    return StreamJob(output, [flow], totals.latest)
+    return StreamJob(output, [flow], totals.latest, lookups=[eligible])

@@ -86,6 +86,14 @@ def test_show_prints_one_slice(refreshed, capsys):
     assert capsys.readouterr().out.count("2026-03|") == 1
 
 
+def test_show_computes_a_report_within_part_of_the_cubes(spark, refreshed, tmp_path):
+    saved = str(tmp_path / "saved")
+    chosen = ["--within", "entity_type=company", "--where", "site=TOTAL", "month=ALL"]
+    main(["show", "cohort_detail", "--output", refreshed.path, *chosen, "--save", saved])
+    stored = read_report(refreshed / "reports", "cohort_dashboard").where("entity_type = 'company'")
+    assert rows(spark.read.parquet(saved), "offered") == 2 * [max(rows(stored, "offered"))]
+
+
 def test_a_replay_restamps_the_dashboards_and_touches_nothing_else(spark, refreshed, sample_dir):
     def other_files():
         files = (path for path in Path(refreshed.path).rglob("*") if path.is_file())
@@ -127,7 +135,7 @@ def test_a_failed_refresh_stays_unpublished_and_is_resumed(
     monkeypatch.setattr(Run, "store", unreliable)
     with pytest.raises(OSError):
         refresh(spark, CAMPAIGN.run_date, messy_dir, output.path)
-    assert Run.published(output).run_date == day("05-31")
+    assert Run.published(output).campaign.run_date == day("05-31")
     assert all(cube.isEmpty() for cube in Run.published(output).cubes().values())
 
     failing.clear()

@@ -100,7 +100,6 @@ def test_penetration_is_not_capped_and_is_null_without_a_universe(reports):
 
 def test_a_sliced_cube_filters_a_table_that_has_no_such_dropdown(reports):
     cells = [{"offered": 3, "segment": "2.SMB"}, {"offered": 5}]
-    cube = reports(cohort_cube=cells).cubes["cohort_cube"]
-    only_smb = Reports({"cohort_cube": select_slice(cube, segment="2.SMB", site=None)})
+    only_smb = reports(cohort_cube=cells, universe_cube=[]).within(segment="2.SMB", site="ALL")
     total = pick(only_smb.cohort_detail(), "offered", site="TOTAL", product="TOTAL", currency="LC")
     assert total == [(3,)]

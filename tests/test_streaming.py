@@ -85,13 +85,11 @@ def test_a_following_job_leaves_the_session_settings_alone(spark, tmp_path, outp
     inbox = Inbox(tmp_path, output, "daily_reach")
     inbox.deliver(tracks=[view("02-10"), view("02-10"), view("02-10", 2)])
     job, settings = inbox.job(), spark.conf.getAll
-    (query,) = job.follow("1 second", state_partitions=2)
-    try:
+    with job.following("1 second", state_partitions=2) as (query,):
         query.processAllAvailable()
         assert query.isActive
         assert rows(job.result()) == [("SA", day("02-10"), 3, 2)]
-    finally:
-        query.stop()
+    assert not query.isActive
     assert spark.conf.getAll == settings
 
 
