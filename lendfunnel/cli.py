@@ -71,8 +71,8 @@ def _stream(options: argparse.Namespace) -> None:
     sources = live_sources(spark, options.source, streamed, options.max_files)
     job = build(Datasets(sources, _campaign(options)), Folder(spark, options.output))
     if options.every:
-        with job.following(options.every):
-            spark.streams.awaitAnyTermination()
+        with job.following(options.every) as query:
+            query.awaitTermination()
     else:
         _present(job.catch_up(), options)
 

@@ -1,4 +1,4 @@
-"""Predicates that restrict a source to the campaign. All of them push down to the scan."""
+"""Predicates that restrict a source to the campaign. They compare bare columns with constants."""
 
 from __future__ import annotations
 

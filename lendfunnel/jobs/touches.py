@@ -2,21 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, Row
 
 from lendfunnel.config import Campaign
 from lendfunnel.functions.dates import month_start
-from lendfunnel.functions.expressions import all_of, one_of
+from lendfunnel.functions.expressions import literal, one_of
 from lendfunnel.functions.scope import in_period
 from lendfunnel.operators.grouping import stack, summarize
-from lendfunnel.plans.activity import SELLER_MONTH, audience, product_columns
+from lendfunnel.plans.activity import (
+    EVENT_MONTH,
+    SELLER_MONTH,
+    audience,
+    product_columns,
+    seller_activity,
+)
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.runtime import persisted
 from lendfunnel.sources.batches import BatchTable
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.tables import Sources
 
 # The two logs, each with the column that dates its events.
 _LOGS = {"tracks": "event_date", "card_clicks": "click_date"}
+_ARRIVAL = f"{month_start('loaded_ts')} AS arrival"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -39,38 +50,47 @@ class TouchTable:
         )
 
     def catch_up(self, sources: Sources) -> None:
-        """Apply the rows loaded since the last applied batch, one month of arrival at a time."""
+        """Apply the rows loaded since the last applied batch, one month of arrival at a time.
+
+        However many batches are pending, the logs are parsed once.
+        """
         applied = max(self.touches.batches(), default=None)
-        for batch in self._pending_batches(_loaded_between(sources, applied, None)):
-            self._merge(_loaded_between(sources, applied, batch), applied, batch)
-            applied = batch
+        if applied is not None:
+            is_new = f"loaded_ts > {_moment(f'{applied}L')}"
+            sources = sources.replacing(**{name: sources[name].where(is_new) for name in _LOGS})
+        activity = seller_activity(
+            Datasets(sources, self.campaign).card_events, self.campaign, per=[EVENT_MONTH, _ARRIVAL]
+        ).selectExpr("arrival", *self.seen.schema.names)
+        with persisted(activity):
+            for arrival, batch, months in self._pending_batches(sources):
+                self.seen.add(batch, activity.where(f"arrival = {literal(arrival)}"))
+                self.touches.add(batch, self._touches_since(applied, months))
+                applied = batch
 
     def read(self) -> DataFrame:
         """All touches. ``added_in`` is the month of arrival of the batch that completed each."""
         return self.touches.read().selectExpr(
-            "* EXCEPT (batch)", f"{_month_of(_moment('batch'))} AS added_in"
+            "* EXCEPT (batch)", f"{month_start(_moment('batch'))} AS added_in"
         )
 
-    def _pending_batches(self, unread: Sources) -> list[int]:
-        """The last arrival of each month that brought events of the period."""
+    def _pending_batches(self, unread: Sources) -> list[Row]:
+        """For each month of arrival in order: its batch number, and the months of its events."""
         arrivals = stack(
             *(
-                unread[name].where(in_period(day, self.campaign)).selectExpr("loaded_ts")
+                unread[name].selectExpr("loaded_ts", f"{day} AS event_date")
                 for name, day in _LOGS.items()
             )
+        ).where(in_period("event_date", self.campaign))
+        batches = summarize(
+            summarize(arrivals, [_ARRIVAL, EVENT_MONTH], last="max(loaded_ts)"),
+            ["arrival"],
+            batch=f"timestampdiff(MICROSECOND, {_EPOCH}, max(last))",
+            months="collect_set(month)",
         )
-        last = f"timestampdiff(MICROSECOND, {_EPOCH}, max(loaded_ts))"
-        months = summarize(arrivals, [_month_of("loaded_ts")], batch=last)
-        return sorted(month.batch for month in months.collect())
+        return sorted(batches.collect())
 
-    def _merge(self, arrived: Sources, applied: int | None, batch: int) -> None:
-        """Store a batch's activity, then the touches that it completes.
-
-        Earlier batches are read in reduced form, and only for the months that this one is about.
-        """
-        activity = Datasets(arrived, self.campaign).card_activity
-        self.seen.add(batch, activity.selectExpr(*self.seen.schema.names))
-        known = self.seen.read().where(one_of("month", self.seen.values_in(batch, "month")))
+    def _touches_since(self, applied: int | None, months: Sequence[date]) -> DataFrame:
+        """The touches of some months that the stored activity has, but had not up to a batch."""
         was_applied = "false" if applied is None else f"batch <= {applied}"
 
         def untouched(clicks: str) -> str:
@@ -78,26 +98,13 @@ class TouchTable:
             return f"bit_or({clicks}) & ~({' & '.join(before)})"
 
         merged = summarize(
-            known,
+            self.seen.read().where(one_of("month", months)),
             SELLER_MONTH,
             views="bit_or(views)",
             **{clicks: untouched(clicks) for clicks in self._clicks},
         )
-        self.touches.add(batch, audience(merged, self.campaign))
-
-
-def _loaded_between(sources: Sources, after: int | None, until: int | None) -> Sources:
-    bounds = [
-        f"loaded_ts {comparison} {_moment(f'{batch}L')}"
-        for comparison, batch in ((">", after), ("<=", until))
-        if batch is not None
-    ]
-    return sources.replacing(**{name: sources[name].where(all_of(*bounds)) for name in _LOGS})
+        return audience(merged, self.campaign)
 
 
 def _moment(batch: str) -> str:
     return f"timestampadd(MICROSECOND, {batch}, {_EPOCH})"
-
-
-def _month_of(moment: str) -> str:
-    return month_start(f"CAST({moment} AS DATE)")

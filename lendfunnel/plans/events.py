@@ -1,8 +1,8 @@
 """The three raw logs, reduced to the events that matter to the campaign.
 
-An event has ``cust_id``, ``site``, ``event_date`` and ``kind``. Clicks and application visits also
-have a ``product``, and visits a ``step`` and a ``path``. Events are only filtered and projected, so
-the same functions serve tables and streams.
+An event has ``cust_id``, ``site``, ``event_date``, ``loaded_ts`` and ``kind``. Clicks and visits to
+an application also have a ``product``, and visits a ``step`` and a ``path``. Events are only
+filtered and projected, so the same functions serve tables and streams.
 """
 
 from __future__ import annotations
@@ -75,6 +75,7 @@ def tracked_events(
         f"IF({on_view_page}, NULL, {literal(campaign.line_product)}) AS product",
         f"CAST({recode('path', campaign.line_steps)} AS INT) AS step",
         "CAST(NULL AS STRING) AS path",
+        "loaded_ts",
     )
 
 
@@ -96,6 +97,7 @@ def click_events(card_clicks: DataFrame, campaign: Campaign) -> DataFrame:
         "click_date AS event_date",
         f"{literal(CLICK)} AS kind",
         f"{recode('card_key', products)} AS product",
+        "loaded_ts",
     )
 
 
@@ -123,6 +125,7 @@ def page_visits(nav_steps: DataFrame, campaign: Campaign, customer: str = "cust_
             f"explode({products}) AS product",
             "step",
             "path",
+            "loaded_ts",
         )
         .where("cust_id IS NOT NULL")
     )

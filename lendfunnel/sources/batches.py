@@ -52,15 +52,6 @@ class BatchTable:
             reader = reader.option("basePath", self.folder.path)
         return reader.parquet(*(self._folder_of(batch).path for batch in chosen))
 
-    def read_stream(self) -> DataFrame:
-        """The rows as they are added. A batch that failed halfway may show some of them twice."""
-        self.folder.create()
-        return (
-            self.folder.spark.readStream.schema(self.schema)
-            .options(recursiveFileLookup=True, ignoreMissingFiles=True)
-            .parquet(self.folder.path)
-        )
-
     def values_in(self, batch: int, column: str) -> list[Any]:
         """The distinct values in one batch of a column that has few, such as the month."""
         return summarize(self.read([batch]), [], found=f"collect_set({column})").first().found

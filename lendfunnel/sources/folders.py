@@ -36,11 +36,6 @@ class Folder:
         file_system, path = self._locate()
         return file_system.getContentSummary(path).getLength()
 
-    def create(self) -> None:
-        """Make the folder unless it exists."""
-        file_system, path = self._locate()
-        file_system.mkdirs(path)
-
     def temporary(self, prefix: str) -> Folder:
         """Make a uniquely named subfolder that is removed again when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"

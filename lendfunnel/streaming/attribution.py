@@ -2,57 +2,76 @@
 
 from __future__ import annotations
 
-from lendfunnel.functions.expressions import literal, record, rows_of
+from collections.abc import Iterable
+from datetime import date, timedelta
+
+from pyspark.sql import DataFrame
+
+from lendfunnel.functions.expressions import literal, one_of, record, rows_of
+from lendfunnel.operators.grouping import stack
 from lendfunnel.plans.activity import SELLER, SELLER_PRODUCT
+from lendfunnel.plans.attribution import touched_credits
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import CLICK, VIEW, is_event
 from lendfunnel.sources.batches import BatchTable
 from lendfunnel.sources.folders import Folder
-from lendfunnel.streaming.runner import Flow, StreamJob
+from lendfunnel.streaming.runner import StreamJob
 from lendfunnel.streaming.state import sightings
 
 
 def audience_job(data: Datasets, output: Folder) -> StreamJob:
     """Append each touch in the batch that brings the later of its first view and first click."""
-    flow = _touches(data, output)
-    return StreamJob(output, [flow], lambda: flow.table.read().drop("batch"))
+    touches = _new_touches(data)
+    table = BatchTable(output / "audience", touches.schema)
+    return StreamJob(touches, table, lambda: table.read().drop("batch"))
 
 
 def attributed_credits_job(data: Datasets, output: Folder) -> StreamJob:
     """Append each credit as soon as both it and a touch in its attribution window are known.
 
-    The stored touches are streamed on, as the distinct days that their windows cover. A credit
-    matches at most one such day, so a plain stream-stream join emits it exactly once.
+    New touches and credits wait in a table, which is far cheaper per row than the state of a
+    stream-stream join. Each batch then applies the daily refresh's rule to the days it can affect.
     """
-    touches = _touches(data, output)
-    window = f"sequence(touch_date, date_add(touch_date, {data.campaign.attribution_days}))"
-    covered_days = (
-        touches.table.read_stream()
-        .selectExpr(*SELLER_PRODUCT, f"explode({window}) AS created_date")
-        .dropDuplicates()
-    )
+    window = range(data.campaign.attribution_days + 1)
     columns = ["credit_id", "offer_id", *SELLER_PRODUCT, "created_date", "amount_usd"]
-    attributed = (
-        data.promoted_credits.selectExpr(*columns)
-        .join(covered_days, covered_days.columns)
-        .selectExpr(*columns)
+    credits = data.promoted_credits.selectExpr(*columns)
+    # A touch is stored like a credit without an id.
+    changes = stack(credits, _new_touches(data).withColumnRenamed("touch_date", "created_date"))
+    arrivals = BatchTable(output / "credits_and_touches", changes.schema)
+    attributed = BatchTable(output / "attributed_credits", credits.schema)
+
+    def attribute(batch: int) -> None:
+        credit_days = _shifted(arrivals.values_in(batch, "created_date"), window)
+        touch_days = _shifted(credit_days, [-days for days in window])
+        affected, known = one_of("created_date", credit_days), arrivals.read()
+        touches = known.where(f"credit_id IS NULL AND {one_of('created_date', touch_days)}")
+        touched = touched_credits(
+            known.where(f"credit_id IS NOT NULL AND {affected}"),
+            touches.withColumnRenamed("created_date", "touch_date"),
+            data.campaign,
+        )
+        new = touched.join(attributed.read().where(affected), "credit_id", "left_anti")
+        attributed.add(batch, new.selectExpr(*columns))
+
+    return StreamJob(
+        changes, arrivals, lambda: attributed.read().drop("batch"), afterwards=attribute
     )
-    table = BatchTable(output / "attributed_credits", attributed.schema)
-    credits = Flow("attributed_credits", attributed, table, output_mode="append")
-    return StreamJob(output, [touches, credits], lambda: table.read().drop("batch"))
 
 
-def _touches(data: Datasets, output: Folder) -> Flow:
+def _new_touches(data: Datasets) -> DataFrame:
     products = data.campaign.products
     facts = {"view": is_event(VIEW), **{f"click_{p}": is_event(CLICK, p) for p in products}}
     per_product = rows_of(
         record(product=literal(p), is_new=f"has_click_{p} AND NOT (had_view AND had_click_{p})")
         for p in products
     )
-    new_touches = (
+    return (
         sightings(data.card_events, [*SELLER, "event_date"], facts)
         .selectExpr("*", per_product)
         .where("has_view AND is_new")
         .selectExpr(*SELLER_PRODUCT, "event_date AS touch_date")
     )
-    return Flow("touches", new_touches, BatchTable(output / "touches", new_touches.schema))
+
+
+def _shifted(days: Iterable[date], offsets: Iterable[int]) -> list[date]:
+    return sorted({day + timedelta(offset) for offset in offsets for day in days})

@@ -14,6 +14,8 @@ from lendfunnel.sources.tables import TABLES, Sources, table_path
 
 # A very large table takes more batches instead, so that a failure repeats only so much work.
 MOST_FILES_PER_BATCH = 10_000
+# Copies are cut finely enough for many tasks to share a batch.
+MOST_ROWS_PER_FILE = 250_000
 
 
 def live_sources(
@@ -44,7 +46,7 @@ def backfill_sources(
         if len(files) < batches:
             pieces = work / "backfill" / name
             if not is_complete(pieces):
-                rows_per_file = math.ceil(stored[name].count() / batches)
+                rows_per_file = min(math.ceil(stored[name].count() / batches), MOST_ROWS_PER_FILE)
                 writer = replacing(stored[name]).option("maxRecordsPerFile", rows_per_file)
                 writer.parquet(pieces.path)
             path, files = pieces.path, [n for n in pieces.names() if n.endswith(".parquet")]

@@ -1,4 +1,4 @@
-"""Running streams into batch tables exactly once.
+"""Running a stream into batch tables exactly once.
 
 Spark's checkpoint fixes which rows make up each batch, and repeats a batch after a failure. The
 tables ignore a batch that they already hold. Together, no row is lost or doubled by a restart.
@@ -6,8 +6,8 @@ tables ignore a batch that they already hold. Together, no row is lost or double
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -15,96 +15,74 @@ from pyspark.sql.streaming import StreamingQuery
 
 from lendfunnel.runtime import configured, persisted
 from lendfunnel.sources.batches import BatchTable
-from lendfunnel.sources.folders import Folder
 
-# Unless the session says otherwise, state lives in RocksDB, since it outgrows the JVM heap, and
-# each batch uploads only its changes.
+# Unless the session says otherwise, state lives in RocksDB, since it outgrows the JVM heap. Each
+# batch uploads only its changes, and does not look every key up again just to count the state.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
 @dataclass(frozen=True)
-class Flow:
-    """One streaming query and the table that it feeds.
+class StreamJob:
+    """A stream of ``changes``, the ``table`` that it feeds, and the ``result`` kept current by it.
+
+    ``prepare`` turns a batch and its number into the rows to store. ``afterwards`` updates whatever
+    depends on the table, and is called again for a repeated batch. ``lookup`` is a static dataset
+    that every batch reads, cached while the job runs.
 
-    ``prepare`` turns a batch of ``changes`` and its number into the rows to store. ``afterwards``
-    updates whatever depends on the table; it is called again for a repeated batch.
+    The checkpoint lies in the table's folder, so the two cannot get out of step. It fixes
+    ``state_partitions`` at the first start, by default to the session's shuffle partitions.
     """
 
-    name: str
     changes: DataFrame
     table: BatchTable
+    result: Callable[[], DataFrame]
     prepare: Callable[[DataFrame, int], DataFrame] | None = None
     afterwards: Callable[[int], None] | None = None
-    output_mode: str = "update"
-
-    def store(self, rows: DataFrame, batch: int) -> None:
-        """Apply one batch."""
-        if self.table.has(batch):
-            # Spark commits a batch's state only when its rows are consumed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.add(batch, self.prepare(rows, batch) if self.prepare else rows)
-        if self.afterwards:
-            self.afterwards(batch)
-
-
-@dataclass(frozen=True)
-class StreamJob:
-    """Flows, upstream first, that keep a ``result`` current in an output folder.
-
-    ``lookups`` are static datasets that every batch reads; they are cached while the job runs.
-    ``state_partitions`` defaults to the session's shuffle partitions, and is fixed by the first
-    start of a job.
-    """
-
-    output: Folder
-    flows: Sequence[Flow]
-    result: Callable[[], DataFrame]
-    lookups: Sequence[DataFrame] = ()
+    lookup: DataFrame | None = None
 
     def catch_up(self, state_partitions: int | None = None) -> DataFrame:
         """Process whatever has arrived since the last run, stop, and return the result."""
-        with self._running() as running:
-            for flow in self.flows:
-                query = self._start(flow, state_partitions, availableNow=True)
-                running.callback(query.stop)
-                query.awaitTermination()
+        with self._running(state_partitions, availableNow=True) as query:
+            query.awaitTermination()
         return self.result()
 
-    @contextmanager
     def following(
         self, interval: str, state_partitions: int | None = None
-    ) -> Iterator[list[StreamingQuery]]:
+    ) -> AbstractContextManager[StreamingQuery]:
         """For the length of a block, look for new files at an interval such as ``5 minutes``."""
-        with self._running() as running:
-            queries = []
-            for flow in self.flows:
-                queries.append(self._start(flow, state_partitions, processingTime=interval))
-                running.callback(queries[-1].stop)
-            yield queries
+        return self._running(state_partitions, processingTime=interval)
 
     @contextmanager
-    def _running(self) -> Iterator[ExitStack]:
-        with ExitStack() as running:
-            for lookup in self.lookups:
-                running.enter_context(persisted(lookup))
-            yield running
-
-    def _start(self, flow: Flow, partitions: int | None, **trigger: str | bool) -> StreamingQuery:
-        spark = self.output.spark
+    def _running(self, partitions: int | None, **trigger: str | bool) -> Iterator[StreamingQuery]:
+        spark = self.changes.sparkSession
         settings = {key: spark.conf.get(key, value) for key, value in _STATE_DEFAULTS.items()}
         if partitions:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
         writer = (
-            flow.changes.writeStream.outputMode(flow.output_mode)
-            .option("checkpointLocation", (self.output / "checkpoints" / flow.name).path)
-            .foreachBatch(flow.store)
+            self.changes.writeStream.outputMode("update")
+            .option("checkpointLocation", (self.table.folder / "_checkpoint").path)
+            .foreachBatch(self._store)
             .trigger(**trigger)
         )
-        with configured(spark, settings):
-            return writer.start()
+        with nullcontext() if self.lookup is None else persisted(self.lookup):
+            with configured(spark, settings):
+                query = writer.start()
+            try:
+                yield query
+            finally:
+                query.stop()
+
+    def _store(self, rows: DataFrame, batch: int) -> None:
+        if self.table.has(batch):
+            # Spark commits a batch's state only when its rows are consumed.
+            rows.write.format("noop").mode("append").save()
+        else:
+            self.table.add(batch, self.prepare(rows, batch) if self.prepare else rows)
+        if self.afterwards:
+            self.afterwards(batch)

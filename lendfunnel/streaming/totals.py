@@ -15,7 +15,7 @@ from lendfunnel.plans.funnel import exposure_cube
 from lendfunnel.plans.universe_lending import card_originations
 from lendfunnel.sources.batches import BatchTable, UpsertTable
 from lendfunnel.sources.folders import Folder
-from lendfunnel.streaming.runner import Flow, StreamJob
+from lendfunnel.streaming.runner import StreamJob
 from lendfunnel.streaming.state import sightings
 
 
@@ -41,7 +41,7 @@ def daily_reach_job(data: Datasets, output: Folder) -> StreamJob:
         known = stack(table.latest(before=batch), news)
         return summarize(known, day, view_rows="max(view_rows)", viewers="sum(viewers)")
 
-    return StreamJob(output, [Flow("daily_reach", changes, table, next_version)], table.latest)
+    return StreamJob(changes, table, table.latest, prepare=next_version)
 
 
 def exposure_cube_job(data: Datasets, output: Folder) -> StreamJob:
@@ -83,5 +83,4 @@ def _monthly_totals_job(
         unchanged = totals.latest(before=batch).where(f"NOT {is_changed}")
         totals.add(batch, stack(unchanged, total(sellers.current().where(is_changed), eligible)))
 
-    flow = Flow(name, seller_months, sellers, afterwards=recount)
-    return StreamJob(output, [flow], totals.latest, lookups=[eligible])
+    return StreamJob(seller_months, sellers, totals.latest, afterwards=recount, lookup=eligible)

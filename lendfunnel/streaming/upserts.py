@@ -14,7 +14,7 @@ from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import page_visits
 from lendfunnel.sources.batches import UpsertTable
 from lendfunnel.sources.folders import Folder
-from lendfunnel.streaming.runner import Flow, StreamJob
+from lendfunnel.streaming.runner import StreamJob
 
 
 def depth_job(data: Datasets, output: Folder) -> StreamJob:
@@ -45,4 +45,4 @@ def offer_job(data: Datasets, output: Folder) -> StreamJob:
 
 def _upsert_job(name: str, changes: DataFrame, keys: Sequence[str], output: Folder) -> StreamJob:
     table = UpsertTable(output / name, changes.schema, keys)
-    return StreamJob(output, [Flow(name, changes, table)], table.current)
+    return StreamJob(changes, table, table.current)

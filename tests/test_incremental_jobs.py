@@ -1,6 +1,7 @@
 """Jobs that are run again and again on the same output folder."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -88,7 +89,7 @@ def test_an_upsert_table_compacts_and_ignores_repeated_and_unfinished_batches(sp
         expected |= dict.fromkeys(keys, batch)
         assert dict(rows(table.current())) == expected
     table.add(4, spark.createDataFrame([(2, -1)], schema))
-    (table.folder / "batch=5").create()
+    Path(table.folder.path, "batch=5").mkdir()
 
     reopened = UpsertTable(output, schema, ["k"])
     assert dict(rows(reopened.current())) == expected

@@ -60,10 +60,11 @@ def test_the_logs_are_scanned_once_and_combined_before_their_only_shuffle(spark,
     text = plan(Datasets.open(spark, sample_dir).full_activity)
     operators = re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
     assert [operators.count(name) for name in ("Scan", "HashAggregate", "Exchange")] == [3, 2, 1]
+    assert "loaded_ts" not in text
 
 
 def test_period_site_and_path_reach_the_scan_of_the_tracking_log(spark, sample_dir):
-    text = plan(Datasets.open(spark, sample_dir).views)
+    text = plan(named_queries()["view_days"](spark, sample_dir))
     pushed = re.search("PushedFilters: (.*)", text).group(1)
     assert all(column in pushed for column in ("event_date,2026-01-21", "In(site", "EqualTo(path"))
     assert "loaded_ts" not in text

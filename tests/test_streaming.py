@@ -48,12 +48,12 @@ class Inbox:
 
 
 def crashing(job):
-    """The job, dying after its last flow has stored a batch but before Spark has recorded that."""
+    """The job, dying after it has stored a batch but before Spark has recorded that."""
 
     def crash(_):
         raise OSError("the application was lost")
 
-    return replace(job, flows=[*job.flows[:-1], replace(job.flows[-1], afterwards=crash)])
+    return replace(job, afterwards=crash)
 
 
 @pytest.mark.parametrize("name", JOBS)
@@ -85,7 +85,7 @@ def test_a_following_job_leaves_the_session_settings_alone(spark, tmp_path, outp
     inbox = Inbox(tmp_path, output, "daily_reach")
     inbox.deliver(tracks=[view("02-10"), view("02-10"), view("02-10", 2)])
     job, settings = inbox.job(), spark.conf.getAll
-    with job.following("1 second", state_partitions=2) as (query,):
+    with job.following("1 second", state_partitions=2) as query:
         query.processAllAvailable()
         assert query.isActive
         assert rows(job.result()) == [("SA", day("02-10"), 3, 2)]
@@ -96,5 +96,5 @@ def test_a_following_job_leaves_the_session_settings_alone(spark, tmp_path, outp
 def test_a_backfill_takes_several_batches_and_a_second_one_adds_nothing(spark, sample_dir, output):
     for _ in range(2):
         reach = queries.stream_daily_reach(spark, sample_dir, output_dir=output.path)
-        assert (output / "daily_reach").names() == ["batch=0", "batch=1", "batch=2"]
+        assert (output / "daily_reach").names() == ["_checkpoint", "batch=0", "batch=1", "batch=2"]
         assert_matches_definition(reach, "stream_daily_reach", sample_dir)
