@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from lendfunnel.config import Campaign
 from lendfunnel.functions.daysets import earliest_day, from_day
 from lendfunnel.functions.expressions import literal, record, rows_of
+from lendfunnel.functions.money import exact_sum
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.operators.slices import in_each_slice
 from lendfunnel.plans.activity import (
@@ -20,7 +21,7 @@ from lendfunnel.plans.activity import (
     seller_activity,
     timelines,
 )
-from lendfunnel.plans.attribution import OFFER
+from lendfunnel.plans.attribution import OFFER, OFFER_SLOT
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import VISIT, is_event
 from lendfunnel.reports.slices import REVIEW_STEP, SIMULATOR_STEP, filters
@@ -69,6 +70,33 @@ def restatement(data: Datasets, earlier: date) -> DataFrame:
     return compared.selectExpr(*COHORT_KEYS, changes)
 
 
+def inflation(offers: DataFrame, attributed_credits: DataFrame) -> DataFrame:
+    """The USD offered, and what the cohort cube adds by repeating offers with their ``pairs``."""
+    credits = summarize(attributed_credits, OFFER, credits="count(*)")
+    return summarize(
+        offers.join(credits, OFFER, "left"),
+        COHORT_KEYS,
+        offer_usd=exact_sum("amount_usd"),
+        added_by_snapshots=exact_sum("amount_usd * (pairs - 1)"),
+        added_by_credits=exact_sum("amount_usd * pairs * (credits - 1)"),
+        reported_usd=exact_sum("amount_usd * pairs * coalesce(credits, 1)"),
+    )
+
+
+def stalled(
+    offers: DataFrame, depth: DataFrame, credits: DataFrame, campaign: Campaign
+) -> DataFrame:
+    """Unexpired offers without a credit, whose seller got to the simulator in the offer's month."""
+    today = literal(campaign.run_date)
+    taken = credits.where(f"created_date <= {today}").select(*OFFER).distinct()
+    return (
+        offers.where(f"expiry_date >= {today}")
+        .join(depth.where(f"step >= {SIMULATOR_STEP}"), OFFER_SLOT)
+        .join(taken, OFFER, "left_anti")
+        .selectExpr("offer_id", *OFFER_SLOT, "step", "path", "expiry_date", "amount_usd")
+    )
+
+
 def ordered_funnel(
     offers: DataFrame, events: DataFrame, credits: DataFrame, campaign: Campaign
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendfunnel.analysis import attribution, cohorts, lending, reach, removal, sketches
 from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.functions.depth import step_and_path
-from lendfunnel.plans.activity import SELLER_MONTH, dated_clicks
+from lendfunnel.plans.activity import application_depth, dated_clicks, seller_activity
 from lendfunnel.plans.cubes import computed_cubes
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import click_days
@@ -31,16 +31,34 @@ def cohort_restatement(
     """How past cohorts have changed since an earlier run date, by default a month earlier."""
     if earlier is None:
         month_end = campaign.month_end(1)
-        earlier = month_end.replace(day=min(campaign.run_date.day, month_end.day))
+        same_day = month_end.replace(day=min(campaign.run_date.day, month_end.day))
+        earlier = max(same_day, campaign.start_date)
     return cohorts.restatement(Datasets.open(spark, source_dir, campaign), earlier)
 
 
+def offer_amount_inflation(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """How much of the USD offered in the cohort cube comes from counting an offer repeatedly."""
+    data = Datasets.open(spark, source_dir, campaign)
+    return cohorts.inflation(data.eligible_offers, data.attributed_credits)
+
+
+def stalled_applications(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Whom to remind: sellers who began to apply through the card and can still take the offer."""
+    data = Datasets.open(spark, source_dir, campaign)
+    depth = application_depth(seller_activity(data.clicks_and_visits, campaign), campaign, "month")
+    return cohorts.stalled(data.eligible_offers, depth, data.sources["credits"], campaign)
+
+
 def ordered_funnel(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
     """The funnel from offer to credit, in which every step must follow the one before in time."""
     data = Datasets.open(spark, source_dir, campaign)
-    offers = _eligible_once(data)
+    offers = data.eligible_offers
     return cohorts.ordered_funnel(offers, data.all_events, data.sources["credits"], campaign)
 
 
@@ -59,7 +77,7 @@ def cohort_maturity(
 ) -> DataFrame:
     """Conversion by days since the offer, so that young and old cohorts compare fairly."""
     data = Datasets.open(spark, source_dir, campaign)
-    return cohorts.maturity(_eligible_once(data), data.touched_credits, campaign)
+    return cohorts.maturity(data.eligible_offers, data.touched_credits, campaign)
 
 
 def last_touch_attribution(
@@ -120,6 +138,13 @@ def rolling_reach(spark: SparkSession, source_dir: str, campaign: Campaign = CAM
     return reach.rolling_reach(Datasets.open(spark, source_dir, campaign).card_events, campaign)
 
 
+def touch_arrival_delay(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """How many days it takes until a day's touches are known, and so until its figures settle."""
+    return reach.arrival_delay(Datasets.open(spark, source_dir, campaign).card_events, campaign)
+
+
 def heavy_tracking_users(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
@@ -183,8 +208,3 @@ def renewal_chains(
 ) -> DataFrame:
     """Every credit of any date, traced back through its renewals to the original loan."""
     return lending.renewal_chains(Datasets.open(spark, source_dir, campaign).sources["credits"])
-
-
-def _eligible_once(data: Datasets) -> DataFrame:
-    """The standing offers of eligible sellers, not repeated for conflicting snapshot rows."""
-    return data.standing_offers.join(data.campaign_sellers, SELLER_MONTH, "left_semi")

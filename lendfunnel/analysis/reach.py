@@ -1,4 +1,4 @@
-"""How many sellers the card reaches, how often, and who dominates the tracking log."""
+"""How many sellers the card reaches, how soon the logs tell, and who dominates them."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
-from lendfunnel.functions.expressions import array_of, literal
+from lendfunnel.functions.expressions import array_of, literal, record, rows_of
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.operators.joins import until_superseded
 from lendfunnel.operators.spans import count_per_day
@@ -50,6 +50,32 @@ def rolling_reach(
     )
 
 
+def arrival_delay(events: DataFrame, campaign: Campaign) -> DataFrame:
+    """Touches by the days it took until both their view and their click had been loaded."""
+
+    def first_loaded(condition: str) -> str:
+        return f"min(IF({condition}, loaded_ts, NULL))"
+
+    days = summarize(
+        events,
+        [*SELLER, "event_date"],
+        view=first_loaded(is_event(VIEW)),
+        **{f"click_{name}": first_loaded(is_event(CLICK, name)) for name in campaign.products},
+    )
+    products = rows_of(
+        record(product=literal(name), click=f"click_{name}") for name in campaign.products
+    )
+    waited = "greatest(datediff(greatest(view, click), event_date), 0)"
+    counted = summarize(
+        days.selectExpr("*", products).where("view IS NOT NULL AND click IS NOT NULL"),
+        ["site", "product", f"{waited} AS days_late"],
+        touches="count(*)",
+    )
+    so_far = "sum(touches) OVER (PARTITION BY site, product ORDER BY days_late)"
+    in_all = "sum(touches) OVER (PARTITION BY site, product)"
+    return counted.selectExpr("*", f"100D * {so_far} / {in_all} AS complete_pct")
+
+
 def heavy_users(tracks: DataFrame, one_in: int = 1000) -> DataFrame:
     """The users who hold at least one in ``one_in`` of all tracked rows with a user.
 

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from itertools import combinations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lendfunnel.config import Campaign
 from lendfunnel.functions.expressions import array_of, literal, record, rows_of
@@ -18,6 +19,7 @@ from lendfunnel.sources.sinks import replacing
 
 # 2**14 registers or retained hashes give a standard error of about 0.8%.
 SKETCH_BITS = 14
+MERGE_BRANCHES = 128
 # Quantiles are at most one part in this many off in rank.
 QUANTILE_ACCURACY = 2000
 
@@ -52,16 +54,23 @@ def reach_subtotals(daily: DataFrame, campaign: Campaign) -> DataFrame:
 
 
 def clicker_overlap(clicks: DataFrame, campaign: Campaign) -> DataFrame:
-    """Per site and pair of products, the sellers who clicked either and both, by theta sketches."""
-
-    def sketch(product: str) -> str:
-        return f"theta_sketch_agg(IF({is_event(CLICK, product)}, cust_id, NULL), {SKETCH_BITS})"
+    """Per site and pair of products, the sellers who clicked either and both, by theta sketches.
 
+    Every input task makes its own sketches. They are merged in two levels, so that no task has to
+    take in those of all the others.
+    """
     every_site = clicks.sparkSession.sql(f"SELECT explode({array_of(campaign.sites)}) AS site")
+    clickers = {
+        f"of_{product}": f"IF({is_event(CLICK, product)}, cust_id, NULL)"
+        for product in campaign.products
+    }
+    branches = summarize(
+        stack(clicks, every_site).withColumn("branch", F.spark_partition_id() % MERGE_BRANCHES),
+        ["site", "branch"],
+        **{name: f"theta_sketch_agg({ids}, {SKETCH_BITS})" for name, ids in clickers.items()},
+    )
     sketches = summarize(
-        stack(clicks, every_site),
-        ["site"],
-        **{f"of_{product}": sketch(product) for product in campaign.products},
+        branches, ["site"], **{name: f"theta_union_agg({name}, {SKETCH_BITS})" for name in clickers}
     )
     pairs = rows_of(
         record(

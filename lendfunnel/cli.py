@@ -43,6 +43,7 @@ def _refresh(options: argparse.Namespace) -> None:
         options.output,
         campaign=campaign,
         replay=options.replay,
+        incremental=options.incremental,
         tracking_dir=options.tracking,
     )
 
@@ -121,6 +122,7 @@ def _parser() -> argparse.ArgumentParser:
     command.add_argument("--source", help="folder of source tables")
     command.add_argument("--output", required=True, help="folder for snapshots and reports")
     command.add_argument("--replay", action="store_true", help="use the published snapshots")
+    command.add_argument("--incremental", action="store_true", help="parse only new log rows")
     command.add_argument("--tracking", help="output folder of tracking_log_load, read for tracks")
     command.set_defaults(command=_refresh)
 

@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.jobs.runs import Run
+from lendfunnel.jobs.stored_activity import update_activity
 from lendfunnel.jobs.tracking import read_loaded
 from lendfunnel.jobs.validation import checked_sources
 from lendfunnel.plans.cubes import build_cubes
@@ -36,12 +37,14 @@ def refresh(
     *,
     campaign: Campaign = CAMPAIGN,
     replay: bool = False,
+    incremental: bool = False,
     tracking_dir: str | None = None,
 ) -> Run:
     """Bring an output folder up to ``run_date``, and return the run now published there.
 
-    Every run covers the whole period, which is how late rows get counted. Calling it again after a
-    failure builds only what the failed run had not finished.
+    Every run covers the whole period, which is how late rows get counted. With ``incremental`` it
+    gets there by adding the newly loaded log rows to what the last such run stored. Calling it
+    again with the same settings after a failure builds only the cubes that were not finished.
 
     With ``replay``, no source is read: the dashboards are rebuilt from the published snapshots and
     the settings recorded with them, while snapshots, extract and summary stay as they are.
@@ -57,7 +60,10 @@ def refresh(
         if tracking_dir:
             sources = sources.replacing(tracks=read_loaded(Folder(spark, tracking_dir)))
         run = Run.start(output, source_dir, campaign)
-        build_snapshots(Datasets(sources, campaign), run)
+        data = Datasets(sources, campaign)
+        if incremental:
+            data = Datasets(sources, campaign, update_activity(data, output))
+        build_snapshots(data, run)
         run.publish()
         _write_reports(run, output, with_spreadsheet=True)
         run.close()

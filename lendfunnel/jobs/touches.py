@@ -20,13 +20,13 @@ from lendfunnel.plans.activity import (
     seller_activity,
 )
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.plans.events import EVENT_DAYS
 from lendfunnel.runtime import persisted
 from lendfunnel.sources.batches import BatchTable
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.tables import Sources
 
-# The two logs, each with the column that dates its events.
-_LOGS = {"tracks": "event_date", "card_clicks": "click_date"}
+_LOGS = ("tracks", "card_clicks")
 _ARRIVAL = f"{month_start('loaded_ts')} AS arrival"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
@@ -75,12 +75,8 @@ class TouchTable:
 
     def _pending_batches(self, unread: Sources) -> list[Row]:
         """For each month of arrival in order: its batch number, and the months of its events."""
-        arrivals = stack(
-            *(
-                unread[name].selectExpr("loaded_ts", f"{day} AS event_date")
-                for name, day in _LOGS.items()
-            )
-        ).where(in_period("event_date", self.campaign))
+        logs = (unread[log].withColumnRenamed(EVENT_DAYS[log], "event_date") for log in _LOGS)
+        arrivals = stack(*logs).where(in_period("event_date", self.campaign))
         batches = summarize(
             summarize(arrivals, [_ARRIVAL, EVENT_MONTH], last="max(loaded_ts)"),
             ["arrival"],

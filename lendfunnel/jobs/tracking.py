@@ -7,12 +7,13 @@ only the days of their period. Rows that cannot be used go, unchanged, to a quar
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.functions.payloads import object_in, parsed
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.sources.folders import Folder
-from lendfunnel.sources.sinks import replacing
+from lendfunnel.sources.sinks import empty_table, replacing
 from lendfunnel.sources.tables import TABLES
 
 LOADED, QUARANTINE = "loaded", "quarantine"
@@ -102,6 +103,10 @@ def _decoded(tracks: DataFrame) -> DataFrame:
 
 
 def _read_area(output: Folder, area: str) -> DataFrame:
-    name = f"{_FOLDER}/area={area}"
-    paths = [(output / name).path] if output.has(name) else []
-    return output.spark.read.schema(_SCHEMAS[area]).parquet(*paths).where("outcome IS NOT NULL")
+    name, schema = f"{_FOLDER}/area={area}", StructType.fromDDL(_SCHEMAS[area])
+    if not output.has(_FOLDER):
+        raise FileNotFoundError(f"no tracking log has been loaded into {output.path}")
+    if not output.has(name):
+        return empty_table(output.spark, schema)
+    stored = output.spark.read.schema(schema).parquet((output / name).path)
+    return stored.where("outcome IS NOT NULL")

@@ -32,7 +32,7 @@ def matched_offers(data: Datasets) -> DataFrame:
     campaign = data.campaign
     last_offer_day = f"date_sub({literal(campaign.run_date)}, {FOLLOW_UP_DAYS})"
     offers = first_per_key(
-        data.eligible_offers.where(f"created_date <= {last_offer_day}"),
+        data.segmented_offers.where(f"created_date <= {last_offer_day}"),
         OFFER_SLOT,
         "segment NULLS LAST",
     )

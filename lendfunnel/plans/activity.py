@@ -57,11 +57,11 @@ def seller_activity(
     )
 
 
-def over_period(activity: DataFrame, campaign: Campaign) -> DataFrame:
-    """Fold a seller's months into one row. Its day sets tell only whether there was any day."""
+def merge_activity(activity: DataFrame, campaign: Campaign, keys: Sequence[str]) -> DataFrame:
+    """Fold rows into one per key. Across months, a day set tells only whether there was any day."""
     return summarize(
         activity,
-        SELLER,
+        keys,
         views="bit_or(views)",
         **{clicks: f"bit_or({clicks})" for clicks in product_columns("clicks", campaign)},
         **{depth: f"max({depth})" for depth in product_columns("depth", campaign)},

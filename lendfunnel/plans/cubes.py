@@ -49,7 +49,7 @@ def _shared_datasets(cubes: set[str]) -> list[str]:
     reused = {
         "full_activity": from_offers > 0,
         "campaign_sellers": from_offers > 0 and EXPOSURE in cubes,
-        "eligible_offers": from_offers > 0,
+        "segmented_offers": from_offers > 0,
         "touched_credits": from_offers > 1,
         "sellers_ever": UNIVERSE in cubes,
     }

@@ -27,8 +27,8 @@ from lendfunnel.sources.tables import Sources
 class Datasets:
     """Every dataset of one campaign over one set of sources, as a lazy DataFrame.
 
-    Each reads only the tables it needs. A job that builds several cubes passes a cached
-    ``shared_activity`` table, which then stands in for all three logs.
+    Each reads only the tables it needs, and only ``has_hot_offer`` runs a job by itself. Whoever
+    builds several cubes passes a cached ``shared_activity`` table, which stands in for the logs.
     """
 
     def __init__(
@@ -66,14 +66,23 @@ class Datasets:
         """Views and clicks."""
         return stack(self.views, self.clicks)
 
+    @cached_property
+    def navigation_visits(self) -> DataFrame:
+        return events.navigation_events(self.sources["nav_steps"], self.campaign)
+
+    @cached_property
+    def tracked_visits(self) -> DataFrame:
+        return events.tracked_events(self.sources["tracks"], self.campaign, [events.VISIT])
+
+    @cached_property
+    def clicks_and_visits(self) -> DataFrame:
+        return stack(self.tracked_visits, self.navigation_visits, self.clicks)
+
     @cached_property
     def all_events(self) -> DataFrame:
         """Views, clicks and application visits."""
-        return stack(
-            events.tracked_events(self.sources["tracks"], self.campaign),
-            events.navigation_events(self.sources["nav_steps"], self.campaign),
-            self.clicks,
-        )
+        tracked = events.tracked_events(self.sources["tracks"], self.campaign)
+        return stack(tracked, self.navigation_visits, self.clicks)
 
     @cached_property
     def card_activity(self) -> DataFrame:
@@ -128,7 +137,12 @@ class Datasets:
 
     @cached_property
     def eligible_offers(self) -> DataFrame:
-        return funnel.eligible_offers(self.standing_offers, self.campaign_sellers)
+        """The standing offers of sellers eligible in the offer's month, with their ``pairs``."""
+        return self.standing_offers.join(self.campaign_sellers, activity.SELLER_MONTH)
+
+    @cached_property
+    def segmented_offers(self) -> DataFrame:
+        return funnel.segmented_offers(self.eligible_offers)
 
     @cached_property
     def promoted_credits(self) -> DataFrame:
@@ -144,7 +158,7 @@ class Datasets:
 
     @cached_property
     def cohort_journeys(self) -> DataFrame:
-        return funnel.cohort_journeys(self.eligible_offers, self.full_activity, self.campaign)
+        return funnel.cohort_journeys(self.segmented_offers, self.full_activity, self.campaign)
 
     @cached_property
     def has_hot_offer(self) -> bool:
@@ -158,7 +172,7 @@ class Datasets:
 
     @cached_property
     def monthly_cube(self) -> DataFrame:
-        journeys = funnel.monthly_journeys(self.eligible_offers, self.full_activity, self.campaign)
+        journeys = funnel.monthly_journeys(self.segmented_offers, self.full_activity, self.campaign)
         credits = attribution.attributed_credits(self.touched_credits, with_first_credit=False)
         outcomes = funnel.with_credits(journeys, credits, hot_offer=self.has_hot_offer)
         return funnel.monthly_cube(outcomes, self.campaign)

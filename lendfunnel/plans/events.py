@@ -27,6 +27,9 @@ from lendfunnel.operators.grouping import summarize
 
 VIEW, CLICK, VISIT = "view", "click", "visit"
 
+# The three logs, each with the column that dates its events.
+EVENT_DAYS = {"tracks": "event_date", "card_clicks": "click_date", "nav_steps": "nav_date"}
+
 # The payload keys that the campaign reads, by the column that holds each in the loaded log.
 PAYLOAD_KEYS = {"component_id": "component_id", "line_product": "credit_line.product"}
 

@@ -18,7 +18,13 @@ from lendfunnel.functions.labels import stage_label
 from lendfunnel.functions.money import whole_sum
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.operators.joins import left_join
-from lendfunnel.plans.activity import SELLER, SELLER_MONTH, clicked_any, over_period, own_product
+from lendfunnel.plans.activity import (
+    SELLER,
+    SELLER_MONTH,
+    clicked_any,
+    merge_activity,
+    own_product,
+)
 from lendfunnel.plans.attribution import OFFER
 from lendfunnel.plans.sellers import per_segment
 
@@ -26,10 +32,10 @@ _OFFER_FACTS = ["offer_id", "cust_id", "site", "month", "product"]
 _ELIGIBLE_OFFER = [*_OFFER_FACTS, "offer_lc", "offer_usd", "segment", "pairs"]
 
 
-def eligible_offers(standing_offers: DataFrame, sellers: DataFrame) -> DataFrame:
-    """The standing offers of sellers eligible in the offer's month, once per ``segment``."""
+def segmented_offers(eligible_offers: DataFrame) -> DataFrame:
+    """Eligible offers as the cubes start from them: once per ``segment`` of their seller."""
     return per_segment(
-        standing_offers.join(sellers, SELLER_MONTH),
+        eligible_offers,
         *_OFFER_FACTS,
         "created_date",
         "user_status",
@@ -47,7 +53,7 @@ def monthly_journeys(offers: DataFrame, activity: DataFrame, campaign: Campaign)
 
 def cohort_journeys(offers: DataFrame, activity: DataFrame, campaign: Campaign) -> DataFrame:
     """Eligible offers with ``viewed``, ``clicked`` and ``depth`` over the whole period."""
-    return offers.join(over_period(activity, campaign), SELLER, "left").selectExpr(
+    return offers.join(merge_activity(activity, campaign, SELLER), SELLER, "left").selectExpr(
         *_ELIGIBLE_OFFER,
         "coalesce(views != 0, false) AS viewed",
         f"coalesce({own_product('clicks', campaign)} != 0, false) AS clicked",

@@ -76,7 +76,7 @@ def nav_depth_monthly(
 ) -> DataFrame:
     """Each clicker's furthest page in the navigation log, per product and month."""
     data = Datasets.open(spark, source_dir, campaign)
-    return _monthly_depth(data, events.navigation_events(data.sources["nav_steps"], campaign))
+    return _monthly_depth(data, data.navigation_visits)
 
 
 def track_depth_monthly(
@@ -84,19 +84,13 @@ def track_depth_monthly(
 ) -> DataFrame:
     """Each seller-line clicker's furthest step in the tracking log, per month."""
     data = Datasets.open(spark, source_dir, campaign)
-    visits = events.tracked_events(data.sources["tracks"], campaign, [events.VISIT])
-    return _monthly_depth(data, visits)
+    return _monthly_depth(data, data.tracked_visits)
 
 
 def depth_ever(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """Each clicker's furthest step per product over the whole period, across both logs."""
     data = Datasets.open(spark, source_dir, campaign)
-    clicks_and_visits = stack(
-        events.tracked_events(data.sources["tracks"], campaign, [events.VISIT]),
-        events.navigation_events(data.sources["nav_steps"], campaign),
-        data.clicks,
-    )
-    whole_period = activity.seller_activity(clicks_and_visits, campaign, per=[])
+    whole_period = activity.seller_activity(data.clicks_and_visits, campaign, per=[])
     return activity.application_depth(whole_period, campaign)
 
 

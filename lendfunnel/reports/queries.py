@@ -103,7 +103,7 @@ def filter_options(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
     """The ordered, labelled choices of the month, site, product and segment filters."""
-    offers = Datasets.open(spark, source_dir, campaign).eligible_offers
+    offers = Datasets.open(spark, source_dir, campaign).segmented_offers
     return slices.filter_options(offers, campaign)
 
 

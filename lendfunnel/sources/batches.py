@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from lendfunnel.operators.grouping import first_per_key, summarize
 from lendfunnel.sources.folders import Folder
-from lendfunnel.sources.sinks import is_complete, replacing
+from lendfunnel.sources.sinks import empty_table, is_complete, replacing
 
 _PREFIX = "batch="
 
@@ -47,9 +47,9 @@ class BatchTable:
         """The rows of some batches, by default of all, each with its ``batch``."""
         chosen = self.batches() if batches is None else batches
         schema = StructType([*self.schema.fields, StructField("batch", LongType())])
-        reader = self.folder.spark.read.schema(schema)
-        if chosen:
-            reader = reader.option("basePath", self.folder.path)
+        if not chosen:
+            return empty_table(self.folder.spark, schema)
+        reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
         return reader.parquet(*(self._folder_of(batch).path for batch in chosen))
 
     def values_in(self, batch: int, column: str) -> list[Any]:

@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lendfunnel.functions.expressions import literal
@@ -26,6 +26,11 @@ def is_complete(folder: Folder) -> bool:
     return folder.has("_SUCCESS")
 
 
+def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:
+    """What a table reads as before anything has been stored in it."""
+    return spark.sql(f"SELECT inline(CAST(NULL AS ARRAY<{schema.simpleString()}>)) LIMIT 0")
+
+
 def write_report(report: DataFrame, folder: Folder, name: str, refreshed_at: datetime) -> None:
     """Replace a stored report, stamping each row with the refresh time."""
     stamped = report.selectExpr("*", f"{literal(refreshed_at)} AS refreshed_at")

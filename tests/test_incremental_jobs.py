@@ -1,5 +1,6 @@
 """Jobs that are run again and again on the same output folder."""
 
+from dataclasses import replace
 from datetime import datetime
 from pathlib import Path
 
@@ -7,9 +8,12 @@ import pytest
 
 from lendfunnel import CAMPAIGN
 from lendfunnel.jobs import queries
+from lendfunnel.jobs.refresh import refresh
+from lendfunnel.jobs.stored_activity import update_activity
 from lendfunnel.jobs.touches import TouchTable
 from lendfunnel.jobs.tracking import load_tracks, read_loaded, read_quarantine
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.plans.events import EVENT_DAYS
 from lendfunnel.sources.batches import UpsertTable
 from lendfunnel.sources.tables import Sources
 from tests.building import click, day, noon, view
@@ -68,6 +72,38 @@ def test_touches_survive_a_failure_between_their_two_writes(spark, sources, outp
     assert rows(table, "touch_date") == [(day("02-09"),), (day("02-10"),)]
 
 
+def test_stored_activity_always_equals_a_fresh_reading_of_the_logs(spark, sources, output):
+    tables = messy_tables(seed=3)
+    runs = [
+        ("2025-12-01", CAMPAIGN.as_of(day("01-21"))),
+        ("03-05", CAMPAIGN.as_of(day("02-27"))),
+        ("05-14", CAMPAIGN.as_of(day("05-14"))),
+        ("12-31", CAMPAIGN),
+        ("12-31", CAMPAIGN),
+        ("12-31", CAMPAIGN.as_of(day("03-05"))),
+        ("12-31", replace(CAMPAIGN, sites=["SB", "SX"])),
+    ]
+    for loaded_by, campaign in runs:
+        logs = {
+            name: [row for row in tables[name] if row["loaded_ts"] <= noon(loaded_by)]
+            for name in EVENT_DAYS
+        }
+        data = Datasets.open(spark, sources(**logs), campaign)
+        assert rows(update_activity(data, output)) == rows(data.full_activity)
+
+
+def test_an_incremental_refresh_needs_only_the_new_part_of_the_logs(
+    spark, sources, messy_dir, output
+):
+    tables, cut = messy_tables(seed=1), noon("03-05")
+    old = {name: [r for r in tables[name] if r["loaded_ts"] <= cut] for name in EVENT_DAYS}
+    new = {name: [r for r in tables[name] if r["loaded_ts"] > cut] for name in EVENT_DAYS}
+    update_activity(Datasets.open(spark, sources(**old), CAMPAIGN.as_of(cut.date())), output)
+    run = refresh(spark, CAMPAIGN.run_date, sources(**tables | new), output.path, incremental=True)
+    for name, cube in run.cubes().items():
+        assert_matches_definition(cube, name, messy_dir)
+
+
 def test_seller_history_is_the_same_however_its_months_were_merged(spark, sources, output):
     tables = messy_tables(seed=2)
     for last in (202601, 202602, 202606, 202606):
