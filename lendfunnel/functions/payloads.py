@@ -43,7 +43,7 @@ def payload_says(payload: str, key: str, text: str) -> str:
 
 
 def parsed(payload: str, members: str) -> str:
-    """A payload read as the struct type ``members``, for ``object_in`` to judge."""
+    """A payload read as the struct type ``members``, to be passed to ``object_in``."""
     framed = f"""concat('{{"items":[', {payload}, ',null]}}')"""
     return f"from_json({framed}, 'items ARRAY<{members}>, damage STRING', {_STRICT})"
 

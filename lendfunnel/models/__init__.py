@@ -1 +1 @@
-"""Models of who converts, for how much and when, each judged on data it has not seen."""
+"""Models of who converts, for how much and when, each tested on data it has not seen."""

@@ -1,7 +1,7 @@
 """How much of an offer is borrowed: a regression of the logarithm of the share taken up.
 
 On the logarithmic scale a few wild shares do little harm, and the fitted value estimates the median
-share, which is the right target when errors are judged by their absolute size.
+share, which is the right target when errors are measured by their absolute size.
 """
 
 from __future__ import annotations

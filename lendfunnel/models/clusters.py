@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.sql import DataFrame
 
+from lendfunnel.functions.expressions import array_of
 from lendfunnel.models.features import with_features
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.plans.activity import SELLER
@@ -34,21 +35,25 @@ def seller_counts(data: Datasets) -> DataFrame:
 
 
 def cluster_sellers(counts: DataFrame, clusters: int = 5, starts: int = 3) -> DataFrame:
-    """Add each seller's ``cluster``, from the best of several seeded starts.
+    """Add each seller's ``cluster``, 0 for the least active, from the best of several starts.
 
     Far fewer combinations of counts occur than there are sellers, so k-means iterates over the
     distinct points, each weighted by its sellers. That is the same problem, only smaller.
     """
-    distinct = summarize(counts, COUNTS, sellers="count(*)")
+    distinct = summarize(counts, COUNTS, sellers="count(*)").sortWithinPartitions(*COUNTS)
     points = checkpointed(with_features(distinct, _POINT, "sellers"))
-    if points.count() < 2:
+    k = min(clusters, points.count())
+    if k < 2:
         return counts.selectExpr("*", "0 AS cluster")
-    fits = concurrently(
-        counts.sparkSession,
-        lambda seed: KMeans(k=clusters, weightCol="sellers", seed=seed, tol=1e-2).fit(points),
-        range(starts),
-    )
+
+    def fit(seed: int) -> KMeansModel:
+        # Starting from k of the distinct points guarantees k different centres.
+        return KMeans(k=k, weightCol="sellers", initMode="random", seed=seed, tol=1e-2).fit(points)
+
+    fits = concurrently(counts.sparkSession, fit, range(starts))
     best = min(fits, key=lambda model: model.summary.trainingCost)
+    activity = [sum(centre) for centre in best.clusterCenters()]
+    ranked = array_of(sorted(range(k), key=lambda cluster: activity[cluster]))
     return best.transform(with_features(counts, _POINT, *counts.columns)).selectExpr(
-        *counts.columns, "prediction AS cluster"
+        *counts.columns, f"CAST(array_position({ranked}, prediction) - 1 AS INT) AS cluster"
     )

@@ -48,6 +48,6 @@ def origination_forecast(
 
 
 def card_uplift(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN) -> DataFrame:
-    """The originations that the card causes, judged against similar sellers who did not see it."""
+    """The originations that the card causes, set against similar sellers who did not see it."""
     data = Datasets.open(spark, source_dir, campaign)
     return uplift.estimate_uplift(uplift.matched_offers(data), campaign)

@@ -7,7 +7,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows are repeated in blocks of this size, so that no single array grows with the count.
 _REPEAT_BLOCK = 65_536
 
 
@@ -29,12 +28,22 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: str) -> DataFrame
 
 
 def repeat_rows(rows: DataFrame, count: str) -> DataFrame:
-    """Replace a positive weight column by that many copies of each row."""
-    block_size = f"least({count} - _block + 1, {_REPEAT_BLOCK})"
+    """Replace a positive weight column by that many copies of each row. Reads ``rows`` twice.
+
+    A very heavy row is first cut into blocks, which are spread over tasks.
+    """
+    blocks = (
+        rows.where(f"{count} > {_REPEAT_BLOCK}")
+        .selectExpr("*", f"explode(sequence(0L, {count} - 1, {_REPEAT_BLOCK}L)) AS _done")
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism, "_done")
+        .selectExpr(
+            f"* EXCEPT ({count}, _done)", f"least({count} - _done, {_REPEAT_BLOCK}) AS {count}"
+        )
+    )
     return (
-        rows.selectExpr("*", f"explode(sequence(1L, {count}, {_REPEAT_BLOCK}L)) AS _block")
-        .selectExpr("*", f"explode(sequence(1L, {block_size})) AS _copy")
-        .drop(count, "_block", "_copy")
+        stack(rows.where(f"{count} <= {_REPEAT_BLOCK}"), blocks)
+        .selectExpr("*", f"explode(sequence(1L, {count})) AS _copy")
+        .drop(count, "_copy")
     )
 
 

@@ -16,7 +16,7 @@ from lendfunnel.plans.universe_offers import (
     valued_at_month_end,
     with_known_debt,
 )
-from lendfunnel.runtime import output_folder
+from lendfunnel.runtime import checkpointed, output_folder, persisted
 from lendfunnel.sources.snapshots import (
     COHORT,
     EXPOSURE,
@@ -110,7 +110,9 @@ def offer_outcomes(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
     """The rows behind the cohort cube: each offer once per eligible pair and attributed credit."""
-    weighted = Datasets.open(spark, source_dir, campaign).offer_outcomes
+    data = Datasets.open(spark, source_dir, campaign).with_one_activity()
+    with persisted(data.full_activity):
+        weighted = checkpointed(data.offer_outcomes)
     return repeat_rows(weighted, "pairs").selectExpr(
         "offer_id",
         "cust_id",

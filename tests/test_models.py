@@ -73,6 +73,15 @@ def test_models_cope_with_nothing_to_learn_from(spark, sources, empty_dir):
     assert rows(queries.seller_clusters(spark, empty_dir)) == []
 
 
+@pytest.mark.parametrize("kinds", [2, 5, 6])
+def test_few_kinds_of_seller_fill_as_many_clusters_as_they_can(spark, sources, kinds):
+    offers = [offer(n, "02-10", cust_id=n) for n in range(2 * kinds)]
+    tracks = [view(f"02-1{past}", n) for n in range(2 * kinds) for past in range(n % kinds)]
+    clusters = queries.seller_clusters(spark, sources(offers=offers, tracks=tracks))
+    assert len(set(rows(clusters, "cluster"))) == min(kinds, 5)
+    assert len(set(rows(clusters, "view_count", "cluster"))) == kinds
+
+
 def test_clusters_are_tight_and_settled(spark, large_dir):
     found = rows(queries.seller_clusters(spark, large_dir))
     points = np.log1p([row[2:6] for row in found])
