@@ -8,6 +8,7 @@ import threading
 import pytest
 
 from lendfunnel.catalog import named_queries
+from lendfunnel.operators.joins import asof_join, left_join
 from lendfunnel.plans.cubes import build_cubes
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.sources.snapshots import CUBES
@@ -56,6 +57,40 @@ def test_analyses_use_only_equi_joins_and_force_no_broadcast(at_scale, sample_di
     assert not re.search(UNSCALABLE, plan(named_queries()[name](at_scale, sample_dir)))
 
 
+@pytest.fixture(scope="module")
+def hot_rows(spark):
+    """Rows of which a third share key 0 and one day, in a session where that counts as skew."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", "40")
+    session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    return session.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS k",
+        "date_add(DATE '2026-03-01', INT(id % 3)) AS day",
+        "md5(STRING(id)) AS ballast",
+    )
+
+
+def splits_skew(frame):
+    frame.collect()
+    return "SortMergeJoin(skew=true)" in plan(frame)
+
+
+def test_an_asof_join_splits_a_hot_key(hot_rows):
+    history = hot_rows.selectExpr("k", "day AS since").distinct()
+    expiry = "date_add(since, 5)"
+    assert splits_skew(
+        asof_join(hot_rows, history, ["k"], day="day", history_day="since", expiry=expiry)
+    )
+
+
+def test_a_left_join_splits_a_hot_right_side_only_when_told_of_it(hot_rows):
+    keys = hot_rows.sparkSession.range(1000).selectExpr("id DIV 2 AS k")
+    assert splits_skew(left_join(keys, hot_rows, ["k"], hot_right=True))
+    assert not splits_skew(left_join(keys, hot_rows, ["k"], hot_right=False))
+
+
 def test_the_logs_are_scanned_once_and_combined_before_their_only_shuffle(spark, sample_dir):
     text = plan(Datasets.open(spark, sample_dir).full_activity)
     operators = re.findall(r"^\(\d+\) (\w+)", text, re.MULTILINE)
