@@ -21,7 +21,7 @@ from lendfunnel.runtime import build_session
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import read_report
 from lendfunnel.streaming.feeds import live_sources
-from lendfunnel.streaming.jobs import JOBS
+from lendfunnel.streaming.jobs import JOBS, open_job
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -68,9 +68,9 @@ def _show(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     spark = build_session()
-    build, streamed = JOBS[options.name]
-    sources = live_sources(spark, options.source, streamed, options.max_files)
-    job = build(Datasets(sources, _campaign(options)), Folder(spark, options.output))
+    sources = live_sources(spark, options.source, JOBS[options.name].streamed, options.max_files)
+    data = Datasets(sources, _campaign(options))
+    job = open_job(options.name, data, Folder(spark, options.output))
     if options.every:
         with job.following(options.every) as query:
             query.awaitTermination()

@@ -54,6 +54,7 @@ class TouchTable:
 
         However many batches are pending, the logs are parsed once.
         """
+        self.seen.folder.pin_settings(self.campaign.settings())
         applied = max(self.touches.batches(), default=None)
         if applied is not None:
             is_new = f"loaded_ts > {_moment(f'{applied}L')}"

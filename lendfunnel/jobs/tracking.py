@@ -6,12 +6,15 @@ only the days of their period. Rows that cannot be used go, unchanged, to a quar
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.functions.payloads import object_in, parsed
 from lendfunnel.operators.grouping import stack, summarize
+from lendfunnel.runtime import concurrently
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import empty_table, replacing
 from lendfunnel.sources.tables import TABLES
@@ -37,7 +40,7 @@ def load_tracks(tracks: DataFrame, output: Folder) -> None:
     a placeholder without an outcome in both areas: a repaired day thus empties its quarantine.
     """
     usable = "usr.user_id IS NOT NULL AND is_object"
-    rows = _decoded(tracks).selectExpr(
+    rows = decode_payloads(tracks).selectExpr(
         f"IF({usable}, {literal(LOADED)}, {literal(QUARANTINE)}) AS area",
         f"""CASE WHEN usr.user_id IS NULL THEN {literal(NO_USER)}
                  WHEN is_object THEN {literal(LOADED)}
@@ -76,10 +79,8 @@ def read_quarantine(output: Folder) -> DataFrame:
 def load_summary(output: Folder, view_component: str, line_payload: str) -> DataFrame:
     """The stored rows per day and outcome, and how many concern the card or the seller line."""
     columns = ["event_date", "outcome", "component_id", "line_product"]
-    stored = stack(
-        read_loaded(output).selectExpr(*columns),
-        _decoded(read_quarantine(output)).selectExpr(*columns),
-    )
+    loaded, quarantined = concurrently(output.spark, partial(_read_area, output), _SCHEMAS)
+    stored = stack(loaded.selectExpr(*columns), decode_payloads(quarantined).selectExpr(*columns))
     return summarize(
         stored,
         ["event_date", "outcome"],
@@ -89,11 +90,11 @@ def load_summary(output: Folder, view_component: str, line_payload: str) -> Data
     )
 
 
-def _decoded(tracks: DataFrame) -> DataFrame:
+def decode_payloads(tracks: DataFrame) -> DataFrame:
     """Add ``is_object`` and the two payload values. Only the rare credit line is parsed twice."""
-    line_product = "get_json_object(event_data, '$.credit_line.product')"
     members = parsed("event_data", "STRUCT<component_id: STRING, credit_line: STRING>")
     payload = object_in("parsed")
+    line_product = "get_json_object(event_data, '$.credit_line.product')"
     return tracks.selectExpr("*", f"{members} AS parsed").selectExpr(
         "* EXCEPT (parsed)",
         f"{payload} IS NOT NULL AS is_object",

@@ -39,6 +39,8 @@ def filters(campaign: Campaign, *names: str) -> list[Filter]:
         Filter("user_class", user_class("first_credit"), (NEW, OLD)),
     ]
     by_name = {dropdown.name: dropdown for dropdown in known}
+    if not by_name.keys() >= set(names):
+        raise ValueError(f"filters must be among {', '.join(by_name)}, not {', '.join(names)}")
     return [by_name[name] for name in names]
 
 

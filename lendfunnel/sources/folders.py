@@ -8,6 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
+_SETTINGS = "_settings.json"
+
 
 class Folder:
     """A folder on a local disk, HDFS or an object store. It need not exist yet."""
@@ -65,6 +67,20 @@ class Folder:
         if file_system.exists(path) or not file_system.rename(draft, path):
             raise FileExistsError(f"{self.path}/{name} was written by another job")
 
+    def pin_settings(self, settings: dict[str, Any]) -> None:
+        """Record the settings that this folder is built up with, or fail if it has other ones.
+
+        An incremental job never returns to rows that it has passed over. Continuing with a wider
+        period or more sites would silently leave those out.
+        """
+        if not self.has(_SETTINGS):
+            self.add_record(_SETTINGS, settings)
+            return
+        pinned = self.read_record(_SETTINGS)
+        changed = [name for name in settings if settings[name] != pinned.get(name)]
+        if changed:
+            raise ValueError(f"{self.path} was built with other settings: {', '.join(changed)}")
+
     def _locate(self) -> tuple[Any, Any]:
         """The Hadoop file system and path of this folder."""
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -29,3 +29,10 @@ JOBS = {
     "exposure_cube": JobType(totals.exposure_cube_job, ("tracks", "card_clicks")),
     "card_originations": JobType(totals.card_originations_job, ("card_purchases",)),
 }
+
+
+def open_job(name: str, data: Datasets, output: Folder) -> StreamJob:
+    """A job that starts in an output folder, or resumes there if its campaign is unchanged."""
+    job = JOBS[name].build(data, output)
+    job.table.folder.pin_settings(data.campaign.settings())
+    return job

@@ -13,7 +13,7 @@ from lendfunnel.runtime import output_folder
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.tables import table_path
 from lendfunnel.streaming.feeds import backfill_sources
-from lendfunnel.streaming.jobs import JOBS
+from lendfunnel.streaming.jobs import JOBS, open_job
 
 # Every state partition commits files in every batch, so their number follows the input's size:
 # small inputs get few, and only very large ones get more than the cluster has cores.
@@ -94,9 +94,10 @@ def stream_card_originations(
 def _backfill(
     name: str, spark: SparkSession, source_dir: str, campaign: Campaign, output_dir: str | None
 ) -> DataFrame:
-    build, streamed = JOBS[name]
+    streamed = JOBS[name].streamed
     output = output_folder(spark, output_dir, name)
-    job = build(Datasets(backfill_sources(source_dir, streamed, output), campaign), output)
+    sources = backfill_sources(source_dir, streamed, output)
+    job = open_job(name, Datasets(sources, campaign), output)
     size = sum(Folder(spark, table_path(source_dir, table)).size() for table in streamed)
     useful = min(spark.sparkContext.defaultParallelism, size // _LEAST_BYTES_PER_PARTITION)
     return job.catch_up(max(useful, size // _MOST_BYTES_PER_PARTITION, 2))

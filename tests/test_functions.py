@@ -12,6 +12,7 @@ import pytest
 from lendfunnel import CAMPAIGN
 from lendfunnel.functions import dates, daysets, depth, labels, money, payloads, ratios
 from lendfunnel.functions.expressions import literal
+from lendfunnel.jobs.tracking import decode_payloads
 from tests.building import LINE_PAYLOAD
 from tests.messy import ODD_PAYLOADS
 
@@ -79,6 +80,16 @@ def test_only_a_whole_json_object_is_an_object(evaluate):
     assert [p for p, ok in zip(texts, found) if ok != isinstance(strictly_parsed(p), dict)] == []
 
 
+def test_loading_decodes_payloads_as_a_strict_parser_does(spark):
+    texts = [*damaged_payloads(), '{"component_id":""}', '{"a":1}', '{"a":1,"component_id":"b"}']
+    decoded = decode_payloads(spark.createDataFrame([(p,) for p in texts], "event_data string"))
+    for row in decoded.collect():
+        members = strictly_parsed(row.event_data)
+        assert row.is_object == isinstance(members, dict), row.event_data
+        component = members.get("component_id") if row.is_object else None
+        assert row.component_id == component, row.event_data
+
+
 def test_ratios_round_exact_halves_away_from_zero(evaluate):
     pairs = [(n, d) for n in (*range(-30, 31), 10**17 + 1) for d in (-4, 0, 2, 3, 16, 80, 2000)]
     found = evaluate(

@@ -99,3 +99,9 @@ def test_another_campaign_has_its_own_sites_products_and_pages(spark, sources):
     )
     cube = queries.cohort_cube(spark, folder, campaign)
     assert rows(cube, "site", "product", "path", "clicks") == [("O'X", "micro", "/m/go", 1)]
+
+
+def test_a_campaign_need_not_record_applications(spark, sources):
+    campaign = Campaign(application_paths={}, line_steps={})
+    folder = sources(**sellers(1), **touches("02-10"), offers=[offer(1, "02-02")])
+    assert rows(queries.cohort_cube(spark, folder, campaign), "step", "views") == [(None, 1)]

@@ -55,6 +55,9 @@ def test_a_late_view_completes_a_touch_and_a_redelivery_changes_nothing(spark, s
     assert merged() == completed
     assert merged() == completed
     assert len(TouchTable(output, CAMPAIGN).touches.batches()) == 2
+    longer = CAMPAIGN.as_of(day("06-30"))
+    with pytest.raises(ValueError, match="other settings: run_date"):
+        queries.incremental_audience_merge(spark, sources(**logs), longer, output.path)
 
 
 def test_touches_survive_a_failure_between_their_two_writes(spark, sources, output, monkeypatch):

@@ -103,3 +103,8 @@ def test_a_sliced_cube_filters_a_table_that_has_no_such_dropdown(reports):
     only_smb = reports(cohort_cube=cells, universe_cube=[]).within(segment="2.SMB", site="ALL")
     total = pick(only_smb.cohort_detail(), "offered", site="TOTAL", product="TOTAL", currency="LC")
     assert total == [(3,)]
+
+
+def test_an_unknown_filter_is_refused(reports):
+    with pytest.raises(ValueError, match="not country"):
+        reports().within(country="SA")

@@ -6,10 +6,11 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from lendfunnel import CAMPAIGN
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.streaming import queries
 from lendfunnel.streaming.feeds import live_sources
-from lendfunnel.streaming.jobs import JOBS
+from lendfunnel.streaming.jobs import JOBS, open_job
 from tests.building import click, credit, day, view, write_table
 from tests.comparing import assert_matches_definition, rows
 from tests.messy import messy_tables
@@ -30,7 +31,7 @@ class Inbox:
 
     def __init__(self, folder, output, name, static=None):
         self.folder, self.output, self.deliveries = folder, output, 0
-        self.build, self.streamed = JOBS[name]
+        self.name, self.streamed = name, JOBS[name].streamed
         for table, records in (static or {}).items():
             if table not in self.streamed:
                 write_table(folder / f"{table}.parquet", table, records)
@@ -41,10 +42,10 @@ class Inbox:
             path = self.folder / f"{table}.parquet" / f"{self.deliveries}.parquet"
             write_table(path, table, tables.get(table, []))
 
-    def job(self):
+    def job(self, campaign=CAMPAIGN):
         """The job as a newly started application would build it."""
         sources = live_sources(self.output.spark, str(self.folder), self.streamed)
-        return self.build(Datasets(sources), self.output)
+        return open_job(self.name, Datasets(sources, campaign), self.output)
 
 
 def crashing(job):
@@ -81,6 +82,14 @@ def test_a_credit_waits_for_its_touch(tmp_path, output):
     assert rows(inbox.job().catch_up(), "credit_id") == [(1,)]
 
 
+def test_a_job_refuses_to_resume_with_another_period(tmp_path, output):
+    inbox = Inbox(tmp_path, output, "offers")
+    inbox.deliver()
+    inbox.job()
+    with pytest.raises(ValueError, match="other settings: run_date"):
+        inbox.job(CAMPAIGN.as_of(day("06-30")))
+
+
 def test_a_following_job_leaves_the_session_settings_alone(spark, tmp_path, output):
     inbox = Inbox(tmp_path, output, "daily_reach")
     inbox.deliver(tracks=[view("02-10"), view("02-10"), view("02-10", 2)])
@@ -96,5 +105,15 @@ def test_a_following_job_leaves_the_session_settings_alone(spark, tmp_path, outp
 def test_a_backfill_takes_several_batches_and_a_second_one_adds_nothing(spark, sample_dir, output):
     for _ in range(2):
         reach = queries.stream_daily_reach(spark, sample_dir, output_dir=output.path)
-        assert (output / "daily_reach").names() == ["_checkpoint", "batch=0", "batch=1", "batch=2"]
+        stored = (output / "daily_reach").names()
+        assert stored == ["_checkpoint", "_settings.json", "batch=0", "batch=1", "batch=2"]
         assert_matches_definition(reach, "stream_daily_reach", sample_dir)
+
+
+def test_a_table_of_many_files_is_streamed_where_it_is(spark, messy_dir, tmp_path, output):
+    offers = messy_tables(seed=1)["offers"]
+    for part in range(7):
+        write_table(tmp_path / "offers.parquet" / f"{part}.parquet", "offers", offers[part::7])
+    table = queries.stream_offer_upsert(spark, str(tmp_path), output_dir=output.path)
+    assert_matches_definition(table, "stream_offer_upsert", messy_dir)
+    assert not output.has("backfill")
