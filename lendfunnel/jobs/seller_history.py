@@ -26,21 +26,23 @@ def update_history(snapshots: DataFrame, output: Folder) -> DataFrame:
     """Bring the stored history up to the latest snapshot month, and return it.
 
     The first call stores the history of all earlier months before it merges the latest. Later
-    calls read only the months that are new, and merging a month again changes nothing.
+    calls start again from the last stored month, whose snapshot may have been corrected since.
     """
     history = BatchTable(output / "seller_history", _SCHEMA)
     usable = snapshots.where(f"site IS NOT NULL AND {is_month_id('month_id')}")
-    latest = summarize(usable.where("is_segment_row"), [], last="max(month_id)").first().last
+    latest = _highest(usable.where("is_segment_row"), "month_id")
     if latest is None:
         return history.latest()
-    if not history.batches():
-        previous = latest - 1 if latest % 100 > 1 else latest - 89
-        earlier = merge_spans(monthly_states(usable.where(f"month_id <= {previous}")))
-        history.add(previous, _marked(earlier, previous))
-    stored = history.batches()[-1]
-    if stored < latest:
-        states = monthly_states(usable.where(f"month_id > {stored}"))
-        history.add(latest, _marked(merge_months(history.latest(), states), latest))
+    if history.batches():
+        first = _highest(history.latest(), "to_month_id") or latest
+        if first > latest:
+            raise ValueError(f"the history reaches {first}, but the snapshots end at {latest}")
+    else:
+        first = latest
+        earlier = merge_spans(monthly_states(usable.where(f"month_id < {first}")))
+        history.add(0, _marked(earlier, _month_before(first)))
+    merged = merge_months(history.latest(), usable, first)
+    history.add(history.batches()[-1] + 1, _marked(merged, latest))
     return history.latest()
 
 
@@ -58,10 +60,20 @@ def monthly_states(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def merge_months(history: DataFrame, states: DataFrame) -> DataFrame:
-    """Extend, close or open spans with later months. Spans closed earlier are not shuffled."""
+def merge_months(history: DataFrame, snapshots: DataFrame, first: int) -> DataFrame:
+    """Extend, close or open spans with the snapshots from month ``first`` on.
+
+    What the history says about those months is replaced, so merging a month again changes nothing.
+    Spans that were closed earlier are not shuffled.
+    """
+    previous = _month_before(first)
+    kept = history.where(f"from_month_id <= {previous}").selectExpr(
+        "* EXCEPT (to_month_id)", f"least(to_month_id, {previous}) AS to_month_id"
+    )
+    states = monthly_states(snapshots.where(f"month_id >= {first}"))
     return stack(
-        history.where("NOT is_current"), merge_spans(stack(history.where("is_current"), states))
+        kept.where(f"to_month_id < {previous}"),
+        merge_spans(stack(kept.where(f"to_month_id = {previous}"), states)),
     )
 
 
@@ -82,3 +94,12 @@ def merge_spans(spans: DataFrame) -> DataFrame:
 
 def _marked(spans: DataFrame, latest: int) -> DataFrame:
     return spans.selectExpr(*_SPAN, f"to_month_id = {latest} AS is_current")
+
+
+def _highest(rows: DataFrame, column: str) -> int | None:
+    return summarize(rows, [], highest=f"max({column})").first().highest
+
+
+def _month_before(month_id: int) -> int:
+    year, month = divmod(month_id, 100)
+    return month_id - 1 if month > 1 else (year - 1) * 100 + 12

@@ -35,7 +35,8 @@ class TouchTable:
     """The stored touches, and the views and clicks that later batches may still complete.
 
     A batch is numbered by its last ``loaded_ts``, in microseconds, and is applied once its touches
-    are stored. The table is thus its own record of how far the logs have been read.
+    are stored. The table is thus its own record of how far the logs have been read. This
+    relies on both logs holding every row loaded up to the newest that either of them has.
     """
 
     def __init__(self, output: Folder, campaign: Campaign) -> None:

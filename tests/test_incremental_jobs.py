@@ -16,7 +16,7 @@ from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import EVENT_DAYS
 from lendfunnel.sources.batches import UpsertTable
 from lendfunnel.sources.tables import Sources
-from tests.building import click, day, noon, view
+from tests.building import click, day, noon, sellers, view
 from tests.comparing import assert_matches_definition, rows
 from tests.messy import messy_tables
 
@@ -120,6 +120,19 @@ def test_seller_history_is_the_same_however_its_months_were_merged(spark, source
         assert_matches_definition(history, "seller_history_merge", folder)
 
 
+def test_a_corrected_month_replaces_its_part_of_the_seller_history(spark, sources, output):
+    def merged(snapshots):
+        history = queries.seller_history_merge(spark, sources(**snapshots), output_dir=output.path)
+        return rows(history, "from_month_id", "to_month_id", "segment", "is_current")
+
+    snapshots = sellers(1, months=[202511, 202512, 202601])
+    assert merged(snapshots) == [(202511, 202601, "SMB", True)]
+    snapshots["seller_segments"][-1]["segment"] = "LONGTAIL"
+    assert merged(snapshots) == [(202511, 202512, "SMB", False), (202601, 202601, "LONGTAIL", True)]
+    with pytest.raises(ValueError, match="snapshots end at 202511"):
+        merged(sellers(1, months=[202511]))
+
+
 def test_an_upsert_table_compacts_and_ignores_repeated_and_unfinished_batches(spark, output):
     schema = "k int, v int"
     table, expected = UpsertTable(output, schema, ["k"], compact_every=2), {}
