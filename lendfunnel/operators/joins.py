@@ -61,13 +61,19 @@ def asof_join(
     day: str,
     history_day: str,
     expiry: str,
+    since: str | None = None,
     how: str = "inner",
 ) -> DataFrame:
     """Join each point to the latest unexpired history row of its keys on or before its ``day``.
 
-    A key's spans do not overlap, so every point meets at most one row and nothing is ranked.
+    A key's spans do not overlap, so every point meets at most one row and nothing is ranked. If no
+    point lies before the day ``since``, history that was superseded by then is left out early.
     """
-    return range_join(points, until_superseded(history, keys, history_day, expiry), keys, day, how)
+    spans = until_superseded(history, keys, history_day, expiry)
+    if since:
+        clipped = F.expr(f"IF(first_day < {since}, {since}, first_day)")
+        spans = spans.withColumn("first_day", clipped)
+    return range_join(points, spans, keys, day, how)
 
 
 def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> bool:

@@ -63,6 +63,7 @@ def with_known_debt(offers: DataFrame, debt_history: DataFrame, campaign: Campai
         day="created_date",
         history_day="snapshot_date",
         expiry=f"least(date_add(snapshot_date, {_LONGEST_LOOKBACK_DAYS}), {last})",
+        since=literal(campaign.start_date),
     ).where("snapshot_date >= lookback_start")
 
 

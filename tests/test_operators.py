@@ -46,8 +46,10 @@ def test_range_join(spark):
     assert_same_rows(rows(joined), expected)
 
 
-def test_asof_join(spark):
-    points, history = keyed_days(3, 200), list(set(keyed_days(4, 25)))
+@pytest.mark.parametrize("earliest", [None, DAYS[40]])
+def test_asof_join(spark, earliest):
+    points = [(k, day) for k, day in keyed_days(3, 200) if not day or day >= (earliest or FIRST)]
+    history = list({*keyed_days(4, 25), (1, None)})
     joined = joins.asof_join(
         spark.createDataFrame(points, "k int, day date"),
         spark.createDataFrame(history, "k int, since date"),
@@ -55,6 +57,7 @@ def test_asof_join(spark):
         day="day",
         history_day="since",
         expiry="date_add(since, 9)",
+        since=earliest and f"DATE '{earliest}'",
         how="left",
     )
 
