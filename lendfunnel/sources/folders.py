@@ -57,11 +57,15 @@ class Folder:
 
     def add_record(self, name: str, record: dict[str, Any]) -> None:
         """Write a new small JSON file, which appears whole or not at all."""
+        self.add_file(name, json.dumps(record, indent=2).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a new small file, which appears whole or not at all."""
         file_system, path = (self / name)._locate()
         _, draft = (self / f".draft-{uuid.uuid4().hex}")._locate()
         stream = file_system.create(draft, False)
         try:
-            stream.write(json.dumps(record, indent=2).encode())
+            stream.write(content)
         finally:
             stream.close()
         if file_system.exists(path) or not file_system.rename(draft, path):
