@@ -4,9 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendfunnel.llm.byte_bpe import round_trip
+from lendfunnel.llm.decontamination import find_contamination
+from lendfunnel.llm.licenses import find_licenses
+from lendfunnel.llm.neighbours import nearest_neighbours
 from lendfunnel.llm.secret_scan import GENERIC_RULES, find_secrets
 from lendfunnel.llm.simhash import simhash_groups
-from lendfunnel.llm.tables import read_table
+from lendfunnel.llm.tables import read_table, tokenizer_file
+from lendfunnel.llm.token_files import read_token_files, write_token_files
+from lendfunnel.runtime import output_folder
 
 
 def secret_scan(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -29,3 +35,41 @@ def simhash_dedup(spark: SparkSession, source_dir: str) -> DataFrame:
     return simhash_groups(read_table(spark, source_dir, "documents")).selectExpr(
         "doc_id", "lower(lpad(hex(fingerprint), 16, '0')) AS fingerprint", "component_id"
     )
+
+
+def license_scan(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every license notice in the documents, with its place and how fully it is there."""
+    return find_licenses(read_table(spark, source_dir, "documents"))
+
+
+def token_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the documents as compressed token ids, and read back each one's place and checksum."""
+    path = output_folder(spark, output_dir, "token-files").path
+    documents = read_table(spark, source_dir, "documents")
+    write_token_files(documents, path, tokenizer_file("byte_bpe_50k.json"))
+    return read_token_files(spark, path).selectExpr(
+        "doc_id", "start", "n_tokens", "crc32(ids) AS ids_crc32"
+    )
+
+
+def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Encode and decode every document, with digests of its ids and of the bytes that came back."""
+    documents = read_table(spark, source_dir, "documents")
+    return round_trip(documents, tokenizer_file("byte_bpe_50k.tiktoken")).selectExpr(
+        "doc_id",
+        "bigint(size(ids)) AS n_tokens",
+        "sha2(array_join(CAST(ids AS ARRAY<STRING>), ' '), 256) AS ids_sha256",
+        "sha2(decoded, 256) AS decoded_sha256",
+    )
+
+
+def embedding_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The five nearest of all embeddings, by cosine, for every fiftieth of them."""
+    embeddings = read_table(spark, source_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document that copies a benchmark item, with the item and the place of the copy."""
+    documents = read_table(spark, source_dir, "documents")
+    return find_contamination(documents, read_table(spark, source_dir, "benchmark"))
