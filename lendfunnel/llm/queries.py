@@ -10,6 +10,7 @@ from lendfunnel.llm.licenses import find_licenses
 from lendfunnel.llm.neighbours import nearest_neighbours
 from lendfunnel.llm.secret_scan import GENERIC_RULES, find_secrets
 from lendfunnel.llm.simhash import simhash_groups
+from lendfunnel.llm.style_tree import extract_main_text
 from lendfunnel.llm.tables import read_table, tokenizer_file
 from lendfunnel.llm.token_files import read_token_files, write_token_files
 from lendfunnel.runtime import output_folder
@@ -73,3 +74,8 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document that copies a benchmark item, with the item and the place of the copy."""
     documents = read_table(spark, source_dir, "documents")
     return find_contamination(documents, read_table(spark, source_dir, "benchmark"))
+
+
+def page_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The article of every web page, without its site's template."""
+    return extract_main_text(read_table(spark, source_dir, "pages"))
