@@ -18,7 +18,8 @@ import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
-from lendfunnel.llm.fragments import TEXT_BYTES_AT_ONCE, FragmentEncoder
+from lendfunnel.llm.fragments import FragmentEncoder
+from lendfunnel.llm.memo import TEXT_BYTES_AT_ONCE
 from lendfunnel.llm.merge_replay import MergeReplay, Merges
 from lendfunnel.llm.tables import texts_of
 from lendfunnel.llm.tasks import (

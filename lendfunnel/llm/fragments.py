@@ -11,24 +11,23 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
+from lendfunnel.llm.memo import Memo
 from lendfunnel.llm.tasks import binary_array, bytes_of, list_array
 
-TEXT_BYTES_AT_ONCE = 4 << 20
-REMEMBERED_BYTES = 48 << 20
-
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    *range(0x09, 0x0E),
+    *(0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
 )
 
 
 def _white_space_endings() -> np.ndarray:
     """Which two bytes, in UTF-8, may be the last two of a text that ends in white space."""
     endings = np.zeros((256, 256), bool)
-    for *before, last in map(str.encode, _WHITE_SPACE):
+    for *before, last in (chr(point).encode() for point in _WHITE_SPACE):
         endings[before[-1] if before else slice(None), last] = True
     return endings
 
@@ -43,15 +42,10 @@ def may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
 
 
 class FragmentEncoder:
-    """Encodes texts through a function from distinct fragments to lists of ids.
-
-    The fragments met first, which include the frequent ones, are remembered up to a fixed size.
-    """
+    """Encodes texts through a function from distinct fragments to lists of ids."""
 
     def __init__(self, encode_fragments: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._encode_fragments = encode_fragments
-        self._fragments = pa.array([], pa.large_binary())
-        self._ids = pa.array([], pa.list_(pa.int32()))
+        self._ids_of = Memo(encode_fragments, pa.list_(pa.int32()))
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
@@ -61,23 +55,5 @@ class FragmentEncoder:
         is_cut[blanks] = may_cut(data, blanks)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
-        coded = binary_array(data, cuts).dictionary_encode()
-        ids = self._look_up(coded.dictionary).take(coded.indices)
+        ids = self._ids_of(binary_array(data, cuts))
         return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
-
-    def _look_up(self, fragments: pa.Array) -> pa.ListArray:
-        wanted_at = pc.index_in(self._fragments, fragments).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        sources = np.full(len(fragments), -1)
-        sources[wanted_at[known]] = np.arange(len(known))
-        missing = np.flatnonzero(sources < 0)
-        sources[missing] = len(known) + np.arange(len(missing))
-        ids = self._ids.take(known)
-        if len(missing):
-            new_fragments = fragments.take(missing)
-            new_ids = self._encode_fragments(new_fragments)
-            ids = pa.concat_arrays([ids, new_ids])
-            if self._fragments.nbytes + self._ids.nbytes < REMEMBERED_BYTES:
-                self._fragments = pa.concat_arrays([self._fragments, new_fragments])
-                self._ids = pa.concat_arrays([self._ids, new_ids])
-        return ids.take(sources)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lendfunnel.llm.fragments import TEXT_BYTES_AT_ONCE
+from lendfunnel.llm.memo import TEXT_BYTES_AT_ONCE
 from lendfunnel.llm.rans import FrequencyTable, decode_block, encode_block
 from lendfunnel.llm.tables import texts_of
 from lendfunnel.llm.tasks import Batches, Columns, binary_array, bounded, map_batches, offsets_of
