@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfunnel.llm.alignment import MATCH, Spans, align
-from lendfunnel.llm.tables import DOCUMENT_KEY, texts_of
+from lendfunnel.llm.tables import DOCUMENT_TYPE, keyed_texts, without_documents
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches, ranges, slices
 from lendfunnel.llm.words import Words
 from lendfunnel.operators.grouping import stack
@@ -37,8 +37,7 @@ _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 _SIEVE_BITS = 22
 _HITS_AT_ONCE = 1 << 20
 _ALIGNMENTS = (
-    "document struct<doc_id: long, digest: long>, item_id long,"
-    " score int, similarity double, start int, end int"
+    f"document {DOCUMENT_TYPE}, item_id long, score int, similarity double, start int, end int"
 )
 
 
@@ -73,13 +72,8 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """The rows, with all their columns, whose text copies no item of the benchmark."""
-    copies = _alignments(documents, benchmark, min_similarity, BLOCK_CHARS).select("document")
-    return (
-        documents.selectExpr("struct(*) AS original", "CAST(doc_id AS BIGINT) AS doc_id", "text")
-        .selectExpr("original", f"{DOCUMENT_KEY} AS document")
-        .join(copies, "document", "left_anti")
-        .select("original.*")
-    )
+    copies = _alignments(documents, benchmark, min_similarity, BLOCK_CHARS)
+    return without_documents(documents, copies)
 
 
 class SeedIndex:
@@ -135,7 +129,7 @@ def _ngram_hashes(ids: np.ndarray) -> Iterator[np.ndarray]:
 def _alignments(
     documents: DataFrame, benchmark: DataFrame, min_similarity: float, block_chars: int
 ) -> DataFrame:
-    texts = texts_of(documents).selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+    texts = keyed_texts(documents)
     items = benchmark.where("text <> ''").selectExpr("bigint(item_id)", "text").distinct()
     (chars,) = items.selectExpr("coalesce(sum(length(text)), 1)").first()
     blocks = math.ceil(chars / block_chars)

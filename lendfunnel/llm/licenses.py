@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import array_of, literal, record, rows_of
 from lendfunnel.llm.license_templates import TEMPLATES
-from lendfunnel.llm.tables import DOCUMENT_KEY, texts_of
+from lendfunnel.llm.tables import WORDS, derived_once
 
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 8
@@ -26,7 +26,6 @@ MISS_PROBABILITY = 0.001
 # Templates are broadcast, so their total size is limited.
 MAX_TEMPLATE_WORDS = 50_000
 
-_WORD = r"[\p{L}\p{N}]+"
 # A notice may be a quarter longer than its template, as when names are filled in.
 _SLACK = 4
 _PASSAGE_LENGTH = f"int(size + size div {_SLACK})"
@@ -109,11 +108,7 @@ def _retrieved(documents: DataFrame, catalogue: DataFrame, bands: int) -> DataFr
         .selectExpr("band_key", "template", f"size(words) - {SHINGLE_WORDS - 1} AS size")
         .distinct()
     )
-    texts = texts_of(documents).selectExpr(
-        # A generator, so that both are worked out once per text and not once per window.
-        f"inline(array(struct({DOCUMENT_KEY}, regexp_extract_all(lower(text), {literal(_WORD)}, 0))))"
-        " AS (document, words)"
-    )
+    texts = derived_once(documents, WORDS, "words")
     end = f"least(first + {WINDOW_SHINGLES + SHINGLE_WORDS} + {_PASSAGE_LENGTH}, size(words))"
     return (
         _band_keys(texts, STRIDE, bands)

@@ -11,8 +11,9 @@ from lendfunnel.llm.neighbours import nearest_neighbours
 from lendfunnel.llm.secret_scan import GENERIC_RULES, find_secrets
 from lendfunnel.llm.simhash import simhash_groups
 from lendfunnel.llm.style_tree import extract_main_text
-from lendfunnel.llm.tables import read_table, tokenizer_file
+from lendfunnel.llm.tables import HELD_OUT, read_table, tokenizer_file, training_labels
 from lendfunnel.llm.token_files import read_token_files, write_token_files
+from lendfunnel.llm.toxicity import score_toxicity
 from lendfunnel.runtime import output_folder
 
 
@@ -79,3 +80,11 @@ def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
 def page_extraction(spark: SparkSession, source_dir: str) -> DataFrame:
     """The article of every web page, without its site's template."""
     return extract_main_text(read_table(spark, source_dir, "pages"))
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of those that are not held out."""
+    documents = read_table(spark, source_dir, "documents")
+    return score_toxicity(documents, training_labels(spark, source_dir)).selectExpr(
+        "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted"
+    )

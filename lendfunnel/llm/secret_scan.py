@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import any_of, literal, one_of, record
-from lendfunnel.llm.tables import DOCUMENT_KEY, texts_of
+from lendfunnel.llm.tables import keyed_rows, keyed_texts
 from lendfunnel.llm.trigrams import ANY_TEXT, TrigramQuery, trigram_postings, trigram_query
 
 
@@ -71,10 +71,9 @@ def find_secrets(
     it is repeated or its id is null. ``postings`` may be a stored index of the same documents.
     """
     return (
-        texts_of(documents)
-        .selectExpr("doc_id", f"{DOCUMENT_KEY} AS document")
+        keyed_texts(documents)
         .join(_secrets_by_document(documents, rules, postings), "document", "left")
-        .selectExpr("doc_id", "coalesce(secrets, array()) AS secrets")
+        .selectExpr("document.doc_id", "coalesce(secrets, array()) AS secrets")
     )
 
 
@@ -107,8 +106,7 @@ def redact_secrets(
         f" substring(original.text, tail + 1)), {literal(mask)})"
     )
     return (
-        documents.selectExpr("struct(*) AS original", "CAST(doc_id AS BIGINT) AS doc_id", "text")
-        .selectExpr("original", f"{DOCUMENT_KEY} AS document")
+        keyed_rows(documents)
         .join(kept, "document", "left")
         .select(
             F.col("original")
@@ -141,8 +139,7 @@ def _spans(documents: DataFrame, rules: Sequence[Rule], postings: DataFrame | No
     )
     end = "sum(gap + width) OVER (PARTITION BY document, rule ORDER BY place)"
     return (
-        texts_of(documents)
-        .selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+        keyed_texts(documents)
         .join(_candidates(index, queries), "document", "left")
         .selectExpr("document", f"inline(concat({verified}))")
         .distinct()

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import literal
 from lendfunnel.llm.components import merge_labels, smallest_reachable
-from lendfunnel.llm.tables import DOCUMENT_KEY, texts_of
+from lendfunnel.llm.tables import derived_once
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches, offsets_of, ranges, slices
 from lendfunnel.runtime import checkpointed
 
@@ -94,12 +94,7 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
     )
     votes = f"array({', '.join(f'votes{bit}' for bit in range(32))})"
     return (
-        texts_of(documents)
-        .selectExpr(
-            # A generator, so that both are worked out once per text and not once per shingle.
-            f"inline(array(struct({DOCUMENT_KEY},"
-            f" regexp_extract_all({folded}, {literal(_WORD)}, 0)))) AS (document, words)"
-        )
+        derived_once(documents, f"regexp_extract_all({folded}, {literal(_WORD)}, 0)", "words")
         .selectExpr("*", f"explode(sequence(0, greatest(size(words) - {shingle_words}, 0))) first")
         .selectExpr(
             "document.*", f"IF(size(words) = 0, 0L, xxhash64(concat_ws(' ', {shingle}))) AS hash"

@@ -6,10 +6,16 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendfunnel.functions.expressions import literal
 from lendfunnel.sources.tables import table_path
 
 # Identifies a document in joins and groups even if its id is null or shared with another text.
+DOCUMENT_TYPE = "struct<doc_id: long, digest: long>"
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(coalesce(text, '')))"
+# The runs of letters and digits in a text, in lower case.
+WORDS = "regexp_extract_all(lower(text), {}, 0)".format(literal(r"[\p{L}\p{N}]+"))
+# One document in five is kept out of training, to measure models on.
+HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
 
 def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -22,6 +28,37 @@ def texts_of(documents: DataFrame) -> DataFrame:
     return documents.selectExpr("CAST(doc_id AS BIGINT) AS doc_id", "coalesce(text, '') AS text")
 
 
+def keyed_texts(documents: DataFrame) -> DataFrame:
+    """Each row's ``document`` key and ``text``."""
+    return texts_of(documents).selectExpr(f"{DOCUMENT_KEY} AS document", "text")
+
+
+def keyed_rows(documents: DataFrame) -> DataFrame:
+    """Each row's ``document`` key, and all its columns in ``original``, where none can clash."""
+    rows = documents.selectExpr("struct(*) AS original", "bigint(doc_id) AS doc_id", "text")
+    return rows.selectExpr("original", f"{DOCUMENT_KEY} AS document")
+
+
+def derived_once(documents: DataFrame, value: str, name: str) -> DataFrame:
+    """Each row's ``document`` key and a value derived from its text, ready to be exploded.
+
+    Both come from a generator, so that Spark works them out per text and not per exploded row.
+    """
+    both = f"inline(array(struct({DOCUMENT_KEY}, {value})))"
+    return texts_of(documents).selectExpr(f"{both} AS (document, {name})")
+
+
+def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The rows, with all their columns, whose key is not a ``document`` of ``rejected``."""
+    kept = keyed_rows(documents).join(rejected.select("document"), "document", "left_anti")
+    return kept.select("original.*")
+
+
+def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, source_dir, "labels").where(f"NOT {HELD_OUT}")
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)

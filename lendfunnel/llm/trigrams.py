@@ -14,7 +14,7 @@ from re import _parser as syntax
 from pyspark.sql import DataFrame
 
 from lendfunnel.functions.expressions import literal
-from lendfunnel.llm.tables import DOCUMENT_KEY, texts_of
+from lendfunnel.llm.tables import derived_once
 
 # Beyond these sizes, a character class or a set of spellings says too little to be worth listing.
 _LARGEST_CLASS = 8
@@ -52,14 +52,9 @@ def trigram_postings(documents: DataFrame) -> DataFrame:
     the texts are read, so only the postings that a search needs are ever shuffled.
     """
     return (
-        texts_of(documents)
-        .where("octet_length(text) >= 3")
-        .selectExpr(
-            # A generator, so that both are worked out once per text and not once per position.
-            f"inline(array(struct({DOCUMENT_KEY}, CAST(lower(text) AS BINARY))))"
-            " AS (document, bytes)"
-        )
-        .selectExpr("*", "explode(sequence(1, greatest(length(bytes) - 2, 1))) AS position")
+        derived_once(documents, "binary(lower(text))", "bytes")
+        .where("length(bytes) >= 3")
+        .selectExpr("*", "explode(sequence(1, length(bytes) - 2)) AS position")
         .selectExpr("CAST(substring(bytes, position, 3) AS STRING) AS trigram", "document")
         .distinct()
     )
