@@ -38,6 +38,12 @@ class Folder:
         file_system, path = self._locate()
         return file_system.getContentSummary(path).getLength()
 
+    def file_version(self) -> list[int] | None:
+        """The size and time of last change if this path is a single file, else None."""
+        file_system, path = self._locate()
+        status = file_system.getFileStatus(path)
+        return [status.getLen(), status.getModificationTime()] if status.isFile() else None
+
     def temporary(self, prefix: str) -> Folder:
         """Make a uniquely named subfolder that is removed again when the application ends."""
         child = self / f"{prefix}-{uuid.uuid4().hex}"

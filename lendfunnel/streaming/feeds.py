@@ -34,16 +34,19 @@ def backfill_sources(
 ) -> Sources:
     """Sources in which the ``streamed`` tables, as stored today, arrive in several batches.
 
-    A file stream cannot divide a file. A table with enough files is read where it is; one with
-    fewer is first copied, row for row, into smaller files under ``work``. The copy is kept, so
-    that a restarted job recognises the files that it has already read.
+    A folder is streamed where it is, so files added later are read by the next call. A stream
+    cannot read a single file, which is therefore copied, row for row, into pieces under ``work``.
+    If that file changes afterwards, or becomes a folder, nothing tells its new rows from those
+    already counted, and resuming fails.
     """
     spark = work.spark
     stored = Sources.from_folder(spark, source_dir)
 
     def stream(name: str) -> DataFrame:
         path, files = table_path(source_dir, name), stored[name].inputFiles()
-        if len(files) < batches:
+        version = Folder(spark, path).file_version()
+        (work / "sources" / name).pin_settings({"source path": path, "source file": version})
+        if version:
             pieces = work / "backfill" / name
             if not is_complete(pieces):
                 rows_per_file = min(math.ceil(stored[name].count() / batches), MOST_ROWS_PER_FILE)

@@ -117,3 +117,25 @@ def test_a_table_of_many_files_is_streamed_where_it_is(spark, messy_dir, tmp_pat
     table = queries.stream_offer_upsert(spark, str(tmp_path), output_dir=output.path)
     assert_matches_definition(table, "stream_offer_upsert", messy_dir)
     assert not output.has("backfill")
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_backfill_follows_a_source_that_grows_file_by_file(name, tmp_path, output, sources):
+    tables = messy_tables(seed=1)
+    inbox = Inbox(tmp_path, output, name, tables)
+    backfill = getattr(queries, f"stream_{DEFINITIONS[name].removeprefix('stream_')}")
+    arrived = {table: [] for table in inbox.streamed}
+    for part in range(4):
+        inbox.deliver(**{table: tables[table][part::4] for table in arrived})
+        for table, records in arrived.items():
+            records += tables[table][part::4]
+        result = backfill(output.spark, str(tmp_path), output_dir=output.path)
+        assert_matches_definition(result, DEFINITIONS[name], sources(**tables | arrived))
+
+
+def test_a_backfill_refuses_a_single_file_that_has_changed(spark, tmp_path, output):
+    write_table(tmp_path / "tracks.parquet", "tracks", [view("02-10")])
+    queries.stream_daily_reach(spark, str(tmp_path), output_dir=output.path)
+    write_table(tmp_path / "tracks.parquet", "tracks", [view("02-10"), view("02-11")])
+    with pytest.raises(ValueError, match="tracks was built with other settings: source file"):
+        queries.stream_daily_reach(spark, str(tmp_path), output_dir=output.path)
