@@ -1,8 +1,9 @@
 """Strict reading of the JSON payloads in the tracking log.
 
 Spark's JSON functions accept single quotes, ignore whatever follows the first value, and return
-what they could read of a damaged one. A payload is therefore parsed inside ``[payload, null]``, and
-counts only if that gives two elements and no damage. A malformed payload never raises an error.
+what they could read of a damaged one. A payload is therefore parsed as the middle of a list, between
+two seals that hold its hash, and counts only if exactly those three come back undamaged. As it
+cannot contain its own hash, it cannot close or reopen the list. No payload ever raises an error.
 """
 
 from __future__ import annotations
@@ -29,11 +30,12 @@ def payload_says(payload: str, key: str, text: str) -> str:
     neither spells the text out nor has an escape cannot hold it. One that is a compact, flat object
     with that member certainly does.
     """
-    members, wanted = "STRING", literal(text)
+    members, wanted, seal = "STRING", literal(text), _seal(payload)
     for name in reversed(key.split(".")):
-        members, wanted = f"STRUCT<{name}: {members}>", record(**{name: wanted})
-    intact = record(items=f"array({wanted}, NULL)", damage="CAST(NULL AS STRING)")
-    holds = [f"{parsed(payload, members)} = {intact}"]
+        members = f"STRUCT<{name}: {members}>"
+        wanted, seal = record(**{name: wanted}), record(**{name: seal})
+    intact = record(items=f"array({seal}, {wanted}, {seal})", damage="CAST(NULL AS STRING)")
+    holds = [f"{parsed(payload, members, key)} = {intact}"]
     if "." not in key:
         holds.insert(0, f"{payload} RLIKE {literal(_flat_object_with(key, text))}")
     return all_of(
@@ -42,16 +44,27 @@ def payload_says(payload: str, key: str, text: str) -> str:
     )
 
 
-def parsed(payload: str, members: str) -> str:
-    """A payload read as the struct type ``members``, to be passed to ``object_in``."""
-    framed = f"""concat('{{"items":[', {payload}, ',null]}}')"""
+def parsed(payload: str, members: str, key: str) -> str:
+    """A payload read as the struct type ``members``, whose string at ``key`` carries the seals."""
+    names = key.split(".")
+    seal = "".join(f'{{"{name}":' for name in names) + '"#"' + "}" * len(names)
+    opening, closing = (literal(part) for part in seal.split("#"))
+    sealed = f"{opening}, {_seal(payload)}, {closing}"
+    framed = f"""concat('{{"items":[', {sealed}, ',', {payload}, ',', {sealed}, ']}}')"""
     return f"from_json({framed}, 'items ARRAY<{members}>, damage STRING', {_STRICT})"
 
 
-def object_in(result: str) -> str:
-    """The members of a parsed payload, or null unless the payload is a JSON object."""
-    intact = f"{result}.damage IS NULL AND size({result}.items) = 2"
-    return f"IF({intact}, get({result}.items, 0), NULL)"
+def object_in(result: str, payload: str, key: str) -> str:
+    """The members of a ``parsed`` payload, or null unless the payload is a JSON object."""
+    intact = all_of(
+        f"{result}.damage IS NULL AND size({result}.items) = 3",
+        *(f"get({result}.items, {place}).{key} = {_seal(payload)}" for place in (0, 2)),
+    )
+    return f"IF({intact}, get({result}.items, 1), NULL)"
+
+
+def _seal(payload: str) -> str:
+    return f"md5({payload})"
 
 
 def _flat_object_with(key: str, text: str) -> str:

@@ -92,14 +92,17 @@ def load_summary(output: Folder, view_component: str, line_payload: str) -> Data
 
 def decode_payloads(tracks: DataFrame) -> DataFrame:
     """Add ``is_object`` and the two payload values. Only the rare credit line is parsed twice."""
-    members = parsed("event_data", "STRUCT<component_id: STRING, credit_line: STRING>")
-    payload = object_in("parsed")
+    members, key = "STRUCT<component_id: STRING, credit_line: STRING>", "component_id"
     line_product = "get_json_object(event_data, '$.credit_line.product')"
-    return tracks.selectExpr("*", f"{members} AS parsed").selectExpr(
-        "* EXCEPT (parsed)",
-        f"{payload} IS NOT NULL AS is_object",
-        f"{payload}.component_id AS component_id",
-        f"IF({payload}.credit_line IS NULL, NULL, {line_product}) AS line_product",
+    return (
+        tracks.selectExpr("*", f"{parsed('event_data', members, key)} AS parsed")
+        .selectExpr("* EXCEPT (parsed)", f"{object_in('parsed', 'event_data', key)} AS members")
+        .selectExpr(
+            "* EXCEPT (members)",
+            "members IS NOT NULL AS is_object",
+            "members.component_id",
+            f"IF(members.credit_line IS NULL, NULL, {line_product}) AS line_product",
+        )
     )
 
 

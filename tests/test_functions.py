@@ -37,6 +37,10 @@ def damaged_payloads():
     seeds = [
         *ODD_PAYLOADS,
         LINE_PAYLOAD,
+        '{"component_id":"credit_card"},null]}',
+        '{"component_id":"credit_card"},null],"x":[1',
+        '{}],"items":[{},{"component_id":"credit_card"}',
+        '{"credit_line":{"product":"long_term"}},null]}',
         '{"a":"x","n":10,"component_id":"credit_card","z":0}',
         '{"component_id":"credit_card","component_id":"news"}',
         '{"component_id":"credit_card"' + ',"k":"v"' * 20_000 + "}",
@@ -75,7 +79,8 @@ def test_payloads_are_read_as_a_strict_parser_reads_them(evaluate, key, text):
 
 def test_only_a_whole_json_object_is_an_object(evaluate):
     texts = damaged_payloads()
-    members = payloads.object_in(payloads.parsed("p", "STRUCT<component_id: STRING>"))
+    parsed = payloads.parsed("p", "STRUCT<component_id: STRING>", "component_id")
+    members = payloads.object_in(parsed, "p", "component_id")
     found = evaluate("p string", [(p,) for p in texts], f"{members} IS NOT NULL")
     assert [p for p, ok in zip(texts, found) if ok != isinstance(strictly_parsed(p), dict)] == []
 
