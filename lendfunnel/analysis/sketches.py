@@ -16,12 +16,13 @@ from lendfunnel.plans.events import CLICK, VIEW, is_event
 from lendfunnel.reports.slices import filters
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import replacing
+from lendfunnel.sources.tables import MONEY
 
 # 2**14 registers or retained hashes give a standard error of about 0.8%.
 SKETCH_BITS = 14
 MERGE_BRANCHES = 128
-# Quantiles are at most one part in this many off in rank.
-QUANTILE_ACCURACY = 2000
+# A quantile sketch of this size is about 0.04% off in rank, and exact for fewer amounts.
+QUANTILE_SKETCH_SIZE = 8000
 
 _DAILY_REACH = "daily_reach_sketches"
 
@@ -89,22 +90,27 @@ def clicker_overlap(clicks: DataFrame, campaign: Campaign) -> DataFrame:
 def amount_quantiles(
     offers: DataFrame, credits: DataFrame, percentiles: Sequence[int] = (10, 25, 50, 75, 90, 99)
 ) -> DataFrame:
-    """Percentiles of the USD offered and lent, per site and product."""
+    """Percentiles of the USD offered and lent, per site and product. Each is a real amount."""
     amounts = stack(
         offers.selectExpr("'offer' AS kind", "site", "product", "amount_usd"),
         credits.selectExpr("'credit' AS kind", "site", "product", "amount_usd"),
     ).where("amount_usd IS NOT NULL")
     fractions = array_of(percentile / 100 for percentile in percentiles)
+    sketch = f"kll_sketch_agg_bigint(bigint(amount_usd * 100), {QUANTILE_SKETCH_SIZE})"
     keys = ["kind", "site", "product"]
     return summarize(
         amounts,
         keys,
         amounts="count(*)",
-        quantiles=f"percentile_approx(amount_usd, {fractions}, {QUANTILE_ACCURACY})",
+        cents=f"kll_sketch_get_quantile_bigint({sketch}, CAST({fractions} AS ARRAY<DOUBLE>))",
     ).selectExpr(
         *keys,
         rows_of(
-            record(percentile=literal(percentile), n="amounts", amount_usd=f"quantiles[{index}]")
+            record(
+                percentile=literal(percentile),
+                n="amounts",
+                amount_usd=f"CAST(cents[{index}] * 0.01 AS {MONEY})",
+            )
             for index, percentile in enumerate(percentiles)
         ),
     )

@@ -2,13 +2,14 @@
 
 import math
 from collections import Counter, defaultdict
+from decimal import Decimal
 from itertools import pairwise, product
 
 import pytest
 
 from lendfunnel import CAMPAIGN
 from lendfunnel.analysis import queries, sketches
-from tests.building import click, credit
+from tests.building import click, credit, offer
 from tests.comparing import defined_rows, rows
 
 
@@ -113,3 +114,9 @@ def test_removal_effect_by_hand(spark, sources):
         ("SA", "fixed_term", 0.5, 0.0, 1.0),
         ("SB", "fixed_term", 0.0, 0.0, None),
     ]
+
+
+def test_a_quantile_keeps_all_eighteen_digits(spark, sources):
+    amount = Decimal("1234567890123456.78")
+    quantiles = queries.approx_ticket_quantiles(spark, sources(offers=[offer(1, "02-10", amount)]))
+    assert rows(quantiles, "amount_usd") == [(amount,)] * 6
