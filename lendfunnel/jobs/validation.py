@@ -2,12 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterator, Sequence
+from urllib.parse import unquote
 
-from lendfunnel.functions.expressions import all_of, literal
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.types import StructType
+
+from lendfunnel.functions.expressions import all_of, any_of, literal
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.runtime import concurrently
-from lendfunnel.sources.tables import TABLES, Sources, table_path
+from lendfunnel.sources.folders import Folder
+from lendfunnel.sources.tables import TABLES, Sources, Table, table_path
+
+# For each declared type, a value far outside the range of real data.
+_OUTLIERS = {
+    "int": "2147483647",
+    "bigint": "9223372036854775807L",
+    "string": "'\U0010ffff'",
+    "date": "DATE '9998-12-30'",
+    "timestamp_ntz": "TIMESTAMP_NTZ '9998-12-30 00:00:00'",
+    "decimal(18,2)": "9999999999999999.98",
+    "decimal(18,6)": "999999999999.999998",
+    "struct<user_id:bigint>": "named_struct('user_id', 9223372036854775807L)",
+    "array<struct<site:string,created_date:date>>": (
+        "array(named_struct('site', '', 'created_date', DATE '9998-12-30'))"
+    ),
+}
+# Spark does not test filters on these types against Parquet's statistics.
+_WITHOUT_STATISTICS = ("timestamp_ntz", "struct", "array")
 
 
 class SchemaError(ValueError):
@@ -15,24 +39,64 @@ class SchemaError(ValueError):
 
 
 def checked_sources(spark: SparkSession, source_dir: str) -> Sources:
-    """Open all sources, failing with the name of every missing or mistyped column.
+    """Open all sources, failing with the name of a column that any file lacks or has mistyped.
 
     A read with a declared schema would quietly fill a missing column with nulls. Columns that are
     not declared are allowed and ignored.
     """
 
     def faults(name: str) -> list[str]:
-        found = dict(spark.read.parquet(table_path(source_dir, name)).dtypes)
-        return [
-            f"{name}.{column} is {found.get(column, 'missing')}, expected {declared}"
-            for column, declared in TABLES[name].columns.items()
-            if found.get(column) != declared
-        ]
+        path, table = table_path(source_dir, name), TABLES[name]
+        files = sorted(sources[name].inputFiles())
+        found = _type_faults(spark, path, table, files)
+        if not found and len(files) > 1:
+            suspects = _files_with_outliers(spark, path, table)
+            checked = (_type_faults(spark, path, table, [file]) for (file,) in suspects)
+            found = next(filter(None, checked), [])
+        return [f"{name}.{fault}" for fault in found]
 
+    sources = Sources.from_folder(spark, source_dir)
     problems = [fault for table in concurrently(spark, faults, TABLES) for fault in table]
     if problems:
         raise SchemaError("; ".join(problems))
-    return Sources.from_folder(spark, source_dir)
+    return sources
+
+
+def _type_faults(spark: SparkSession, path: str, table: Table, files: Sequence[str]) -> list[str]:
+    """Faults of the files' merged schema. Files that cannot be merged are halved until they can."""
+    reader = spark.read.option("mergeSchema", True)
+    if not Folder(spark, path).file_version():
+        reader = reader.option("basePath", path)
+    try:
+        found = dict(reader.parquet(*list(map(unquote, files)) or [path]).dtypes)
+    except (Py4JJavaError, PySparkException) as error:
+        if "CANNOT_MERGE" not in str(error):
+            raise
+        halves = files[: len(files) // 2], files[len(files) // 2 :]
+        return next(filter(None, (_type_faults(spark, path, table, half) for half in halves)), [])
+    return [
+        f"{column} is {found.get(column, 'missing')}, expected {declared}"
+        for column, declared in table.columns.items()
+        if found.get(column) != declared
+    ]
+
+
+def _files_with_outliers(spark: SparkSession, path: str, table: Table) -> Iterator[Row]:
+    """The files that may lack a column, which a merged schema does not show.
+
+    Each column is read with an outlier as its default. A file that has the column is then ruled
+    out by its statistics, or by reading that one column where there are none to use.
+    """
+    schema = StructType.fromDDL(table.schema)
+    for field in schema:
+        field.metadata = {"EXISTS_DEFAULT": _OUTLIERS[table.columns[field.name]]}
+    tests: dict[bool, list[str]] = {}
+    for column, declared in table.columns.items():
+        is_read = declared.startswith(_WITHOUT_STATISTICS)
+        tests.setdefault(is_read, []).append(f"{column} = {_OUTLIERS[declared]}")
+    rows = spark.read.schema(schema).parquet(path)
+    found = (rows.where(any_of(*some)).select("_metadata.file_path") for some in tests.values())
+    return stack(*found).distinct().toLocalIterator()
 
 
 def key_profile(sources: Sources) -> DataFrame:

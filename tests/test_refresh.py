@@ -17,8 +17,10 @@ from lendfunnel.sources.extract import read_extract, write_extract
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import read_report
 from lendfunnel.sources.snapshots import CUBES, MissingSnapshotError, read_snapshot, write_snapshot
-from tests.building import day
+from lendfunnel.sources.tables import TABLES
+from tests.building import day, write_table
 from tests.comparing import assert_matches_definition, rows
+from tests.messy import messy_tables
 
 
 @pytest.fixture(scope="module")
@@ -161,3 +163,50 @@ def test_schema_faults_are_named(spark, sources):
     pq.write_table(faulty, f"{folder}/fx_rates.parquet")
     with pytest.raises(SchemaError, match="fx_rates.rate_date is missing.*fx_rates.rate is double"):
         checked_sources(spark, folder)
+
+
+def two_file_sources(folder, name, change):
+    """Sources in which one table has a sound first file and a changed second one."""
+    tables = messy_tables(seed=1)
+    for other in TABLES.keys() - {name}:
+        write_table(folder / f"{other}.parquet", other, [])
+    first = folder / f"{name}.parquet" / "part 1.parquet"
+    write_table(first, name, tables[name])
+    pq.write_table(change(pq.read_table(first)), first.with_name("part 2.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize(
+    "name, column",
+    [
+        ("fx_rates", "rate"),
+        ("offers", "offer_id"),
+        ("offers", "amount_usd"),
+        ("offers", "is_duplicate"),
+        ("tracks", "event_date"),
+        ("tracks", "event_data"),
+        ("tracks", "usr"),
+        ("tracks", "loaded_ts"),
+        ("entities", "card_accounts"),
+    ],
+)
+def test_a_column_missing_from_a_later_file_is_named(spark, tmp_path, name, column):
+    folder = two_file_sources(tmp_path, name, lambda table: table.drop_columns(column))
+    with pytest.raises(SchemaError, match=f"{name}.{column} is missing"):
+        checked_sources(spark, folder)
+
+
+def test_a_column_mistyped_in_a_later_file_is_named(spark, tmp_path):
+    def mistyped(table):
+        return table.drop_columns("rate").append_column("rate", table["rate"].cast(pa.float64()))
+
+    with pytest.raises(SchemaError, match="fx_rates.rate is double"):
+        checked_sources(spark, two_file_sources(tmp_path, "fx_rates", mistyped))
+
+
+def test_extra_columns_and_extreme_values_in_a_later_file_are_no_fault(spark, tmp_path):
+    def extended(table):
+        extreme = pa.array([2**31 - 1] * len(table), pa.int32())
+        return table.drop_columns("step").append_column("step", extreme).append_column("x", extreme)
+
+    checked_sources(spark, two_file_sources(tmp_path, "nav_steps", extended))
