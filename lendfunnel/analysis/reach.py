@@ -13,6 +13,7 @@ from lendfunnel.operators.joins import until_superseded
 from lendfunnel.operators.spans import count_per_day
 from lendfunnel.plans.activity import SELLER, SELLER_MONTH, clicked_any
 from lendfunnel.plans.events import CLICK, VIEW, is_event
+from lendfunnel.runtime import checkpointed
 
 
 def frequency_response(activity: DataFrame, sellers: DataFrame, campaign: Campaign) -> DataFrame:
@@ -80,9 +81,9 @@ def heavy_users(tracks: DataFrame, one_in: int = 1000) -> DataFrame:
     """The users who hold at least one in ``one_in`` of all tracked rows with a user.
 
     Counts are exact. Each task combines its rows per user first, so the heavier a user, the less
-    they cost.
+    they cost. The total is the sum of those counts, so the log is read once.
     """
     users = tracks.selectExpr("usr.user_id AS cust_id").where("cust_id IS NOT NULL")
-    counts = summarize(users, ["cust_id"], event_rows="count(*)")
-    total = summarize(users, [], total_rows="count(*)").scalar()
+    counts = checkpointed(summarize(users, ["cust_id"], event_rows="count(*)"))
+    total = summarize(counts, [], total_rows="sum(event_rows)").scalar()
     return counts.withColumn("total_rows", total).where(f"event_rows * {one_in} >= total_rows")

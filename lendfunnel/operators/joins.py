@@ -8,10 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import all_of
-from lendfunnel.operators.grouping import stack, summarize
-
-# More rows of one key than this are too many for a single task.
-ROWS_PER_TASK = 1_000_000
+from lendfunnel.operators.grouping import stack
 
 # Time is cut into buckets of 2**5 = 32 days.
 _BUCKET_BITS = 5
@@ -76,23 +73,13 @@ def asof_join(
     return range_join(points, spans, keys, day, how)
 
 
-def has_hot_key(rows: DataFrame, keys: Sequence[str], limit: int = ROWS_PER_TASK) -> bool:
-    """Whether more than ``limit`` rows share one non-null key. This runs a job."""
-    keyed = rows.where(all_of(*(f"{key} IS NOT NULL" for key in keys)))
-    return not summarize(keyed, keys, key_rows="count(*)").where(f"key_rows > {limit}").isEmpty()
-
-
-def left_join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], *, hot_right: bool
-) -> DataFrame:
+def left_join(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join that stays balanced even if one left row matches a large share of the right.
 
     Adaptive execution cannot split a skewed right side of an outer join, but it can that of an
-    inner join. With ``hot_right`` the unmatched rows are therefore found by a second join, against
-    the distinct keys, at the price of reading both sides twice.
+    inner join. The unmatched rows are therefore found by a second join, against the distinct keys.
+    If the left keys are known not to be null, both joins read the same shuffle of the left side.
     """
-    if not hot_right:
-        return left.join(right, list(keys), "left")
     unmatched = left.join(right.select(*keys).distinct(), list(keys), "left_anti")
     return stack(left.join(right, list(keys)), unmatched)
 

@@ -7,10 +7,10 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from lendfunnel.config import CAMPAIGN, Campaign
-from lendfunnel.functions.expressions import one_of
+from lendfunnel.functions.dates import month_start
+from lendfunnel.functions.expressions import literal, one_of
 from lendfunnel.functions.scope import month_id_in_period
 from lendfunnel.operators.grouping import stack
-from lendfunnel.operators.joins import has_hot_key
 from lendfunnel.plans import (
     activity,
     attribution,
@@ -27,8 +27,8 @@ from lendfunnel.sources.tables import Sources
 class Datasets:
     """Every dataset of one campaign over one set of sources, as a lazy DataFrame.
 
-    Each reads only the tables it needs, and only ``has_hot_offer`` runs a job by itself. Whoever
-    builds several cubes passes a cached ``shared_activity`` table, which stands in for the logs.
+    Each reads only the tables it needs, and none runs a job by itself. Whoever builds several
+    cubes passes a cached ``shared_activity`` table, which stands in for the logs.
     """
 
     def __init__(
@@ -160,22 +160,16 @@ class Datasets:
     def cohort_journeys(self) -> DataFrame:
         return funnel.cohort_journeys(self.segmented_offers, self.full_activity, self.campaign)
 
-    @cached_property
-    def has_hot_offer(self) -> bool:
-        """Whether one offer id, such as a placeholder, is on too many credits for a single task."""
-        return has_hot_key(self.promoted_credits, attribution.OFFER)
-
     @cached_property
     def offer_outcomes(self) -> DataFrame:
         journeys = funnel.with_entity_type(self.cohort_journeys, self.sources["entities"])
-        return funnel.with_credits(journeys, self.attributed_credits, hot_offer=self.has_hot_offer)
+        return funnel.with_credits(journeys, self.attributed_credits)
 
     @cached_property
     def monthly_cube(self) -> DataFrame:
         journeys = funnel.monthly_journeys(self.segmented_offers, self.full_activity, self.campaign)
         credits = attribution.attributed_credits(self.touched_credits, with_first_credit=False)
-        outcomes = funnel.with_credits(journeys, credits, hot_offer=self.has_hot_offer)
-        return funnel.monthly_cube(outcomes, self.campaign)
+        return funnel.monthly_cube(funnel.with_credits(journeys, credits), self.campaign)
 
     @cached_property
     def exposure_cube(self) -> DataFrame:
@@ -231,9 +225,7 @@ class Datasets:
 
     @cached_property
     def loan_originations(self) -> DataFrame:
-        return universe_lending.loan_originations(
-            self.sources["credits"], self.sources["fx_rates"], self.sellers_ever, self.campaign
-        )
+        return self._loans_to(self.campaign_sellers)
 
     @cached_property
     def card_spending(self) -> DataFrame:
@@ -251,8 +243,16 @@ class Datasets:
 
     @cached_property
     def origination_totals(self) -> DataFrame:
-        return universe_lending.origination_totals(self.loan_originations, self.card_originations)
+        """Loans and card purchases. The purchases need all-time sellers, so the loans share them."""
+        first, last = literal(self.campaign.start_date), literal(self.campaign.run_date)
+        in_period = self.sellers_ever.where(f"month BETWEEN {month_start(first)} AND {last}")
+        return universe_lending.origination_totals(self._loans_to(in_period), self.card_originations)
 
     @cached_property
     def universe_cube(self) -> DataFrame:
         return universe_lending.universe_cube(self.offer_totals, self.origination_totals)
+
+    def _loans_to(self, eligible: DataFrame) -> DataFrame:
+        return universe_lending.loan_originations(
+            self.sources["credits"], self.sources["fx_rates"], eligible, self.campaign
+        )

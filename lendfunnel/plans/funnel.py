@@ -66,12 +66,12 @@ def with_entity_type(journeys: DataFrame, entities: DataFrame) -> DataFrame:
     return journeys.join(entities.selectExpr("cust_id", "entity_type"), "cust_id", "left")
 
 
-def with_credits(journeys: DataFrame, credits: DataFrame, *, hot_offer: bool) -> DataFrame:
+def with_credits(journeys: DataFrame, credits: DataFrame) -> DataFrame:
     """The *outcomes*: each offer once per attributed credit, or with a null ``credit_cust_id``."""
     renamed = credits.drop("product").withColumnsRenamed(
         {"cust_id": "credit_cust_id", "amount_lc": "credit_lc", "amount_usd": "credit_usd"}
     )
-    return left_join(journeys, renamed, OFFER, hot_right=hot_offer)
+    return left_join(journeys.where("offer_id IS NOT NULL AND site IS NOT NULL"), renamed, OFFER)
 
 
 def monthly_cube(outcomes: DataFrame, campaign: Campaign) -> DataFrame:
@@ -95,18 +95,33 @@ def exposure_cube(activity: DataFrame, sellers: DataFrame, campaign: Campaign) -
 
     ``views_all`` counts viewers who clicked any product, and repeats on each product's row.
     """
-    clickers = activity.where(clicked_any(campaign)).join(sellers, SELLER_MONTH, "left_semi")
-    counts = {}
+    totals = {name: f"sum({share})" for name, share in exposure_shares(campaign).items()}
+    clickers = eligible_clickers(activity, sellers, campaign)
+    return exposure_by_product(summarize(clickers, ["site", "month"], **totals), campaign)
+
+
+def eligible_clickers(activity: DataFrame, sellers: DataFrame, campaign: Campaign) -> DataFrame:
+    """The activity rows that the exposure cube counts."""
+    return activity.where(clicked_any(campaign)).join(sellers.select(*SELLER_MONTH), SELLER_MONTH)
+
+
+def exposure_shares(campaign: Campaign) -> dict[str, str]:
+    """What one eligible clicker adds to each count of their site and month."""
+    counted = {"views_all": "views != 0"}
     for product in campaign.products:
-        counts[f"viewers_{product}"] = f"count_if(clicks_{product} != 0 AND views != 0)"
-        counts[f"clickers_{product}"] = f"count_if(clicks_{product} != 0)"
+        counted[f"viewers_{product}"] = f"clicks_{product} != 0 AND views != 0"
+        counted[f"clickers_{product}"] = f"clicks_{product} != 0"
+    return {name: f"bigint({condition})" for name, condition in counted.items()}
+
+
+def exposure_by_product(totals: DataFrame, campaign: Campaign) -> DataFrame:
+    """The counts of each site and month as a row per product clicked."""
     products = rows_of(
         record(product=literal(product), views=f"viewers_{product}", clicks=f"clickers_{product}")
         for product in campaign.products
     )
     return (
-        summarize(clickers, ["site", "month"], views_all="count_if(views != 0)", **counts)
-        .selectExpr("site", "month", "views_all", products)
+        totals.selectExpr("site", "month", "views_all", products)
         .where("clicks > 0")
         .selectExpr("site", "month", "product", "views_all", "views", "clicks")
     )

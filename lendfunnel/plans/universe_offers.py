@@ -119,16 +119,12 @@ def express_intervals(
     versions = offer_versions.where(
         f"product_type = {campaign.express_type} AND {one_of('site', campaign.sites)}"
     )
-    ended = one_of("status", campaign.ended_version_statuses)
-    expiries = offers.selectExpr("offer_id", "expiry_date")
-    return versions.join(expiries, "offer_id", "left").selectExpr(
-        "offer_id",
-        "cust_id",
-        "site",
-        "valid_from AS start_date",
-        f"IF({ended}, expiry_date, valid_to) AS end_date",
-        "amount_lc",
-    )
+    ended = f"coalesce({one_of('status', campaign.ended_version_statuses)}, false)"
+    expiries = offers.selectExpr("offer_id", "expiry_date AS end_date")
+    return stack(
+        versions.where(ended).join(expiries, "offer_id", "left"),
+        versions.where(f"NOT {ended}").withColumnRenamed("valid_to", "end_date"),
+    ).selectExpr("offer_id", "cust_id", "site", "valid_from AS start_date", "end_date", "amount_lc")
 
 
 def valued_at_month_end(intervals: DataFrame, month_end_rates: DataFrame) -> DataFrame:

@@ -68,17 +68,11 @@ def test_asof_join(spark, earliest):
     assert_same_rows(rows(joined), [(key, day, latest(key, day)) for key, day in points])
 
 
-def test_left_join_is_the_same_for_a_hot_right_side(spark):
+def test_left_join_gives_the_rows_of_a_plain_one(spark):
     left = spark.createDataFrame([(1, "a"), (1, "a"), (4, "b"), (None, "c")], "k int, name string")
     right = spark.createDataFrame(keyed_days(5, 50), "k int, day date")
     plain = rows(left.join(right, "k", "left"))
-    assert rows(joins.left_join(left, right, ["k"], hot_right=True)) == plain
-
-
-def test_a_null_key_is_never_hot(spark):
-    keys = spark.createDataFrame([(1,)] * 3 + [(None,)] * 9, "k int")
-    assert joins.has_hot_key(keys, ["k"], limit=2)
-    assert not joins.has_hot_key(keys, ["k"], limit=3)
+    assert rows(joins.left_join(left, right, ["k"])) == plain
 
 
 def test_spans_are_clipped_merged_and_counted(spark):

@@ -11,6 +11,7 @@ from lendfunnel.catalog import named_queries
 from lendfunnel.operators.joins import asof_join, left_join
 from lendfunnel.plans.cubes import build_cubes
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.plans.funnel import with_credits
 from lendfunnel.sources.snapshots import CUBES
 
 UNSCALABLE = "CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas|BroadcastExchange"
@@ -85,10 +86,42 @@ def test_an_asof_join_splits_a_hot_key(hot_rows):
     )
 
 
-def test_a_left_join_splits_a_hot_right_side_only_when_told_of_it(hot_rows):
+def test_a_left_join_splits_a_hot_right_side(hot_rows):
     keys = hot_rows.sparkSession.range(1000).selectExpr("id DIV 2 AS k")
-    assert splits_skew(left_join(keys, hot_rows, ["k"], hot_right=True))
-    assert not splits_skew(left_join(keys, hot_rows, ["k"], hot_right=False))
+    assert splits_skew(left_join(keys, hot_rows, ["k"]))
+    assert not splits_skew(keys.join(hot_rows, "k", "left"))
+
+
+def test_a_hot_offer_is_split_and_the_offers_are_shuffled_once(hot_rows):
+    offers = hot_rows.sparkSession.range(1000).selectExpr("nullif(id, 7) AS offer_id", "'SA' site")
+    outcomes = with_credits(offers, hot_rows.selectExpr("k AS offer_id", "'SA' AS site", "ballast"))
+    assert splits_skew(outcomes)
+    assert "ReusedExchange" in plan(outcomes)
+
+
+def test_planning_the_cubes_runs_no_job(spark, sample_dir):
+    tracker = spark.sparkContext.statusTracker()
+    before = max(tracker.getJobIdsForGroup(), default=None)
+    for name in CUBES:
+        getattr(Datasets.open(spark, sample_dir), name)
+    assert max(tracker.getJobIdsForGroup(), default=None) == before
+
+
+def test_loans_read_only_the_snapshots_of_the_period(spark, sample_dir):
+    text = plan(named_queries()["loan_originations"](spark, sample_dir))
+    assert len(re.findall(r"PushedFilters: .*GreaterThanOrEqual\(month_id,202601\)", text)) == 2
+
+
+def test_heavy_users_and_their_total_come_from_one_count_of_the_log(spark, sample_dir):
+    assert "Scan parquet" not in plan(named_queries()["heavy_tracking_users"](spark, sample_dir))
+
+
+def test_only_ended_versions_look_up_their_expiry(at_scale, sample_dir):
+    tree = plan(Datasets.open(at_scale, sample_dir).express_intervals).split("\n\n")[0]
+    assert re.findall("Union|SortMergeJoin|Exchange|Scan", tree) == [
+        *("Union", "SortMergeJoin", "Exchange", "Scan", "Exchange", "Scan"),
+        "Scan",
+    ]
 
 
 def test_the_logs_are_scanned_once_and_combined_before_their_only_shuffle(spark, sample_dir):
