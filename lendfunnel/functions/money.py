@@ -21,14 +21,19 @@ def times(usd: str, count: str) -> str:
     Whole units and the fraction are multiplied apart, because Spark keeps only six decimals of a
     product that could exceed 38 digits.
     """
-    whole = f"CAST(floor({usd}) * {count} AS DECIMAL(22, 0))"
+    units = f"CAST(floor({usd}) * {count} AS DECIMAL(22, 0))"
     fraction = f"CAST({usd} - CAST(floor({usd}) AS DECIMAL(22, 0)) AS DECIMAL(16, 15)) * {count}"
-    return f"IF({count} = 1, {usd}, CAST({whole} + {fraction} AS {USD}))"
+    return f"IF({count} = 1, {usd}, CAST({units} + {fraction} AS {USD}))"
+
+
+def whole(amount: str) -> str:
+    """An amount in whole units, halves away from zero."""
+    return f"CAST(round(round({amount}, {_TRUSTED_DECIMALS})) AS BIGINT)"
 
 
 def whole_sum(amount: str) -> str:
     """Aggregate: the sum in whole units, halves away from zero; null if every amount is."""
-    return f"CAST(round(round(sum({amount}), {_TRUSTED_DECIMALS})) AS BIGINT)"
+    return whole(f"sum({amount})")
 
 
 def exact_sum(amount: str) -> str:

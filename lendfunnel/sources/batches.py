@@ -56,40 +56,67 @@ class BatchTable:
         """The distinct values in one batch of a column that has few, such as the month."""
         return summarize(self.read([batch]), [], found=f"collect_set({column})").first().found
 
+    def last_before(self, batch: int) -> int | None:
+        """The last complete batch before one, found without listing the folder."""
+        return next(filter(self.has, reversed(range(batch))), None)
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last batch, for a table in which each batch replaces the one before."""
-        earlier = [batch for batch in self.batches() if before is None or batch < before]
-        return self.read(earlier[-1:]).drop("batch")
+        last = max(self.batches(), default=None) if before is None else self.last_before(before)
+        return self.read([] if last is None else [last]).drop("batch")
 
     def _folder_of(self, batch: int) -> Folder:
         return self.folder / f"{_PREFIX}{batch}"
 
 
-class UpsertTable(BatchTable):
-    """A table with one row per key, of which each batch holds only the rows that changed.
+class AppendTable(BatchTable):
+    """A table of consecutively numbered batches whose rows all count.
 
-    Writing costs as much as the change, not as the table. Every ``compact_every`` batches the
-    current rows are also stored whole, so that reading never merges more batches than that.
+    Writing costs as much as the batch, not as the table. Every ``compact_every`` batches the rows
+    are also stored whole, so that reading never opens more folders than that. They are then sorted
+    by ``order``, which lets filters on its leading columns skip most of the files.
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, keys: Sequence[str], compact_every: int = 24
+        self, folder: Folder, schema: StructType | str, order: Sequence[str], compact_every: int = 24
     ) -> None:
         super().__init__(folder / "changes", schema)
         self.compacted = BatchTable(folder / "compacted", schema)
-        self.keys = keys
+        self.order = list(order)
         self.compact_every = compact_every
 
     def add(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace rows by key."""
+        """Store a batch, and compact the table if that is due."""
         super().add(batch, rows)
         if (batch + 1) % self.compact_every == 0:
-            self.compacted.add(batch, self.current())
-
-    def current(self) -> DataFrame:
-        """The latest row of every key."""
-        base = self.compacted.batches()[-1:]
-        versions = self.read([batch for batch in self.batches() if not base or batch > base[0]])
-        if base:
-            versions = versions.unionByName(self.compacted.read(base))
-        return first_per_key(versions, self.keys, "batch DESC").drop("batch")
+            self.compacted.add(batch, self.current(before=batch + 1).orderBy(*self.order))
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The table as it is, or as it was before a batch."""
+        return self._versions(before).drop("batch")
+
+    def _versions(self, before: int | None) -> DataFrame:
+        end = max(self.batches(), default=-1) + 1 if before is None else before
+        base = self.compacted.last_before(end)
+        changes = self.read(list(filter(self.has, range(0 if base is None else base + 1, end))))
+        return changes if base is None else changes.unionByName(self.compacted.read([base]))
+
+
+class UpsertTable(AppendTable):
+    """A table with one row per value of ``order``. Each batch holds the rows that changed."""
+
+    def current(self, before: int | None = None) -> DataFrame:
+        """The latest row of every key, now or before a batch."""
+        return self._latest_of(self._versions(before))
+
+    def replaced_by(self, batch: int) -> DataFrame:
+        """The rows that a batch replaced. Keys must not be null.
+
+        The batch's keys select them before anything is ranked. Spark broadcasts those keys if the
+        batch is small, and the table is then not shuffled.
+        """
+        changed = self.read([batch]).select(*self.order)
+        return self._latest_of(self._versions(batch).join(changed, self.order, "left_semi"))
+
+    def _latest_of(self, versions: DataFrame) -> DataFrame:
+        return first_per_key(versions, self.order, "batch DESC").select(*self.schema.names)

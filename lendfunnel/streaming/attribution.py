@@ -13,7 +13,7 @@ from lendfunnel.plans.activity import SELLER, SELLER_PRODUCT
 from lendfunnel.plans.attribution import touched_credits
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import CLICK, VIEW, is_event
-from lendfunnel.sources.batches import BatchTable
+from lendfunnel.sources.batches import AppendTable
 from lendfunnel.sources.folders import Folder
 from lendfunnel.streaming.runner import StreamJob
 from lendfunnel.streaming.state import sightings
@@ -22,40 +22,46 @@ from lendfunnel.streaming.state import sightings
 def audience_job(data: Datasets, output: Folder) -> StreamJob:
     """Append each touch in the batch that brings the later of its first view and first click."""
     touches = _new_touches(data)
-    table = BatchTable(output / "audience", touches.schema)
-    return StreamJob(touches, table, lambda: table.read().drop("batch"))
+    table = AppendTable(output / "audience", touches.schema, ["touch_date"])
+    return StreamJob(touches, table, table.current)
 
 
 def attributed_credits_job(data: Datasets, output: Folder) -> StreamJob:
     """Append each credit as soon as both it and a touch in its attribution window are known.
 
     New touches and credits wait in a table, which is far cheaper per row than the state of a
-    stream-stream join. Each batch then applies the daily refresh's rule to the days it can affect.
+    stream-stream join. Each batch then applies the daily refresh's rule to its own sellers, on
+    the days that it can affect.
     """
     window = range(data.campaign.attribution_days + 1)
     columns = ["credit_id", "offer_id", *SELLER_PRODUCT, "created_date", "amount_usd"]
     credits = data.promoted_credits.selectExpr(*columns)
     # A touch is stored like a credit without an id.
     changes = stack(credits, _new_touches(data).withColumnRenamed("touch_date", "created_date"))
-    arrivals = BatchTable(output / "credits_and_touches", changes.schema)
-    attributed = BatchTable(output / "attributed_credits", credits.schema)
+    order = ["created_date", "cust_id"]
+    arrivals = AppendTable(output / "credits_and_touches", changes.schema, order)
+    attributed = AppendTable(output / "attributed_credits", credits.schema, order)
 
     def attribute(batch: int) -> None:
+        sellers = arrivals.read([batch]).select(*SELLER_PRODUCT)
+
+        def affected(rows: DataFrame, days: Iterable[date]) -> DataFrame:
+            on_days = rows.where(one_of("created_date", days))
+            return on_days.join(sellers.distinct(), SELLER_PRODUCT, "left_semi")
+
         credit_days = _shifted(arrivals.values_in(batch, "created_date"), window)
         touch_days = _shifted(credit_days, [-days for days in window])
-        affected, known = one_of("created_date", credit_days), arrivals.read()
-        touches = known.where(f"credit_id IS NULL AND {one_of('created_date', touch_days)}")
+        known = arrivals.current(before=batch + 1)
+        touches = affected(known.where("credit_id IS NULL"), touch_days)
         touched = touched_credits(
-            known.where(f"credit_id IS NOT NULL AND {affected}"),
+            affected(known.where("credit_id IS NOT NULL"), credit_days),
             touches.withColumnRenamed("created_date", "touch_date"),
             data.campaign,
         )
-        new = touched.join(attributed.read().where(affected), "credit_id", "left_anti")
-        attributed.add(batch, new.selectExpr(*columns))
+        emitted = affected(attributed.current(before=batch), credit_days)
+        attributed.add(batch, touched.join(emitted, "credit_id", "left_anti").selectExpr(*columns))
 
-    return StreamJob(
-        changes, arrivals, lambda: attributed.read().drop("batch"), afterwards=attribute
-    )
+    return StreamJob(changes, arrivals, attributed.current, afterwards=attribute)
 
 
 def _new_touches(data: Datasets) -> DataFrame:

@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Mapping
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
-from lendfunnel.functions.expressions import one_of
+from lendfunnel.functions.money import times, whole
 from lendfunnel.operators.grouping import stack, summarize
-from lendfunnel.plans.activity import SELLER_MONTH, product_columns
+from lendfunnel.plans.activity import SELLER, SELLER_MONTH, product_columns
 from lendfunnel.plans.datasets import Datasets
-from lendfunnel.plans.funnel import exposure_cube
-from lendfunnel.plans.universe_lending import card_originations
+from lendfunnel.plans.funnel import eligible_clickers, exposure_by_product, exposure_shares
+from lendfunnel.plans.universe_lending import SITE_MONTH
 from lendfunnel.sources.batches import BatchTable, UpsertTable
 from lendfunnel.sources.folders import Folder
 from lendfunnel.streaming.runner import StreamJob
@@ -46,41 +46,89 @@ def daily_reach_job(data: Datasets, output: Folder) -> StreamJob:
 
 def exposure_cube_job(data: Datasets, output: Folder) -> StreamJob:
     """Keep the exposure cube, from streams of views and clicks and the static seller snapshots."""
-    clicks = product_columns("clicks", data.campaign)
-    return _monthly_totals_job(
-        "exposure_cube",
-        data.card_activity.selectExpr(*SELLER_MONTH, "views", *clicks),
+    campaign = data.campaign
+    totals = RunningTotals(
+        output / "exposure_cube",
+        data.card_activity.selectExpr(*SELLER_MONTH, "views", *product_columns("clicks", campaign)),
         data.campaign_sellers.selectExpr(*SELLER_MONTH),
-        partial(exposure_cube, campaign=data.campaign),
-        output,
+        partial(eligible_clickers, campaign=campaign),
+        exposure_shares(campaign),
     )
+    return totals.job(partial(exposure_by_product, campaign=campaign))
 
 
 def card_originations_job(data: Datasets, output: Folder) -> StreamJob:
-    """Keep monthly purchasers and USD spent. Sellers' sums stay unrounded between batches."""
-    return _monthly_totals_job(
-        "card_originations", data.card_spending, data.cardholders, card_originations, output
+    """Keep monthly purchasers and USD spent. The sums stay unrounded between batches."""
+    totals = RunningTotals(
+        output / "card_originations",
+        data.card_spending,
+        data.cardholders,
+        lambda spending, holders: spending.join(holders, SELLER),
+        {"purchasers": "1L", "usd": times("usd", "pairs")},
     )
+    columns = [*SITE_MONTH, "purchasers", f"{whole('usd')} AS purchase_usd"]
+    return totals.job(lambda sums: sums.selectExpr(*columns))
 
 
-def _monthly_totals_job(
-    name: str,
-    seller_months: DataFrame,
-    eligible: DataFrame,
-    total: Callable[[DataFrame, DataFrame], DataFrame],
-    output: Folder,
-) -> StreamJob:
-    """Upsert a running row per seller and month, and total again the months that a batch changed.
+class RunningTotals:
+    """Sums per site and month over a stream of running rows per seller and month.
 
-    ``total`` is the function that the daily refresh uses. Eligibility applies only there: a seller
-    whose snapshot row comes after their events counts when a later run totals that month again.
+    ``admit`` joins such rows to the static ``eligible`` table, and ``shares`` says what an admitted
+    row adds to each sum. A batch adds its rows' shares and takes away those of the rows that they
+    replace. Only when a run finds the eligible table changed is everything summed again, so that a
+    seller whose snapshot row comes after their events counts too.
     """
-    sellers = UpsertTable(output / f"{name}_sellers", seller_months.schema, SELLER_MONTH)
-    totals = BatchTable(output / name, total(seller_months, eligible).schema)
 
-    def recount(batch: int) -> None:
-        is_changed = one_of("month", sellers.values_in(batch, "month"))
-        unchanged = totals.latest(before=batch).where(f"NOT {is_changed}")
-        totals.add(batch, stack(unchanged, total(sellers.current().where(is_changed), eligible)))
+    def __init__(
+        self,
+        folder: Folder,
+        seller_months: DataFrame,
+        eligible: DataFrame,
+        admit: Callable[[DataFrame, DataFrame], DataFrame],
+        shares: Mapping[str, str],
+    ) -> None:
+        self._changes, self._eligible = seller_months, eligible
+        self._admit, self._shares = admit, shares
+        self.sellers = UpsertTable(folder / "sellers", seller_months.schema, ["month", *SELLER])
+        self.totals = BatchTable(folder / "totals", self._sum(self._added(seller_months)).schema)
+
+    def job(self, present: Callable[[DataFrame], DataFrame]) -> StreamJob:
+        """The job whose result is ``present`` of the latest sums."""
+        return StreamJob(
+            self._changes,
+            self.sellers,
+            lambda: present(self.totals.latest()),
+            afterwards=self._update,
+            lookup=self._eligible,
+        )
 
-    return StreamJob(seller_months, sellers, totals.latest, afterwards=recount, lookup=eligible)
+    def after(self, batch: int) -> DataFrame:
+        """The sums once a stored batch counts."""
+        folder, previous = self.totals.folder, self._basis_name(batch - 1)
+        if not (folder.has(previous) and folder.read_record(previous) == self._basis):
+            return self._sum(self._added(self.sellers.current(before=batch + 1)))
+        replaced = self.sellers.replaced_by(batch).selectExpr("*", "true AS replaced")
+        signed = stack(self.sellers.read([batch]), replaced)
+        return self._sum(stack(self.totals.latest(before=batch), self._added(signed, "replaced")))
+
+    def _update(self, batch: int) -> None:
+        if not self.totals.has(batch):
+            self.totals.add(batch, self.after(batch))
+            self.totals.folder.add_record(self._basis_name(batch), self._basis)
+
+    @cached_property
+    def _basis(self) -> dict[str, int]:
+        """A fingerprint of the eligible table, whose rows are distinct."""
+        digest = summarize(self._eligible, [], rows="count(*)", digest="bit_xor(xxhash64(*))")
+        return digest.first().asDict()
+
+    @staticmethod
+    def _basis_name(batch: int) -> str:
+        return f"_eligible-{batch}.json"
+
+    def _added(self, rows: DataFrame, negated: str = "false") -> DataFrame:
+        shares = (f"IF({negated}, -({s}), {s}) AS {name}" for name, s in self._shares.items())
+        return self._admit(rows, self._eligible).selectExpr(*SITE_MONTH, *shares)
+
+    def _sum(self, rows: DataFrame) -> DataFrame:
+        return summarize(rows, SITE_MONTH, **{name: f"sum({name})" for name in self._shares})

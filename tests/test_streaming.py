@@ -1,6 +1,7 @@
 """Streams give the batch result whatever the order of arrival, and wherever they are stopped."""
 
 import random
+import uuid
 from dataclasses import replace
 
 import pytest
@@ -11,7 +12,7 @@ from lendfunnel.plans.datasets import Datasets
 from lendfunnel.streaming import queries
 from lendfunnel.streaming.feeds import live_sources
 from lendfunnel.streaming.jobs import JOBS, open_job
-from tests.building import click, credit, day, view, write_table
+from tests.building import cardholder, click, credit, day, purchase, sellers, view, write_table
 from tests.comparing import assert_matches_definition, rows
 from tests.messy import messy_tables
 
@@ -139,3 +140,53 @@ def test_a_backfill_refuses_a_single_file_that_has_changed(spark, tmp_path, outp
     write_table(tmp_path / "tracks.parquet", "tracks", [view("02-10"), view("02-11")])
     with pytest.raises(ValueError, match="tracks was built with other settings: source file"):
         queries.stream_daily_reach(spark, str(tmp_path), output_dir=output.path)
+
+
+def shuffled_rows(spark, action):
+    """How many rows the stages of an action write to shuffles."""
+    context = spark.sparkContext
+    context.setJobGroup(group := uuid.uuid4().hex, "measured")
+    action()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {s for job in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return sum(store.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages)
+
+
+@pytest.mark.parametrize("name", ["exposure_cube", "card_originations", "attributed_credits"])
+def test_a_small_batch_does_not_shuffle_the_stored_state(spark, name, tmp_path, output):
+    def events(on, customers):
+        return {
+            "tracks": [view(on, n) for n in customers],
+            "card_clicks": [click(on, cust_id=n) for n in customers],
+            "credits": [credit(1000 * day(on).day + n, on, cust_id=n) for n in customers],
+            "card_purchases": [purchase(on, 10, cust_id=n) for n in customers],
+        }
+
+    everyone = range(500)
+    static = sellers(*everyone) | {"entities": [cardholder("02-01", cust_id=n) for n in everyone]}
+    inbox = Inbox(tmp_path, output, name, static)
+    inbox.deliver(**events("02-10", everyone))
+    inbox.job().catch_up(state_partitions=2)
+    inbox.deliver(**events("02-11", [1]))
+    job, measured = inbox.job(), []
+
+    def afterwards(batch):
+        if job.lookup is not None:
+            job.lookup.count()
+        measured.append(shuffled_rows(spark, lambda: job.afterwards(batch)))
+
+    replace(job, afterwards=afterwards).catch_up()
+    assert len(measured) == 1 and measured[0] < 30
+
+
+def test_a_snapshot_that_comes_after_the_events_still_counts(tmp_path, output):
+    inbox = Inbox(tmp_path, output, "exposure_cube", sellers(2))
+    inbox.deliver(card_clicks=[click("02-10")])
+    assert rows(inbox.job().catch_up(state_partitions=2)) == []
+    for table, records in sellers(1, 2).items():
+        write_table(tmp_path / f"{table}.parquet", table, records)
+    inbox.deliver(card_clicks=[click("03-10", cust_id=2)])
+    assert rows(inbox.job().catch_up(), "month", "clicks") == [(day("02-01"), 1), (day("03-01"), 1)]
