@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from itertools import groupby
 
 from pyspark.sql import DataFrame, Row
 
 from lendfunnel.config import Campaign
 from lendfunnel.functions.dates import month_start
+from lendfunnel.functions.daysets import each_offset, has_offset
 from lendfunnel.functions.expressions import literal, one_of
 from lendfunnel.functions.scope import in_period
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.plans.activity import (
     EVENT_MONTH,
     SELLER_MONTH,
-    audience,
+    SELLER_PRODUCT,
+    clicked_products,
     product_columns,
     seller_activity,
 )
@@ -28,15 +31,14 @@ from lendfunnel.sources.tables import Sources
 
 _LOGS = ("tracks", "card_clicks")
 _ARRIVAL = f"{month_start('loaded_ts')} AS arrival"
-_EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
 class TouchTable:
     """The stored touches, and the views and clicks that later batches may still complete.
 
-    A batch is numbered by its last ``loaded_ts``, in microseconds, and is applied once its touches
-    are stored. The table is thus its own record of how far the logs have been read. This
-    relies on both logs holding every row loaded up to the newest that either of them has.
+    Each applied batch records a mark per log: the last ``loaded_ts`` read, and how many rows had
+    it. Reading resumes at the mark itself, so a log may lag behind the other or add rows that tie
+    with its mark. Days are held as sets, which makes reading a row again harmless.
     """
 
     def __init__(self, output: Folder, campaign: Campaign) -> None:
@@ -44,10 +46,11 @@ class TouchTable:
         self._clicks = product_columns("clicks", campaign)
         day_sets = ", ".join(f"{name} bigint" for name in ("views", *self._clicks))
         self.seen = BatchTable(
-            output / "seen", f"cust_id bigint, site string, month date, {day_sets}"
+            output / "seen", f"cust_id bigint, site string, month date, arrival date, {day_sets}"
         )
         self.touches = BatchTable(
-            output / "touches", "cust_id bigint, site string, product string, touch_date date"
+            output / "touches",
+            "cust_id bigint, site string, product string, touch_date date, added_in date",
         )
 
     def catch_up(self, sources: Sources) -> None:
@@ -56,53 +59,93 @@ class TouchTable:
         However many batches are pending, the logs are parsed once.
         """
         self.seen.folder.pin_settings(self.campaign.settings())
-        applied = max(self.touches.batches(), default=None)
-        if applied is not None:
-            is_new = f"loaded_ts > {_moment(f'{applied}L')}"
-            sources = sources.replacing(**{name: sources[name].where(is_new) for name in _LOGS})
+        marks = self._marks()
+        unread = {log: f"loaded_ts >= TIMESTAMP_NTZ {literal(marks[log][0])}" for log in marks}
+        sources = sources.replacing(**{log: sources[log].where(unread[log]) for log in unread})
+        pending = [row for row in self._deliveries(sources) if list(row.mark) != marks.get(row.log)]
+        if not pending:
+            return
         activity = seller_activity(
             Datasets(sources, self.campaign).card_events, self.campaign, per=[EVENT_MONTH, _ARRIVAL]
-        ).selectExpr("arrival", *self.seen.schema.names)
+        ).selectExpr(*self.seen.schema.names)
+        applied, seen = self.touches.batches(), self.seen.batches()
+        by_arrival = groupby(pending, key=lambda row: row.arrival)
         with persisted(activity):
-            for arrival, batch, months in self._pending_batches(sources):
+            # A batch that a failure left half stored is passed over. Its rows are still unread.
+            for batch, (arrival, logs) in enumerate(by_arrival, start=max(seen, default=0) + 1):
+                months = set()
+                for delivery in logs:
+                    marks[delivery.log] = list(delivery.mark)
+                    months.update(delivery.months)
                 self.seen.add(batch, activity.where(f"arrival = {literal(arrival)}"))
-                self.touches.add(batch, self._touches_since(applied, months))
-                applied = batch
+                self.touches.add(batch, self._completed_by(batch, applied, sorted(months)))
+                self.touches.folder.add_record(_marks_name(batch), marks)
+                applied.append(batch)
 
     def read(self) -> DataFrame:
-        """All touches. ``added_in`` is the month of arrival of the batch that completed each."""
-        return self.touches.read().selectExpr(
-            "* EXCEPT (batch)", f"{month_start(_moment('batch'))} AS added_in"
+        """All touches. ``added_in`` is the month in which the later of view and click arrived."""
+        return self.touches.read().drop("batch")
+
+    def _marks(self) -> dict[str, list]:
+        folder = self.touches.folder
+        recorded = filter(folder.has, map(_marks_name, reversed(self.touches.batches())))
+        return next(map(folder.read_record, recorded), {})
+
+    def _deliveries(self, unread: Sources) -> list[Row]:
+        """For each month of ``arrival`` and ``log``: its ``mark``, and its events' ``months``."""
+        logs = (
+            unread[log].selectExpr(
+                f"{literal(log)} AS log", f"{EVENT_DAYS[log]} AS event_date", "loaded_ts"
+            )
+            for log in _LOGS
         )
-
-    def _pending_batches(self, unread: Sources) -> list[Row]:
-        """For each month of arrival in order: its batch number, and the months of its events."""
-        logs = (unread[log].withColumnRenamed(EVENT_DAYS[log], "event_date") for log in _LOGS)
-        arrivals = stack(*logs).where(in_period("event_date", self.campaign))
-        batches = summarize(
-            summarize(arrivals, [_ARRIVAL, EVENT_MONTH], last="max(loaded_ts)"),
-            ["arrival"],
-            batch=f"timestampdiff(MICROSECOND, {_EPOCH}, max(last))",
-            months="collect_set(month)",
+        moments = summarize(
+            stack(*logs).where(in_period("event_date", self.campaign)),
+            ["log", "loaded_ts"],
+            loaded="count(*)",
+            earliest="min(event_date)",
+            latest="max(event_date)",
+        )
+        deliveries = summarize(
+            moments,
+            [_ARRIVAL, "log"],
+            mark="struct(string(max(loaded_ts)), max_by(loaded, loaded_ts))",
+            months=f"sequence({month_start('min(earliest)')}, max(latest), INTERVAL 1 MONTH)",
+        )
+        return sorted(deliveries.collect())
+
+    def _completed_by(self, batch: int, applied: Sequence[int], months: Sequence[date]) -> DataFrame:
+        """The touches that a batch adds to the applied ones, with the arrival that completes each."""
+        day_sets = ["views", *self._clicks]
+        by_arrival = summarize(
+            self.seen.read([*applied, batch]).where(one_of("month", months)),
+            [*SELLER_MONTH, "arrival"],
+            **{days: f"bit_or({days})" for days in day_sets},
+            **{f"old_{days}": f"bit_or(IF(batch < {batch}, {days}, 0L))" for days in day_sets},
         )
-        return sorted(batches.collect())
-
-    def _touches_since(self, applied: int | None, months: Sequence[date]) -> DataFrame:
-        """The touches of some months that the stored activity has, but had not up to a batch."""
-        was_applied = "false" if applied is None else f"batch <= {applied}"
-
-        def untouched(clicks: str) -> str:
-            before = (f"bit_or(IF({was_applied}, {days}, 0L))" for days in (clicks, "views"))
-            return f"bit_or({clicks}) & ~({' & '.join(before)})"
 
-        merged = summarize(
-            self.seen.read().where(one_of("month", months)),
-            SELLER_MONTH,
-            views="bit_or(views)",
-            **{clicks: untouched(clicks) for clicks in self._clicks},
+        def touched(views: str, clicks: str, until: str) -> str:
+            frame = f"ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND {until}"
+            window = f"OVER (PARTITION BY {', '.join(SELLER_MONTH)} {frame})"
+            return f"coalesce(bit_or({views}) {window} & bit_or({clicks}) {window}, 0L)"
+
+        completed = by_arrival.selectExpr(
+            *SELLER_MONTH,
+            "arrival",
+            *(
+                f"{touched('views', clicks, 'CURRENT ROW')}"
+                f" & ~{touched('views', clicks, '1 PRECEDING')}"
+                f" & ~{touched('old_views', f'old_{clicks}', 'UNBOUNDED FOLLOWING')} AS {clicks}"
+                for clicks in self._clicks
+            ),
+        )
+        return (
+            clicked_products(completed, self.campaign)
+            .selectExpr("*", f"{each_offset()} AS day")
+            .where(has_offset("clicks", "day"))
+            .selectExpr(*SELLER_PRODUCT, "date_add(month, day) AS touch_date", "arrival AS added_in")
         )
-        return audience(merged, self.campaign)
 
 
-def _moment(batch: str) -> str:
-    return f"timestampadd(MICROSECOND, {batch}, {_EPOCH})"
+def _marks_name(batch: int) -> str:
+    return f"_marks-{batch}.json"

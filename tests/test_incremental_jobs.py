@@ -14,7 +14,7 @@ from lendfunnel.jobs.touches import TouchTable
 from lendfunnel.jobs.tracking import load_tracks, read_loaded, read_quarantine
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import EVENT_DAYS
-from lendfunnel.sources.batches import UpsertTable
+from lendfunnel.sources.batches import AppendTable, UpsertTable
 from lendfunnel.sources.tables import Sources
 from tests.building import click, day, noon, sellers, view
 from tests.comparing import assert_matches_definition, rows
@@ -60,6 +60,26 @@ def test_a_late_view_completes_a_touch_and_a_redelivery_changes_nothing(spark, s
         queries.incremental_audience_merge(spark, sources(**logs), longer, output.path)
 
 
+@pytest.mark.parametrize(
+    "view_loaded, added_in", [("03-01", "03-01"), ("02-28", "03-01"), ("04-01", "04-01")]
+)
+def test_a_view_that_ties_or_lags_behind_the_clicks_is_not_lost(
+    spark, sources, output, view_loaded, added_in
+):
+    logs = {
+        "tracks": [view("02-20", 2, loaded_ts=noon(view_loaded))],
+        "card_clicks": [click("02-27", loaded_ts=noon("03-01"))],
+    }
+
+    def merged():
+        table = queries.incremental_audience_merge(spark, sources(**logs), output_dir=output.path)
+        return rows(table, "touch_date", "added_in")
+
+    assert merged() == []
+    logs["tracks"].append(view("02-27", loaded_ts=noon(view_loaded)))
+    assert merged() == merged() == [(day("02-27"), day(added_in))]
+
+
 def test_touches_survive_a_failure_between_their_two_writes(spark, sources, output, monkeypatch):
     def unreachable(*_):
         raise OSError("storage is unreachable")
@@ -146,3 +166,13 @@ def test_an_upsert_table_compacts_and_ignores_repeated_and_unfinished_batches(sp
     reopened = UpsertTable(output, schema, ["k"])
     assert dict(rows(reopened.current())) == expected
     assert (reopened.batches(), reopened.compacted.batches()) == ([0, 1, 2, 3, 4], [1, 3])
+
+
+def test_reading_an_append_table_opens_a_bounded_number_of_folders(spark, output):
+    table = AppendTable(output, "id bigint", ["id"], compact_every=3)
+    for batch in range(8):
+        table.add(batch, spark.range(batch, batch + 1, numPartitions=1))
+        current = table.current(before=batch + 1)
+        assert rows(current) == [(n,) for n in range(batch + 1)]
+        assert len({file.rpartition("/")[0] for file in current.inputFiles()}) <= 3
+    assert rows(table.current(before=4)) == [(0,), (1,), (2,), (3,)]
