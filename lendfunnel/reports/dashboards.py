@@ -34,6 +34,7 @@ PANELS = {
 # Further panels, which a refresh stores once for whichever dashboards show them.
 SHARED_PANELS = (
     "penetration",
+    "placement_panels",
     "filter_options",
     "site_comparison",
     "monthly_largest_drop",
@@ -191,6 +192,10 @@ class Reports:
     def penetration(self) -> DataFrame:
         return headlines.penetration(self.cohort_slices, self.cubes[UNIVERSE], self.campaign)
 
+    def placement_panels(self) -> DataFrame:
+        universe = self.cubes[UNIVERSE]
+        return headlines.placement_panels(self.placement_slices, universe, self.campaign)
+
 
 def with_panels(dashboards: Iterable[str]) -> list[str]:
     """The names of some dashboards and of their panels, each once."""

@@ -11,6 +11,7 @@ from lendfunnel.reports.slices import filters, is_all, slice_keys
 
 TICKET_USD = f"{ticket('credit_usd', 'originated')} AS ticket_usd"
 TICKET_LC = f"{ticket('credit_lc', 'originated')} AS ticket_lc"
+_UNIVERSE_TOTALS = ("all_offered", "all_originated", "all_credit_usd")
 _CLASSIFIED = "(new_originated + old_originated)"
 
 
@@ -88,15 +89,8 @@ def new_versus_old(slices: DataFrame) -> DataFrame:
 
 def new_user_share(slices: DataFrame) -> DataFrame:
     """First-time borrowers' share of all attributed originations and of their USD."""
-    return slices.selectExpr(
-        *slice_keys(slices),
-        "originated",
-        "credit_usd",
-        "new_originated",
-        "new_usd",
-        f"{_share('new_originated', 'originated')} AS new_pct",
-        f"{_share('new_usd', 'credit_usd')} AS new_usd_pct",
-    )
+    measures = ["originated", "credit_usd", "new_originated", "new_usd"]
+    return slices.selectExpr(*slice_keys(slices), *measures, *_new_shares())
 
 
 def penetration(slices: DataFrame, universe_cube: DataFrame, campaign: Campaign) -> DataFrame:
@@ -105,23 +99,49 @@ def penetration(slices: DataFrame, universe_cube: DataFrame, campaign: Campaign)
     The universe is filtered by site and month only. It also counts sellers and renewals more
     strictly than the funnel does, so a share may exceed 100.
     """
-    totals = ["all_offered", "all_originated", "all_credit_usd"]
-    universe = slice_totals(
-        universe_cube,
-        filters(campaign, "site", "month"),
-        {total: total for total in totals},
-        dense=False,
+    measures = ["offered", "originated", "credit_usd", *_UNIVERSE_TOTALS]
+    return _with_universe(slices, universe_cube, campaign).selectExpr(
+        *slice_keys(slices), *measures, *_universe_shares()
     )
-    return slices.join(universe, ["site", "month"], "left").selectExpr(
+
+
+def placement_panels(slices: DataFrame, universe_cube: DataFrame, campaign: Campaign) -> DataFrame:
+    """Every figure of the placement page, for all six filters together.
+
+    The rows of single sites and products are its detail table, and those of single months its
+    series, so these too follow every filter and can be crossed by product and segment.
+    """
+    return _with_universe(slices, universe_cube, campaign).selectExpr(
         *slice_keys(slices),
-        "offered",
-        "originated",
-        "credit_usd",
-        *(f"coalesce({total}, 0) AS {total}" for total in totals),
+        *("offered", "views", "clicks", "simulator", "review", "originated"),
+        *("offer_usd", "offer_lc", "credit_usd", "credit_lc"),
+        *(conversion(2), TICKET_USD, TICKET_LC),
+        *_universe_shares(),
+        *_new_shares(),
+    )
+
+
+def _with_universe(slices: DataFrame, universe_cube: DataFrame, campaign: Campaign) -> DataFrame:
+    totals = {total: total for total in _UNIVERSE_TOTALS}
+    universe = slice_totals(universe_cube, filters(campaign, "site", "month"), totals, dense=False)
+    return slices.join(universe, ["site", "month"], "left").selectExpr(
+        *slices.columns, *(f"coalesce({total}, 0) AS {total}" for total in totals)
+    )
+
+
+def _universe_shares() -> list[str]:
+    return [
         f"{_share('offered', 'all_offered')} AS offered_pct",
         f"{_share('originated', 'all_originated')} AS originated_pct",
         f"{_share('credit_usd', 'all_credit_usd')} AS usd_pct",
-    )
+    ]
+
+
+def _new_shares() -> list[str]:
+    return [
+        f"{_share('new_originated', 'originated')} AS new_pct",
+        f"{_share('new_usd', 'credit_usd')} AS new_usd_pct",
+    ]
 
 
 def _share(part: str, whole: str) -> str:

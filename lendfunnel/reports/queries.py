@@ -221,6 +221,17 @@ def penetration(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPA
     return _reports(spark, source_dir, campaign, COHORT, UNIVERSE).penetration()
 
 
+def placement_panels(
+    spark: SparkSession,
+    source_dir: str,
+    campaign: Campaign = CAMPAIGN,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Replace the placement page's headlines, penetration, detail and series, for all filters."""
+    reports = _reports(spark, source_dir, campaign, COHORT, UNIVERSE)
+    return _stored(reports, ["placement_panels"], output_dir)
+
+
 def _reports(spark: SparkSession, source_dir: str, campaign: Campaign, *cubes: str) -> Reports:
     return Reports(computed_cubes(Datasets.open(spark, source_dir, campaign), *cubes), campaign)
 

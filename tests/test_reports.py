@@ -108,3 +108,77 @@ def test_a_sliced_cube_filters_a_table_that_has_no_such_dropdown(reports):
 def test_an_unknown_filter_is_refused(reports):
     with pytest.raises(ValueError, match="not country"):
         reports().within(country="SA")
+
+
+TWO_SITES = [
+    {"offered": 30, "originated": 3, "credit_usd": 100},
+    {"site": "SB", "product": "express", "offered": 10, "originated": 2, "credit_usd": 300},
+]
+
+
+def test_the_summary_lists_all_sites_but_totals_only_the_chosen_one(reports):
+    summary = reports(monthly_cube=TWO_SITES).sheet_summary()
+    chosen = select_slice(summary, site_filter="SB", month_filter="ALL").where("offered > 0")
+    assert rows(chosen, "section", "label", "offered", "cvr") == [
+        ("overall", "Total", 10, 20),
+        ("product", "Total", 10, 20),
+        ("product", "express", 10, 20),
+        ("site", "SA", 30, 10),
+        ("site", "SB", 10, 20),
+        ("site", "Total", 10, 20),
+    ]
+
+
+def test_a_site_is_compared_with_all_sites(reports):
+    comparison = reports(monthly_cube=TWO_SITES).site_comparison()
+    assert pick(comparison, "offered_share", "originated_share", site="SB") == [(25, 40)]
+    assert pick(comparison, "offered_share", "originated_share", site="SC") == [(0, 0)]
+
+
+def test_cohort_insights_and_mix_follow_the_segment(reports):
+    cells = [TWO_SITES[0] | {"segment": "2.SMB"}, TWO_SITES[1]]
+    built = reports(cohort_cube=cells)
+    leaders = ("best_site", "best_cvr", "top_product", "credit_usd")
+    assert pick(built.cohort_insights(), *leaders) == [("SB", 20, "fixed_term", 400)]
+    assert pick(built.cohort_insights(), *leaders, segment="2.SMB") == [("SA", 10, "fixed_term", 100)]
+    mix, shares = built.cohort_product_mix(), ("originated_share", "usd_share")
+    assert pick(mix, *shares, product="fixed_term") == [(60, 25)]
+    assert pick(mix, *shares, product="fixed_term", segment="2.SMB") == [(100, 100)]
+
+
+def test_stages_are_shares_of_their_own_product(reports):
+    cells = [
+        {"offered": 6, "views": 3, "clicks": 1},
+        {"offered": 2, "views": 2, "clicks": 2, "step": 2, "originated": 1},
+        {"product": "express", "offered": 100},
+    ]
+    shares = [f"{step}_pct" for step in ("views", "clicks", "simulator", "review", "originated")]
+    conversion = reports(cohort_cube=cells).stage_conversion()
+    assert pick(conversion, *shares, product="fixed_term") == [(62.5, 37.5, 25, 0, 12.5)]
+
+
+def test_the_earlier_of_two_equal_monthly_drops_is_the_largest(reports):
+    built = reports(
+        monthly_cube=[{"offered": 95}, {"offered": 5, "step": 4, "originated": 4}],
+        exposure_cube=[{"views_all": 80, "views": 20, "clicks": 20}],
+    )
+    assert pick(built.monthly_largest_drop(), "step_name", "drop_pct") == [("Clicks", 75)]
+
+
+def test_placement_panels_filter_the_cohorts_by_class_but_not_the_universe(reports):
+    converted = {"segment": "2.SMB", "entity_type": "person", "step": 4}
+    panels = reports(
+        cohort_cube=[
+            converted | {"first_credit": 1, "offered": 1, "originated": 1, "credit_usd": 50},
+            converted | {"first_credit": 0, "offered": 3, "originated": 3, "credit_usd": 75},
+            converted | {"step": 2, "offered": 4},
+            {"offered": 12},
+        ],
+        universe_cube=[{"all_offered": 40, "all_originated": 10, "all_credit_usd": 500}],
+    ).placement_panels()
+    figures = ("offered", "review", "cvr", "ticket_usd", "offered_pct", "usd_pct", "new_pct")
+    crossed = {"month": "2026-02", "product": "fixed_term", "segment": "2.SMB"}
+    assert pick(panels, *figures) == [(20, 4, 20, 31, 50, 25, 25)]
+    assert pick(panels, *figures, user_class="NEW") == [(1, 1, 100, 50, 2.5, 10, 100)]
+    assert pick(panels, *figures, **crossed, entity_type="person") == [(8, 4, 50, 31, 20, 25, 25)]
+    assert pick(panels, *figures, **crossed, entity_type="company") == [(0, 0, 0, 0, 0, 0, None)]
