@@ -4,7 +4,8 @@ The ``sql`` folder of each package defines its queries for the default campaign,
 and in the most literal way: pairs are joined, calendars are spelled out, and nothing is optimised.
 The tests hold the Spark jobs to these definitions. A file names the other files that it builds on
 in ``-- uses:`` lines. There, ``name as of 2026-05-31`` provides ``earlier_name``: the same
-definition for another run date.
+definition for another run date. ``name loaded by 2026-05-31`` provides ``name_20260531``, which
+also sees only the log rows loaded by that day.
 """
 
 from __future__ import annotations
@@ -13,8 +14,9 @@ from functools import cache
 from pathlib import Path
 
 from lendfunnel.config import CAMPAIGN
+from lendfunnel.plans.events import EVENT_DAYS
 
-_USES, _AS_OF = "-- uses:", " as of "
+_USES, _AS_OF, _LOADED_BY = "-- uses:", " as of ", " loaded by "
 
 
 def definition(name: str) -> str:
@@ -26,7 +28,13 @@ def definition(name: str) -> str:
             return
         if _AS_OF in step:
             step, run_date = step.split(_AS_OF)
-            steps[f"earlier_{step}"] = definition(step).replace(str(CAMPAIGN.run_date), run_date)
+            steps[f"earlier_{step}"] = _as_of(step, run_date)
+            return
+        if _LOADED_BY in step:
+            step, day = step.split(_LOADED_BY)
+            logs = (f"{log} AS (FROM main.{log} WHERE loaded_ts::DATE <= '{day}')" for log in EVENT_DAYS)
+            statement = f"WITH {', '.join(logs)}\nFROM ({_as_of(step, day)})"
+            steps[f"{step}_{day.replace('-', '')}"] = statement
             return
         text = _files()[step].read_text(encoding="utf-8")
         for line in text.splitlines():
@@ -45,6 +53,10 @@ def defined_names() -> list[str]:
     return sorted(_files())
 
 
+def _as_of(name: str, run_date: str) -> str:
+    return definition(name).replace(str(CAMPAIGN.run_date), run_date)
+
+
 @cache
 def _files() -> dict[str, Path]:
     return {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}

@@ -9,16 +9,22 @@ from pyspark.sql import DataFrame
 from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.functions.labels import month_name
 from lendfunnel.operators.grouping import stack, summarize
+from lendfunnel.reports.slices import SIMULATOR_STEP
 from lendfunnel.sources.snapshots import COHORT, EXPOSURE, MONTHLY, UNIVERSE
 
 _NAMED_MONTH = ["site", "month", f"{month_name('month')} AS month_name"]
 
-# The measures of each cube that stand for its sellers, originations and USD lent.
-_FUNNEL_CONTROLS = ("offered AS sellers", "originated", "coalesce(credit_usd, 0) AS credit_usd")
+# The measures of each cube that stand for its sellers, stages, originations and USD lent.
+_FUNNEL_CONTROLS = (
+    "offered AS sellers",
+    f"IF(step >= {SIMULATOR_STEP}, offered, 0) AS simulator",
+    "originated",
+    "coalesce(credit_usd, 0) AS credit_usd",
+)
 _CONTROLS = {
     MONTHLY: _FUNNEL_CONTROLS,
-    EXPOSURE: ("clicks AS sellers",),
-    COHORT: _FUNNEL_CONTROLS,
+    EXPOSURE: ("clicks AS sellers", "views"),
+    COHORT: (*_FUNNEL_CONTROLS, "views"),
     UNIVERSE: (
         "all_offered AS sellers",
         "all_originated AS originated",
@@ -51,6 +57,14 @@ def monthly_controls(cubes: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
+def funnel_controls(cubes: Mapping[str, DataFrame]) -> DataFrame:
+    """Each cube's totals per site and month, with the stages that depend on the three logs."""
+    measures = ("sellers", "views", "simulator", "originated", "credit_usd")
+    totals = {name: f"sum({name})" for name in measures}
+    keys = ["dataset", "site", "month"]
+    return summarize(_control_rows(cubes), keys, cube_rows="count(*)", **totals)
+
+
 def cube_sizes(cubes: Mapping[str, DataFrame]) -> DataFrame:
     """Rows and sellers of each cube, zero for an empty one."""
     rows = _control_rows(cubes)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lendfunnel.config import CAMPAIGN, Campaign
@@ -33,6 +35,28 @@ def full_refresh(
     return controls.monthly_controls(run.cubes())
 
 
+def incremental_refresh(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Refresh incrementally across a month's end, and return the totals that each run stored.
+
+    The runs are for the last day of the previous month and the day after it, each seeing the logs
+    as they were then, and for the run date. They share one store, which starts empty.
+    """
+    output = scratch_folder(spark, "incremental")
+    month_end = campaign.month_end(1)
+    days = (month_end, month_end + timedelta(days=1))
+    earlier = [day for day in days if campaign.start_date <= day < campaign.run_date]
+    totals = []
+    for loaded_by in [*earlier, None]:
+        run_date = loaded_by or campaign.run_date
+        settings = {"campaign": campaign, "incremental": True, "loaded_by": loaded_by}
+        run = refresh(spark, run_date, source_dir, output.path, **settings)
+        stored = controls.funnel_controls(run.cubes())
+        totals.append(stored.selectExpr(f"{literal(run_date)} AS run_date", "*"))
+    return stack(*totals)
+
+
 def replay_from_snapshots(
     spark: SparkSession,
     source_dir: str,

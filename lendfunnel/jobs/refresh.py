@@ -10,12 +10,14 @@ from functools import partial
 from pyspark.sql import SparkSession
 
 from lendfunnel.config import CAMPAIGN, Campaign
+from lendfunnel.functions.expressions import literal
 from lendfunnel.jobs.runs import Run
 from lendfunnel.jobs.stored_activity import update_activity
 from lendfunnel.jobs.tracking import read_loaded
 from lendfunnel.jobs.validation import checked_sources
 from lendfunnel.plans.cubes import build_cubes
 from lendfunnel.plans.datasets import Datasets
+from lendfunnel.plans.events import EVENT_DAYS
 from lendfunnel.reports.dashboards import PANELS, SHARED_PANELS, Reports, with_panels
 from lendfunnel.runtime import concurrently
 from lendfunnel.sources.extract import write_extract
@@ -39,6 +41,7 @@ def refresh(
     replay: bool = False,
     incremental: bool = False,
     tracking_dir: str | None = None,
+    loaded_by: date | None = None,
 ) -> Run:
     """Bring an output folder up to ``run_date``, and return the run now published there.
 
@@ -48,7 +51,8 @@ def refresh(
 
     With ``replay``, no source is read: the dashboards are rebuilt from the published snapshots and
     the settings recorded with them, while snapshots, extract and summary stay as they are.
-    ``tracking_dir`` names a loaded tracking log to read in place of the raw one.
+    ``tracking_dir`` names a loaded tracking log to read in place of the raw one. ``loaded_by``
+    hides the log rows that arrived after that day, to reproduce an earlier run.
     """
     output = Folder(spark, output_dir)
     if replay:
@@ -59,6 +63,9 @@ def refresh(
         sources = checked_sources(spark, source_dir)
         if tracking_dir:
             sources = sources.replacing(tracks=read_loaded(Folder(spark, tracking_dir)))
+        if loaded_by:
+            arrived = f"CAST(loaded_ts AS DATE) <= {literal(loaded_by)}"
+            sources = sources.replacing(**{n: sources[n].where(arrived) for n in EVENT_DAYS})
         run = Run.start(output, source_dir, campaign)
         data = Datasets(sources, campaign)
         if incremental:
