@@ -9,13 +9,15 @@ from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
 from lendfunnel.functions.daysets import earliest_day, from_day
-from lendfunnel.functions.expressions import literal, record, rows_of
+from lendfunnel.functions.depth import depth_rank, step_and_path
+from lendfunnel.functions.expressions import all_of, literal, record, rows_of
 from lendfunnel.functions.money import exact_sum
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.operators.slices import in_each_slice
 from lendfunnel.plans.activity import (
     EVENT_MONTH,
     SELLER,
+    SELLER_PRODUCT,
     own_product,
     product_columns,
     seller_activity,
@@ -23,11 +25,12 @@ from lendfunnel.plans.activity import (
 )
 from lendfunnel.plans.attribution import OFFER, OFFER_SLOT
 from lendfunnel.plans.datasets import Datasets
-from lendfunnel.plans.events import VISIT, is_event
+from lendfunnel.plans.events import CLICK, VISIT, is_event
 from lendfunnel.reports.slices import REVIEW_STEP, SIMULATOR_STEP, filters
 from lendfunnel.runtime import checkpointed, concurrently, persisted
 
 COHORT_KEYS = ["site", "month", "product"]
+OPEN_OFFER_STATUS = "APPROVED"
 
 
 def reconcile(monthly_cube: DataFrame, cohort_cube: DataFrame) -> DataFrame:
@@ -84,16 +87,42 @@ def inflation(offers: DataFrame, attributed_credits: DataFrame) -> DataFrame:
 
 
 def stalled(
-    offers: DataFrame, depth: DataFrame, credits: DataFrame, campaign: Campaign
+    offers: DataFrame, events: DataFrame, credits: DataFrame, campaign: Campaign
 ) -> DataFrame:
-    """Unexpired offers without a credit, whose seller got to the simulator in the offer's month."""
+    """Open offers without a credit whose seller has since clicked and got to the simulator.
+
+    An offer is open if it is approved, and has neither expired nor finished by the run date. The
+    ``step`` and ``path`` are the furthest visited since the offer was made, in whichever month.
+    """
     today = literal(campaign.run_date)
+    is_open = all_of(
+        f"status = {literal(OPEN_OFFER_STATUS)} AND expiry_date >= {today}",
+        f"finished_date IS NULL OR finished_date > {today}",
+    )
+    applied = f"{is_event(VISIT)} AND step >= {SIMULATOR_STEP}"
+    days = summarize(
+        events,
+        [*SELLER_PRODUCT, "event_date"],
+        clicked=f"bool_or({is_event(CLICK)})",
+        depth=f"max(IF({applied}, {depth_rank('step', 'path', campaign)}, NULL))",
+    )
+    applicants = summarize(
+        days,
+        SELLER_PRODUCT,
+        last_click="max(IF(clicked, event_date, NULL))",
+        visits="collect_list(struct(event_date, depth)) FILTER (WHERE depth IS NOT NULL)",
+    )
+    since_offer = "filter(visits, v -> v.event_date >= created_date)"
     taken = credits.where(f"created_date <= {today}").select(*OFFER).distinct()
     return (
-        offers.where(f"expiry_date >= {today}")
-        .join(depth.where(f"step >= {SIMULATOR_STEP}"), OFFER_SLOT)
+        offers.where(is_open)
+        .join(applicants, SELLER_PRODUCT)
+        .selectExpr("*", f"array_max({since_offer}.depth) AS depth")
+        .where("last_click >= created_date AND depth IS NOT NULL")
         .join(taken, OFFER, "left_anti")
-        .selectExpr("offer_id", *OFFER_SLOT, "step", "path", "expiry_date", "amount_usd")
+        .selectExpr(
+            "offer_id", *OFFER_SLOT, *step_and_path("depth", campaign), "expiry_date", "amount_usd"
+        )
     )
 
 

@@ -6,10 +6,20 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendfunnel.analysis import attribution, cohorts, lending, reach, removal, sketches
+from lendfunnel.analysis import (
+    attribution,
+    borrowers,
+    cohorts,
+    lending,
+    monitor,
+    reach,
+    removal,
+    sketches,
+    trial,
+)
 from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.functions.depth import step_and_path
-from lendfunnel.plans.activity import application_depth, dated_clicks, seller_activity
+from lendfunnel.plans.activity import dated_clicks
 from lendfunnel.plans.cubes import computed_cubes
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.plans.events import click_days
@@ -49,8 +59,8 @@ def stalled_applications(
 ) -> DataFrame:
     """Whom to remind: sellers who began to apply through the card and can still take the offer."""
     data = Datasets.open(spark, source_dir, campaign)
-    depth = application_depth(seller_activity(data.clicks_and_visits, campaign), campaign, "month")
-    return cohorts.stalled(data.eligible_offers, depth, data.sources["credits"], campaign)
+    credits = data.sources["credits"]
+    return cohorts.stalled(data.eligible_offers, data.clicks_and_visits, credits, campaign)
 
 
 def ordered_funnel(
@@ -208,3 +218,34 @@ def renewal_chains(
 ) -> DataFrame:
     """Every credit of any date, traced back through its renewals to the original loan."""
     return lending.renewal_chains(Datasets.open(spark, source_dir, campaign).sources["credits"])
+
+
+def daily_funnel_monitor(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Every funnel stage day by day, with an alert where it drops or spikes against past weeks."""
+    data = Datasets.open(spark, source_dir, campaign)
+    with persisted(data.card_activity):
+        return monitor.with_alerts(checkpointed(monitor.daily_sellers(data)))
+
+
+def holdout_lift(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN) -> DataFrame:
+    """The conversions that the card added in the randomised trial, with their standard error."""
+    holdout = Datasets.open(spark, source_dir, campaign).sources["card_holdout"]
+    return trial.holdout_lift(holdout, campaign)
+
+
+def borrower_retention(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Repeat lending month by month, for the borrowers that the card brought and for the others."""
+    data = Datasets.open(spark, source_dir, campaign)
+    return borrowers.retention(data.sources["credits"], data.audience, campaign)
+
+
+def new_borrower_audit(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Where the new-or-returning flags of offers and credits disagree with the credit history."""
+    sources = Datasets.open(spark, source_dir, campaign).sources
+    return borrowers.flag_audit(sources["credits"], sources["offers"], campaign)

@@ -1,4 +1,4 @@
-"""The twelve source tables: their declared schemas and where to find them."""
+"""The source tables: their declared schemas and where to find them."""
 
 from __future__ import annotations
 
@@ -148,6 +148,27 @@ TABLES = {
         grain=("cust_id", "site", "purchase_ts"),
     ),
 }
+# The randomised trial of the card. It is no source of the refresh.
+TRIAL_TABLES = {
+    "card_holdout": Table(
+        {
+            "cust_id": "bigint",
+            "site": "string",
+            "withheld": "boolean",
+            "product": "string",
+            "created_date": "date",
+            "amount_usd": MONEY,
+            "user_status": "string",
+            "segment": "string",
+            "entity_type": "string",
+            "prior_view_days": "int",
+            "view_date": "date",
+            "credit_date": "date",
+        },
+        grain=("cust_id",),
+    )
+}
+ALL_TABLES = TABLES | TRIAL_TABLES
 
 
 def table_path(source_dir: str, name: str) -> str:
@@ -170,7 +191,7 @@ class Sources:
         """Parquet tables, read with their declared schemas."""
 
         def open_table(name: str) -> DataFrame:
-            return spark.read.schema(TABLES[name].schema).parquet(table_path(source_dir, name))
+            return spark.read.schema(ALL_TABLES[name].schema).parquet(table_path(source_dir, name))
 
         return cls(spark, open_table)
 
@@ -179,7 +200,7 @@ class Sources:
         """Tables or views of a catalog database, cut down to their declared columns."""
 
         def open_table(name: str) -> DataFrame:
-            return spark.table(f"{database}.{name}").select(*TABLES[name].columns)
+            return spark.table(f"{database}.{name}").select(*ALL_TABLES[name].columns)
 
         return cls(spark, open_table)
 

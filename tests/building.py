@@ -11,11 +11,12 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-from lendfunnel.sources.tables import TABLES
+from lendfunnel.sources.tables import ALL_TABLES
 
 ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
+    "boolean": pa.bool_(),
     "string": pa.string(),
     "date": pa.date32(),
     "timestamp_ntz": pa.timestamp("us"),
@@ -42,7 +43,7 @@ def noon(text):
 def write_table(path, name, records):
     """Write dicts as one Parquet file with a source's schema. Columns left out are null."""
     columns = {}
-    for column, data_type in TABLES[name].columns.items():
+    for column, data_type in ALL_TABLES[name].columns.items():
         values = [record.get(column) for record in records]
         if data_type.startswith("decimal"):
             values = [None if value is None else Decimal(str(value)) for value in values]
@@ -52,8 +53,8 @@ def write_table(path, name, records):
 
 
 def write_sources(folder, **tables):
-    """Write all twelve sources, empty unless given, and return the folder."""
-    for name in TABLES:
+    """Write all sources, empty unless given, and return the folder."""
+    for name in ALL_TABLES:
         write_table(Path(folder) / f"{name}.parquet", name, tables.get(name, []))
     return str(folder)
 

@@ -6,7 +6,7 @@ from collections import Counter
 import duckdb
 
 from lendfunnel.definitions import definition
-from lendfunnel.sources.tables import TABLES, table_path
+from lendfunnel.sources.tables import ALL_TABLES, table_path
 
 SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
 
@@ -14,7 +14,7 @@ SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_nt
 def database(source_dir):
     """An in-process DuckDB with a view per source table."""
     connection = duckdb.connect()
-    for name in TABLES:
+    for name in ALL_TABLES:
         connection.read_parquet(table_path(str(source_dir), name)).create_view(name)
     return connection
 

@@ -42,7 +42,7 @@ ODD_PAYLOADS = [
 
 
 def messy_tables(seed):
-    """All twelve sources as lists of dicts."""
+    """All sources as lists of dicts."""
     chance = random.Random(seed)
 
     def pick(values):
@@ -152,6 +152,10 @@ def messy_tables(seed):
         kind = pick(["person", "person", "company", "ALL"])
         return {"cust_id": cust_id, "entity_type": kind, "card_accounts": pick([accounts])}
 
+    def participant(n):
+        dates = {column: pick(DAYS) for column in ("view_date", "credit_date")}
+        return lending() | dates | {"cust_id": n, "withheld": chance.random() < 0.3}
+
     segments = snapshot(
         segment=["LONGTAIL", "SMB", "BIG SELLERS", "OTHER", "smb"],
         cust_type=["SELLER"] * 5 + ["BUYER", "seller"],
@@ -176,4 +180,5 @@ def messy_tables(seed):
         ),
         "offer_versions": table(150, version),
         "card_purchases": table(600, purchase),
+        "card_holdout": table(200, participant, repeats=False),
     }

@@ -4,6 +4,7 @@ from dataclasses import replace
 
 from lendfunnel import CAMPAIGN, Campaign
 from lendfunnel.plans import queries
+from lendfunnel.plans.datasets import Datasets
 from tests.building import click, credit, line_visit, offer, sellers, touches, view, visit
 from tests.comparing import rows
 
@@ -97,3 +98,14 @@ def test_a_campaign_need_not_record_applications(spark, sources):
     campaign = Campaign(application_paths={}, line_steps={})
     folder = sources(**sellers(1), **touches("02-10"), offers=[offer(1, "02-02")])
     assert rows(queries.cohort_cube(spark, folder, campaign), "step", "views") == [(None, 1)]
+
+
+def test_exposure_lists_everyone_who_saw_or_clicked_the_card_in_the_period(spark, sources):
+    folder = sources(
+        tracks=[view("01-21"), view("01-20", 2), view("06-16", 3)],
+        card_clicks=[click("06-15", "express", cust_id=2)],
+    )
+    assert rows(queries.seller_exposure(spark, folder)) == [
+        (1, "SA", True, False, False, False, False),
+        (2, "SA", False, False, False, True, False),
+    ]

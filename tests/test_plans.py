@@ -43,12 +43,15 @@ def test_cubes_use_only_equi_joins_and_force_no_broadcast(at_scale, sample_dir,
     [
         "attribution_leakage",
         "attribution_window_sweep",
+        "borrower_retention",
         "card_removal_effect",
         "card_uplift",
         "cohort_maturity",
         "cross_product_conversion",
         "daily_live_offers",
+        "holdout_lift",
         "last_touch_attribution",
+        "new_borrower_audit",
         "ordered_funnel",
         "origination_forecast",
         "rolling_reach",

@@ -167,7 +167,7 @@ def test_a_small_batch_does_not_shuffle_the_stored_state(spark, name, tmp_path,
 
     everyone = range(500)
     static = sellers(*everyone) | {"entities": [cardholder("02-01", cust_id=n) for n in everyone]}
-    inbox = Inbox(tmp_path, output, name, static)
+    inbox = Inbox(tmp_path, output, name, static | {"fx_rates": []})
     inbox.deliver(**events("02-10", everyone))
     inbox.job().catch_up(state_partitions=2)
     inbox.deliver(**events("02-11", [1]))

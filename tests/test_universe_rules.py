@@ -80,3 +80,38 @@ def test_a_loan_and_a_purchase_count_twice_even_without_a_usable_rate(spark, sou
         fx_rates=[rate("03-09", 5), rate("03-10", 0)],
     )
     assert rows(queries.universe_cube(spark, folder), *TOTALS) == [(0, 2, 70)]
+
+
+def test_a_consumer_offer_is_live_until_it_is_closed_or_expires(spark, sources):
+    def consumer(offer_id, on, expires, **changes):
+        return offer(offer_id, on, product="consumer", expiry_date=day(expires), **changes)
+
+    offers = [
+        consumer(1, "2025-12-05", "03-01"),
+        consumer(2, "2025-12-06", "06-30", status="CLOSED", finished_date=day("01-21")),
+        consumer(3, "2025-12-07", "06-30", status="CLOSED"),
+        consumer(4, "2025-12-07", "06-30", site="SD"),
+        consumer(5, "02-01", "06-30"),
+    ]
+    folder = sources(**sellers(1, site="SX", months=[202512]), offers=offers)
+    assert rows(queries.consumer_intervals(spark, folder), "offer_id", "end_date") == [
+        (1, day("03-01")),
+        (2, day("01-21")),
+        (3, None),
+    ]
+    assert rows(queries.consumer_offers(spark, folder), "month", "offer_id") == [
+        (day("01-01"), 2),
+        (day("02-01"), 1),
+        (day("03-01"), 1),
+    ]
+
+
+def test_loans_and_purchases_are_rounded_apart_and_their_seller_counts_twice(spark, sources):
+    folder = sources(
+        **sellers(1),
+        entities=[cardholder("01-10")],
+        credits=[credit(1, "02-10", 10.5)],
+        card_purchases=[purchase("02-10", 1)],
+        fx_rates=[rate("02-10", 2)],
+    )
+    assert rows(queries.universe_originations(spark, folder)) == [("SA", day("02-01"), 2, 12)]
