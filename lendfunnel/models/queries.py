@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lendfunnel.analysis.trial import holdout_lift
 from lendfunnel.config import CAMPAIGN, Campaign
 from lendfunnel.models import amounts, clusters, forecast, propensity, uplift
 from lendfunnel.plans.datasets import Datasets
@@ -50,4 +51,27 @@ def origination_forecast(
 def card_uplift(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN) -> DataFrame:
     """The originations that the card causes, set against similar sellers who did not see it."""
     data = Datasets.open(spark, source_dir, campaign)
-    return uplift.estimate_uplift(uplift.matched_offers(data), campaign)
+    return uplift.estimate_uplift(uplift.followed_offers(data), campaign)
+
+
+def uplift_validation(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """How far matching misses the card's true effect, where the randomised trial reveals that.
+
+    The method of ``card_uplift`` is applied to the trial's shown arm alone. Its ``bias`` is its
+    estimate less the trial's own.
+    """
+    holdout = Datasets.open(spark, source_dir, campaign).sources["card_holdout"]
+    matched = uplift.estimate_uplift(uplift.followed_trial(holdout, campaign), campaign)
+    return matched.join(holdout_lift(holdout, campaign), ["site", "product"]).selectExpr(
+        "site",
+        "product",
+        "shown",
+        "originations AS after_view",
+        "incremental AS matched_effect",
+        "standard_error AS matched_error",
+        "extra_conversions AS trial_effect",
+        "std_error AS trial_error",
+        "incremental - extra_conversions AS bias",
+    )

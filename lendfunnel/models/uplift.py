@@ -1,11 +1,13 @@
-"""How many originations the card causes, by exact matching on coarsened attributes.
+"""How many originations the card causes, by following offers day by day.
 
 Attribution gives the card every credit that follows a touch, though some of those sellers would
-have borrowed anyway. Here an offer is *exposed* if its seller saw the card soon after it was made,
-and is compared with unexposed offers that looked the same beforehand (Iacus, King and Porro,
-"Causal inference without balance checking", 2012). Any credit on the offer counts, attributed or
-not. Exposure is not randomised, so the estimate holds only as far as the matched attributes explain
-who sees the card.
+have borrowed anyway. Here an offer is unexposed until its seller first sees the card, and exposed
+from that day on. It is followed until its first credit, attributed or not, or until the run date.
+
+Unexposed days give the chance of converting at each age, among offers that looked the same
+beforehand (coarsened exact matching: Iacus, King and Porro, 2012). Chaining those chances from an
+offer's first view to the run date says how likely it was to convert without the card. Exposure is
+not randomised, so this holds only as far as the matched attributes explain who sees the card.
 """
 
 from __future__ import annotations
@@ -13,79 +15,85 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
+from lendfunnel.functions.daysets import earliest_day, from_day
 from lendfunnel.functions.expressions import literal
 from lendfunnel.functions.labels import user_class
 from lendfunnel.functions.scope import in_scope
-from lendfunnel.models.features import days_around_offer, history_activity, with_history
+from lendfunnel.models.features import history_activity, with_history
 from lendfunnel.operators.grouping import first_per_key, summarize
 from lendfunnel.operators.slices import in_each_slice
 from lendfunnel.plans.attribution import OFFER, OFFER_SLOT
 from lendfunnel.plans.datasets import Datasets
 from lendfunnel.reports.slices import filters
-
-EXPOSURE_DAYS = 7
-FOLLOW_UP_DAYS = 21
+from lendfunnel.runtime import checkpointed
 
 
-def matched_offers(data: Datasets) -> DataFrame:
-    """Eligible offers with a full follow-up: ``stratum``, ``exposed`` and ``converted``."""
+def followed_offers(data: Datasets) -> DataFrame:
+    """Every eligible offer's ``stratum`` and its created, first view and first credit dates."""
     campaign = data.campaign
-    last_offer_day = f"date_sub({literal(campaign.run_date)}, {FOLLOW_UP_DAYS})"
-    offers = first_per_key(
-        data.segmented_offers.where(f"created_date <= {last_offer_day}"),
-        OFFER_SLOT,
-        "segment NULLS LAST",
-    )
+    offers = first_per_key(data.segmented_offers, OFFER_SLOT, "segment NULLS LAST")
     credit_days = summarize(
         data.sources["credits"].where(in_scope("created_date", campaign)),
         OFFER,
         days="collect_set(created_date)",
     )
-    described = with_history(offers, history_activity(data), campaign).selectExpr(
-        "* EXCEPT (months)", f"{days_around_offer('m.views', 0, EXPOSURE_DAYS)} > 0 AS exposed"
-    )
-    in_follow_up = f"datediff(day, created_date) BETWEEN 0 AND {FOLLOW_UP_DAYS}"
+    first_view = earliest_day(from_day("m.views", "m.month", "created_date"), "m.month")
     return (
-        described.join(data.sources["entities"], "cust_id", "left")
+        with_history(offers, history_activity(data), campaign)
+        .join(data.sources["entities"], "cust_id", "left")
         .join(credit_days, OFFER, "left")
         .selectExpr(
-            "site",
-            "product",
-            f"""struct(segment, entity_type, {user_class('user_status')},
-                       least(floor(log2(past_views + 1)), 3), past_credits > 0) AS stratum""",
-            "exposed",
-            f"coalesce(exists(days, day -> {in_follow_up}), false) AS converted",
+            _stratum("past_views", "past_credits > 0"),
+            "created_date",
+            f"array_min(transform(months, m -> {first_view})) AS view_date",
+            "array_min(filter(days, day -> day >= created_date)) AS credit_date",
         )
     )
 
 
+def followed_trial(holdout: DataFrame, campaign: Campaign) -> DataFrame:
+    """The same for those in the randomised trial who could see the card."""
+    return holdout.where(f"NOT withheld AND {in_scope('created_date', campaign)}").selectExpr(
+        _stratum("prior_view_days", "false"),
+        "created_date",
+        *(f"IF({day} >= created_date, {day}, NULL) AS {day}" for day in ("view_date", "credit_date")),
+    )
+
+
 def estimate_uplift(offers: DataFrame, campaign: Campaign) -> DataFrame:
     """The effect on exposed offers, per site and product and for ALL of either.
 
-    ``matched_offers`` are the exposed offers whose stratum has unexposed ones, and the estimate is
-    about them: their ``originations``, the ``baseline`` expected at the unexposed offers' rates,
-    and the ``incremental`` difference with its standard error.
+    ``originations`` are the conversions on or after a first view, ``baseline`` is what the exposed
+    offers would have given without it, and ``incremental`` the difference. Its ``standard_error``
+    is approximate. ``control_offers`` were never exposed while they were followed.
     """
+    courses = checkpointed(_courses(offers, campaign))
+    in_exposure = "filter(rates, r -> r.age BETWEEN exposed_at AND seen_until)"
+    unconverted = f"aggregate({in_exposure}, 1D, (still, r) -> still * (1 - r.rate))"
     strata = summarize(
-        offers,
-        ["site", "product", "stratum"],
-        treated="count_if(exposed)",
-        wins="count_if(exposed AND converted)",
-        controls="count_if(NOT exposed)",
-        control_wins="count_if(NOT exposed AND converted)",
-    ).where("treated > 0")
-    # The variance of wins minus baseline if exposure were dealt at random within the stratum.
-    n, won = "DOUBLE(treated + controls)", "(wins + control_wins)"
-    variance = f"try_divide(treated * {won} * ({n} - {won}), controls * ({n} - 1))"
+        courses.join(_unexposed_rates(courses), "stratum", "left"),
+        ["stratum"],
+        exposed_offers="sum(IF(exposed_at IS NULL, 0, offers))",
+        control_offers="sum(IF(exposed_at IS NULL, offers, 0))",
+        originations="sum(IF(exposed_at IS NULL OR converted_at IS NULL, 0, offers))",
+        control_wins="sum(IF(exposed_at IS NULL AND converted_at IS NOT NULL, offers, 0))",
+        baseline=f"sum(offers * coalesce(1 - {unconverted}, 0))",
+    )
+    measures = ["exposed_offers", "control_offers", "originations", "baseline"]
+    # Originations vary binomially, the baseline with the unexposed conversions that it rests on.
+    variance = (
+        "originations * (1 - originations / greatest(exposed_offers, 1))"
+        " + baseline * baseline / greatest(control_wins, 1)"
+    )
     totals = summarize(
-        in_each_slice(strata, filters(campaign, "site", "product"), "* EXCEPT (site, product)"),
+        in_each_slice(
+            strata.selectExpr("*", "stratum.site", "stratum.product"),
+            filters(campaign, "site", "product"),
+            *measures,
+            f"{variance} AS variance",
+        ),
         ["site", "product"],
-        exposed_offers="sum(treated)",
-        matched_offers="sum(IF(controls > 0, treated, 0))",
-        control_offers="sum(controls)",
-        originations="sum(IF(controls > 0, wins, 0))",
-        baseline="coalesce(sum(treated * try_divide(control_wins, controls)), 0)",
-        variance=f"coalesce(sum({variance}), 0)",
+        **{name: f"sum({name})" for name in (*measures, "variance")},
     )
     return totals.selectExpr(
         "* EXCEPT (variance)",
@@ -93,3 +101,50 @@ def estimate_uplift(offers: DataFrame, campaign: Campaign) -> DataFrame:
         "sqrt(variance) AS standard_error",
         "try_divide(100 * (originations - baseline), originations) AS incremental_pct",
     )
+
+
+def _stratum(past_views: str, has_borrowed: str) -> str:
+    return f"""struct(site, product, segment, entity_type, {user_class("user_status")},
+                      least(floor(log2({past_views} + 1)), 3), {has_borrowed}) AS stratum"""
+
+
+def _courses(offers: DataFrame, campaign: Campaign) -> DataFrame:
+    """How many ``offers`` of a stratum have the same ages at exposure, conversion and run date."""
+    today = literal(campaign.run_date)
+
+    def age(day: str, until: str) -> str:
+        return f"IF({day} <= {until}, datediff({day}, created_date), NULL)"
+
+    ages = [
+        f"{age('view_date', f'least(credit_date, {today})')} AS exposed_at",
+        f"{age('credit_date', today)} AS converted_at",
+        f"datediff({today}, created_date) AS seen_until",
+    ]
+    return summarize(offers, ["stratum", *ages], offers="count(*)")
+
+
+def _unexposed_rates(courses: DataFrame) -> DataFrame:
+    """Each stratum's ``rates``: the share of its unexposed offers of an age that convert at it.
+
+    At an age that no unexposed offer of the stratum reaches, those of its site and product count.
+    """
+    exits = summarize(
+        courses,
+        [
+            "stratum",
+            "coalesce(exposed_at - 1, converted_at, seen_until) AS last_age",
+            "exposed_at IS NULL AND converted_at IS NOT NULL AS converted",
+        ],
+        offers="sum(offers)",
+        oldest="max(seen_until)",
+    )
+    by_age = summarize(
+        exits.selectExpr("*", "explode(sequence(0, oldest)) AS age"),
+        ["stratum", "age"],
+        waiting="sum(IF(age <= last_age, offers, 0))",
+        wins="sum(IF(age = last_age AND converted, offers, 0))",
+    )
+    alike = "OVER (PARTITION BY stratum.site, stratum.product, age)"
+    rate = f"coalesce(try_divide(wins, waiting), try_divide(sum(wins) {alike}, sum(waiting) {alike}))"
+    rates = by_age.selectExpr("stratum", "age", f"{rate} AS rate").where("rate > 0")
+    return summarize(rates, ["stratum"], rates="sort_array(collect_list(struct(age, rate)))")

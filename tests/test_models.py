@@ -124,7 +124,21 @@ def test_the_forecast_ignores_the_days_it_forecasts(spark, messy_dir, sources):
     assert [row[4] for row in after] == pytest.approx([row[4] for row in before])
 
 
-def test_uplift_removes_what_keen_sellers_would_have_borrowed_anyway(spark, sources):
+def total_uplift(spark, folder):
+    return queries.card_uplift(spark, folder).where("site = 'ALL' AND product = 'ALL'").first()
+
+
+@pytest.mark.parametrize(
+    "earlier, offered, viewed, lent",
+    [
+        ("03-01", "03-10", "03-12", "03-20"),
+        ("03-01", "03-10", "03-30", "04-20"),
+        ("06-01", "06-10", "06-15", "06-15"),
+    ],
+)
+def test_uplift_removes_what_keen_sellers_would_have_borrowed_anyway(
+    spark, sources, earlier, offered, viewed, lent
+):
     # Keen sellers saw the card before their offer, are exposed more often, and borrow at 50% rather
     # than 10%. Exposure adds 10 points to either, so it causes 10 of the 100 exposed offers' loans.
     groups = [
@@ -137,17 +151,44 @@ def test_uplift_removes_what_keen_sellers_would_have_borrowed_anyway(spark, sour
     for keen, exposed, size, borrowers in groups:
         for position in range(size):
             n = len(offers)
-            offers.append(offer(n, "03-10", cust_id=n))
-            tracks += [view("03-01", n)] * keen + [view("03-12", n)] * exposed
-            credits += [credit(n, "03-20", offer_id=n, cust_id=n)] * (position < borrowers)
+            offers.append(offer(n, offered, cust_id=n))
+            tracks += [view(earlier, n)] * keen + [view(viewed, n)] * exposed
+            credits += [credit(n, lent, offer_id=n, cust_id=n)] * (position < borrowers)
     folder = sources(**sellers(*range(200)), offers=offers, tracks=tracks, credits=credits)
 
-    total = queries.card_uplift(spark, folder).where("site = 'ALL' AND product = 'ALL'").first()
-    assert (total.matched_offers, total.control_offers, total.originations) == (100, 100, 52)
+    total = total_uplift(spark, folder)
+    assert (total.exposed_offers, total.control_offers, total.originations) == (100, 100, 52)
     assert total.incremental == pytest.approx(10)
     assert 0 < total.standard_error < 15
 
 
+def test_views_that_only_follow_the_credit_cause_nothing(spark, sources):
+    folder = sources(
+        **sellers(*range(100)),
+        offers=[offer(n, "03-10", cust_id=n) for n in range(100)],
+        credits=[credit(n, "03-11", offer_id=n, cust_id=n) for n in range(20)],
+        tracks=[view("03-15", n) for n in range(30)],
+    )
+    total = total_uplift(spark, folder)
+    assert (total.exposed_offers, total.originations, total.incremental) == (10, 0, 0)
+
+
+def test_matching_is_validated_against_the_trial(spark, sources):
+    def arm(first_id, size, borrowers, **fields):
+        base = {"site": "SA", "product": "express", "created_date": day("03-01")} | fields
+        lent = [day("03-09")] * borrowers + [None] * (size - borrowers)
+        return [base | {"cust_id": first_id + n, "credit_date": on} for n, on in enumerate(lent)]
+
+    # Viewers borrow at 60% and others at 20%, but 30% of the withheld borrow: half is selection.
+    trial = [
+        *arm(0, 10, 6, withheld=False, view_date=day("03-02")),
+        *arm(10, 10, 2, withheld=False),
+        *arm(20, 10, 3, withheld=True),
+    ]
+    found = queries.uplift_validation(spark, sources(card_holdout=trial))
+    assert rows(found, "matched_effect", "trial_effect", "bias") == [pytest.approx((4, 2, 2))] * 4
+
+
 def test_uplift_subtotals_add_up_on_messy_tables(spark, messy_dir):
     found = rows(queries.card_uplift(spark, messy_dir), "site", "product", "incremental")
     parts = [effect for *key, effect in found if "ALL" not in key]
