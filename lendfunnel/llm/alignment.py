@@ -56,5 +56,5 @@ def _align_rows(items: np.ndarray, passages: np.ndarray) -> tuple[np.ndarray, ..
         # Gaps along the row cost the same per word, so a running maximum resolves them all.
         row = np.maximum.accumulate(np.maximum(row, fresh) - gaps, axis=1) + gaps
         np.maximum(best, row, out=best)
-    scores, starts = np.divmod(best.max(axis=1), _POINT)
-    return scores, starts, best.argmax(axis=1)
+    ends = (best // _POINT).argmax(axis=1)
+    return *np.divmod(best[np.arange(len(best)), ends], _POINT), ends

@@ -26,7 +26,8 @@ from lendfunnel.operators.grouping import stack
 from lendfunnel.runtime import checkpointed
 
 MIN_SIMILARITY = 0.45
-MIN_SHARED_WORDS = 13
+# A part of an item counts from the score of the first many equal words, and always from the second.
+FEWEST_WORDS, ENOUGH_WORDS = 7, 13
 BLOCK_CHARS = 4_000_000
 
 SEED_BITS = 24
@@ -51,8 +52,8 @@ def find_contamination(
 
     Words are compared without case and punctuation. ``score`` counts 2 per equal word and -1 per
     changed, added or missing one, and ``similarity`` is its share of an exact copy's score. A copy
-    has ``min_similarity``, or scores as much as 13 equal words. ``start`` and ``end`` (exclusive)
-    are code points in the document; of equally good places, the first is given.
+    has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact. ``start``
+    and ``end`` (exclusive) are code points in the document; of equal places, the first is given.
 
     Null texts, and those without words, match nothing. Repeated rows count once, and null ids are
     kept. The benchmark reaches the tasks in blocks of about ``block_chars``, whatever its size;
@@ -172,15 +173,14 @@ def _search(
             scores, starts, stops = align(
                 Spans(index.ids, index.starts[items], lengths), Spans(ids, firsts, ends - firsts)
             )
-            similarity = scores / (MATCH * lengths)
-            copied = (similarity >= min_similarity) | (scores >= MATCH * MIN_SHARED_WORDS)
-            copied &= scores > 0
+            needed = np.minimum((min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS), lengths)
+            copied = scores >= MATCH * needed
             first_words, last_words = (firsts + starts)[copied], (firsts + stops - 1)[copied]
             yield {
                 "document": batch["document"].take(words.texts[first_words]),
                 "item_id": item_ids.take(items[copied]),
                 "score": scores[copied],
-                "similarity": similarity[copied],
+                "similarity": (scores / (MATCH * lengths))[copied],
                 "start": words.starts[first_words],
                 "end": words.ends[last_words],
             }
