@@ -62,6 +62,7 @@ class Node:
     named: bool = False  # by a class or an id
     announced: bool = False  # as furniture, by its tag or attributes
     children: dict[str, Node] = field(default_factory=dict)
+    elements: int = 0
     chars: int = 0
     link_chars: int = 0
 
@@ -116,16 +117,17 @@ class Page:
             or inner in _ENDS.get(tag, ())
         ):
             self._close()
-        parent, unnamed = self._open[-1]
-        style, announced = _style_of(tag, attributes)
+        parent, siblings = self._open[-1]
+        style, numbered, announced = _style_of(tag, attributes)
         named = style != tag
-        if tag in CONTAINERS and not named:  # Only their order tells such siblings apart.
-            unnamed[tag] = unnamed.get(tag, 0) + 1
-            style = f"{tag}:{unnamed[tag]}"
+        if tag in CONTAINERS and (numbered or not named):  # Only their order tells these apart.
+            siblings[style] = siblings.get(style, 0) + 1
+            style = f"{style}:{siblings[style]}"
         if style not in parent.children:
             key = xxhash.xxh64_intdigest(style.encode(), parent.key) >> 1
             parent.children[style] = Node(key, parent, tag, named, announced)
             self.nodes.append(parent.children[style])
+        parent.children[style].elements += 1
         self._open.append((parent.children[style], {}))
         self._open_tags[tag] += 1
 
@@ -146,11 +148,13 @@ class Page:
 
 
 @lru_cache(maxsize=4096)
-def _style_of(tag: str, attributes: str) -> tuple[str, bool]:
-    """An element's tag and names without their numbers, and whether they announce furniture."""
+def _style_of(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """An element's tag and names, whether they had serial numbers, and whether it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role"))
-    words = sorted({word.lower() for word in re.findall("[A-Z]+[a-z]*|[a-z]+", names)})
+    classes, in_classes = re.subn(r"[-_]\d+\b", "", values.get("class", ""))
+    identifier, in_id = re.subn(r"\d+", "", values.get("id", ""))
+    names = sorted({*classes.split(), *identifier.split(), *values.get("role", "").split()})
+    words = (word.lower() for word in re.findall(r"[A-Z]*[a-z\d]+|[A-Z]+", " ".join(names)))
     hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
     announced = hidden or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *words, *["hidden"] * hidden]), announced
+    return ".".join([tag, *names, *["hidden"] * hidden]), in_classes + in_id > 0, announced

@@ -13,9 +13,13 @@ ATTENUATION = 0.9
 # Beside the main branch, a branch needs these shares of its importance and of its weight.
 MIN_IMPORTANCE = 0.5
 MIN_WEIGHT = 0.5
+# Comments and teasers vary as much as articles do, but come as a list of like boxes, which counts
+# only this much.
+LIST_WEIGHT = 0.2
 
 # Keeps weights comparable when all pages of a site are copies, so that nothing is important.
 _LEAST_IMPORTANCE = 0.02
+_LIST_ITEMS = {"article", "div", "li"}
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
 
@@ -26,6 +30,7 @@ class SiteNode(NamedTuple):
     presentation: float  # the entropy of its children's layout; 0 if all pages have the same
     layouts: int
     chars: float  # of its own text, per page
+    elements: float  # per page
 
 
 @dataclass(slots=True)
@@ -36,6 +41,7 @@ class _Branch:
     has_headline: bool = False
     has_main: bool = False
     is_furniture: bool = False
+    listed_weight: float = 0.0
     chars: float = 0.0
     informative_chars: float = 0.0
     weight: float = 0.0
@@ -62,7 +68,7 @@ def _weigh_branches(page: Page, site: Mapping[int, SiteNode]) -> dict[Node, _Bra
     page_chars = sum(node.chars for node in page.nodes)
     for node in reversed(page.nodes):
         branch = branches[node]
-        shared = site.get(node.key) or SiteNode(1.0, 0.0, 0, node.chars)
+        shared = site.get(node.key) or SiteNode(1.0, 0.0, 0, node.chars, node.elements)
         unlinked = shared.chars * max(1 - node.link_chars / max(node.chars, 1), 0)
         branch.page_chars += node.chars
         branch.has_headline |= node.tag == "h1"
@@ -74,8 +80,13 @@ def _weigh_branches(page: Page, site: Mapping[int, SiteNode]) -> dict[Node, _Bra
         inherited = ATTENUATION**shared.layouts if node.children else 1.0
         content = branch.informative_chars / max(branch.chars, 1)
         branch.importance = (1 - inherited) * shared.presentation + inherited * content
+        if 2 * branch.listed_weight > branch.weight and not branch.has_headline:
+            branch.importance *= LIST_WEIGHT
+            branch.weight *= LIST_WEIGHT
         if node.parent and not branch.is_furniture:
             above = branches[node.parent]
+            if node.children and shared.elements > 1.5 and node.tag in _LIST_ITEMS:
+                above.listed_weight += branch.weight
             above.page_chars += branch.page_chars
             above.has_headline |= branch.has_headline
             above.has_main |= branch.has_main

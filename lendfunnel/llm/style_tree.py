@@ -26,7 +26,8 @@ MIN_SHARE = 0.01
 MAX_BROADCAST_NODES = 500_000
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
-_FEATURES = "host string, node long, is_layout boolean, feature long, pages long, chars long"
+# A feature is a node's layout, sized by its elements, or one of its texts, sized by its characters.
+_FEATURES = "host string, node long, is_layout boolean, feature long, pages long, size long"
 
 
 def extract_main_text(
@@ -69,14 +70,15 @@ def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
     )
     nodes = checkpointed(
         features.groupBy("host", "node", "is_layout", "feature")
-        .agg(F.sum("pages").alias("k"), F.sum("chars").alias("chars"))
+        .agg(F.sum("pages").alias("k"), F.sum("size").alias("size"))
         .groupBy("host", "node")
         .agg(
             F.expr("sum(k) FILTER (WHERE is_layout) AS m"),
             F.expr("sum(k * ln(k)) FILTER (WHERE is_layout) AS layout_spread"),
             F.expr("count_if(is_layout) AS layouts"),
-            F.expr("sum(chars * ln(k)) AS text_spread"),
-            F.expr("sum(chars) AS chars"),
+            F.expr("sum(IF(is_layout, size, 0)) AS elements"),
+            F.expr("sum(IF(is_layout, 0, size * ln(k))) AS text_spread"),
+            F.expr("sum(IF(is_layout, 0, size)) AS chars"),
         )
         .where("m > 1")
     )
@@ -91,6 +93,7 @@ def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
             "1 - layout_spread / (m * ln(m)) AS presentation",
             "layouts",
             "chars / m AS chars",
+            "elements / m AS elements",
         )
     )
 
@@ -98,20 +101,23 @@ def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFram
 def _count_features(batches: Batches) -> Iterator[Columns]:
     """On how many pages of a batch each node has each layout and each text."""
     for batch in bounded(batches, "html"):
-        pages, chars = Counter(), Counter()
+        pages, sizes = Counter(), Counter()
         for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page = Page(html)
-            features = {(host, n.key, True, _digest(" ".join(n.children))) for n in page.nodes}
+            page, features = Page(html), Counter()
+            for node in page.nodes:
+                layout = " ".join(node.children).encode()
+                features[host, node.key, True, _digest(layout)] = node.elements
             for node, text in page.blocks:
-                features.add(feature := (host, node.key, False, _digest(text)))
-                chars[feature] += len(text)
-            pages.update(features)
+                wording = text.encode().translate(None, b"0123456789")
+                features[host, node.key, False, _digest(wording)] += len(text)
+            pages.update(features.keys())
+            sizes.update(features)
         keys = dict(zip(("host", "node", "is_layout", "feature"), zip(*pages)))
-        yield keys | {"pages": list(pages.values()), "chars": [chars[key] for key in pages]}
+        yield keys | {"pages": list(pages.values()), "size": [sizes[key] for key in pages]}
 
 
-def _digest(text: str) -> int:
-    return xxhash.xxh64_intdigest(text.encode().translate(None, b"0123456789")) >> 1
+def _digest(content: bytes) -> int:
+    return xxhash.xxh64_intdigest(content) >> 1
 
 
 def _extract(batches: Batches) -> Iterator[Columns]:
