@@ -1,7 +1,8 @@
 """Byte-level BPE encoding by merge replay, and decoding.
 
 A task reduces its share of the corpus to distinct words and replays the merges over all of them
-together. Nothing is shuffled. The ids are those that tiktoken gives for ordinary text.
+together. Nothing is shuffled. The ids are those that tiktoken gives for ordinary text, except
+next to letters so new to Unicode that the ``regex`` module knows them and tiktoken does not.
 """
 
 from __future__ import annotations
@@ -51,7 +52,8 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
     A null list gives no bytes. A list with a null or unknown id gives null.
     """
-    lists = encoded.selectExpr("bigint(doc_id)", "coalesce(CAST(ids AS ARRAY<INT>), array()) AS ids")
+    ids = "coalesce(CAST(ids AS ARRAY<INT>), array()) AS ids"
+    lists = encoded.selectExpr("bigint(doc_id)", ids)
     decode = partial(_decode, Path(ranks_path).read_bytes())
     return map_batches(lists, decode, "doc_id long, decoded binary")
 

@@ -52,8 +52,8 @@ def find_contamination(
 
     Words are compared without case and punctuation. ``score`` counts 2 per equal word and -1 per
     changed, added or missing one, and ``similarity`` is its share of an exact copy's score. A copy
-    has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact. ``start``
-    and ``end`` (exclusive) are code points in the document; of equal places, the first is given.
+    has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact.
+    ``start`` and ``end`` (exclusive) count code points; of equal places, the first is given.
 
     Null texts, and those without words, match nothing. Repeated rows count once, and null ids are
     kept. The benchmark reaches the tasks in blocks of about ``block_chars``, whatever its size;
@@ -108,14 +108,16 @@ class SeedIndex:
         """The seeds among some words, in portions: their places, items and places in the item."""
         places, hashes = [], []
         for of_size in _ngram_hashes(ids):
-            places.append(np.flatnonzero(self._sieve[(of_size >> (64 - _SIEVE_BITS)).view(np.int64)]))
+            slots = (of_size >> (64 - _SIEVE_BITS)).view(np.int64)
+            places.append(np.flatnonzero(self._sieve[slots]))
             hashes.append(of_size[places[-1]])
         places, hashes = np.concatenate(places), np.concatenate(hashes)
         firsts = np.searchsorted(self._hashes, hashes)
         counts = np.searchsorted(self._hashes, hashes, "right") - firsts
         for some in slices(counts, _HITS_AT_ONCE):
             if len(seeds := ranges(firsts[some], counts[some])):
-                yield np.repeat(places[some], counts[some]), self._items[seeds], self._offsets[seeds]
+                found_at = np.repeat(places[some], counts[some])
+                yield found_at, self._items[seeds], self._offsets[seeds]
 
 
 def _ngram_hashes(ids: np.ndarray) -> Iterator[np.ndarray]:
@@ -173,8 +175,8 @@ def _search(
             scores, starts, stops = align(
                 Spans(index.ids, index.starts[items], lengths), Spans(ids, firsts, ends - firsts)
             )
-            needed = np.minimum((min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS), lengths)
-            copied = scores >= MATCH * needed
+            needed = (min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS)
+            copied = scores >= MATCH * np.minimum(needed, lengths)
             first_words, last_words = (firsts + starts)[copied], (firsts + stops - 1)[copied]
             yield {
                 "document": batch["document"].take(words.texts[first_words]),

@@ -9,7 +9,6 @@ are most frequent in the others. Windows are single words, as longer ones drown
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable
 from functools import lru_cache
 from typing import NamedTuple
 
@@ -31,7 +30,8 @@ ORDINARY_WORDS = 300
 # A window's two compressed lengths, each counted up to this many bytes, are its cell.
 LENGTHS = 96
 
-_SHORTEST_STEM, _LONGEST_STEM = 3, 12
+# The first 3 to 12 letters of a word, in which a space marks its end.
+_STEMS = "explode(array_distinct(transform(sequence(3, 12), n -> left(word || ' ', n)))) AS stem"
 _MIN_ODDS = 3
 # The optimal parser finds the best match every time, which keeps the lengths free of noise.
 _PARAMETERS = {
@@ -60,8 +60,7 @@ def train_dictionaries(
     distinctive = counts.where("toxic > ordinary").selectExpr("*", _STEMS)
     toxic = distinctive.join(_toxic_stems(counts), "stem", "left_semi").drop("stem").distinct()
     return Dictionaries(
-        _content(toxic.orderBy(F.desc("toxic"), "word").head(TOXIC_WORDS)),
-        _content(counts.where("ordinary > 0").orderBy(F.desc("ordinary"), "word").head(ORDINARY_WORDS)),
+        _content(toxic, "toxic", TOXIC_WORDS), _content(counts, "ordinary", ORDINARY_WORDS)
     )
 
 
@@ -92,29 +91,26 @@ def _window(word: str) -> bytes:
     return f"  {word}  ".encode("utf-16-le")
 
 
-def _content(rows: Iterable) -> bytes:
+def _content(counts: DataFrame, kind: str, words: int) -> bytes:
+    """The windows of the words that are most frequent in one kind of document."""
+    rows = counts.where(f"{kind} > 0").orderBy(F.desc(kind), "word").head(words)
     separator = "|".encode("utf-16-le")
     return separator.join([separator * 8, *(_window(row.word) for row in rows), separator * 8])
 
 
-_STEMS = (
-    f"explode(array_distinct(transform(sequence({_SHORTEST_STEM}, {_LONGEST_STEM}),"
-    " n -> left(concat(word, ' '), n)))) AS stem"
-)
-
-
 def _word_counts(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
     """In how many ``toxic`` and ``ordinary`` documents of the sample each ``word`` occurs."""
-    classes = (labels.where("toxic"), labels.where("NOT toxic"))
-    samples = (rows.orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows) for rows in classes)
-    toxic, ordinary = (
-        texts_of(documents).join(F.broadcast(sample), "doc_id").selectExpr("toxic", f"{WORDS} words")
-        for sample in samples
-    )
+
+    def sample(condition: str) -> DataFrame:
+        ids = labels.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
+        texts = texts_of(documents).join(F.broadcast(ids), "doc_id")
+        return texts.selectExpr("toxic", f"{WORDS} AS words")
+
     # Near copies mostly share their least word triple. Counting them once keeps the harmless rare
     # words of one much-copied document from passing for toxic.
-    triple = "array_min(transform(words, (w, i) -> xxhash64(w, get(words, i + 1), get(words, i + 2))))"
-    originals = first_per_key(toxic.selectExpr("*", f"{triple} AS triple"), ["triple"], "words")
+    triples = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
+    toxic = sample("toxic").selectExpr("*", f"array_min({triples}) AS triple")
+    originals, ordinary = first_per_key(toxic, ["triple"], "words"), sample("NOT toxic")
     uses = stack(originals, ordinary).selectExpr("toxic", "explode(array_distinct(words)) AS word")
     return summarize(
         uses.where(f"length(word) < {LENGTHS}"),

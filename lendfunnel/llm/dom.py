@@ -28,7 +28,9 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 # Kinds of HTML element.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside center div footer form header main nav section td".split())
-_FURNITURE = frozenset("aside button dialog footer form header menu nav select svg template".split())
+_FURNITURE = frozenset(
+    "aside button dialog footer form header menu nav select svg template".split()
+)
 _LISTS_AND_TABLES = frozenset("caption dd dl dt li ol table tbody tfoot th thead tr ul".split())
 _OTHER_BLOCKS = frozenset("address blockquote details figcaption figure p pre summary".split())
 _BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | _LISTS_AND_TABLES | _OTHER_BLOCKS

@@ -126,7 +126,8 @@ def _retrieved(documents: DataFrame, catalogue: DataFrame, bands: int) -> DataFr
 
 def _shingles(words: str) -> str:
     shingle = ", ".join(f"{words}[i + {step}]" for step in range(SHINGLE_WORDS))
-    return f"transform(sequence(0, size({words}) - {SHINGLE_WORDS}), i -> concat_ws(' ', {shingle}))"
+    places = f"sequence(0, size({words}) - {SHINGLE_WORDS})"
+    return f"transform({places}, i -> concat_ws(' ', {shingle}))"
 
 
 def _verified(candidates: DataFrame, catalogue: DataFrame, min_containment: float) -> DataFrame:

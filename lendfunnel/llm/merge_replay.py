@@ -51,7 +51,8 @@ class MergeReplay:
         # The extra last token is what position -1, "no neighbour", reads.
         self._tokens = np.append(merges.byte_ranks[data], np.int32(_NONE))
         positions = np.arange(len(data), dtype=np.int32)
-        self._next, self._previous = np.append(positions + 1, _NONE), np.append(positions - 1, _NONE)
+        self._next = np.append(positions + 1, _NONE)
+        self._previous = np.append(positions - 1, _NONE)
         self._next[offsets[1:] - 1] = self._previous[offsets[:-1]] = _NONE
         self._index: dict[int, list[np.ndarray]] = {}
         self._waiting: list[int] = []

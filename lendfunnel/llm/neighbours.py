@@ -26,6 +26,7 @@ from lendfunnel.llm.projected_search import (
     stopping_radius,
 )
 from lendfunnel.llm.tasks import Batches, Columns, bounded, list_array, map_batches
+from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
 CONFIDENCE = 0.97
@@ -56,18 +57,15 @@ def nearest_neighbours(
     quantile = chi_square_quantile(confidence)
     top = _fit_top(vectors, shard_rows, sample_rows)
     placed = _in_cells(vectors, top)
-    cells = checkpointed(
-        placed.groupBy("length", "cell").agg(F.expr(f"int(ceil(count(*) / {shard_rows})) AS shards"))
-    )
+    cells = checkpointed(summarize(placed, ["length", "cell"], shards=_parts(shard_rows)))
     own_shard = "pmod(hash(vec_id), shards)"
     index = placed.join(cells, ["length", "cell"]).selectExpr("*", f"{own_shard} AS shard")
     search = partial(_search, index, k, quantile)
 
     at_home = _in_cells(queries, top).join(cells, ["length", "cell"])
     nearby = checkpointed(search(at_home.selectExpr("*", f"{own_shard} AS shard")))
-    floors = nearby.groupBy(F.col("query_id").alias("vec_id")).agg(
-        F.expr(f"IF(count(*) = {k}, min(score), NULL) AS floor")
-    )
+    kth_best = f"IF(count(*) = {k}, min(score), NULL)"
+    floors = summarize(nearby, ["query_id AS vec_id"], floor=kth_best)
     further = search(
         _in_cells(queries.join(floors, "vec_id", "left"), top, quantile)
         .join(cells, ["length", "cell"])
@@ -139,14 +137,14 @@ def _search(index: DataFrame, k: int, quantile: float, visits: DataFrame) -> Dat
 
     def search(points: pa.Table, asking: pa.Table) -> pa.Table:
         if not (len(points) and len(asking)):
-            return pa.table(_found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0)))
+            return _found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         queries = _vectors(asking)
         result = Search(_vectors(points), queries, k, quantile).run(asking["floor"].to_numpy())
         kept = np.isfinite(result.cosines)
-        return pa.table(_found(queries.ids[kept.nonzero()[0]], result.ids[kept], result.cosines[kept]))
+        return _found(queries.ids[kept.nonzero()[0]], result.ids[kept], result.cosines[kept])
 
     visits = checkpointed(visits.select(*_SHARD, "vec_id", "embedding", "floor"))
-    blocks = visits.groupBy(*_SHARD).agg(F.expr(f"int(ceil(count(*) / {QUERY_BLOCK_ROWS})) blocks"))
+    blocks = summarize(visits, _SHARD, blocks=_parts(QUERY_BLOCK_ROWS))
     task = f"struct({', '.join(_SHARD)}, block) AS task"
     points = (
         index.join(blocks, _SHARD)
@@ -161,8 +159,12 @@ def _search(index: DataFrame, k: int, quantile: float, visits: DataFrame) -> Dat
     return points.groupBy("task").cogroup(asking.groupBy("task")).applyInArrow(search, _FOUND)
 
 
-def _found(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> Columns:
-    return {"query_id": query_ids, "vec_id": vec_ids, "score": scores}
+def _found(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
+    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
+
+
+def _parts(rows_each: int) -> str:
+    return f"int(ceil(count(*) / {rows_each}))"
 
 
 def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Vectors]]:

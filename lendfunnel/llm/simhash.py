@@ -145,7 +145,9 @@ def anchor_copies(nodes: DataFrame, threshold: int) -> DataFrame:
         .selectExpr("*", f"explode(sequence(0, {_CODE_BITS * threshold})) AS place")
         .where("place = 0 OR place < (place ^ syndrome)")
         .selectExpr(
-            *nodes.columns, f"shiftleft(half, 32) | (word ^ {flips}) AS anchor", "place = 0 resident"
+            *nodes.columns,
+            f"shiftleft(half, 32) | (word ^ {flips}) AS anchor",
+            "place = 0 AS resident",
         )
     )
 
@@ -165,10 +167,9 @@ def _tiles(copies: DataFrame, tile_size: int) -> DataFrame:
         )
     )
     own_row, own_column = "pmod(hash(node), height)", "pmod(hash(node, 1), width)"
-    places = (
-        f"array_union(transform(sequence(0, height - 1), y -> struct(y, {own_column} AS x)),"
-        f" IF(resident, transform(sequence(0, width - 1), x -> struct({own_row} AS y, x)), array()))"
-    )
+    as_member = f"transform(sequence(0, height - 1), y -> struct(y, {own_column} AS x))"
+    as_resident = f"transform(sequence(0, width - 1), x -> struct({own_row} AS y, x))"
+    places = f"array_union({as_member}, IF(resident, {as_resident}, array()))"
     listed = "collect_list(struct(node, fingerprint))"
     return (
         copies.join(sizes, "anchor")

@@ -38,7 +38,7 @@ def extract_main_text(
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
     Null or empty ``html`` gives an empty text. A page whose URL is null or has no host, like the
     only page of a host, is judged by itself. Every row gets a result, repeated or not. Pages are
-    not shuffled while the trees fit a broadcast; beyond that, Spark splits the join of a large host.
+    not shuffled while the trees fit a broadcast; beyond that, Spark splits a large host's join.
     """
     hosted = pages.selectExpr(
         "bigint(page_id)",

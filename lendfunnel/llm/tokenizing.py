@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import chain
@@ -51,7 +52,7 @@ def _encodes_fragments_alike(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(
-            token.lstrip or token.rstrip or token.single_word or any(map(str.isspace, token.content))
+            token.lstrip or token.rstrip or token.single_word or re.search(r"\s", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
@@ -66,7 +67,9 @@ def _encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     return list_array(ids, offsets_of(np.fromiter(map(len, lists), np.int64)))
 
 
-def _encode_fragments(tokenizer: Tokenizer, widths: np.ndarray, fragments: pa.Array) -> pa.ListArray:
+def _encode_fragments(
+    tokenizer: Tokenizer, widths: np.ndarray, fragments: pa.Array
+) -> pa.ListArray:
     """Encode many fragments per call, then part their ids again by the bytes that each covers."""
     data, offsets = bytes_of(fragments)
     opens_call = ~may_cut(data, offsets)

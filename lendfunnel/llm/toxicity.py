@@ -58,9 +58,12 @@ def score_toxicity(
     )
 
 
-def drop_toxic(documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS) -> DataFrame:
+def drop_toxic(
+    documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` does not predict to be toxic."""
-    return without_documents(documents, _scores(documents, labels, sample_rows).where("score >= 0.5"))
+    scores = _scores(documents, labels, sample_rows)
+    return without_documents(documents, scores.where("score >= 0.5"))
 
 
 def compression_profiles(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
