@@ -40,7 +40,8 @@ def retention(credits: DataFrame, audience: DataFrame, campaign: Campaign) -> Da
         .selectExpr(*SELLER, "entry.product", "entry.created_date AS entered", "days")
     )
     touches = summarize(audience, SELLER_PRODUCT, touches="collect_list(touch_date)")
-    touched = f"exists(touches, t -> datediff(entered, t) BETWEEN 0 AND {campaign.attribution_days})"
+    in_window = f"datediff(entered, touch) BETWEEN 0 AND {campaign.attribution_days}"
+    touched = f"exists(touches, touch -> {in_window})"
     months = f"sequence({month_start('entered')}, {literal(campaign.run_date)}, INTERVAL 1 MONTH)"
     in_month = f"filter(repeats, r -> {month_start('r.created_date')} = month)"
     followed = (

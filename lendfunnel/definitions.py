@@ -32,7 +32,8 @@ def definition(name: str) -> str:
             return
         if _LOADED_BY in step:
             step, day = step.split(_LOADED_BY)
-            logs = (f"{log} AS (FROM main.{log} WHERE loaded_ts::DATE <= '{day}')" for log in EVENT_DAYS)
+            arrived = f"loaded_ts::DATE <= '{day}'"
+            logs = (f"{log} AS (FROM main.{log} WHERE {arrived})" for log in EVENT_DAYS)
             statement = f"WITH {', '.join(logs)}\nFROM ({_as_of(step, day)})"
             steps[f"{step}_{day.replace('-', '')}"] = statement
             return

@@ -1,7 +1,7 @@
 """Strict reading of the JSON payloads in the tracking log.
 
 Spark's JSON functions accept single quotes, ignore whatever follows the first value, and return
-what they could read of a damaged one. A payload is therefore parsed as the middle of a list, between
+what they could read of a damaged one. A payload is therefore parsed inside a list, between
 two seals that hold its hash, and counts only if exactly those three come back undamaged. As it
 cannot contain its own hash, it cannot close or reopen the list. No payload ever raises an error.
 """

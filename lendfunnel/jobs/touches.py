@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from datetime import date
 from itertools import groupby
 
@@ -114,8 +113,8 @@ class TouchTable:
         )
         return sorted(deliveries.collect())
 
-    def _completed_by(self, batch: int, applied: Sequence[int], months: Sequence[date]) -> DataFrame:
-        """The touches that a batch adds to the applied ones, with the arrival that completes each."""
+    def _completed_by(self, batch: int, applied: list[int], months: list[date]) -> DataFrame:
+        """The touches that a batch adds to the applied ones, each with its month of arrival."""
         day_sets = ["views", *self._clicks]
         by_arrival = summarize(
             self.seen.read([*applied, batch]).where(one_of("month", months)),
@@ -131,7 +130,7 @@ class TouchTable:
 
         completed = by_arrival.selectExpr(
             *SELLER_MONTH,
-            "arrival",
+            "arrival AS added_in",
             *(
                 f"{touched('views', clicks, 'CURRENT ROW')}"
                 f" & ~{touched('views', clicks, '1 PRECEDING')}"
@@ -143,7 +142,7 @@ class TouchTable:
             clicked_products(completed, self.campaign)
             .selectExpr("*", f"{each_offset()} AS day")
             .where(has_offset("clicks", "day"))
-            .selectExpr(*SELLER_PRODUCT, "date_add(month, day) AS touch_date", "arrival AS added_in")
+            .selectExpr(*SELLER_PRODUCT, "date_add(month, day) AS touch_date", "added_in")
         )
 
 

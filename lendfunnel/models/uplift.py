@@ -56,7 +56,8 @@ def followed_trial(holdout: DataFrame, campaign: Campaign) -> DataFrame:
     return holdout.where(f"NOT withheld AND {in_scope('created_date', campaign)}").selectExpr(
         _stratum("prior_view_days", "false"),
         "created_date",
-        *(f"IF({day} >= created_date, {day}, NULL) AS {day}" for day in ("view_date", "credit_date")),
+        "IF(view_date >= created_date, view_date, NULL) AS view_date",
+        "IF(credit_date >= created_date, credit_date, NULL) AS credit_date",
     )
 
 
@@ -145,6 +146,7 @@ def _unexposed_rates(courses: DataFrame) -> DataFrame:
         wins="sum(IF(age = last_age AND converted, offers, 0))",
     )
     alike = "OVER (PARTITION BY stratum.site, stratum.product, age)"
-    rate = f"coalesce(try_divide(wins, waiting), try_divide(sum(wins) {alike}, sum(waiting) {alike}))"
+    pooled = f"try_divide(sum(wins) {alike}, sum(waiting) {alike})"
+    rate = f"coalesce(try_divide(wins, waiting), {pooled})"
     rates = by_age.selectExpr("stratum", "age", f"{rate} AS rate").where("rate > 0")
     return summarize(rates, ["stratum"], rates="sort_array(collect_list(struct(age, rate)))")

@@ -243,10 +243,11 @@ class Datasets:
 
     @cached_property
     def origination_totals(self) -> DataFrame:
-        """Loans and card purchases. The purchases need all-time sellers, so the loans share them."""
+        """Loans and card purchases. Purchases need all-time sellers, so the loans share them."""
         first, last = literal(self.campaign.start_date), literal(self.campaign.run_date)
         in_period = self.sellers_ever.where(f"month BETWEEN {month_start(first)} AND {last}")
-        return universe_lending.origination_totals(self._loans_to(in_period), self.card_originations)
+        loans = self._loans_to(in_period)
+        return universe_lending.origination_totals(loans, self.card_originations)
 
     @cached_property
     def universe_cube(self) -> DataFrame:

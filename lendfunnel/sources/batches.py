@@ -78,7 +78,11 @@ class AppendTable(BatchTable):
     """
 
     def __init__(
-        self, folder: Folder, schema: StructType | str, order: Sequence[str], compact_every: int = 24
+        self,
+        folder: Folder,
+        schema: StructType | str,
+        order: Sequence[str],
+        compact_every: int = 24,
     ) -> None:
         super().__init__(folder / "changes", schema)
         self.compacted = BatchTable(folder / "compacted", schema)

@@ -37,7 +37,9 @@ def test_only_open_offers_are_stalled(spark, sources):
     everyone = range(len(changes))
     folder = sources(
         **sellers(*everyone),
-        offers=[offer(n, "05-30", cust_id=n, expiry_date=day("06-15")) | changes[n] for n in everyone],
+        offers=[
+            offer(n, "05-30", cust_id=n, expiry_date=day("06-15")) | changes[n] for n in everyone
+        ],
         card_clicks=[click("06-02", cust_id=n) for n in everyone],
         nav_steps=[visit("06-02", 3, SIMULATION, cust_id=str(n)) for n in everyone],
         credits=[credit(1, "06-15", offer_id=6, cust_id=6)],
@@ -73,7 +75,8 @@ def around_the_window(sources):
 
 def test_last_touch_counts_both_ends_of_the_window(spark, around_the_window):
     found = queries.last_touch_attribution(spark, around_the_window)
-    assert rows(found, "credit_id", "last_touch_date", "lag_days", "window_touches", "attributed") == [
+    columns = ["credit_id", "last_touch_date", "lag_days", "window_touches", "attributed"]
+    assert rows(found, *columns) == [
         (0, None, None, 0, False),
         (1, day("02-12"), 0, 2, True),
         (2, day("02-12"), 5, 1, True),
@@ -133,7 +136,7 @@ def test_the_ordered_funnel_ends_at_a_stage_that_came_too_early(spark, sources):
         tracks=[view("02-28", n) for n in everyone],
         card_clicks=[click("02-28"), click("02-27", cust_id=2), click("03-01", cust_id=3)],
         nav_steps=[visit("03-02", 4, ACCEPT, cust_id=str(n)) for n in everyone],
-        credits=[credit(1, "03-02"), credit(2, "03-02", offer_id=2), credit(3, "03-01", offer_id=3)],
+        credits=[credit(n, "03-01" if n == 3 else "03-02", offer_id=n) for n in everyone],
     )
     assert rows(queries.ordered_funnel(spark, folder)) == [
         ("SA", day("02-01"), "fixed_term", 3, 3, 2, 2, 2, 1)
@@ -143,7 +146,8 @@ def test_the_ordered_funnel_ends_at_a_stage_that_came_too_early(spark, sources):
 def test_a_seller_counts_once_in_every_subtotal(spark, sources):
     offers = [offer(1, "02-02"), offer(2, "03-02"), offer(3, "03-02", product="express")]
     folder = sources(**sellers(1), **touches("02-10"), offers=offers, credits=[credit(1, "02-11")])
-    found = queries.unique_seller_funnel(spark, folder).where("site = 'ALL' AND product != 'fixed_term'")
+    subtotals = queries.unique_seller_funnel(spark, folder)
+    found = subtotals.where("site = 'ALL' AND product != 'fixed_term'")
     assert rows(found, "month", "product", "offered", "clicks", "originated") == [
         ("2026-02", "ALL", 1, 1, 1),
         ("2026-03", "ALL", 1, 1, 0),
@@ -206,7 +210,8 @@ def test_inflation_is_split_between_snapshots_and_credits(spark, sources):
 
 def test_view_frequency_counts_days_of_the_period_and_sellers_without_any(spark, sources):
     views = [view("01-20"), view("01-21"), view("01-21"), view("01-22", 2)]
-    folder = sources(**sellers(1, 2, 3, months=[202601]), tracks=views, card_clicks=[click("01-31")])
+    eligible = sellers(1, 2, 3, months=[202601])
+    folder = sources(**eligible, tracks=views, card_clicks=[click("01-31")])
     found = queries.view_frequency_response(spark, folder)
     assert rows(found, "days_viewed", "sellers", "clickers", "click_rate") == [
         (0, 1, 0, 0),
@@ -253,7 +258,8 @@ def test_the_monitor_holds_a_day_against_the_median_of_four_weeks(spark, sources
     weekly = [10, 20, 22, 90, 10, 43, 32]
     days = [day("01-21") + timedelta(weeks=week) for week in range(len(weekly))]
     clicks = [click(str(on), cust_id=n) for on, count in zip(days, weekly) for n in range(count)]
-    found = queries.daily_funnel_monitor(spark, sources(card_clicks=clicks * 2)).where("sellers > 0")
+    folder = sources(card_clicks=clicks * 2)
+    found = queries.daily_funnel_monitor(spark, folder).where("sellers > 0")
     assert [row[1:] for row in rows(found, "activity_date", "sellers", "expected", "alert")] == [
         *((count, None, None) for count in weekly[:4]),
         (10, 21, "drop"),
@@ -301,7 +307,8 @@ def test_a_borrower_is_new_only_on_their_first_dated_credit_anywhere(spark, sour
         credit(5, "02-10", 5, cust_id=2, offer_id=9),
         credit(6, "02-10", 6, cust_id=None, first_credit=0),
     ]
-    folder = sources(offers=[offer(1, "02-01"), offer(2, "02-01", user_status=None)], credits=credits)
+    offers = [offer(1, "02-01"), offer(2, "02-01", user_status=None)]
+    folder = sources(offers=offers, credits=credits)
     found = queries.new_borrower_audit(spark, folder)
     assert rows(found, "credit_usd", "credit_class", "offer_class", "history_class") == [
         (2, "NEW", "NEW", "NEW"),

@@ -140,7 +140,8 @@ def test_cohort_insights_and_mix_follow_the_segment(reports):
     built = reports(cohort_cube=cells)
     leaders = ("best_site", "best_cvr", "top_product", "credit_usd")
     assert pick(built.cohort_insights(), *leaders) == [("SB", 20, "fixed_term", 400)]
-    assert pick(built.cohort_insights(), *leaders, segment="2.SMB") == [("SA", 10, "fixed_term", 100)]
+    in_segment = pick(built.cohort_insights(), *leaders, segment="2.SMB")
+    assert in_segment == [("SA", 10, "fixed_term", 100)]
     mix, shares = built.cohort_product_mix(), ("originated_share", "usd_share")
     assert pick(mix, *shares, product="fixed_term") == [(60, 25)]
     assert pick(mix, *shares, product="fixed_term", segment="2.SMB") == [(100, 100)]
