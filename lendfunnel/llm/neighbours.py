@@ -34,7 +34,9 @@ SHARD_ROWS = 8192
 QUERY_BLOCK_ROWS = 2048
 SAMPLE_ROWS = 200_000
 
-_SHARD = ["length", "cell", "shard"]
+_LENGTH = "size(embedding) AS length"
+_CELL = ["length", "cell"]
+_SHARD = [*_CELL, "shard"]
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -53,24 +55,26 @@ def nearest_neighbours(
     has fewer rows if there are fewer candidates of its length. Rows with a null id, or a vector
     that is null, zero or not all finite, take no part. Of the vectors of one id, the least counts.
     """
-    vectors, queries = checkpointed(_usable(vectors)), checkpointed(_usable(queries))
     quantile = chi_square_quantile(confidence)
-    top = _fit_top(vectors, shard_rows, sample_rows)
-    placed = _in_cells(vectors, top)
-    cells = checkpointed(summarize(placed, ["length", "cell"], shards=_parts(shard_rows)))
+    top = _fit_top(_usable(vectors), shard_rows, sample_rows)
+    # Stored, since another machine might round a vector on a border into the other cell.
+    vectors, queries = (checkpointed(_placed(_usable(rows), top)) for rows in (vectors, queries))
+    cells = checkpointed(summarize(vectors, _CELL, shards=_parts(shard_rows)))
     own_shard = "pmod(hash(vec_id), shards)"
-    index = placed.join(cells, ["length", "cell"]).selectExpr("*", f"{own_shard} AS shard")
+    index, at_home = (
+        rows.join(cells, _CELL).selectExpr("*", f"{own_shard} AS shard")
+        for rows in (vectors, queries)
+    )
     search = partial(_search, index, k, quantile)
 
-    at_home = _in_cells(queries, top).join(cells, ["length", "cell"])
-    nearby = checkpointed(search(at_home.selectExpr("*", f"{own_shard} AS shard")))
+    nearby = checkpointed(search(at_home.selectExpr("*", "double(NULL) AS floor")))
     kth_best = f"IF(count(*) = {k}, min(score), NULL)"
     floors = summarize(nearby, ["query_id AS vec_id"], floor=kth_best)
     further = search(
-        _in_cells(queries.join(floors, "vec_id", "left"), top, quantile)
-        .join(cells, ["length", "cell"])
+        _within_reach(queries.join(floors, "vec_id", "left"), top, quantile)
+        .join(cells, _CELL)
         .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .where(f"NOT (home AND shard = {own_shard})")
+        .where(f"NOT (cell = home AND shard = {own_shard})")
     )
     rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
     return (
@@ -82,10 +86,8 @@ def nearest_neighbours(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
-    return (
-        vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-        .groupBy(F.expr("bigint(vec_id) AS vec_id"))
-        .agg(F.min("embedding").alias("embedding"))
+    return vectors.selectExpr("bigint(vec_id)", "embedding").where(
+        f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)"
     )
 
 
@@ -104,32 +106,39 @@ def _fit_top(vectors: DataFrame, shard_rows: int, sample_rows: int) -> KdTree:
     return KdTree(matrix, max(shard_rows // one_in, 1))
 
 
-def _in_cells(vectors: DataFrame, top: KdTree, quantile: float | None = None) -> DataFrame:
-    """Each vector in its ``home`` cell; given a quantile, in every cell that its floor admits."""
+def _placed(vectors: DataFrame, top: KdTree) -> DataFrame:
+    """One vector per id, with its ``length`` and its ``cell``."""
 
     def place(batches: Batches) -> Iterator[Columns]:
         for rows, part in _by_length(batches):
-            homes = top.leaf_of(part.projected)
-            floors = rows["floor"].fill_null(-np.inf).to_numpy()
-            visits = [(homes, np.arange(len(rows)))]
-            if quantile is not None:
-                visits = top.leaves_within(part.projected, stopping_radius(floors, quantile))
-            for cell, visitors in visits:
-                yield {
-                    "vec_id": part.ids[visitors],
-                    "embedding": rows["embedding"].take(visitors),
-                    "floor": floors[visitors],
-                    "cell": np.full(len(visitors), cell),
-                    "home": homes[visitors] == cell,
-                }
-
-    floor = "double(NULL) AS floor" if quantile is None else "floor"
-    embedding = dict(vectors.dtypes)["embedding"]
-    return map_batches(
-        vectors.selectExpr("vec_id", "embedding", floor),
-        place,
-        f"vec_id long, embedding {embedding}, floor double, cell long, home boolean",
-    ).selectExpr("*", "size(embedding) AS length")
+            cells = top.leaf_of(part.projected)
+            yield {"vec_id": part.ids, "embedding": rows["embedding"], "cell": cells}
+
+    distinct = summarize(vectors, ["vec_id"], embedding="min(embedding)")
+    return map_batches(distinct, place, _in_cell(vectors)).selectExpr("*", _LENGTH)
+
+
+def _within_reach(queries: DataFrame, top: KdTree, quantile: float) -> DataFrame:
+    """Each query with its ``home``, once per ``cell`` that the test at its ``floor`` admits."""
+
+    def visit(batches: Batches) -> Iterator[Columns]:
+        for rows, part in _by_length(batches):
+            radii = stopping_radius(_floors(rows), quantile)
+            for cell, visitors in top.leaves_within(part.projected, radii):
+                columns = dict(zip(rows.column_names, rows.take(visitors).columns))
+                yield columns | {"home": columns["cell"], "cell": np.full(len(visitors), cell)}
+
+    schema = f"{_in_cell(queries)}, home long, floor double"
+    return map_batches(queries, visit, schema).selectExpr("*", _LENGTH)
+
+
+def _in_cell(vectors: DataFrame) -> str:
+    return f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cell long"
+
+
+def _floors(queries: pa.RecordBatch | pa.Table) -> np.ndarray:
+    """The k-th best cosine that each query has found so far."""
+    return queries["floor"].fill_null(-np.inf).to_numpy()
 
 
 def _search(index: DataFrame, k: int, quantile: float, visits: DataFrame) -> DataFrame:
@@ -139,7 +148,7 @@ def _search(index: DataFrame, k: int, quantile: float, visits: DataFrame) -> Dat
         if not (len(points) and len(asking)):
             return _found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
         queries = _vectors(asking)
-        result = Search(_vectors(points), queries, k, quantile).run(asking["floor"].to_numpy())
+        result = Search(_vectors(points), queries, k, quantile).run(_floors(asking))
         kept = np.isfinite(result.cosines)
         return _found(queries.ids[kept.nonzero()[0]], result.ids[kept], result.cosines[kept])
 

@@ -121,7 +121,11 @@ def group_fingerprints(
         raise ValueError("the anchors cover distances of 0 to 3 bits")
     nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
     tiles = _tiles(anchor_copies(nodes, max_distance // 2), tile_size)
-    links = map_batches(tiles, partial(_spanning_links, max_distance), "node long, parent long")
+    # A repeated task may connect the same nodes by other links, so they are stored before any
+    # shuffle could mix two attempts.
+    links = checkpointed(
+        map_batches(tiles, partial(_spanning_links, max_distance), "node long, parent long")
+    )
     components = nodes.join(smallest_reachable(links), "node", "left").selectExpr(
         "fingerprint", "coalesce(parent, node) AS component_id"
     )
