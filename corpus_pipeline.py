@@ -7,6 +7,8 @@ texts without words are near duplicates of each other; the operators describe th
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,8 +18,7 @@ from lendfunnel.llm.secret_scan import redact_secrets
 from lendfunnel.llm.simhash import drop_near_duplicates
 from lendfunnel.llm.tables import read_table, tokenizer_file, training_labels
 from lendfunnel.llm.toxicity import drop_toxic
-from lendfunnel.runtime import output_folder
-from lendfunnel.sources.sinks import is_complete, replacing
+from lendfunnel.runtime import build_session, output_folder
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,15 +60,27 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
     """Take the documents through all stages, storing each one's result as Parquet.
 
-    With an ``output_dir``, a run that was interrupted resumes after its last finished stage. Give
-    each version of a corpus a folder of its own.
+    A finished stage is recorded in ``<stage>.json``, with its folder and its number of rows. With
+    an ``output_dir``, an interrupted run resumes after the last such stage, so give each version of
+    a corpus a folder of its own.
     """
     output = output_folder(spark, output_dir, "corpus")
     output.pin_settings({"source_dir": str(sf_dir)})
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stored = output / name
-        if not is_complete(stored):
-            replacing(stage(spark, docs, sf_dir)).parquet(stored.path)
-        docs = spark.read.parquet(stored.path)
+        finished = f"{name}.json"
+        if not output.has(finished):
+            attempt = f"{name}/attempt-{len((output / name).names()) + 1}"
+            stage(spark, docs, sf_dir).write.parquet((output / attempt).path)
+            kept = spark.read.parquet((output / attempt).path).count()
+            output.add_record(finished, {"folder": attempt, "rows": kept})
+        docs = spark.read.parquet((output / output.read_record(finished)["folder"]).path)
     return docs
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__)
+    parser.add_argument("--source", required=True, help="holds documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="receives the result of every stage")
+    options = parser.parse_args()
+    run(build_session("corpus-pipeline"), options.source, options.output)
