@@ -5,13 +5,11 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from functools import cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -23,12 +21,14 @@ Columns = dict[str, object]
 
 BATCH_BYTES = 1 << 20
 
+_ARCHIVE = "lendfunnel-tasks.zip"
+
 
 def map_batches(
     rows: DataFrame, function: Callable[[Batches], Iterable[Columns]], schema: str
 ) -> DataFrame:
     """Turn each partition's Arrow batches into batches of named columns, lists or arrays alike."""
-    ship_library(rows.sparkSession.sparkContext)
+    _ship_library(rows.sparkSession)
     columns = StructType.fromDDL(schema)
     arrow_schema = to_arrow_schema(columns)
 
@@ -40,20 +40,21 @@ def map_batches(
     return rows.mapInArrow(run, columns)
 
 
-@cache
-def ship_library(context: SparkContext) -> None:
-    """Make this library importable on every executor, including those that join later."""
-    package = Path(__file__).parents[1]
-    if not package.is_dir():  # It was submitted as an archive, which Spark ships itself.
+def _ship_library(spark: SparkSession) -> None:
+    """Make this library importable on every executor, including those that join later.
+
+    If it was itself submitted as an archive, Spark has seen to that already.
+    """
+    package, context = Path(__file__).parents[1], spark.sparkContext
+    if not package.is_dir() or any(file.endswith(_ARCHIVE) for file in context.listFiles):
         return
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for source in package.rglob("*.py"):
             archive.writestr(str(source.relative_to(package.parent)), source.read_bytes())
-    folder = scratch_folder(SparkSession(context), "library")
-    name = f"{Path(folder.path).name}.zip"
-    folder.add_file(name, content.getvalue())
-    context.addPyFile((folder / name).path)
+    folder = scratch_folder(spark, "library")
+    folder.add_file(_ARCHIVE, content.getvalue())
+    context.addPyFile((folder / _ARCHIVE).path)
 
 
 def bounded(batches: Batches, column: str = "text", size: int = BATCH_BYTES) -> Batches:

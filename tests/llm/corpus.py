@@ -54,7 +54,11 @@ def documents(spark, texts, ids=None):
     return table(spark, "doc_id long, text string", zip(ids or range(len(texts)), texts))
 
 
+def plan(frame):
+    """The physical plan; the final one, once the frame has been collected."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def runs_python(frame):
     """Whether a plan hands rows to Python."""
-    plan = frame._jdf.queryExecution().executedPlan().toString()
-    return any(name in plan for name in ("Python", "Pandas", "Arrow"))
+    return any(name in plan(frame) for name in ("Python", "Pandas", "Arrow"))

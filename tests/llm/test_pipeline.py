@@ -37,6 +37,7 @@ def write_corpus(spark, folder, texts):
 
 def test_every_stage_takes_effect_and_is_not_repeated(spark, tmp_path, output, monkeypatch):
     source = write_corpus(spark, tmp_path, [*enumerate(TEXTS), *PLANTED.items(), (2, TEXTS[2])])
+    (output / "toxicity" / "attempt-1").add_file("part-0.parquet", b"left by an interrupted run")
     result = corpus_pipeline.run(spark, source, output.path)
 
     clean = [n for n in range(300) if n % 5]
@@ -47,7 +48,9 @@ def test_every_stage_takes_effect_and_is_not_repeated(spark, tmp_path, output, m
         "secret_scan": [*clean, 302, 303, 305],
     }
     for name, ids in survivors.items():
-        stored = spark.read.parquet((output / name).path)
+        record = output.read_record(f"{name}.json")
+        stored = spark.read.parquet((output / record["folder"]).path)
+        assert record["rows"] == len(ids)
         assert stored.dtypes == read_table(spark, source, "documents").dtypes
         assert rows(stored.where("n_chars <=> length(text)"), "doc_id") == list(zip(ids))
 
