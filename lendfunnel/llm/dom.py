@@ -10,8 +10,6 @@ from html import unescape
 
 import xxhash
 
-ROOT_KEY = 0
-
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, elements whose content is never shown as text, tags, and declarations. Each may also be
 # ended by the end of the page, so no match is ever tried twice.
@@ -24,6 +22,8 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+# Python refuses to convert very long numbers. Eight digits are already beyond every character.
+_LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 
 # Kinds of HTML element.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -58,7 +58,7 @@ _FURNITURE_WORDS = frozenset(
 class Node:
     """The block elements of a page that have the same style under the same ancestors."""
 
-    key: int
+    key: int  # the same on all pages of a host
     parent: Node | None
     tag: str
     named: bool = False  # by a class or an id
@@ -72,8 +72,8 @@ class Node:
 class Page:
     """A page's ``nodes``, parents before children, and its ``blocks`` of text in page order."""
 
-    def __init__(self, html: str) -> None:
-        self.nodes = [Node(ROOT_KEY, None, "body")]
+    def __init__(self, html: str, host: str = "") -> None:
+        self.nodes = [Node(_key(host, 0), None, "body")]
         self.blocks: list[tuple[Node, str]] = []
         self._open: list[tuple[Node, dict[str, int]]] = [(self.nodes[0], {})]
         self._open_tags: Counter[str] = Counter()
@@ -93,7 +93,7 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         if text:
-            self._pieces.append(unescape(text))
+            self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
             if self._in_link:
                 self._open[-1][0].link_chars += len(self._pieces[-1].strip())
 
@@ -126,8 +126,7 @@ class Page:
             siblings[style] = siblings.get(style, 0) + 1
             style = f"{style}:{siblings[style]}"
         if style not in parent.children:
-            key = xxhash.xxh64_intdigest(style.encode(), parent.key) >> 1
-            parent.children[style] = Node(key, parent, tag, named, announced)
+            parent.children[style] = Node(_key(style, parent.key), parent, tag, named, announced)
             self.nodes.append(parent.children[style])
         parent.children[style].elements += 1
         self._open.append((parent.children[style], {}))
@@ -149,7 +148,11 @@ class Page:
         return tag
 
 
-@lru_cache(maxsize=4096)
+def _key(name: str, parent_key: int) -> int:
+    return xxhash.xxh64_intdigest(name.encode(), parent_key) >> 1
+
+
+@lru_cache(maxsize=512)
 def _style_of(tag: str, attributes: str) -> tuple[str, bool, bool]:
     """An element's tag and names, whether they had serial numbers, and whether it is furniture."""
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}

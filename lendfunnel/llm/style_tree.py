@@ -9,110 +9,121 @@ from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import literal
-from lendfunnel.llm.dom import ROOT_KEY, Page
+from lendfunnel.llm.dom import Page
 from lendfunnel.llm.pruning import SiteNode, main_text
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches
+from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
-# A node belongs to its site's tree if this share of the pages, and at least two, have it. So a
-# site's tree has at most 1 / MIN_SHARE times the nodes of its average page.
-MIN_SHARE = 0.01
 MAX_BROADCAST_NODES = 500_000
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A feature is a node's layout, sized by its elements, or one of its texts, sized by its characters.
-_FEATURES = "host string, node long, is_layout boolean, feature long, pages long, size long"
+_FEATURES = "node long, is_layout boolean, feature long, pages long, size long"
+_TEXTS = "page_id long, url string, text string"
 
 
 def extract_main_text(
-    pages: DataFrame, min_share: float = MIN_SHARE, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    pages: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES
 ) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of its article and that ``n_chars``.
 
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
     Null or empty ``html`` gives an empty text. A page whose URL is null or has no host, like the
-    only page of a host, is judged by itself. Every row gets a result, repeated or not. Pages are
-    not shuffled while the trees fit a broadcast; beyond that, Spark splits a large host's join.
+    only page of a host, is judged by itself. Every row gets a result, repeated or not.
+
+    Trees of up to ``max_broadcast_nodes`` in all are sent to the tasks, and no page is shuffled.
+    Larger ones are joined to the pages node by node, with the same result.
     """
     hosted = pages.selectExpr(
         "bigint(page_id)",
         "string(url)",
-        f"nullif(lower(regexp_extract(url, {literal(_HOST)}, 1)), '') AS host",
+        f"coalesce(lower(regexp_extract(url, {literal(_HOST)}, 1)), '') AS host",
         "coalesce(html, '') AS html",
     )
-    trees = checkpointed(
-        site_style_trees(hosted, min_share)
-        .groupBy("host")
-        .agg(F.collect_list(F.struct("node", *SiteNode._fields)).alias("tree"))
-    )
-    if trees.selectExpr("coalesce(sum(size(tree)), 0)").first()[0] <= max_broadcast_nodes:
-        trees = F.broadcast(trees)
-    extracted = map_batches(
-        hosted.join(trees, "host", "left"), _extract, "page_id long, url string, text string"
-    )
-    return extracted.selectExpr("*", "bigint(length(text)) AS n_chars")
+    nodes = checkpointed(site_style_trees(hosted))
+    if nodes.count() <= max_broadcast_nodes:
+        texts = map_batches(hosted, partial(_extract_by_trees, nodes.toArrow()), _TEXTS)
+    else:
+        texts = map_batches(_with_own_nodes(hosted, nodes), _extract_by_own_nodes, _TEXTS)
+    return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
-def site_style_trees(pages: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """From pages' ``host`` and ``html``, each shared ``node`` with the fields of ``SiteNode``.
+def site_style_trees(pages: DataFrame) -> DataFrame:
+    """Each ``node`` that several pages of a ``host`` share, with the fields of ``SiteNode``.
 
     Entropies are to the base of the number of pages that have the node. A text found on k of m
     pages has entropy log k / log m, and counts by its length. Digits are ignored, as in dates.
     """
-    features = map_batches(
-        pages.where("host IS NOT NULL").select("host", "html"), _count_features, _FEATURES
+    features = summarize(
+        map_batches(pages.where("host <> ''").select("host", "html"), _count_features, _FEATURES),
+        ["node", "is_layout", "feature"],
+        k="sum(pages)",
+        size="sum(size)",
     )
-    nodes = checkpointed(
-        features.groupBy("host", "node", "is_layout", "feature")
-        .agg(F.sum("pages").alias("k"), F.sum("size").alias("size"))
-        .groupBy("host", "node")
-        .agg(
-            F.expr("sum(k) FILTER (WHERE is_layout) AS m"),
-            F.expr("sum(k * ln(k)) FILTER (WHERE is_layout) AS layout_spread"),
-            F.expr("count_if(is_layout) AS layouts"),
-            F.expr("sum(IF(is_layout, size, 0)) AS elements"),
-            F.expr("sum(IF(is_layout, 0, size * ln(k))) AS text_spread"),
-            F.expr("sum(IF(is_layout, 0, size)) AS chars"),
-        )
-        .where("m > 1")
+    nodes = summarize(
+        features,
+        ["node"],
+        m="sum(IF(is_layout, k, 0))",
+        layouts="count_if(is_layout)",
+        layout_spread="sum(IF(is_layout, k * ln(k), 0))",
+        elements="sum(IF(is_layout, size, 0))",
+        text_spread="sum(IF(is_layout, 0, size * ln(k)))",
+        chars="sum(IF(is_layout, 0, size))",
     )
-    sizes = nodes.where(f"node = {ROOT_KEY}").selectExpr("host", "m AS site_pages")
-    return (
-        nodes.join(sizes, "host")
-        .where(f"m >= {min_share} * site_pages")
-        .selectExpr(
-            "host",
-            "node",
-            "1 - text_spread / (greatest(chars, 1) * ln(m)) AS content",
-            "1 - layout_spread / (m * ln(m)) AS presentation",
-            "layouts",
-            "chars / m AS chars",
-            "elements / m AS elements",
-        )
+    # Rounded, so that the order in which tasks add up cannot tip a decision.
+    return nodes.where("m > 1").selectExpr(
+        "node",
+        "round(1 - text_spread / (greatest(chars, 1) * ln(m)), 6) AS content",
+        "round(1 - layout_spread / (m * ln(m)), 6) AS presentation",
+        "layouts",
+        "chars / m AS chars",
+        "elements / m AS elements",
     )
 
 
+def _with_own_nodes(pages: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each page with its part of the ``tree``. Spark splits the join of a large host's nodes."""
+
+    def list_nodes(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded(batches, "html"):
+            keys = [[node.key for node in page.nodes] for page in _parsed(batch)]
+            yield {"page": batch["page"], "nodes": keys}
+
+    keyed = pages.selectExpr("*", "struct(page_id, xxhash64(host, html) AS digest) AS page")
+    schema = "page struct<page_id: long, digest: long>, nodes array<long>"
+    listed = map_batches(keyed, list_nodes, schema).distinct()
+    shared = listed.selectExpr("page", "explode(nodes) AS node").join(nodes, "node")
+    tree = f"collect_list(struct({', '.join(nodes.columns)}))"
+    return keyed.join(summarize(shared, ["page"], tree=tree), "page", "left")
+
+
+def _parsed(batch: pa.RecordBatch) -> Iterator[Page]:
+    return map(Page, batch["html"].to_pylist(), batch["host"].to_pylist())
+
+
 def _count_features(batches: Batches) -> Iterator[Columns]:
     """On how many pages of a batch each node has each layout and each text."""
     for batch in bounded(batches, "html"):
         pages, sizes = Counter(), Counter()
-        for host, html in zip(batch["host"].to_pylist(), batch["html"].to_pylist()):
-            page, features = Page(html), Counter()
+        for page in _parsed(batch):
+            features = Counter()
             for node in page.nodes:
-                layout = " ".join(node.children).encode()
-                features[host, node.key, True, _digest(layout)] = node.elements
+                features[node.key, True, _digest(" ".join(node.children).encode())] = node.elements
             for node, text in page.blocks:
                 wording = text.encode().translate(None, b"0123456789")
-                features[host, node.key, False, _digest(wording)] += len(text)
+                features[node.key, False, _digest(wording)] += len(text)
             pages.update(features.keys())
             sizes.update(features)
-        keys = dict(zip(("host", "node", "is_layout", "feature"), zip(*pages)))
+        keys = dict(zip(("node", "is_layout", "feature"), zip(*pages)))
         yield keys | {"pages": list(pages.values()), "size": [sizes[key] for key in pages]}
 
 
@@ -120,12 +131,28 @@ def _digest(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) >> 1
 
 
-def _extract(batches: Batches) -> Iterator[Columns]:
+def _extract_by_trees(nodes: pa.Table, batches: Batches) -> Iterator[Columns]:
+    keys, *fields = (column.to_numpy() for column in nodes.sort_by("node").columns)
+    values = np.column_stack(fields)
+
+    def text_of(page: Page) -> str:
+        # The place of a key that the trees lack holds another node, which the page never asks for.
+        places = np.searchsorted(keys, [node.key for node in page.nodes])
+        places = places[places < len(keys)]
+        found = map(SiteNode._make, values[places].tolist())
+        return main_text(page, dict(zip(keys[places].tolist(), found)))
+
+    for batch in bounded(batches, "html"):
+        yield _with_texts(batch, list(map(text_of, _parsed(batch))))
+
+
+def _extract_by_own_nodes(batches: Batches) -> Iterator[Columns]:
+    def text_of(page: Page, tree: list[dict] | None) -> str:
+        return main_text(page, {node.pop("node"): SiteNode(**node) for node in tree or []})
+
     for batch in bounded(batches, "html"):
-        sites, texts = {}, []
-        for row, host in enumerate(batch["host"].to_pylist()):
-            if host not in sites:
-                nodes = batch["tree"][row].as_py() or []
-                sites[host] = {node.pop("node"): SiteNode(**node) for node in nodes}
-            texts.append(main_text(Page(batch["html"][row].as_py()), sites[host]))
-        yield {"page_id": batch["page_id"], "url": batch["url"], "text": texts}
+        yield _with_texts(batch, list(map(text_of, _parsed(batch), batch["tree"].to_pylist())))
+
+
+def _with_texts(batch: pa.RecordBatch, texts: list[str]) -> Columns:
+    return {"page_id": batch["page_id"], "url": batch["url"], "text": texts}

@@ -36,7 +36,7 @@ def test_a_large_group_of_copies_is_split(hot_ids):
 
 
 def test_a_large_host_is_split_when_the_trees_are_not_broadcast(hot_ids):
-    pages = hot_ids.selectExpr("id AS page_id", "concat('//host', key) AS url", "md5(url) AS html")
+    pages = hot_ids.selectExpr("id AS page_id", "'//host' || key AS url", "'<p>' || id AS html")
     assert splits_skew(extract_main_text(pages, max_broadcast_nodes=0))
 
 

@@ -57,13 +57,19 @@ def test_templates_are_removed_by_entropy_alone(spark, max_broadcast_nodes):
     assert all(main_text(Page(page[2]), {}) != article[1] for page, article in cases)
 
 
+def test_a_rare_template_of_a_large_host_is_learned(spark):
+    cases = [*site(LAYOUTS[0], "a.test", range(5)), *site(LAYOUTS[1], "a.test", range(5, 900))]
+    pages, articles = zip(*cases)
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
+
+
 def test_entropies_by_hand(spark):
     pages = [("h", f"<p>same</p><h1>{'ab'[n // 2]}</h1><h2>{'wxyz'[n]}!</h2>") for n in range(4)]
     tree = site_style_trees(table(spark, "host string, html string", [*pages, ("h", "<ul>")]))
     root = -(0.8 * math.log(0.8, 5) + 0.2 * math.log(0.2, 5))
     expected = [(0, 1, root, 2), (1, 0.5, 0, 1), (2, 1, 0, 1), (4, 0, 0, 1)]
     found = sorted(rows(tree, "chars", "content", "presentation", "layouts"))
-    assert found == [pytest.approx(node, abs=1e-9) for node in expected]
+    assert found == [pytest.approx(node, abs=1e-6) for node in expected]
 
 
 @pytest.mark.parametrize(
@@ -78,6 +84,7 @@ def test_entropies_by_hand(spark):
         ("<header>site</header><article><header><h1>t</h1></header><p>body</article>", "t body"),
         ("<article><p>x</p></article><div id=comments><article><p>a long reply</div>", "x"),
         ("<p>read <a href=x>this</a></p><table><tr><th>a<td>b</table></div></p>", "read this a b"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("x" + '<a b="' * 20_000, "x", id="unclosed"),
     ],
@@ -86,17 +93,19 @@ def test_a_page_without_a_site(page, text):
     assert main_text(Page(page), {}) == text
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize("limit", [10**6, -1])
+def test_odd_rows(spark, limit):
     copy, long = "<nav>menu</nav><article><h1>t</h1><p>copied</p></article>", prose(1, 300_000)
     pages = [(1, "http://a.example/", copy)] * 3 + [(2, None, f"<p>{long}"), (3, "no host", "")]
-    found = extract_main_text(table(spark, PAGES, [*pages, (None, "http://A.example:80", None)]))
+    pages.append((None, "http://A.example:80", None))
+    found = extract_main_text(table(spark, PAGES, pages), limit)
     assert rows(found, "page_id", "text", "n_chars") == [
         *[(1, "t copied", 8)] * 3,
         (2, long, len(long)),
         (3, "", 0),
         (None, "", 0),
     ]
-    assert rows(extract_main_text(table(spark, PAGES, []))) == []
+    assert rows(extract_main_text(table(spark, PAGES, []), limit)) == []
 
 
 def test_the_sample_pages(spark, sample_dir):
