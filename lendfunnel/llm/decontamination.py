@@ -4,7 +4,8 @@ Rare word n-grams of the items are the seeds. Each task joins its passages to th
 Smith-Waterman alignment then scores the passage around every seed against the whole item.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
-chance. Its own count plays no part: an item that leaked a million times must still be found.
+chance, and few items have it. Its own count in the corpus plays no part, since an item that leaked
+a million times must still be found.
 """
 
 from __future__ import annotations
@@ -32,6 +33,7 @@ BLOCK_CHARS = 4_000_000
 
 SEED_BITS = 24
 LONGEST_SEED = 5
+MOST_USES_OF_A_SEED = 20
 SEEDS_PER_ITEM = 4
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -80,29 +82,36 @@ def drop_contaminated(
 class SeedIndex:
     """A block of items, and their seeds in order of hash.
 
-    From each word of an item, the seed is the shortest n-gram with ``SEED_BITS`` of surprise. An
-    item made of common words has few such, so each item's most surprising n-grams are seeds too.
+    From each word of an item, the candidate is the shortest n-gram with ``SEED_BITS`` of surprise.
+    It is a seed unless many items share it, as they do a common instruction. Some items have few
+    such seeds, so each item's least shared and most surprising candidates are seeds in any case.
     """
 
     def __init__(self, items: Words, vocabulary: pa.Array, surprise: np.ndarray) -> None:
         self.vocabulary, self.ids = vocabulary, items.ids_in(vocabulary)
         self.starts, self.lengths = items.bounds[:-1], np.diff(items.bounds)
+        hashes, bits = self._candidates(items, surprise)
+        _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
+        overuse = np.maximum(uses[kinds] - MOST_USES_OF_A_SEED, 0)
+        ranks = np.argsort(np.lexsort((-bits, overuse, items.texts))) - self.starts[items.texts]
+        seeds = np.flatnonzero((bits >= SEED_BITS) & (overuse == 0) | (ranks < SEEDS_PER_ITEM))
+        seeds = seeds[np.argsort(hashes[seeds])]
+        self._hashes, self._items = hashes[seeds], items.texts[seeds]
+        self._offsets = seeds - self.starts[self._items]
+        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
+        self._sieve[self._hashes >> (64 - _SIEVE_BITS)] = True
+
+    def _candidates(self, items: Words, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The hash and the surprise of the n-gram that begins at each word."""
         places = np.arange(len(self.ids))
         before = np.append(0, np.cumsum(surprise[self.ids]))
         limits = np.minimum(places + LONGEST_SEED, items.bounds[items.texts + 1])
         ends = np.searchsorted(before, before[:-1] + SEED_BITS).clip(places + 2, limits)
-        bits = before[ends] - before[:-1]
-        ranks = np.argsort(np.lexsort((-bits, items.texts))) - self.starts[items.texts]
-        seeds = np.flatnonzero((bits >= SEED_BITS) | (ranks < SEEDS_PER_ITEM))
-        hashes = np.zeros(len(seeds), np.uint64)
+        hashes = np.zeros(len(places), np.uint64)
         for size, of_size in enumerate(_ngram_hashes(self.ids), start=1):
-            chosen = ends[seeds] - seeds == size
-            hashes[chosen] = of_size[seeds[chosen]]
-        order = np.argsort(hashes)
-        self._hashes, self._items = hashes[order], items.texts[seeds[order]]
-        self._offsets = seeds[order] - self.starts[self._items]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[hashes >> (64 - _SIEVE_BITS)] = True
+            (chosen,) = (ends - places == size).nonzero()
+            hashes[chosen] = of_size[chosen]
+        return hashes, before[ends] - before[:-1]
 
     def join(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """The seeds among some words, in portions: their places, items and places in the item."""

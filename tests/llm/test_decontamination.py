@@ -77,6 +77,14 @@ def test_an_item_that_fills_the_corpus_or_has_only_common_words_is_found(spark):
     assert rows(found.where("item_id = 1"), "doc_id", "start", "end") == [(501, 0, 19)]
 
 
+def test_an_instruction_shared_by_many_items_is_no_seed_but_equal_items_are_all_found(spark):
+    instruction, twin = prose(1, 15), prose(2, 20)
+    items = [f"{instruction} {prose(100 + n, 20)}" for n in range(50)] + [twin] * 50
+    corpus = documents(spark, [instruction, items[7], twin, prose(3, 50_000)])
+    found = find_contamination(corpus, benchmark(spark, items))
+    assert rows(found, "doc_id", "item_id") == [(1, 7), *((2, n) for n in range(50, 100))]
+
+
 def test_odd_rows(spark):
     item, filler = prose(1, 30), prose(2, 300_000)
     head, tail = " ".join(item.split()[:9]), " ".join(item.split()[9:18])
