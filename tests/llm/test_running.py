@@ -22,6 +22,7 @@ def hot_ids(spark):
     session.conf.set("spark.sql.shuffle.partitions", "60")
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.minPartitionSize", "100k")
     return session.range(0, 30_000, 1, 8).selectExpr("id", "IF(id % 3 = 0, 0, id % 1000) AS key")
 
 
