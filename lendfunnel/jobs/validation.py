@@ -7,7 +7,7 @@ from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
 from pyspark.sql.types import StructType
 
 from lendfunnel.functions.expressions import all_of, any_of, literal
@@ -46,12 +46,15 @@ def checked_sources(spark: SparkSession, source_dir: str) -> Sources:
     """
 
     def faults(name: str) -> list[str]:
-        path, table = table_path(source_dir, name), TABLES[name]
-        files = sorted(sources[name].inputFiles())
-        found = _type_faults(spark, path, table, files)
+        path, table, files = table_path(source_dir, name), TABLES[name], sources[name].inputFiles()
+        reader = spark.read.option("mergeSchema", True)
+        found = _type_faults(reader, table, [path])
+        reader = reader.option("basePath", path)
+        if found is None:
+            found = _conflict(reader, table, sorted(map(unquote, files)))
         if not found and len(files) > 1:
             suspects = _files_with_outliers(spark, path, table)
-            checked = (_type_faults(spark, path, table, [file]) for (file,) in suspects)
+            checked = (_type_faults(reader, table, [unquote(file)]) for (file,) in suspects)
             found = next(filter(None, checked), [])
         return [f"{name}.{fault}" for fault in found]
 
@@ -62,18 +65,25 @@ def checked_sources(spark: SparkSession, source_dir: str) -> Sources:
     return sources
 
 
-def _type_faults(spark: SparkSession, path: str, table: Table, files: Sequence[str]) -> list[str]:
-    """Faults of the files' merged schema. Files that cannot be merged are halved until they can."""
-    reader = spark.read.option("mergeSchema", True)
-    if not Folder(spark, path).file_version():
-        reader = reader.option("basePath", path)
+def _conflict(reader: DataFrameReader, table: Table, files: Sequence[str]) -> list[str]:
+    """The faults among files whose schemas cannot be merged, found by halving them."""
+    for half in files[: len(files) // 2], files[len(files) // 2 :]:
+        found = _type_faults(reader, table, half)
+        if found is None:
+            found = _conflict(reader, table, half)
+        if found:
+            return found
+    return []
+
+
+def _type_faults(reader: DataFrameReader, table: Table, paths: Sequence[str]) -> list[str] | None:
+    """The faults of some files' merged schema, or None if their schemas conflict."""
     try:
-        found = dict(reader.parquet(*list(map(unquote, files)) or [path]).dtypes)
+        found = dict(reader.parquet(*paths).dtypes)
     except (Py4JJavaError, PySparkException) as error:
         if "CANNOT_MERGE" not in str(error):
             raise
-        halves = files[: len(files) // 2], files[len(files) // 2 :]
-        return next(filter(None, (_type_faults(spark, path, table, half) for half in halves)), [])
+        return None
     return [
         f"{column} is {found.get(column, 'missing')}, expected {declared}"
         for column, declared in table.columns.items()
@@ -88,12 +98,12 @@ def _files_with_outliers(spark: SparkSession, path: str, table: Table) -> Iterat
     out by its statistics, or by reading that one column where there are none to use.
     """
     schema = StructType.fromDDL(table.schema)
-    for field in schema:
-        field.metadata = {"EXISTS_DEFAULT": _OUTLIERS[table.columns[field.name]]}
     tests: dict[bool, list[str]] = {}
-    for column, declared in table.columns.items():
-        is_read = declared.startswith(_WITHOUT_STATISTICS)
-        tests.setdefault(is_read, []).append(f"{column} = {_OUTLIERS[declared]}")
+    for field in schema:
+        declared = table.columns[field.name]
+        field.metadata = {"EXISTS_DEFAULT": _OUTLIERS[declared]}
+        test = f"{field.name} = {_OUTLIERS[declared]}"
+        tests.setdefault(declared.startswith(_WITHOUT_STATISTICS), []).append(test)
     rows = spark.read.schema(schema).parquet(path)
     found = (rows.where(any_of(*some)).select("_metadata.file_path") for some in tests.values())
     return stack(*found).distinct().toLocalIterator()
