@@ -14,7 +14,7 @@ from __future__ import annotations
 import hashlib
 import re
 from collections.abc import Iterable, Iterator
-from itertools import groupby, islice
+from itertools import chain, groupby, islice
 from operator import itemgetter
 
 from pyspark import TaskContext
@@ -39,10 +39,13 @@ CONTROL_STRINGS = (
 
 _TO_ESCAPE = re.compile("|".join(map(re.escape, ("\\", *CONTROL_STRINGS))))
 _ESCAPED = re.compile(r"\\(.)", re.DOTALL)
-_PARTS = "conv_id long, part long, text string, loss_spans array<struct<start: long, end: long>>"
-_DIGESTS = (
-    "conv_id long, n_turns long, turns_sha256 string,"
-    " loss_chars long, loss_sha256 string, formatted_chars long"
+_PARTS = (
+    "conv_id long, part long, whole boolean,"
+    " text string, loss_spans array<struct<start: long, end: long>>"
+)
+_DIGEST = (
+    "digest struct<n_turns: long, turns_sha256: string,"
+    " loss_chars: long, loss_sha256: string, formatted_chars: long>"
 )
 
 Turn = tuple[str, str]
@@ -53,10 +56,11 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     """Canonical turns as ``conv_id``, ``part``, ``text`` and the ``loss_spans`` of that text.
 
     The spans, in code points, cover exactly what the assistant says. A conversation is its parts in
-    ascending order, each of whole turns. Most have one, but turns are spread over tasks by range,
-    so a conversation of any length is shared out. Turns follow their position, nulls last, then
-    their step, role and text. Repeated turns all count, null ids form one conversation, and the
-    rows of unrecognised records are left out.
+    ascending order, each of whole turns. Most are one part that is known to be ``whole``, but turns
+    are spread over tasks by range, so a conversation of any length is shared out.
+
+    Turns follow their position, nulls last, then their step, role and text. Repeated turns all
+    count, null ids form one conversation, and the rows of unrecognised records are left out.
     """
     order = [F.asc_nulls_last(name) for name in ("conv_id", "position", "step")]
     ordered = (
@@ -72,10 +76,14 @@ def conversation_digests(formatted: DataFrame) -> DataFrame:
     """Read formatted conversations back, and give counts and SHA-256 digests of what they hold.
 
     ``turns_sha256`` covers a line with the role and one with the text of each turn. The loss
-    columns cover the unescaped text under the mask. Parts are streamed, one at a time.
+    columns cover the unescaped text under the mask. Whole conversations are read where they are;
+    only the parts of the others are brought together, and streamed one at a time.
     """
-    parts = formatted.select("conv_id", "part", "text", "loss_spans").repartition("conv_id")
-    return map_batches(parts.sortWithinPartitions("conv_id", "part"), _digest_parts, _DIGESTS)
+    parts = formatted.select("conv_id", "part", "whole", "text", "loss_spans")
+    reduced = map_batches(parts, _digest_whole, f"{_PARTS}, {_DIGEST}")
+    gathered = reduced.repartition("conv_id").sortWithinPartitions("conv_id", "part")
+    digests = map_batches(gathered, _digest_gathered, f"conv_id long, {_DIGEST}")
+    return digests.select("conv_id", "digest.*")
 
 
 def escape(text: str) -> str:
@@ -124,18 +132,41 @@ def parse(text: str) -> Iterator[Turn]:
 def _render_parts(batches: Batches) -> Iterator[Columns]:
     for part, batch in enumerate(bounded(batches), start=TaskContext.get().partitionId() << 32):
         conversations = groupby(zip(*batch.to_pydict().values()), key=itemgetter(0))
-        rows = [(key, part, *render(turn[1:] for turn in turns)) for key, turns in conversations]
-        yield dict(zip(("conv_id", "part", "text", "loss_spans"), zip(*rows)))
+        rows = [(key, *render(turn[1:] for turn in turns)) for key, turns in conversations]
+        yield dict(zip(("conv_id", "text", "loss_spans"), zip(*rows))) | {
+            "part": [part] * len(rows),
+            "whole": [0 < place < len(rows) - 1 for place in range(len(rows))],
+        }
+
+
+def _digest_whole(batches: Batches) -> Iterator[Columns]:
+    for batch in bounded(batches):
+        yield _columns(
+            part | {"digest": _digest([part]), "text": "", "loss_spans": []}
+            if part["whole"]
+            else part | {"digest": None}
+            for part in batch.to_pylist()
+        )
+
+
+def _digest_gathered(batches: Batches) -> Iterator[Columns]:
+    def conversations() -> Iterator[dict]:
+        parts = (part for batch in bounded(batches) for part in batch.to_pylist())
+        for conv_id, group in groupby(parts, key=itemgetter("conv_id")):
+            first = next(group)
+            yield {"conv_id": conv_id, "digest": first["digest"] or _digest(chain([first], group))}
+
+    remaining = conversations()
+    while rows := list(islice(remaining, 10_000)):
+        yield _columns(rows)
 
 
-def _digest_parts(batches: Batches) -> Iterator[Columns]:
-    parts = (part for batch in bounded(batches) for part in batch.to_pylist())
-    digests = (_digest(key, group) for key, group in groupby(parts, key=itemgetter("conv_id")))
-    while rows := list(islice(digests, 10_000)):
-        yield {name: [row[name] for row in rows] for name in rows[0]}
+def _columns(rows: Iterable[dict]) -> Columns:
+    rows = list(rows)
+    return {name: [row[name] for row in rows] for name in rows[0]}
 
 
-def _digest(conv_id: int | None, parts: Iterable[dict]) -> Columns:
+def _digest(parts: Iterable[dict]) -> dict:
     turns, loss = hashlib.sha256(), hashlib.sha256()
     n_turns = loss_chars = formatted_chars = 0
     for part in parts:
@@ -148,7 +179,6 @@ def _digest(conv_id: int | None, parts: Iterable[dict]) -> Columns:
             loss_chars += len(trained)
             loss.update(trained.encode())
     return {
-        "conv_id": conv_id,
         "n_turns": n_turns,
         "turns_sha256": turns.hexdigest(),
         "loss_chars": loss_chars,
