@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import any_of, literal, one_of, record
-from lendfunnel.llm.tables import keyed_rows, keyed_texts
+from lendfunnel.llm.tables import keyed_rows, texts_of
 from lendfunnel.llm.trigrams import ANY_TEXT, TrigramQuery, trigram_postings, trigram_query
 
 
@@ -70,11 +70,8 @@ def find_secrets(
     ``rules``. Null and empty texts have no secrets. Every row is answered by its own text, even if
     it is repeated or its id is null. ``postings`` may be a stored index of the same documents.
     """
-    return (
-        keyed_texts(documents)
-        .join(_secrets_by_document(documents, rules, postings), "document", "left")
-        .selectExpr("document.doc_id", "coalesce(secrets, array()) AS secrets")
-    )
+    admitted = _with_candidates(texts_of(documents), rules, postings)
+    return admitted.selectExpr("original.doc_id", f"{_secrets(rules, 'length')} AS secrets")
 
 
 def redact_secrets(
@@ -84,100 +81,81 @@ def redact_secrets(
 
     Secrets that overlap or touch share one mask. Other texts, null ones too, stay as they are.
     """
-    reach = (
-        "max(end) OVER (PARTITION BY document ORDER BY start, rule"
-        " ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    )
-    kept = (
-        _spans(documents, rules, None)
-        .selectExpr("*", f"{reach} AS reach")
-        .groupBy("document")
-        .agg(
-            F.expr(
-                "sort_array(collect_list(struct(coalesce(reach, 0) AS first, start AS until))"
-                " FILTER (WHERE reach IS NULL OR start > reach)) AS pieces"
-            ),
-            F.expr("max(end) AS tail"),
-        )
-    )
-    redacted = (
-        "array_join(array_append("
-        "transform(pieces, p -> substring(original.text, p.first + 1, p.until - p.first)),"
-        f" substring(original.text, tail + 1)), {literal(mask)})"
-    )
-    return (
-        keyed_rows(documents)
-        .join(kept, "document", "left")
-        .select(
-            F.col("original")
-            .withField("text", F.expr(f"IF(tail IS NULL, original.text, {redacted})"))
-            .alias("result")
-        )
-        .select("result.*")
+    # In bytes, as a substring of characters would have to be counted from the start each time.
+    located = _with_candidates(documents, rules, None).selectExpr(
+        "*", f"{_secrets(rules, 'octet_length')} AS secrets"
     )
+    gap = "string(substring(bytes, reach[i] + 1, secret.start - reach[i]))"
+    gaps = f"transform(secrets, (secret, i) -> IF(i = 0 OR secret.start > reach[i], {gap}, NULL))"
+    rest = "string(substring(bytes, element_at(reach, -1) + 1))"
+    joined = f"array_join(array_append({gaps}, {rest}), {literal(mask)})"
+    reach = f"array_prepend({_running('secrets.end', 'greatest')}, 0)"
+    redacted = _let("bytes", "binary(text)", _let("reach", reach, joined))
+    text = F.expr(f"IF(size(secrets) = 0, original.text, {redacted})")
+    return located.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
 
-def _secrets_by_document(
+def _with_candidates(
     documents: DataFrame, rules: Sequence[Rule], postings: DataFrame | None
 ) -> DataFrame:
-    return (
-        _spans(documents, rules, postings)
-        .groupBy("document")
-        .agg(F.expr("sort_array(collect_list(struct(start, rule, kind, end))) AS secrets"))
-    )
-
-
-def _spans(documents: DataFrame, rules: Sequence[Rule], postings: DataFrame | None) -> DataFrame:
-    """One row per verified secret. Only lengths leave the text; their running sum gives places."""
+    """Each ``original`` row and its ``text``, and the rules that the index has ``admitted``."""
     queries = [trigram_query(rule.pattern) for rule in rules]
+    needed = sorted(set().union(*(query.trigrams() for query in queries)))
     index = trigram_postings(documents) if postings is None else postings
-    verified = ", ".join(
-        _matches(rule, number)
-        if query == ANY_TEXT
-        else f"IF(admitted[{number}], {_matches(rule, number)}, array())"
-        for number, (rule, query) in enumerate(zip(rules, queries))
+    flags = ", ".join(query.holds("present") for query in queries)
+    candidates = (
+        index.where(one_of("trigram", needed))
+        .groupBy("document")
+        .agg(F.collect_set("trigram").alias("present"))
+        .where(any_of(*(query.holds("present") for query in queries if query != ANY_TEXT)))
+        .selectExpr("document", f"array({flags}) AS admitted")
     )
-    end = "sum(gap + width) OVER (PARTITION BY document, rule ORDER BY place)"
     return (
-        keyed_texts(documents)
-        .join(_candidates(index, queries), "document", "left")
-        .selectExpr("document", f"inline(concat({verified}))")
-        .distinct()
-        .selectExpr("*", f"CAST({end} AS INT) AS end")
-        .where("reported")
-        .selectExpr("document", "rule", "kind", "end - width AS start", "end")
+        keyed_rows(documents)
+        .join(candidates, "document", "left")
+        .selectExpr("original", "coalesce(original.text, '') AS text", "admitted")
     )
 
 
-def _candidates(postings: DataFrame, queries: Sequence[TrigramQuery]) -> DataFrame:
-    """The documents whose postings satisfy some query, with a flag per query in ``admitted``."""
-    needed = sorted(set().union(*(query.trigrams() for query in queries)))
-    return (
-        postings.where(one_of("trigram", needed))
-        .groupBy("document")
-        .agg(F.expr("collect_set(trigram) AS present"))
-        .where(any_of(*(query.holds("present") for query in queries if query != ANY_TEXT)))
-        .selectExpr(
-            "document", f"array({', '.join(q.holds('present') for q in queries)}) AS admitted"
-        )
+def _secrets(rules: Sequence[Rule], measure: str) -> str:
+    """The verified secrets of ``text``, in order, with places in units of a length function."""
+    verified = (
+        _matches(rule, number, measure)
+        if trigram_query(rule.pattern) == ANY_TEXT
+        else f"IF(admitted[{number}], {_matches(rule, number, measure)}, array())"
+        for number, rule in enumerate(rules)
     )
+    return f"sort_array(concat({', '.join(verified)}))"
 
 
-def _matches(rule: Rule, number: int) -> str:
-    """A rule's matches in ``text``, each with its width and the gap since the one before."""
+def _matches(rule: Rule, number: int, measure: str) -> str:
+    """A rule's matches. Each ends at the running sum of the matches and the gaps before them."""
     pattern = literal(rule.pattern)
     parts = record(
         found=f"regexp_extract_all(text, {pattern}, 0)",
         value=f"regexp_extract_all(text, {pattern}, {rule.group})",
         gap=f"split(text, {pattern})",
     )
-    match = record(
+    steps = f"transform(parts.found, (found, i) -> {measure}(parts.gap[i]) + {measure}(found))"
+    span = record(
+        start=f"stop - {measure}(parts.found[i])",
         rule=str(number),
         kind=literal(rule.kind),
-        place="i",
-        gap="length(parts.gap[i])",
-        width="length(found)",
-        reported=f"length(parts.value[i]) >= {rule.min_length}",
+        end="stop",
     )
-    listed = f"transform(array({parts}), parts -> transform(parts.found, (found, i) -> {match}))[0]"
-    return f"IF(text RLIKE {pattern}, {listed}, array())"
+    spans = f"transform({_running(steps, 'try_add')}, (stop, i) -> {span})"
+    reported = f"filter({spans}, (span, i) -> length(parts.value[i]) >= {rule.min_length})"
+    return f"IF(text RLIKE {pattern}, {_let('parts', parts, reported)}, array())"
+
+
+def _running(numbers: str, combine: str) -> str:
+    """Combine each number of a non-empty array with all before it, in log2(n) passes."""
+    reaches = "transform(sequence(0, int(log2(size(numbers)))), n -> shiftleft(1, n))"
+    combined = f"IF(i < back, number, {combine}(number, so_far[i - back]))"
+    one_pass = f"(so_far, back) -> transform(so_far, (number, i) -> {combined})"
+    return _let("numbers", numbers, f"aggregate({reaches}, numbers, {one_pass})")
+
+
+def _let(name: str, value: str, expression: str) -> str:
+    """An expression in which a name stands for a value that is worked out only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
