@@ -105,8 +105,9 @@ def estimate_uplift(offers: DataFrame, campaign: Campaign) -> DataFrame:
 
 
 def _stratum(past_views: str, has_borrowed: str) -> str:
-    return f"""struct(site, product, segment, entity_type, {user_class("user_status")},
-                      least(floor(log2({past_views} + 1)), 3), {has_borrowed}) AS stratum"""
+    keenness = f"least(floor(log2({past_views} + 1)), 3) AS keenness"
+    seller = f"segment, entity_type, {user_class('user_status')}, {keenness}, {has_borrowed}"
+    return f"struct(site, product, {seller}) AS stratum"
 
 
 def _courses(offers: DataFrame, campaign: Campaign) -> DataFrame:
@@ -127,7 +128,8 @@ def _courses(offers: DataFrame, campaign: Campaign) -> DataFrame:
 def _unexposed_rates(courses: DataFrame) -> DataFrame:
     """Each stratum's ``rates``: the share of its unexposed offers of an age that convert at it.
 
-    At an age that no unexposed offer of the stratum reaches, those of its site and product count.
+    At an age that no unexposed offer of the stratum reaches, those of its site count whose sellers
+    saw the card as often beforehand, as that says most about borrowing.
     """
     exits = summarize(
         courses,
@@ -145,7 +147,7 @@ def _unexposed_rates(courses: DataFrame) -> DataFrame:
         waiting="sum(IF(age <= last_age, offers, 0))",
         wins="sum(IF(age = last_age AND converted, offers, 0))",
     )
-    alike = "OVER (PARTITION BY stratum.site, stratum.product, age)"
+    alike = "OVER (PARTITION BY stratum.site, stratum.keenness, age)"
     pooled = f"try_divide(sum(wins) {alike}, sum(waiting) {alike})"
     rate = f"coalesce(try_divide(wins, waiting), {pooled})"
     rates = by_age.selectExpr("stratum", "age", f"{rate} AS rate").where("rate > 0")
