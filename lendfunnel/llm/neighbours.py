@@ -15,7 +15,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendfunnel.llm.kdtree import KdTree
 from lendfunnel.llm.projected_search import (

@@ -99,25 +99,37 @@ def _weigh_branches(page: Page, site: Mapping[int, SiteNode]) -> dict[Node, _Bra
 def _holds_article(node: Node, branch: _Branch, page_chars: int) -> bool:
     """Whether a name misleads: a form around the whole page, say, or an article's own header."""
     heads_article = node.tag == "header" and node.parent.tag in ("article", "main")
-    wraps_page = 2 * branch.page_chars > page_chars
-    return branch.has_main or (branch.has_headline and (heads_article or wraps_page))
+    wraps_article = node.tag == "article" or 2 * branch.page_chars > page_chars
+    return branch.has_main or (branch.has_headline and (heads_article or wraps_article))
 
 
 def _important_children(node: Node, branches: dict[Node, _Branch]) -> list[Node]:
+    """The heaviest child, and those of its siblings that belong with it.
+
+    Within the article, only boxes of low importance go. Around it, light ones go too.
+    """
     children = [c for c in node.children.values() if not branches[c].is_furniture]
     children = [child for child in children if branches[child].page_chars]
     if len(children) < 2:
         return children
     main = max(children, key=lambda child: (branches[child].has_main, branches[child].weight))
-    # Running text has been reached when the main child is no longer a box around other blocks.
-    in_text = node.tag == "article" or not (main.tag in CONTAINERS and main.children)
-
-    def important(child: Node) -> bool:
-        branch = branches[child]
-        informative = branch.importance >= MIN_IMPORTANCE * branches[main].importance
-        if in_text:
-            return informative or not (child.named or child.tag in CONTAINERS | {"tr"})
-        heavy = branch.weight >= MIN_WEIGHT * branches[main].weight
-        return informative and (heavy or branch.has_headline or child.tag in _PROSE)
-
-    return list(filter(important, children))
+    least = MIN_IMPORTANCE * branches[main].importance
+    informative = {child for child in children if branches[child].importance >= least}
+    headed = {child for child in informative if branches[child].has_headline}
+
+    is_running_text = not (main.tag in CONTAINERS and main.children)
+    joins_head_and_body = node.parent and headed and main not in headed
+    if node.tag == "article" or is_running_text or joins_head_and_body:
+        return [child for child in children if child in informative or not _is_box(child)]
+
+    def belongs(child: Node) -> bool:
+        is_heavy = branches[child].weight >= MIN_WEIGHT * branches[main].weight
+        continues_main = child.tag == main.tag == "section" and not child.named
+        return is_heavy or continues_main or child in headed or child.tag in _PROSE
+
+    return list(filter(belongs, informative))
+
+
+def _is_box(node: Node) -> bool:
+    """Whether a node may be a part of the layout, rather than a paragraph, list or table."""
+    return node.named or node.tag in CONTAINERS or node.tag == "tr"

@@ -84,6 +84,9 @@ def test_entropies_by_hand(spark):
         ("<header>site</header><article><header><h1>t</h1></header><p>body</article>", "t body"),
         ("<article><p>x</p></article><div id=comments><article><p>a long reply</div>", "x"),
         ("<p>read <a href=x>this</a></p><table><tr><th>a<td>b</table></div></p>", "read this a b"),
+        ("<section><h1>t</h1><p>a longer part</section><section><p>end", "t a longer part end"),
+        ("<div><h1>t</h1><div class=l>hi</div><div class=b><p>the body</div>", "t hi the body"),
+        ("<article class='tag-social'><h1>t</h1></article><footer>a long footer</footer>", "t"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("x" + '<a b="' * 20_000, "x", id="unclosed"),
