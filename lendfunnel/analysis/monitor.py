@@ -4,7 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from lendfunnel.config import Campaign
 from lendfunnel.functions.dates import each_day
 from lendfunnel.functions.expressions import array_of
 from lendfunnel.operators.grouping import stack, summarize

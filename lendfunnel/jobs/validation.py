@@ -13,7 +13,6 @@ from pyspark.sql.types import StructType
 from lendfunnel.functions.expressions import all_of, any_of, literal
 from lendfunnel.operators.grouping import stack, summarize
 from lendfunnel.runtime import concurrently
-from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.tables import TABLES, Sources, Table, table_path
 
 # For each declared type, a value far outside the range of real data.
