@@ -33,6 +33,7 @@ LENGTHS = 96
 # The first 3 to 12 letters of a word, in which a space marks its end.
 _STEMS = "explode(array_distinct(transform(sequence(3, 12), n -> left(word || ' ', n)))) AS stem"
 _MIN_ODDS = 3
+_REMEMBERED_BYTES = 24 << 20
 # The optimal parser finds the best match every time, which keeps the lengths free of noise.
 _PARAMETERS = {
     "strategy": zstandard.STRATEGY_BTOPT,
@@ -83,7 +84,7 @@ def window_cells(dictionaries: Dictionaries) -> Memo:
         )
         return pa.array(toxic * LENGTHS + ordinary, pa.int16())
 
-    return Memo(cells, pa.int16())
+    return Memo(cells, pa.int16(), _REMEMBERED_BYTES)
 
 
 def _window(word: str) -> bytes:

@@ -15,6 +15,9 @@ import pyarrow as pa
 from lendfunnel.llm.memo import Memo
 from lendfunnel.llm.tasks import binary_array, bytes_of, list_array
 
+TEXT_BYTES_AT_ONCE = 4 << 20
+REMEMBERED_BYTES = 48 << 20
+
 # The characters with Unicode's White_Space property.
 _WHITE_SPACE = (
     *range(0x09, 0x0E),
@@ -45,7 +48,7 @@ class FragmentEncoder:
     """Encodes texts through a function from distinct fragments to lists of ids."""
 
     def __init__(self, encode_fragments: Callable[[pa.Array], pa.ListArray]) -> None:
-        self._ids_of = Memo(encode_fragments, pa.list_(pa.int32()))
+        self._ids_of = Memo(encode_fragments, pa.list_(pa.int32()), REMEMBERED_BYTES)
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""

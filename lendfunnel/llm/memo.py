@@ -8,18 +8,17 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-TEXT_BYTES_AT_ONCE = 4 << 20
-REMEMBERED_BYTES = 48 << 20
-
 
 class Memo:
     """Calls a function of distinct binary values only on those that it does not remember.
 
-    The values met first, which include the frequent ones, are remembered up to a fixed size.
+    The values met first, which include the frequent ones, are remembered up to ``size`` bytes.
     """
 
-    def __init__(self, function: Callable[[pa.Array], pa.Array], result_type: pa.DataType) -> None:
-        self._function = function
+    def __init__(
+        self, function: Callable[[pa.Array], pa.Array], result_type: pa.DataType, size: int
+    ) -> None:
+        self._function, self._size = function, size
         self._values = pa.array([], pa.large_binary())
         self._results = pa.array([], result_type)
 
@@ -39,7 +38,7 @@ class Memo:
 
     def _learn(self, values: pa.Array) -> pa.Array:
         results = self._function(values)
-        if self._values.nbytes + self._results.nbytes < REMEMBERED_BYTES:
+        if self._values.nbytes + self._results.nbytes < self._size:
             self._values = pa.concat_arrays([self._values, values])
             self._results = pa.concat_arrays([self._results, results])
         return results

@@ -21,7 +21,6 @@ from lendfunnel.llm.dictionaries import (
     train_dictionaries,
     window_cells,
 )
-from lendfunnel.llm.memo import TEXT_BYTES_AT_ONCE
 from lendfunnel.llm.tables import DOCUMENT_TYPE, keyed_texts, without_documents
 from lendfunnel.llm.tasks import Batches, Columns, bounded, list_array, map_batches
 from lendfunnel.llm.words import Words
@@ -34,6 +33,8 @@ STRONGEST_WINDOWS = 3
 _STEP = 0.25
 _PRIOR_WINDOWS = 10
 _RIDGE = 0.1
+# Splitting into words takes some thirty times the memory of the text.
+_TEXT_BYTES_AT_ONCE = 3 << 19
 
 
 class Calibration(NamedTuple):
@@ -109,7 +110,7 @@ def _scores(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFr
 
 
 def _profiles(dictionaries: Dictionaries, batches: Batches) -> Iterator[Columns]:
-    for batch in bounded(batches, size=TEXT_BYTES_AT_ONCE):
+    for batch in bounded(batches, size=_TEXT_BYTES_AT_ONCE):
         words = Words.of(batch["text"])
         coded = words.spellings.dictionary_encode()
         cells = window_cells(dictionaries)(coded.dictionary).to_numpy()

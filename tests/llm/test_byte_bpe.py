@@ -11,7 +11,7 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from lendfunnel.llm import memo, queries
+from lendfunnel.llm import fragments, queries
 from lendfunnel.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
 from lendfunnel.llm.tables import read_table, tokenizer_file
 from tests.comparing import rows
@@ -53,7 +53,7 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(encoders):
 
 @pytest.mark.parametrize("seed", range(30))
 def test_vocabularies_whose_ranks_follow_no_training_order(seed, monkeypatch):
-    monkeypatch.setattr(memo, "REMEMBERED_BYTES", 100)
+    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 100)
     chance = random.Random(seed)
     longer = sorted({bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(25)})
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(longer, len(longer))
