@@ -5,13 +5,17 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import literal
+from lendfunnel.runtime import checkpointed
 from lendfunnel.sources.tables import table_path
 
 # Identifies a document in joins and groups even if its id is null or shared with another text.
 DOCUMENT_TYPE = "struct<doc_id: long, digest: long>"
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(coalesce(text, '')))"
+# Up to this many keys of rejected documents are broadcast, which spares the texts a shuffle.
+MAX_BROADCAST_KEYS = 1_000_000
 # The runs of letters and digits in a text, in lower case.
 WORDS = "regexp_extract_all(lower(text), {}, 0)".format(literal(r"[\p{L}\p{N}]+"))
 # One document in five is kept out of training, to measure models on.
@@ -50,8 +54,10 @@ def derived_once(documents: DataFrame, value: str, name: str) -> DataFrame:
 
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose key is not a ``document`` of ``rejected``."""
-    kept = keyed_rows(documents).join(rejected.select("document"), "document", "left_anti")
-    return kept.select("original.*")
+    keys = checkpointed(rejected.select("document"))
+    if keys.count() <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    return keyed_rows(documents).join(keys, "document", "left_anti").select("original.*")
 
 
 def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ import pyarrow as pa
 import pytest
 
 from lendfunnel.catalog import named_queries
+from lendfunnel.llm import tables
 from lendfunnel.llm.__main__ import main
 from lendfunnel.llm.simhash import group_fingerprints
 from lendfunnel.llm.style_tree import extract_main_text
@@ -41,6 +42,15 @@ def test_a_large_host_is_split_when_the_trees_are_not_broadcast(hot_ids):
     assert splits_skew(extract_main_text(pages, max_broadcast_nodes=0))
 
 
+@pytest.mark.parametrize("limit, join", [(10_000, "BroadcastHashJoin"), (9_999, "SortMergeJoin")])
+def test_rejected_documents_are_broadcast_only_up_to_a_limit(hot_ids, monkeypatch, limit, join):
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", limit)
+    corpus = hot_ids.selectExpr("id AS doc_id", "string(key) AS text")
+    kept = tables.without_documents(corpus, tables.keyed_texts(corpus.where("doc_id % 3 = 0")))
+    assert rows(kept) == rows(corpus.where("doc_id % 3 > 0"))
+    assert join in plan(kept)
+
+
 def test_batches_are_cut_between_rows_and_lose_none():
     texts = ["x" * length for length in random.Random(1).choices([0, 3, 40, 500], k=200)]
     batches = bounded([pa.record_batch({"text": texts})], size=99)
