@@ -2,14 +2,15 @@
 
 Spark's JSON functions accept single quotes, ignore whatever follows the first value, and return
 what they could read of a damaged one. A payload is therefore parsed inside a list, between
-two seals that hold its hash, and counts only if exactly those three come back undamaged. As it
-cannot contain its own hash, it cannot close or reopen the list. No payload ever raises an error.
+two seals that hold a random word, and counts only if exactly those three come back undamaged. As it
+cannot know that word, it cannot close or reopen the list. No payload ever raises an error.
 """
 
 from __future__ import annotations
 
 import json
 import re
+import secrets
 
 from lendfunnel.functions.expressions import all_of, any_of, literal, record
 
@@ -17,6 +18,7 @@ _STRICT = (
     "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',"
     " 'columnNameOfCorruptRecord', 'damage')"
 )
+_SEAL = secrets.token_hex(16)
 _ESCAPE = literal("\\")
 
 _PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
@@ -30,7 +32,7 @@ def payload_says(payload: str, key: str, text: str) -> str:
     neither spells the text out nor has an escape cannot hold it. One that is a compact, flat object
     with that member certainly does.
     """
-    members, wanted, seal = "STRING", literal(text), _seal(payload)
+    members, wanted, seal = "STRING", literal(text), literal(_SEAL)
     for name in reversed(key.split(".")):
         members = f"STRUCT<{name}: {members}>"
         wanted, seal = record(**{name: wanted}), record(**{name: seal})
@@ -46,27 +48,22 @@ def payload_says(payload: str, key: str, text: str) -> str:
 
 def parsed(payload: str, members: str, key: str) -> str:
     """A payload read as the struct type ``members``, whose string at ``key`` carries the seals."""
-    names = key.split(".")
-    seal = "".join(f'{{"{name}":' for name in names) + '"#"' + "}" * len(names)
-    opening, closing = (literal(part) for part in seal.split("#"))
-    sealed = f"{opening}, {_seal(payload)}, {closing}"
-    framed = f"""concat('{{"items":[', {sealed}, ',', {payload}, ',', {sealed}, ']}}')"""
+    seal = json.dumps(_SEAL)
+    for name in reversed(key.split(".")):
+        seal = f'{{"{name}":{seal}}}'
+    framed = f"""concat('{{"items":[{seal},', {payload}, ',{seal}]}}')"""
     return f"from_json({framed}, 'items ARRAY<{members}>, damage STRING', {_STRICT})"
 
 
-def object_in(result: str, payload: str, key: str) -> str:
+def object_in(result: str, key: str) -> str:
     """The members of a ``parsed`` payload, or null unless the payload is a JSON object."""
     intact = all_of(
         f"{result}.damage IS NULL AND size({result}.items) = 3",
-        *(f"get({result}.items, {place}).{key} = {_seal(payload)}" for place in (0, 2)),
+        *(f"get({result}.items, {place}).{key} = {literal(_SEAL)}" for place in (0, 2)),
     )
     return f"IF({intact}, get({result}.items, 1), NULL)"
 
 
-def _seal(payload: str) -> str:
-    return f"md5({payload})"
-
-
 def _flat_object_with(key: str, text: str) -> str:
     name, value = re.escape(json.dumps(key)), re.escape(json.dumps(text))
     other = f"(?!{name}){_PLAIN_MEMBER}"

@@ -96,7 +96,7 @@ def decode_payloads(tracks: DataFrame) -> DataFrame:
     line_product = "get_json_object(event_data, '$.credit_line.product')"
     return (
         tracks.selectExpr("*", f"{parsed('event_data', members, key)} AS parsed")
-        .selectExpr("* EXCEPT (parsed)", f"{object_in('parsed', 'event_data', key)} AS members")
+        .selectExpr("* EXCEPT (parsed)", f"{object_in('parsed', key)} AS members")
         .selectExpr(
             "* EXCEPT (members)",
             "members IS NOT NULL AS is_object",

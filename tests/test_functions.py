@@ -80,7 +80,7 @@ def test_payloads_are_read_as_a_strict_parser_reads_them(evaluate, key, text):
 def test_only_a_whole_json_object_is_an_object(evaluate):
     texts = damaged_payloads()
     parsed = payloads.parsed("p", "STRUCT<component_id: STRING>", "component_id")
-    members = payloads.object_in(parsed, "p", "component_id")
+    members = payloads.object_in(parsed, "component_id")
     found = evaluate("p string", [(p,) for p in texts], f"{members} IS NOT NULL")
     assert [p for p, ok in zip(texts, found) if ok != isinstance(strictly_parsed(p), dict)] == []
 
