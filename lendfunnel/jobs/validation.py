@@ -8,7 +8,7 @@ from urllib.parse import unquote
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, DataFrameReader, Row, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from lendfunnel.functions.expressions import all_of, any_of, literal
 from lendfunnel.operators.grouping import stack, summarize
@@ -52,7 +52,7 @@ def checked_sources(spark: SparkSession, source_dir: str) -> Sources:
         if found is None:
             found = _conflict(reader, table, sorted(map(unquote, files)))
         if not found and len(files) > 1:
-            suspects = _files_with_outliers(spark, path, table)
+            suspects = _suspect_files(spark, path, table)
             checked = (_type_faults(reader, table, [unquote(file)]) for (file,) in suspects)
             found = next(filter(None, checked), [])
         return [f"{name}.{fault}" for fault in found]
@@ -90,8 +90,8 @@ def _type_faults(reader: DataFrameReader, table: Table, paths: Sequence[str]) ->
     ]
 
 
-def _files_with_outliers(spark: SparkSession, path: str, table: Table) -> Iterator[Row]:
-    """The files that may lack a column, which a merged schema does not show.
+def _suspect_files(spark: SparkSession, path: str, table: Table) -> Iterator[Row]:
+    """The files that may lack a column or a nested field, which a merged schema does not show.
 
     Each column is read with an outlier as its default. A file that has the column is then ruled
     out by its statistics, or by reading that one column where there are none to use.
@@ -105,7 +105,16 @@ def _files_with_outliers(spark: SparkSession, path: str, table: Table) -> Iterat
         tests.setdefault(declared.startswith(_WITHOUT_STATISTICS), []).append(test)
     rows = spark.read.schema(schema).parquet(path)
     found = (rows.where(any_of(*some)).select("_metadata.file_path") for some in tests.values())
-    return stack(*found).distinct().toLocalIterator()
+    lists = (field.name for field in schema if isinstance(field.dataType, ArrayType))
+    hollow = (_files_with_unfilled_field(rows, column) for column in lists)
+    return stack(*found, *hollow).distinct().toLocalIterator()
+
+
+def _files_with_unfilled_field(rows: DataFrame, column: str) -> DataFrame:
+    """The files in which one field of a list of structs is null in every element."""
+    elements = rows.selectExpr("_metadata.file_path", f"inline({column})")
+    unfilled = any_of(*(f"count({name}) = 0" for name in elements.columns[1:]))
+    return summarize(elements, ["file_path"], unfilled=unfilled).where("unfilled").drop("unfilled")
 
 
 def key_profile(sources: Sources) -> DataFrame:

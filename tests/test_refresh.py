@@ -196,6 +196,36 @@ def test_a_column_missing_from_a_later_file_is_named(spark, tmp_path, name, colu
         checked_sources(spark, folder)
 
 
+def with_account(account, **fields):
+    """A change that gives every entity just this card account, stored with these fields."""
+
+    def change(table):
+        accounts = pa.array([[account]] * len(table), pa.list_(pa.struct(fields)))
+        return table.drop_columns("card_accounts").append_column("card_accounts", accounts)
+
+    return change
+
+
+@pytest.mark.parametrize("kept", [{"site": pa.string()}, {"created_date": pa.date32()}])
+def test_a_nested_field_missing_from_a_later_file_is_a_fault(spark, tmp_path, kept):
+    change = with_account({"site": "SA", "created_date": CAMPAIGN.run_date}, **kept)
+    with pytest.raises(SchemaError, match="entities.card_accounts is array<struct<[^,]*>>, exp"):
+        checked_sources(spark, two_file_sources(tmp_path, "entities", change))
+
+
+def test_a_nested_field_that_is_only_null_in_a_later_file_is_no_fault(spark, tmp_path):
+    change = with_account({"site": "SA"}, site=pa.string(), created_date=pa.date32())
+    checked_sources(spark, two_file_sources(tmp_path, "entities", change))
+
+
+def test_a_struct_field_renamed_in_a_later_file_is_a_fault(spark, tmp_path):
+    def renamed(table):
+        return table.drop_columns("usr").append_column("usr", pa.array([{"id": 1}] * len(table)))
+
+    with pytest.raises(SchemaError, match="tracks.usr is struct<"):
+        checked_sources(spark, two_file_sources(tmp_path, "tracks", renamed))
+
+
 def test_a_column_mistyped_in_a_later_file_is_named(spark, tmp_path):
     def mistyped(table):
         return table.drop_columns("rate").append_column("rate", table["rate"].cast(pa.float64()))
