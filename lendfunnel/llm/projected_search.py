@@ -20,7 +20,7 @@ LEAF_SIZE = 128
 
 _SEED = 20_140_901
 _GROWTH = 2.0
-# Added to squared radii, so that rounding cannot hide an exact copy.
+# Widens squared radii and lowers cosine bars, so that rounding cannot hide a copy or a tie.
 _TOLERANCE = 1e-9
 
 
@@ -50,8 +50,8 @@ class Vectors:
         _, exponents = np.frexp(np.abs(values).max(axis=1, keepdims=True))
         self.ids, self.values = ids, np.ldexp(values.astype(np.float64), -exponents)
         self.norms = np.sqrt(np.einsum("ij,ij->i", self.values, self.values))
-        directions = self.values / self.norms[:, None]
-        self.projected = np.einsum("ij,kj->ik", directions, _projection(values.shape[1]))
+        self.directions = self.values / self.norms[:, None]
+        self.projected = np.einsum("ij,kj->ik", self.directions, _projection(values.shape[1]))
 
 
 @lru_cache(maxsize=8)
@@ -70,14 +70,17 @@ class Search:
         self.verified = 0
 
     def run(self, floors: np.ndarray) -> Search:
-        """Search until the test holds. ``floors`` are k-th best cosines known from elsewhere."""
+        """Search until the test holds.
+
+        ``floors`` are k-th best cosines known from elsewhere. Points below them are not kept.
+        """
         active = np.arange(len(floors))
         inner, outer = np.full(len(active), -np.inf), self._first_radii()
         while len(active):
             needed = stopping_radius(np.maximum(self.cosines[:, -1], floors), self._quantile)
             active = active[inner[active] < needed[active]]
             outer = np.minimum(outer, needed)
-            seen = self._verify_shell(active, inner, outer)
+            seen = self._verify_shell(active, inner, outer, floors)
             active = active[seen[active] < len(self._points.ids)]
             inner, outer = outer, np.maximum(outer * _GROWTH, 1e-3)
         return self
@@ -90,7 +93,9 @@ class Search:
             radii[asking] = distances[:, : self.ids.shape[1] + 1].max(axis=1)
         return radii + _TOLERANCE
 
-    def _verify_shell(self, active: np.ndarray, inner: np.ndarray, outer: np.ndarray) -> np.ndarray:
+    def _verify_shell(
+        self, active: np.ndarray, inner: np.ndarray, outer: np.ndarray, floors: np.ndarray
+    ) -> np.ndarray:
         """Score the points between two radii, and count those within the outer one."""
         seen = np.zeros(len(inner), np.int64)
         for leaf, near in self._tree.leaves_within(self._queries.projected[active], outer[active]):
@@ -98,16 +103,27 @@ class Search:
             distances = self._projected_distances(asking, members)
             within = distances <= outer[asking, None]
             seen[asking] += within.sum(axis=1)
-            rows, columns = np.nonzero(within & (distances > inner[asking, None] - _TOLERANCE / 2))
-            self._verify(asking[rows], members[columns])
+            in_shell = within & (distances > inner[asking, None] - _TOLERANCE / 2)
+            self.verified += np.count_nonzero(in_shell)
+            if (busy := in_shell.any(axis=1)).any():
+                self._score(*self._contenders(asking[busy], members, in_shell[busy], floors))
         return seen
 
+    def _contenders(
+        self, asking: np.ndarray, members: np.ndarray, in_shell: np.ndarray, floors: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of a shell that reach their query's k-th best, by one matrix product."""
+        cosines = self._queries.directions[asking] @ self._points.directions[members].T
+        bars = np.maximum(self.cosines[asking, -1], floors[asking]) - _TOLERANCE
+        rows, columns = np.nonzero(in_shell & (cosines >= bars[:, None]))
+        return asking[rows], members[columns]
+
     def _projected_distances(self, asking: np.ndarray, members: np.ndarray) -> np.ndarray:
         ours, theirs = self._queries.projected[asking], self._points.projected[members]
         return (ours**2).sum(axis=1)[:, None] + (theirs**2).sum(axis=1) - 2 * ours @ theirs.T
 
-    def _verify(self, asking: np.ndarray, members: np.ndarray) -> None:
-        """Work out the true cosine of some pairs, and keep each query's best."""
+    def _score(self, asking: np.ndarray, members: np.ndarray) -> None:
+        """Keep each query's best of some pairs. Scored pair by pair, copies tie exactly."""
         queries, points = self._queries, self._points
         cosines = np.empty(len(asking))
         step = 1 + (1 << 16) // points.values.shape[1]
@@ -116,7 +132,6 @@ class Search:
             ours, theirs = queries.values[asking[some]], points.values[members[some]]
             cosines[some] = np.einsum("ij,ij->i", ours, theirs)
         cosines /= queries.norms[asking] * points.norms[members]
-        self.verified += len(asking)
         good = (cosines >= self.cosines[asking, -1]) & (points.ids[members] != queries.ids[asking])
         if good.any():
             self._keep_best(asking[good], points.ids[members[good]], cosines[good])
