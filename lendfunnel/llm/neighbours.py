@@ -55,9 +55,13 @@ def nearest_neighbours(
     that is null, zero or not all finite, take no part. Of the vectors of one id, the least counts.
     """
     quantile = chi_square_quantile(confidence)
-    top = _fit_top(_usable(vectors), shard_rows, sample_rows)
+    count, ids = vectors.selectExpr("count(vec_id)", "count(DISTINCT bigint(vec_id))").first()
+    vectors, queries = _usable(vectors), _one_per_id(_usable(queries))
+    top = _fit_top(vectors, shard_rows, one_in=max(math.ceil(count / sample_rows), 1))
+    if ids < count:  # Counting the ids spares a table without repeats one shuffle of its vectors.
+        vectors = _one_per_id(vectors)
     # Stored, since another machine might round a vector on a border into the other cell.
-    vectors, queries = (checkpointed(_placed(_usable(rows), top)) for rows in (vectors, queries))
+    vectors, queries = (checkpointed(_placed(rows, top)) for rows in (vectors, queries))
     cells = checkpointed(summarize(vectors, _CELL, shards=_parts(shard_rows)))
     own_shard = "pmod(hash(vec_id), shards)"
     index, at_home = (
@@ -84,21 +88,26 @@ def nearest_neighbours(
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
-    finite = "forall(embedding, x -> coalesce(abs(x) < double('Infinity'), false))"
+    # Unlike lambdas, these functions are compiled. The search for NaN gives null if it meets one.
+    numeric = "NOT array_contains(embedding, float('NaN'))"
+    largest = "greatest(array_max(embedding), -array_min(embedding))"
     return vectors.selectExpr("bigint(vec_id)", "embedding").where(
-        f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)"
+        f"vec_id IS NOT NULL AND {numeric} AND {largest} > 0 AND {largest} < double('Infinity')"
     )
 
 
-def _fit_top(vectors: DataFrame, shard_rows: int, sample_rows: int) -> KdTree:
-    """A tree whose leaves each hold about one shard, from the projections of a bounded sample."""
+def _one_per_id(vectors: DataFrame) -> DataFrame:
+    return summarize(vectors, ["vec_id"], embedding="min(embedding)")
+
+
+def _fit_top(vectors: DataFrame, shard_rows: int, one_in: int) -> KdTree:
+    """A tree whose leaves each hold about one shard, fitted on ``one_in`` so many projections."""
 
     def project(batches: Batches) -> Iterator[Columns]:
         for _, part in _by_length(batches):
             offsets = np.arange(len(part.ids) + 1) * PROJECTED_DIMENSIONS
             yield {"point": list_array(part.projected.ravel(), offsets)}
 
-    one_in = max(math.ceil(vectors.count() / sample_rows), 1)
     sample = vectors.where(f"pmod(xxhash64(vec_id), {one_in}) = 0")
     points = map_batches(sample, project, "point array<double>").toArrow()["point"]
     matrix = points.combine_chunks().flatten().to_numpy().reshape(-1, PROJECTED_DIMENSIONS)
@@ -106,15 +115,14 @@ def _fit_top(vectors: DataFrame, shard_rows: int, sample_rows: int) -> KdTree:
 
 
 def _placed(vectors: DataFrame, top: KdTree) -> DataFrame:
-    """One vector per id, with its ``length`` and its ``cell``."""
+    """Each vector with its ``length`` and its ``cell``."""
 
     def place(batches: Batches) -> Iterator[Columns]:
         for rows, part in _by_length(batches):
             cells = top.leaf_of(part.projected)
             yield {"vec_id": part.ids, "embedding": rows["embedding"], "cell": cells}
 
-    distinct = summarize(vectors, ["vec_id"], embedding="min(embedding)")
-    return map_batches(distinct, place, _in_cell(vectors)).selectExpr("*", _LENGTH)
+    return map_batches(vectors, place, _in_cell(vectors)).selectExpr("*", _LENGTH)
 
 
 def _within_reach(queries: DataFrame, top: KdTree, quantile: float) -> DataFrame:

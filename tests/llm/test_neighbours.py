@@ -57,6 +57,15 @@ def test_the_stopping_test_spares_most_of_clustered_points():
     assert search.verified < 0.02 * 50 * 5000
 
 
+def test_a_shard_reports_ties_with_the_floor_but_nothing_below_it():
+    values = np.random.default_rng(1).standard_normal((1000, 32))
+    points, asking = Vectors(np.arange(1000), values), Vectors(np.arange(20), values[:20])
+    unbounded = Search(points, asking, 5, quantile=1000).run(np.full(20, -np.inf))
+    floored = Search(points, asking, 5, quantile=1000).run(unbounded.cosines[:, 1])
+    assert (floored.ids[:, :2] == unbounded.ids[:, :2]).all()
+    assert np.isinf(floored.cosines[:, 2:]).all()
+
+
 def test_recall_over_many_shards_with_a_third_of_the_vectors_equal(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 40)
     values = clustered(3000)
@@ -76,6 +85,14 @@ def test_odd_rows(spark):
     assert found == [(1, 1, 3, 0), (1, 2, 4, 0), (1, 3, 2, -1)]
 
 
+@pytest.mark.parametrize("number", ["float", "double"])
+def test_unusable_vectors_with_unique_ids(spark, number):
+    unusable = [None, [], [0, -0.0], [None, None], [None, 1], [1, math.nan], [1, math.inf]]
+    records = enumerate([[0, -1], [0, 3], *unusable, [-math.inf, 0]])
+    vectors = table(spark, f"vec_id long, embedding array<{number}>", records)
+    assert rows(nearest_neighbours(vectors, vectors)) == [(0, 1, 1, -1), (1, 1, 0, -1)]
+
+
 def test_empty_tables(spark):
     some, none = embeddings(spark, [(1, [1.0]), (2, [2.0])]), embeddings(spark, [])
     assert rows(nearest_neighbours(none, some)) == rows(nearest_neighbours(some, none)) == []
