@@ -35,6 +35,9 @@ _LISTS_AND_TABLES = frozenset("caption dd dl dt li ol table tbody tfoot th thead
 _OTHER_BLOCKS = frozenset("address blockquote details figcaption figure p pre summary".split())
 _BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | _LISTS_AND_TABLES | _OTHER_BLOCKS
 _WITHIN_PARAGRAPHS = frozenset("button select svg template".split())
+# Inline elements that may announce themselves as furniture, and those whose text is a fallback.
+_INLINE_BOXES = frozenset("a ins small span".split())
+_MEDIA = frozenset("audio canvas object video".split())
 # The open elements that a start tag ends, beside paragraphs and headings.
 _ENDS = {
     "li": {"li"},
@@ -79,6 +82,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
+        self._muted: list[str] = []  # Inline furniture, then the like elements open inside it.
         position = 0
         for match in _MARKUP.finditer(html):
             self._add_text(html[position : match.start()])
@@ -92,7 +96,7 @@ class Page:
         self._end_block()
 
     def _add_text(self, text: str) -> None:
-        if text:
+        if text and not self._muted:
             self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
             if self._in_link:
                 self._open[-1][0].link_chars += len(self._pieces[-1].strip())
@@ -103,12 +107,11 @@ class Page:
             node.chars += len(text)
             self.blocks.append((node, text))
         self._pieces.clear()
+        self._muted.clear()
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _BLOCKS:
-            self._in_link |= tag == "a" and "href" in attributes.lower()
-            if tag in ("br", "hr"):
-                self._pieces.append(" ")
+            self._start_inline(tag, attributes)
             return
         if tag == "svg" and attributes.endswith("/"):
             return
@@ -132,7 +135,23 @@ class Page:
         self._open.append((parent.children[style], {}))
         self._open_tags[tag] += 1
 
+    def _start_inline(self, tag: str, attributes: str) -> None:
+        self._in_link |= tag == "a" and "href" in attributes.lower()
+        if tag in ("br", "hr"):
+            self._pieces.append(" ")
+        elif tag == self._muted[0] if self._muted else self._is_inline_furniture(tag, attributes):
+            self._muted.append(tag)
+
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """In code listings nothing is, as their classes only colour the syntax."""
+        if self._open_tags["pre"] or attributes.endswith("/"):
+            return False
+        may_announce = tag in _INLINE_BOXES or "-" in tag
+        return tag in _MEDIA or (may_announce and _style_of(tag, attributes)[2])
+
     def _end(self, tag: str) -> None:
+        if self._muted and tag == self._muted[0]:
+            self._muted.pop()
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:

@@ -20,6 +20,7 @@ LIST_WEIGHT = 0.2
 # Keeps weights comparable when all pages of a site are copies, so that nothing is important.
 _LEAST_IMPORTANCE = 0.02
 _LIST_ITEMS = {"article", "div", "li"}
+_WRAPPERS = (CONTAINERS | {"body"}) - {"article"}
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
 
@@ -41,6 +42,7 @@ class _Branch:
     has_headline: bool = False
     has_main: bool = False
     is_furniture: bool = False
+    own_importance: float = 0.0  # of the text that lies directly in the node
     listed_weight: float = 0.0
     chars: float = 0.0
     informative_chars: float = 0.0
@@ -53,8 +55,10 @@ def main_text(page: Page, site: Mapping[int, SiteNode]) -> str:
     branches = _weigh_branches(page, site)
     kept = {page.nodes[0]}
     for node in page.nodes:
-        if node in kept and node.children:
-            kept.update(_important_children(node, branches))
+        if node in kept and (children := _important_children(node, branches)):
+            kept.update(children)
+            if _only_wraps(node, children, branches):
+                kept.remove(node)
     return " ".join(text for node, text in page.blocks if node in kept)
 
 
@@ -76,7 +80,9 @@ def _weigh_branches(page: Page, site: Mapping[int, SiteNode]) -> dict[Node, _Bra
         branch.is_furniture = node.announced and not _holds_article(node, branch, page_chars)
         branch.chars += shared.chars
         branch.informative_chars += unlinked * shared.content
-        branch.weight += unlinked * max(shared.content, _LEAST_IMPORTANCE)
+        own_weight = unlinked * max(shared.content, _LEAST_IMPORTANCE)
+        branch.own_importance = own_weight / (shared.chars or 1)
+        branch.weight += own_weight
         inherited = ATTENUATION**shared.layouts if node.children else 1.0
         content = branch.informative_chars / max(branch.chars, 1)
         branch.importance = (1 - inherited) * shared.presentation + inherited * content
@@ -130,6 +136,17 @@ def _important_children(node: Node, branches: dict[Node, _Branch]) -> list[Node]
     return list(filter(belongs, informative))
 
 
+def _only_wraps(node: Node, children: list[Node], branches: dict[Node, _Branch]) -> bool:
+    """Whether the loose text around some kept children is template, such as a bare row of links.
+
+    Beside nothing but headings, it is what they head.
+    """
+    bodies = [branches[child].importance for child in children if child.tag not in HEADINGS]
+    if node.tag not in _WRAPPERS or not bodies:
+        return False
+    return branches[node].own_importance < MIN_IMPORTANCE * max(_LEAST_IMPORTANCE, *bodies)
+
+
 def _is_box(node: Node) -> bool:
     """Whether a node may be a part of the layout, rather than a paragraph, list or table."""
     return node.named or node.tag in CONTAINERS or node.tag == "tr"

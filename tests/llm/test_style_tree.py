@@ -28,6 +28,8 @@ LAYOUTS = [
     <ul><li>{second}</ul></div><ol><li><p>{comment}</p></ol><p>{legal}</p>""",
     """<div class="b-1">{legal}</div><div class="b-2"><h1>{title}</h1><p>{first}<p>{second}</div>
     <div class="b-3">""" + '<div class="r"><h4>Ann</h4><p>{comment}</p></div>' * 9,
+    """{top}<div id="w">{advert}<div><h1>{title}</h1><p>{first}<p>{second}</div></div>{legal}""",
+    """<center>{top}<div><h1>{title}</h1>{first}<br>{second}</div>{legal} {number}</center>""",
 ]
 
 
@@ -63,6 +65,13 @@ def test_a_rare_template_of_a_large_host_is_learned(spark):
     assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
 
 
+def test_loose_article_text_stays_when_copies_differ_only_in_their_headline(spark):
+    story, titles = prose(1, 80), [prose(n, 4) for n in range(2, 12)]
+    pages = [(n, "//a.test", f"<div><h1>{title}</h1>{story}") for n, title in enumerate(titles)]
+    found = rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text")
+    assert found == [(n, f"{title} {story}") for n, title in enumerate(titles)]
+
+
 def test_entropies_by_hand(spark):
     pages = [("h", f"<p>same</p><h1>{'ab'[n // 2]}</h1><h2>{'wxyz'[n]}!</h2>") for n in range(4)]
     tree = site_style_trees(table(spark, "host string, html string", [*pages, ("h", "<ul>")]))
@@ -87,6 +96,12 @@ def test_entropies_by_hand(spark):
         ("<section><h1>t</h1><p>a longer part</section><section><p>end", "t a longer part end"),
         ("<div><h1>t</h1><div class=l>hi</div><div class=b><p>the body</div>", "t hi the body"),
         ("<article class='tag-social'><h1>t</h1></article><footer>a long footer</footer>", "t"),
+        ("<a href=#m>skip</a><div><a href=h>home</a> | <a href=a>about</a><p>x</div>", "x"),
+        ("<div><h1>t</h1>read all of <a href=x>this</a></div>", "t read all of this"),
+        ("<p>a <span hidden>h<span>i</span>j</span><ins class=ad>buy</ins><span>b</span>", "a b"),
+        ("<x-bar class=cookie>c</x-bar><p>a <video><source>no player</video> b", "a b"),
+        ("<p>a <span class=ad>never closed<p>b <x-icon class='share'/> c", "a b c"),
+        ("<pre>x <span class=comment># why</span></pre>", "x # why"),
         pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="long references"),
         pytest.param("<div>" * 20_000 + "deep", "deep", id="deep"),
         pytest.param("x" + '<a b="' * 20_000, "x", id="unclosed"),
