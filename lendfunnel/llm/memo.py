@@ -8,37 +8,66 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+from lendfunnel.llm.tasks import bytes_of, ranges
+
+_SLOT_BITS = 22
+_FACTORS = np.random.default_rng(0).integers(1 << 64, size=256, dtype=np.uint64)
+
 
 class Memo:
     """Calls a function of distinct binary values only on those that it does not remember.
 
     The values met first, which include the frequent ones, are remembered up to ``size`` bytes.
+    Each may lie in one of two hash slots and is compared in full, so a collision only costs time.
     """
 
     def __init__(
         self, function: Callable[[pa.Array], pa.Array], result_type: pa.DataType, size: int
     ) -> None:
         self._function, self._size = function, size
-        self._values = pa.array([], pa.large_binary())
-        self._results = pa.array([], result_type)
+        # Free slots point to row 0, a null that equals nothing.
+        self._rows = np.zeros(1 << _SLOT_BITS, np.int32)
+        self._values = pa.array([None], pa.large_binary())
+        self._results = pa.array([None], result_type)
 
     def __call__(self, values: pa.Array) -> pa.Array:
         """The result for each value."""
         coded = values.dictionary_encode()
-        wanted_at = pc.index_in(self._values, coded.dictionary).fill_null(-1).to_numpy()
-        known = np.flatnonzero(wanted_at >= 0)
-        sources = np.full(len(coded.dictionary), -1)
-        sources[wanted_at[known]] = np.arange(len(known))
-        missing = np.flatnonzero(sources < 0)
-        sources[missing] = len(known) + np.arange(len(missing))
-        results = self._results.take(known)
+        slots, missing = _slots_of(coded.dictionary), np.arange(len(coded.dictionary))
+        places, results = [], []
+        for choice in slots:
+            rows = self._rows[choice[missing]]
+            equal = pc.equal(self._values.take(rows), coded.dictionary.take(missing))
+            known = equal.fill_null(False).to_numpy(zero_copy_only=False)
+            places.append(missing[known])
+            results.append(self._results.take(rows[known]))
+            missing = missing[~known]
         if len(missing):
-            results = pa.concat_arrays([results, self._learn(coded.dictionary.take(missing))])
-        return results.take(sources[coded.indices.to_numpy()])
+            results.append(self._learn(coded.dictionary.take(missing), slots[:, missing]))
+        sources = np.empty(len(coded.dictionary), np.int32)
+        sources[np.concatenate([*places, missing])] = np.arange(len(sources))
+        return pa.concat_arrays(results).take(sources.take(coded.indices.to_numpy()))
 
-    def _learn(self, values: pa.Array) -> pa.Array:
+    def _learn(self, values: pa.Array, slots: np.ndarray) -> pa.Array:
         results = self._function(values)
         if self._values.nbytes + self._results.nbytes < self._size:
+            rows = len(self._values) + np.arange(len(values))
+            unplaced = np.ones(len(values), bool)
+            for choice in slots:
+                free = unplaced & (self._rows[choice] == 0)
+                self._rows[choice[free]] = rows[free]
+                unplaced &= self._rows[choice] != rows
             self._values = pa.concat_arrays([self._values, values])
             self._results = pa.concat_arrays([self._results, results])
         return results
+
+
+def _slots_of(values: pa.Array) -> np.ndarray:
+    """Two rows of slots, from the sum of each value's bytes times a random factor per place."""
+    data, offsets = bytes_of(values)
+    places = ranges(np.zeros(len(values), np.int64), np.diff(offsets))
+    places &= len(_FACTORS) - 1
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.multiply(_FACTORS.take(places), data, out=sums[1:])
+    hashes = np.diff(np.cumsum(sums, out=sums)[offsets]).view(np.int64)
+    return np.stack([hashes >> 64 - n * _SLOT_BITS for n in (1, 2)]) & (1 << _SLOT_BITS) - 1
