@@ -27,6 +27,9 @@ def text_encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     tokenizer.no_padding()
     if not _encodes_fragments_alike(tokenizer):
         return partial(_encode_each, tokenizer)
+    # Offsets are never read, and words seldom come twice, so neither step would repay its cost.
+    tokenizer.post_processor = None
+    tokenizer.model._resize_cache(0)
     widths = np.zeros(id_limit(tokenizer), np.int64)
     for token, number in tokenizer.get_vocab().items():
         widths[number] = len(token)
@@ -52,7 +55,7 @@ def _encodes_fragments_alike(tokenizer: Tokenizer) -> bool:
         and not (model.dropout or model.continuing_subword_prefix or model.end_of_word_suffix)
         and all(model.token_to_id(byte) is not None for byte in splitter.alphabet())
         and not any(
-            token.lstrip or token.rstrip or token.single_word or re.search(r"\s", token.content)
+            token.lstrip or token.rstrip or token.single_word or re.search(r"[\s,.]", token.content)
             for token in tokenizer.get_added_tokens_decoder().values()
         )
     )
