@@ -1,8 +1,8 @@
 """Encoding each distinct word of a corpus once, however often it occurs.
 
 Byte-level tokenizers of the GPT-2 family never join a visible character with the white space after
-it. Texts can therefore be cut at such places into fragments, mostly a space and a word, whose ids
-are the same wherever they stand.
+it, nor a letter with a comma or full stop. Texts can therefore be cut at such places into
+fragments, mostly a space and a word, whose ids are the same wherever they stand.
 """
 
 from __future__ import annotations
@@ -39,9 +39,12 @@ _ENDS_IN_WHITE_SPACE = _white_space_endings()
 
 
 def may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
-    """Whether a space or line feed follows a visible character at each place in UTF-8 bytes."""
+    """Where in UTF-8 bytes a blank follows a visible character, or a comma or stop a letter."""
     here, last, before = (data.take(places - back, mode="clip") for back in range(3))
-    return ((here == 32) | (here == 10)) & ~_ENDS_IN_WHITE_SPACE[before, last]
+    after_blank = _ENDS_IN_WHITE_SPACE.take(before.astype(np.uint16) << 8 | last)
+    after_letter = (last >= ord("a")) & (last <= ord("z"))
+    is_blank, is_stop = (here == 32) | (here == 10), (here == ord(",")) | (here == ord("."))
+    return (is_blank & ~after_blank) | (is_stop & after_letter)
 
 
 class FragmentEncoder:
@@ -53,9 +56,9 @@ class FragmentEncoder:
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
         data, text_offsets = bytes_of(texts)
-        blanks = np.flatnonzero(data <= 32)
+        breaks = np.flatnonzero(data <= ord("."))
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[blanks] = may_cut(data, blanks)
+        is_cut[breaks] = may_cut(data, breaks)
         is_cut[text_offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._ids_of(binary_array(data, cuts))

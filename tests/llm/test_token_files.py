@@ -20,7 +20,7 @@ from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TOKENIZER = "byte_bpe_50k.json"
-PIECES = strategies.sampled_from([*"as' 1\n\t.é  \x85\x1c😀", "<|endoftext|>"])
+PIECES = strategies.sampled_from([*"as', 1\n\t.é  \x85\x1c😀", "<|endoftext|>"])
 
 
 def plain_ids(texts, name=TOKENIZER):
