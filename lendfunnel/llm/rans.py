@@ -22,7 +22,7 @@ from functools import cached_property
 import numpy as np
 
 PRECISION_BITS = 22
-LANES = 1024
+LANES = 2048
 SEGMENT_STEPS = 256
 
 _HEADER = struct.Struct("<4sIIII")
