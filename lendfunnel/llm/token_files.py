@@ -145,6 +145,7 @@ def _id_counts(drafts: DataFrame, limit: int) -> np.ndarray:
 def _encode_blocks(
     table: FrequencyTable, id_type: np.dtype, shard_starts: dict[int, int], batches: Batches
 ) -> Iterator[Columns]:
+    text_encoder.cache_clear()  # A reused worker need not hold the tokenizer and its words now.
     for batch in bounded(batches, "packed"):
         shards = batch["shard"].to_pylist()
         before = np.array([shard_starts[shard] for shard in shards])
