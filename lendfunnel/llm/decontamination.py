@@ -4,8 +4,8 @@ Rare word n-grams of the items are the seeds. Each task joins its passages to th
 Smith-Waterman alignment then scores the passage around every seed against the whole item.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
-chance, and few items have it. Its own count in the corpus plays no part, since an item that leaked
-a million times must still be found.
+chance. Its own count plays no part, in the corpus or in the benchmark: an item that leaked a
+million times must still be found, and so must a passage that many items share.
 """
 
 from __future__ import annotations
@@ -33,7 +33,6 @@ BLOCK_CHARS = 4_000_000
 
 SEED_BITS = 24
 LONGEST_SEED = 5
-MOST_USES_OF_A_SEED = 20
 SEEDS_PER_ITEM = 4
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -54,7 +53,8 @@ def find_contamination(
 
     Words are compared without case and punctuation. ``score`` counts 2 per equal word and -1 per
     changed, added or missing one, and ``similarity`` is its share of an exact copy's score. A copy
-    has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact.
+    has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact. That
+    holds for a passage or instruction that many items share too: its copy counts for each of them.
     ``start`` and ``end`` (exclusive) count code points; of equal places, the first is given.
 
     Null texts, and those without words, match nothing. Repeated rows count once, and null ids are
@@ -83,18 +83,17 @@ class SeedIndex:
     """A block of items, and their seeds in order of hash.
 
     From each word of an item, the candidate is the shortest n-gram with ``SEED_BITS`` of surprise.
-    It is a seed unless many items share it, as they do a common instruction. Some items have few
-    such seeds, so each item's least shared and most surprising candidates are seeds in any case.
+    Failing that, it has ``LONGEST_SEED`` words. All are seeds, however many items share them, but
+    for those that the item's end cuts short: these must be among its most surprising candidates.
     """
 
     def __init__(self, items: Words, vocabulary: pa.Array, surprise: np.ndarray) -> None:
         self.vocabulary, self.ids = vocabulary, items.ids_in(vocabulary)
         self.starts, self.lengths = items.bounds[:-1], np.diff(items.bounds)
         hashes, bits = self._candidates(items, surprise)
-        _, kinds, uses = np.unique(hashes, return_inverse=True, return_counts=True)
-        overuse = np.maximum(uses[kinds] - MOST_USES_OF_A_SEED, 0)
-        ranks = np.argsort(np.lexsort((-bits, overuse, items.texts))) - self.starts[items.texts]
-        seeds = np.flatnonzero((bits >= SEED_BITS) & (overuse == 0) | (ranks < SEEDS_PER_ITEM))
+        uncut = np.arange(len(bits)) + LONGEST_SEED <= items.bounds[items.texts + 1]
+        ranks = np.argsort(np.lexsort((-bits, items.texts))) - self.starts[items.texts]
+        seeds = np.flatnonzero((bits >= SEED_BITS) | uncut | (ranks < SEEDS_PER_ITEM))
         seeds = seeds[np.argsort(hashes[seeds])]
         self._hashes, self._items = hashes[seeds], items.texts[seeds]
         self._offsets = seeds - self.starts[self._items]

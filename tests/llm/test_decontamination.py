@@ -77,12 +77,32 @@ def test_an_item_that_fills_the_corpus_or_has_only_common_words_is_found(spark):
     assert rows(found.where("item_id = 1"), "doc_id", "start", "end") == [(501, 0, 19)]
 
 
-def test_an_instruction_shared_by_many_items_is_no_seed_but_equal_items_are_all_found(spark):
+def test_an_instruction_shared_by_many_items_and_equal_items_are_all_found(spark):
     instruction, twin = prose(1, 15), prose(2, 20)
     items = [f"{instruction} {prose(100 + n, 20)}" for n in range(50)] + [twin] * 50
     corpus = documents(spark, [instruction, items[7], twin, prose(3, 50_000)])
     found = find_contamination(corpus, benchmark(spark, items))
-    assert rows(found, "doc_id", "item_id") == [(1, 7), *((2, n) for n in range(50, 100))]
+    assert rows(found, "doc_id", "item_id", "score") == [
+        *((0, n, 30) for n in range(50)),
+        *((1, n, smith_waterman(items[n].split(), items[7].split())) for n in range(50)),
+        *((2, n, 40) for n in range(50, 100)),
+    ]
+
+
+def test_a_passage_shared_by_many_items_is_found_for_each_and_dropped(spark):
+    passage = prose(1, 200)
+    items = benchmark(spark, [f"{passage} {prose(100 + n, 20)}" for n in range(21)])
+    corpus = documents(spark, [passage, prose(3, 50_000)])
+    found = find_contamination(corpus, items)
+    assert rows(found, "doc_id", "item_id", "score") == [(0, n, 400) for n in range(21)]
+    assert rows(drop_contaminated(corpus, items), "doc_id") == [(1,)]
+
+
+def test_a_part_of_only_common_words_is_found_although_its_item_has_rarer_ones(spark):
+    part = "to be or not to be or to be not or not to"
+    corpus = documents(spark, [part, "be be or or to to not not " * 200])
+    found = find_contamination(corpus, benchmark(spark, [f"{prose(1, 20)} not or be to {part}"]))
+    assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 26)]
 
 
 def test_odd_rows(spark):
