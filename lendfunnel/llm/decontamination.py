@@ -1,6 +1,6 @@
 """Finding copies of test items, edited ones too, in training documents.
 
-Rare word n-grams of the items are the seeds. Each task joins its passages to the items on them, and
+Rare word n-grams of the items are the seeds. Spark joins the documents' n-grams to them, and
 Smith-Waterman alignment then scores the passage around every seed against the whole item.
 
 An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
@@ -10,7 +10,6 @@ million times must still be found, and so must a passage that many items share.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 from functools import partial
 
@@ -21,25 +20,35 @@ from pyspark.sql import functions as F
 
 from lendfunnel.llm.alignment import MATCH, Spans, align
 from lendfunnel.llm.tables import DOCUMENT_TYPE, keyed_texts, without_documents
-from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches, ranges, slices
+from lendfunnel.llm.tasks import (
+    Batches,
+    Columns,
+    bounded,
+    bytes_of,
+    map_batches,
+    offsets_of,
+    ranges,
+    slices,
+)
 from lendfunnel.llm.words import Words
-from lendfunnel.operators.grouping import stack
 from lendfunnel.runtime import checkpointed
 
 MIN_SIMILARITY = 0.45
 # A part of an item counts from the score of the first many equal words, and always from the second.
 FEWEST_WORDS, ENOUGH_WORDS = 7, 13
-BLOCK_CHARS = 4_000_000
+MAX_BROADCAST_ROWS = 500_000
 
 SEED_BITS = 24
 LONGEST_SEED = 5
 SEEDS_PER_ITEM = 4
 
 _HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_BITS = 22
-_HITS_AT_ONCE = 1 << 20
+_SIEVE_SPARE_BITS, _MOST_SIEVE_BITS = 10, 27
+_WORDS_AT_ONCE = 1 << 17
+_SEEDS = "hash long, item long, offset long, length long"
+_PASSAGES = f"document {DOCUMENT_TYPE}, first long, stop long, origin long, passage string"
 _ALIGNMENTS = (
-    f"document {DOCUMENT_TYPE}, item_id long, score int, similarity double, start int, end int"
+    f"document {DOCUMENT_TYPE}, item long, score int, similarity double, start int, end int"
 )
 
 
@@ -47,7 +56,7 @@ def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
-    block_chars: int = BLOCK_CHARS,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
     """One row per ``doc_id`` and the ``item_id`` it copies, with their best alignment.
 
@@ -58,11 +67,14 @@ def find_contamination(
     ``start`` and ``end`` (exclusive) count code points; of equal places, the first is given.
 
     Null texts, and those without words, match nothing. Repeated rows count once, and null ids are
-    kept. The benchmark reaches the tasks in blocks of about ``block_chars``, whatever its size;
-    each block takes one pass over the corpus to count words and one to search.
+    kept. The items and their seeds are broadcast if they have at most ``max_broadcast_rows`` words,
+    and so are that many places of passages. Larger tables are shuffled, with the same result.
     """
+    items = _distinct_items(benchmark)
+    item_ids = benchmark.selectExpr("bigint(item_id)", "text").distinct().join(items, "text")
     return (
-        _alignments(documents, benchmark, min_similarity, block_chars)
+        _alignments(documents, items, min_similarity, max_broadcast_rows)
+        .join(item_ids.drop("text"), "item")
         .groupBy("document.doc_id", "item_id")
         .agg(F.expr("min(struct(-score AS cost, start, end, similarity)) AS best"))
         .selectExpr(
@@ -75,138 +87,211 @@ def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """The rows, with all their columns, whose text copies no item of the benchmark."""
-    copies = _alignments(documents, benchmark, min_similarity, BLOCK_CHARS)
+    copies = _alignments(documents, _distinct_items(benchmark), min_similarity, MAX_BROADCAST_ROWS)
     return without_documents(documents, copies)
 
 
-class SeedIndex:
-    """A block of items, and their seeds in order of hash.
+class _Sieve:
+    """A bounded bitmap that passes every ``hash`` of a table, and spares a join most others."""
 
-    From each word of an item, the candidate is the shortest n-gram with ``SEED_BITS`` of surprise.
-    Failing that, it has ``LONGEST_SEED`` words. All are seeds, however many items share them, but
-    for those that the item's end cuts short: these must be among its most surprising candidates.
-    """
+    def __init__(self, table: DataFrame, rows: int) -> None:
+        bits = min(rows.bit_length() + _SIEVE_SPARE_BITS, _MOST_SIEVE_BITS)
+        self._shift = 64 - bits
+        cells = (
+            table.selectExpr(f"shiftrightunsigned(hash, {self._shift}) AS slot")
+            .groupBy(F.expr("slot DIV 64 AS cell"))
+            .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS mask"))
+            .toArrow()
+        )
+        self._masks = np.zeros(1 << (bits - 6), np.int64)
+        self._masks[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
+
+    def passed(self, hashes: np.ndarray) -> np.ndarray:
+        """The places of the hashes that may be in the table."""
+        slots = (hashes >> self._shift).view(np.int64)
+        return np.flatnonzero((self._masks[slots >> 6] >> (slots & 63)) & 1 != 0)
 
-    def __init__(self, items: Words, vocabulary: pa.Array, surprise: np.ndarray) -> None:
-        self.vocabulary, self.ids = vocabulary, items.ids_in(vocabulary)
-        self.starts, self.lengths = items.bounds[:-1], np.diff(items.bounds)
-        hashes, bits = self._candidates(items, surprise)
-        uncut = np.arange(len(bits)) + LONGEST_SEED <= items.bounds[items.texts + 1]
-        ranks = np.argsort(np.lexsort((-bits, items.texts))) - self.starts[items.texts]
-        seeds = np.flatnonzero((bits >= SEED_BITS) | uncut | (ranks < SEEDS_PER_ITEM))
-        seeds = seeds[np.argsort(hashes[seeds])]
-        self._hashes, self._items = hashes[seeds], items.texts[seeds]
-        self._offsets = seeds - self.starts[self._items]
-        self._sieve = np.zeros(1 << _SIEVE_BITS, bool)
-        self._sieve[self._hashes >> (64 - _SIEVE_BITS)] = True
-
-    def _candidates(self, items: Words, surprise: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The hash and the surprise of the n-gram that begins at each word."""
-        places = np.arange(len(self.ids))
-        before = np.append(0, np.cumsum(surprise[self.ids]))
-        limits = np.minimum(places + LONGEST_SEED, items.bounds[items.texts + 1])
-        ends = np.searchsorted(before, before[:-1] + SEED_BITS).clip(places + 2, limits)
-        hashes = np.zeros(len(places), np.uint64)
-        for size, of_size in enumerate(_ngram_hashes(self.ids), start=1):
-            (chosen,) = (ends - places == size).nonzero()
-            hashes[chosen] = of_size[chosen]
-        return hashes, before[ends] - before[:-1]
-
-    def join(self, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The seeds among some words, in portions: their places, items and places in the item."""
-        places, hashes = [], []
-        for of_size in _ngram_hashes(ids):
-            slots = (of_size >> (64 - _SIEVE_BITS)).view(np.int64)
-            places.append(np.flatnonzero(self._sieve[slots]))
-            hashes.append(of_size[places[-1]])
-        places, hashes = np.concatenate(places), np.concatenate(hashes)
-        firsts = np.searchsorted(self._hashes, hashes)
-        counts = np.searchsorted(self._hashes, hashes, "right") - firsts
-        for some in slices(counts, _HITS_AT_ONCE):
-            if len(seeds := ranges(firsts[some], counts[some])):
-                found_at = np.repeat(places[some], counts[some])
-                yield found_at, self._items[seeds], self._offsets[seeds]
-
-
-def _ngram_hashes(ids: np.ndarray) -> Iterator[np.ndarray]:
-    """For each size from 1, the hash of the n-gram at every place. A collision only costs time."""
-    values = (ids + 2).astype(np.uint64)
-    hashes = np.zeros(len(ids) + 1, np.uint64)
-    for step in range(LONGEST_SEED):
-        hashes = (hashes[:-1] + values[step:]) * _HASH_FACTOR
-        yield hashes
+
+def _distinct_items(benchmark: DataFrame) -> DataFrame:
+    """Each ``text`` once, with a number as its ``item`` key, which the checkpoint holds fixed."""
+    texts = benchmark.where("text <> ''").select("text").distinct()
+    return checkpointed(texts.withColumn("item", F.monotonically_increasing_id()))
 
 
 def _alignments(
-    documents: DataFrame, benchmark: DataFrame, min_similarity: float, block_chars: int
+    documents: DataFrame, items: DataFrame, min_similarity: float, max_broadcast_rows: int
 ) -> DataFrame:
+    def hinted(table: DataFrame, rows: int) -> DataFrame:
+        return table.hint("broadcast" if rows <= max_broadcast_rows else "merge")
+
     texts = keyed_texts(documents)
-    items = benchmark.where("text <> ''").selectExpr("bigint(item_id)", "text").distinct()
-    (chars,) = items.selectExpr("coalesce(sum(length(text)), 1)").first()
-    blocks = math.ceil(chars / block_chars)
-    found = []
-    for number in range(blocks):
-        block = items.where(f"pmod(xxhash64(item_id, text), {blocks}) = {number}").toArrow()
-        words = Words.of(block["text"])
-        vocabulary = words.spellings.unique()
-        index = SeedIndex(words, vocabulary, _surprise(texts, vocabulary))
-        search = partial(_search, index, block["item_id"].combine_chunks(), min_similarity)
-        found.append(checkpointed(map_batches(texts, search, _ALIGNMENTS)))
-    return stack(*found)
-
-
-def _surprise(texts: DataFrame, vocabulary: pa.Array) -> np.ndarray:
-    """The information of each word of a vocabulary, in bits, by its share of the whole corpus."""
+    words = checkpointed(map_batches(items, _item_words, "item long, offset long, hash long"))
+    size = words.count()
+    rated = (
+        words.join(hinted(_surprise(texts, words), size), "hash")
+        .groupBy("item")
+        .agg(F.expr("sort_array(collect_list(struct(offset, hash, bits))) AS words"))
+    )
+    seeds = checkpointed(map_batches(rated, _seeds, _SEEDS))
+
+    sift = partial(_ngrams, _Sieve(seeds, size))
+    ngrams = map_batches(texts, sift, f"document {DOCUMENT_TYPE}, place long, hash long")
+    candidates = checkpointed(_candidates(ngrams.join(hinted(seeds, size), "hash")))
+
+    spans = candidates.groupBy("document").agg(F.expr("collect_set(struct(first, stop)) AS spans"))
+    suspects = texts.join(hinted(spans, candidates.count()), "document")
+    passages = map_batches(suspects, _passages, _PASSAGES)
+    pairs = candidates.join(passages.hint("merge"), ["document", "first", "stop"])
+    pairs = pairs.join(hinted(items, size), "item")
+    return map_batches(pairs, partial(_copies, min_similarity), _ALIGNMENTS)
+
+
+def _word_hashes(words: Words) -> np.ndarray:
+    """The hash of every word. These only find candidates; alignment compares the spellings."""
+    if not len(words.texts):
+        return np.zeros(0, np.uint64)
+    data, offsets = bytes_of(words.spellings)
+    lengths = words.ends - words.starts
+    weights = np.full(lengths.max(), _HASH_FACTOR).cumprod()
+    terms = weights[ranges(np.zeros_like(lengths), lengths)] * data.view("<u4")
+    hashes = np.add.reduceat(terms, offsets[:-1] // 4)
+    return (hashes ^ (hashes >> 32)) * _HASH_FACTOR
+
+
+def _ngram_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
+    """For each size from 1, the hash of the n-gram at every place. A collision only costs time."""
+    hashes = np.zeros(len(words) + 1, np.uint64)
+    for step in range(LONGEST_SEED):
+        hashes = (hashes[:-1] + words[step:]) * _HASH_FACTOR
+        yield hashes
+
+
+def _item_words(batches: Batches) -> Iterator[Columns]:
+    for batch in bounded(batches):
+        words = Words.of(batch["text"])
+        yield {
+            "item": batch["item"].take(words.texts),
+            "offset": np.arange(len(words.texts)) - words.bounds[words.texts],
+            "hash": _word_hashes(words).view(np.int64),
+        }
+
+
+def _surprise(texts: DataFrame, words: DataFrame) -> DataFrame:
+    """Each word's ``hash`` and its information in ``bits``, by its share of the whole corpus."""
+    vocabulary = words.select("hash").distinct()
+    size = vocabulary.count()
+    sieve = _Sieve(vocabulary, size)
 
     def count(batches: Batches) -> Iterator[Columns]:
-        counts = np.zeros(len(vocabulary) + 1, np.int64)  # All other words come first.
         for batch in bounded(batches):
-            np.add.at(counts, Words.of(batch["text"]).ids_in(vocabulary) + 1, 1)
-        yield {"word": np.flatnonzero(counts), "uses": counts[counts > 0]}
+            hashes = _word_hashes(Words.of(batch["text"]))
+            kinds, uses = np.unique(hashes[sieve.passed(hashes)], return_counts=True)
+            yield {"hash": kinds.view(np.int64), "uses": uses}
+            yield {"hash": [None], "uses": [len(hashes) - uses.sum()]}  # All other words.
+
+    totals = map_batches(texts.select("text"), count, "hash long, uses long").groupBy("hash")
+    counts = checkpointed(totals.agg(F.sum("uses").alias("uses")))
+    (total,) = counts.selectExpr("coalesce(sum(uses), 0)").first()
+    bits = f"log2({total + size + 1} / (coalesce(uses, 0) + 1)) AS bits"
+    return vocabulary.join(counts, "hash", "left").selectExpr("hash", bits)
+
 
-    totals = map_batches(texts.select("text"), count, "word long, uses long").groupBy("word")
-    table = totals.agg(F.sum("uses").alias("uses")).toArrow()
-    counts = np.ones(len(vocabulary) + 1)
-    counts[table["word"].to_numpy()] += table["uses"].to_numpy()
-    return np.log2(counts.sum() / counts[1:])
+def _seeds(batches: Batches) -> Iterator[Columns]:
+    """The seeds of items, each with its ``offset`` in the item and the item's ``length``.
+
+    From each word of an item, the candidate is the shortest n-gram with ``SEED_BITS`` of surprise.
+    Failing that, it has ``LONGEST_SEED`` words. All are seeds, however many items share them, but
+    for those that the item's end cuts short: these must be among its most surprising candidates.
+    """
+    for batch in bounded(batches, "words", _WORDS_AT_ONCE):
+        words, lengths = batch["words"].flatten(), batch["words"].value_lengths().to_numpy()
+        places, bounds = np.arange(len(words)), offsets_of(lengths)
+        items = np.repeat(np.arange(len(batch)), lengths)
+        # In whole steps of a binary fraction, sums are exact whatever else the batch holds.
+        before = np.append(0, np.cumsum(np.round(words.field("bits").to_numpy() * 2**20) / 2**20))
+        limits = np.minimum(places + LONGEST_SEED, bounds[items + 1])
+        ends = np.searchsorted(before, before[:-1] + SEED_BITS).clip(places + 2, limits)
+        sizes, bits = ends - places, before[ends] - before[:-1]
+        ranks = np.argsort(np.lexsort((-bits, items))) - bounds[items]
+        is_seed = (bits >= SEED_BITS) | (sizes == LONGEST_SEED) | (ranks < SEEDS_PER_ITEM)
+        by_size = _ngram_hashes(words.field("hash").to_numpy().view(np.uint64))
+        for size, hashes in enumerate(by_size, start=1):
+            chosen = np.flatnonzero(is_seed & (sizes == size))
+            yield {
+                "hash": hashes[chosen].view(np.int64),
+                "item": batch["item"].take(items[chosen]),
+                "offset": words.field("offset").take(chosen),
+                "length": lengths[items[chosen]],
+            }
 
 
-def _search(
-    index: SeedIndex, item_ids: pa.Array, min_similarity: float, batches: Batches
-) -> Iterator[Columns]:
+def _ngrams(sieve: _Sieve, batches: Batches) -> Iterator[Columns]:
+    """The n-grams of documents that may be seeds, each with the ``place`` of its first word."""
     for batch in bounded(batches):
         words = Words.of(batch["text"])
-        ids = words.ids_in(index.vocabulary)
-        for hits in index.join(ids):
-            items, firsts, ends = _passages(words, index, *hits)
-            lengths = index.lengths[items]
-            scores, starts, stops = align(
-                Spans(index.ids, index.starts[items], lengths), Spans(ids, firsts, ends - firsts)
-            )
-            needed = (min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS)
-            copied = scores >= MATCH * np.minimum(needed, lengths)
-            first_words, last_words = (firsts + starts)[copied], (firsts + stops - 1)[copied]
+        for last, hashes in enumerate(_ngram_hashes(_word_hashes(words))):
+            places = sieve.passed(hashes)
+            places = places[words.texts[places] == words.texts[places + last]]
             yield {
-                "document": batch["document"].take(words.texts[first_words]),
-                "item_id": item_ids.take(items[copied]),
-                "score": scores[copied],
-                "similarity": (scores / (MATCH * lengths))[copied],
-                "start": words.starts[first_words],
-                "end": words.ends[last_words],
+                "document": batch["document"].take(words.texts[places]),
+                "place": places - words.bounds[words.texts[places]],
+                "hash": hashes[places].view(np.int64),
             }
 
 
-def _passages(
-    words: Words, index: SeedIndex, places: np.ndarray, items: np.ndarray, offsets: np.ndarray
-) -> np.ndarray:
-    """Three rows: an item, and the first and end word of a passage in which it may lie.
+def _candidates(hits: DataFrame) -> DataFrame:
+    """Each ``item`` with the words of a ``document``, ``first`` to ``stop``, in which it may lie.
 
     A seed says where its item would begin. That place is rounded to a grid, so that the seeds of
     one copy share a passage, which has room for half an item of added words on either side.
     """
-    lengths, texts = index.lengths[items], words.texts[places]
-    margins = lengths // 2 + 1
-    begins = (places - offsets - words.bounds[texts]) // margins * margins + words.bounds[texts]
-    firsts = np.maximum(begins - margins, words.bounds[texts])
-    ends = np.minimum(begins + lengths + 2 * margins, words.bounds[texts + 1])
-    return np.unique([items, firsts, ends], axis=1)
+    margin = "(length DIV 2 + 1)"
+    begin = f"(place - offset - pmod(place - offset, {margin}))"
+    return hits.selectExpr(
+        "document",
+        "item",
+        f"greatest({begin} - {margin}, 0) AS first",
+        f"{begin} + length + 2 * {margin} AS stop",
+    ).distinct()
+
+
+def _passages(batches: Batches) -> Iterator[Columns]:
+    """The text of each of the documents' ``spans``, and the code point that is its ``origin``."""
+    for batch in bounded(batches):
+        words, strings = Words.of(batch["text"]), batch["text"].to_pylist()
+        firsts, stops = (field.to_numpy() for field in batch["spans"].flatten().flatten())
+        texts = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
+        starts = words.starts[words.bounds[texts] + firsts]
+        ends = words.ends[np.minimum(words.bounds[texts] + stops, words.bounds[texts + 1]) - 1]
+        for some in slices(stops - firsts, _WORDS_AT_ONCE):
+            cuts = zip(texts[some], starts[some], ends[some])
+            yield {
+                "document": batch["document"].take(texts[some]),
+                "first": firsts[some],
+                "stop": stops[some],
+                "origin": starts[some],
+                "passage": [strings[text][start:end] for text, start, end in cuts],
+            }
+
+
+def _copies(min_similarity: float, batches: Batches) -> Iterator[Columns]:
+    """The alignments of each ``passage`` with its item's ``text`` that score as copies."""
+
+    def spans(words: Words, vocabulary: pa.Array) -> Spans:
+        return Spans(words.ids_in(vocabulary), words.bounds[:-1], np.diff(words.bounds))
+
+    for batch in bounded(bounded(batches), "passage"):
+        items, passages = Words.of(batch["text"]), Words.of(batch["passage"])
+        vocabulary, lengths = items.spellings.unique(), np.diff(items.bounds)
+        scores, starts, stops = align(spans(items, vocabulary), spans(passages, vocabulary))
+        needed = (min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS)
+        copied = np.flatnonzero(scores >= MATCH * np.minimum(needed, lengths))
+        origins, firsts = batch["origin"].to_numpy()[copied], passages.bounds[copied]
+        yield {
+            "document": batch["document"].take(copied),
+            "item": batch["item"].take(copied),
+            "score": scores[copied],
+            "similarity": (scores / (MATCH * lengths))[copied],
+            "start": origins + passages.starts[firsts + starts[copied]],
+            "end": origins + passages.ends[firsts + stops[copied] - 1],
+        }

@@ -10,7 +10,7 @@ from lendfunnel.llm.alignment import Spans, align
 from lendfunnel.llm.decontamination import drop_contaminated, find_contamination
 from lendfunnel.llm.tables import read_table
 from tests.comparing import rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, table
+from tests.llm.corpus import ODD_TEXTS, documents, plan, prose, table
 
 
 def smith_waterman(item, passage):
@@ -49,8 +49,8 @@ def test_alignments_have_the_best_score_and_a_span_that_reaches_it():
         assert score == smith_waterman(item, passage) == smith_waterman(item, passage[start:end])
 
 
-@pytest.mark.parametrize("block_chars", [10**6, 400])
-def test_edited_copies_are_found_with_their_true_scores(spark, block_chars):
+@pytest.mark.parametrize("limit", [10**6, 400, 0])
+def test_edited_copies_are_found_with_their_true_scores(spark, limit):
     chance = random.Random(2)
     items = [prose(n, 15 + 5 * n) for n in range(5)]
     texts = [
@@ -65,7 +65,7 @@ def test_edited_copies_are_found_with_their_true_scores(spark, block_chars):
     needed = [14, 18, 23, 26, 26]
     expected = [row for row in scores if row[2] >= needed[row[1]]]
     corpus = documents(spark, [*texts, prose(7, 50_000)])
-    found = find_contamination(corpus, benchmark(spark, items), block_chars=block_chars)
+    found = find_contamination(corpus, benchmark(spark, items), max_broadcast_rows=limit)
     assert rows(found, "doc_id", "item_id", "score") == expected
 
 
@@ -105,6 +105,34 @@ def test_a_part_of_only_common_words_is_found_although_its_item_has_rarer_ones(s
     assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 26)]
 
 
+def test_the_texts_of_the_benchmark_are_never_collected(spark, monkeypatch):
+    items = [prose(n, 20) for n in range(30)]
+    corpus, collected = documents(spark, [items[7], prose(99, 500)]), set()
+
+    def recording(action):
+        def run(frame):
+            collected.update(kind for _, kind in frame.dtypes)
+            return action(frame)
+
+        return run
+
+    for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+        monkeypatch.setattr(type(corpus), name, recording(getattr(type(corpus), name)))
+    found = find_contamination(corpus, benchmark(spark, items))
+    assert collected <= {"bigint"}
+    assert rows(found, "doc_id", "item_id") == [(0, 7)]
+
+
+@pytest.mark.parametrize("limit, broadcast", [(20, True), (0, False)])
+def test_items_are_broadcast_only_up_to_a_limit(spark, limit, broadcast):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    corpus, items = documents(session, [prose(1, 20)]), benchmark(session, [prose(1, 20)])
+    found = find_contamination(corpus, items, max_broadcast_rows=limit)
+    assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 40)]
+    assert ("BroadcastHashJoin" in plan(found)) == broadcast
+
+
 def test_odd_rows(spark):
     item, filler = prose(1, 30), prose(2, 300_000)
     head, tail = " ".join(item.split()[:9]), " ".join(item.split()[9:18])
