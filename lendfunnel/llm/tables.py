@@ -5,7 +5,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import literal
 from lendfunnel.runtime import checkpointed
@@ -18,6 +17,8 @@ DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(coalesce(text,
 MAX_BROADCAST_KEYS = 1_000_000
 # The runs of letters and digits in a text, in lower case.
 WORDS = "regexp_extract_all(lower(text), {}, 0)".format(literal(r"[\p{L}\p{N}]+"))
+# The runs of characters between ASCII white space, as they are spelled.
+SPACED_WORDS = "regexp_extract_all(text, {}, 0)".format(literal(r"[^\x20\x09-\x0D]+"))
 # One document in five is kept out of training, to measure models on.
 HELD_OUT = "crc32(string(doc_id)) % 5 = 0"
 
@@ -52,14 +53,28 @@ def derived_once(documents: DataFrame, value: str, name: str) -> DataFrame:
     return texts_of(documents).selectExpr(f"{both} AS (document, {name})")
 
 
+def join_side(rows: DataFrame, size: int, max_broadcast: int) -> DataFrame:
+    """One side of a join: broadcast if its counted ``size`` is within the bound, else shuffled."""
+    return rows.hint("broadcast" if size <= max_broadcast else "merge")
+
+
+def counted_side(rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Store and count some narrow rows, and give them as a ``join_side``."""
+    stored = checkpointed(rows)
+    return join_side(stored, stored.count(), max_broadcast_rows)
+
+
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose key is not a ``document`` of ``rejected``."""
-    keys = checkpointed(rejected.select("document"))
-    if keys.count() <= MAX_BROADCAST_KEYS:
-        keys = F.broadcast(keys)
+    keys = counted_side(rejected.select("document"), MAX_BROADCAST_KEYS)
     return keyed_rows(documents).join(keys, "document", "left_anti").select("original.*")
 
 
+def let(name: str, value: str, expression: str) -> str:
+    """An expression in which a name stands for a value that is worked out only once."""
+    return f"transform(array({value}), {name} -> {expression})[0]"
+
+
 def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
     """The labels of the documents that are not held out."""
     return read_table(spark, source_dir, "labels").where(f"NOT {HELD_OUT}")

@@ -5,6 +5,8 @@ from __future__ import annotations
 import io
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
 from pathlib import Path
 
 import numpy as np
@@ -66,6 +68,19 @@ def bounded(batches: Batches, column: str = "text", size: int = BATCH_BYTES) ->
             yield batch[rows]
 
 
+def runs_of(batches: Batches, key: str) -> Iterator[pa.Table]:
+    """The rows of each run of one integer key, which the caller must have bounded in size."""
+
+    def pieces() -> Iterator[tuple[int, pa.RecordBatch]]:
+        for batch in filter(len, batches):
+            keys = batch[key].to_numpy()
+            cuts = [0, *(np.flatnonzero(keys[1:] != keys[:-1]) + 1).tolist(), len(keys)]
+            yield from ((keys[first], batch[first:end]) for first, end in pairwise(cuts))
+
+    for _, run in groupby(pieces(), key=itemgetter(0)):
+        yield pa.Table.from_batches([rows for _, rows in run])
+
+
 def slices(weights: np.ndarray, size: int) -> Iterator[slice]:
     """Consecutive runs of items, each weighing less than ``size`` without its last item."""
     before = offsets_of(weights)[:-1]
