@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendfunnel.llm.byte_bpe import round_trip
 from lendfunnel.llm.decontamination import find_contamination
+from lendfunnel.llm.filter_audit import audit_filters
+from lendfunnel.llm.lexical_search import search_documents
 from lendfunnel.llm.licenses import find_licenses
 from lendfunnel.llm.neighbours import nearest_neighbours
 from lendfunnel.llm.secret_scan import GENERIC_RULES, find_secrets
 from lendfunnel.llm.simhash import simhash_groups
+from lendfunnel.llm.spot_matching import match_documents
 from lendfunnel.llm.style_tree import extract_main_text
 from lendfunnel.llm.tables import HELD_OUT, read_table, tokenizer_file, training_labels
 from lendfunnel.llm.token_files import read_token_files, write_token_files
@@ -88,3 +91,20 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     return score_toxicity(documents, training_labels(spark, source_dir)).selectExpr(
         "doc_id", f"{HELD_OUT} AS held_out", "score", "predicted"
     )
+
+
+def filter_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five quality filters keep and remove of each source, in every order of applying them."""
+    documents = read_table(spark, source_dir, "documents")
+    return audit_filters(documents, read_table(spark, source_dir, "labels"))
+
+
+def spot_signature_classes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's class of those whose spot signatures match at a Jaccard of 0.8."""
+    return match_documents(read_table(spark, source_dir, "documents"))
+
+
+def lexical_search(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The twenty documents that BM25 ranks highest for each benchmark item."""
+    documents = read_table(spark, source_dir, "documents")
+    return search_documents(documents, read_table(spark, source_dir, "benchmark"), k=20)

@@ -2,10 +2,13 @@
 
 import random
 
+import duckdb
 import pyarrow as pa
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from tests.comparing import in_order
+
 SYLLABLES = "ba ce di fo gu ha je ki lo mu na pé ri so tü ve".split()
 INSULTS = "grobnik snarfle wazzork plonkard dweezil".split()
 ODD_TEXTS = [
@@ -21,7 +24,8 @@ ODD_TEXTS = [
 # Columns that an operator might use for its own ends.
 CLASHING = (
     "document original words score fingerprint component_id secrets ids start end host tree cell"
-    " shard rank length node place tail pieces toxic position part step layout"
+    " shard rank length node place tail pieces toxic position part step layout mask may_repeat"
+    " terms term query_id segment digest class_id prompt response template passage_id"
 ).split()
 
 
@@ -54,6 +58,14 @@ def documents(spark, texts, ids=None):
     return table(spark, "doc_id long, text string", zip(ids or range(len(texts)), texts))
 
 
+def run_sql(statement, **tables):
+    """The rows that DuckDB gives for a statement over some DataFrames."""
+    with duckdb.connect() as connection:
+        for name, frame in tables.items():
+            connection.register(name, frame.toArrow())
+        return in_order(connection.sql(statement).fetchall())
+
+
 def plan(frame):
     """The physical plan; the final one, once the frame has been collected."""
     return frame._jdf.queryExecution().executedPlan().toString()
