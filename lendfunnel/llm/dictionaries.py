@@ -1,49 +1,46 @@
-"""Zstandard dictionaries of toxic and of ordinary text, and how well windows compress with each.
+"""Training one zstandard dictionary on toxic text and one on ordinary text.
 
-Labels describe whole documents, while abuse is a few words in a hundred. Zstandard's own trainer
-picks the most frequent segments, which are the same in both classes. So the content is chosen here:
-the toxic dictionary gets the words that set toxic documents apart, the ordinary one the words that
-are most frequent in the others. Windows are single words, as longer ones drown the difference.
+Zstandard's own trainer covers the most frequent shingles of its samples with passages. Labels
+describe whole documents, while abuse is a few words in a hundred, so those shingles are the same
+in both classes. Here each dictionary gets passages of its own class that cover the shingles which
+set that class apart. The ordinary one also gets harmless passages that contain a toxic shingle.
 """
 
 from __future__ import annotations
 
-import math
-from functools import lru_cache
+from collections import Counter
+from collections.abc import Iterator
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendfunnel.llm.memo import Memo
-from lendfunnel.llm.tables import WORDS, texts_of
-from lendfunnel.llm.words import WORD_ENCODING
-from lendfunnel.operators.grouping import first_per_key, stack, summarize
-from lendfunnel.runtime import checkpointed
-
-SAMPLE_ROWS = 20_000
-TOXIC_WORDS = 2_000
-ORDINARY_WORDS = 300
-# A window's two compressed lengths, each counted up to this many bytes, are its cell.
-LENGTHS = 96
-
-# The first 3 to 12 letters of a word, in which a space marks its end.
-_STEMS = "explode(array_distinct(transform(sequence(3, 12), n -> left(word || ' ', n)))) AS stem"
-_MIN_ODDS = 3
-_REMEMBERED_BYTES = 24 << 20
-# The optimal parser finds the best match every time, which keeps the lengths free of noise.
-_PARAMETERS = {
-    "strategy": zstandard.STRATEGY_BTOPT,
-    "window_log": 17,
-    "hash_log": 14,
-    "chain_log": 15,
-    "search_log": 6,
-    "min_match": 4,
-    "target_length": 64,
-}
+from lendfunnel.llm.tables import texts_of
+from lendfunnel.llm.tasks import BATCH_BYTES, Batches, Columns, bounded, map_batches, slices
+from lendfunnel.llm.windows import CODE_BYTES, SHINGLE_BYTES, Texts, shingle_codes
+
+# A shingle sets a class apart if it is this much more common there, and not by chance.
+MIN_ODDS = 6
+FALSE_DISCOVERY_RATE = 0.01
+
+_FEWEST_TEXTS = 3
+_SKETCH_SIZE = 16
+# Shingles are counted in this many ranges of their codes, one range in memory at a time.
+_RANGE_STARTS = np.arange(16, dtype=np.uint64) << 60
+# Zstandard does not index the last bytes of a dictionary.
+_END = bytes(range(1, 2 * CODE_BYTES + 1))
+
+
+class Training(NamedTuple):
+    """The bounds of training. Each holds for one class."""
+
+    sample_rows: int = 20_000  # labelled documents drawn, by the hash of their ids
+    sample_bytes: int = 8 << 20  # of those, whole texts are used for as long as they fit in this
+    dictionary_bytes: int = 1 << 20  # the most telling passages are kept, up to this size
 
 
 class Dictionaries(NamedTuple):
@@ -53,84 +50,133 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
 
 
-def train_dictionaries(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
-) -> Dictionaries:
-    """Train on at most ``sample_rows`` documents of each class, by a boolean ``toxic`` per id."""
-    counts = checkpointed(_word_counts(documents, labels, sample_rows))
-    distinctive = counts.where("toxic > ordinary").selectExpr("*", _STEMS)
-    toxic = distinctive.join(_toxic_stems(counts), "stem", "left_semi").drop("stem").distinct()
-    return Dictionaries(
-        _content(toxic, "toxic", TOXIC_WORDS), _content(counts, "ordinary", ORDINARY_WORDS)
+def train_dictionaries(documents: DataFrame, labels: DataFrame, bounds: Training) -> Dictionaries:
+    """Train on a bounded sample of the documents, given a boolean ``toxic`` for some ids."""
+    toxic, ordinary = (
+        labels.where(kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(bounds.sample_rows)
+        for kind in ("toxic", "NOT toxic")
     )
-
-
-@lru_cache(maxsize=1)
-def window_cells(dictionaries: Dictionaries) -> Memo:
-    """From spellings to cells: toxic length times ``LENGTHS``, plus ordinary length."""
-    compressors = [
-        zstandard.ZstdCompressor(
-            dict_data=zstandard.ZstdCompressionDict(content, zstandard.DICT_TYPE_RAWCONTENT),
-            compression_params=zstandard.ZstdCompressionParameters(**_PARAMETERS),
-        )
-        for content in dictionaries
-    ]
-
-    def cells(spellings: pa.Array) -> pa.Array:
-        windows = [_window(word.decode(WORD_ENCODING)) for word in spellings.to_pylist()]
-        toxic, ordinary = (
-            np.fromiter(map(len, map(compressor.compress, windows)), np.int64).clip(max=LENGTHS - 1)
-            for compressor in compressors
-        )
-        return pa.array(toxic * LENGTHS + ordinary, pa.int16())
-
-    return Memo(cells, pa.int16(), _REMEMBERED_BYTES)
-
-
-def _window(word: str) -> bytes:
-    """Padding and two bytes per letter make even a short word worth a match."""
-    return f"  {word}  ".encode("utf-16-le")
-
-
-def _content(counts: DataFrame, kind: str, words: int) -> bytes:
-    """The windows of the words that are most frequent in one kind of document."""
-    rows = counts.where(f"{kind} > 0").orderBy(F.desc(kind), "word").head(words)
-    separator = "|".encode("utf-16-le")
-    return separator.join([separator * 8, *(_window(row.word) for row in rows), separator * 8])
-
-
-def _word_counts(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
-    """In how many ``toxic`` and ``ordinary`` documents of the sample each ``word`` occurs."""
-
-    def sample(condition: str) -> DataFrame:
-        ids = labels.where(condition).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample_rows)
-        texts = texts_of(documents).join(F.broadcast(ids), "doc_id")
-        return texts.selectExpr("toxic", f"{WORDS} AS words")
-
-    # Near copies mostly share their least word triple. Counting them once keeps the harmless rare
-    # words of one much-copied document from passing for toxic.
-    triples = "transform(words, (word, i) -> xxhash64(word, get(words, i + 1), get(words, i + 2)))"
-    toxic = sample("toxic").selectExpr("*", f"array_min({triples}) AS triple")
-    originals, ordinary = first_per_key(toxic, ["triple"], "words"), sample("NOT toxic")
-    uses = stack(originals, ordinary).selectExpr("toxic", "explode(array_distinct(words)) AS word")
-    return summarize(
-        uses.where(f"length(word) < {LENGTHS}"),
-        ["word"],
-        toxic="count_if(toxic)",
-        ordinary="count_if(NOT toxic)",
+    sample = (
+        texts_of(documents)
+        .join(F.broadcast(toxic.union(ordinary)), "doc_id")
+        .select("toxic", "text")
+        .repartition(1)
+        .sortWithinPartitions(F.xxhash64("text"), F.desc("toxic"))
+    )
+    trained = map_batches(sample, partial(_train, bounds), "toxic binary, ordinary binary")
+    return Dictionaries(*map(bytes, next(iter(trained.collect()), (_END, _END))))
+
+
+def _fitted(toxic: list[np.ndarray], ordinary: list[np.ndarray], size: int) -> Dictionaries:
+    """Dictionaries of at most ``size`` bytes, from the folded bytes of some texts of each class."""
+    if not (toxic and ordinary):
+        return Dictionaries(_END, _END)
+    codes, counts, shares = _common_shingles(toxic, ordinary)
+    # The log-likelihood ratio of a shingle's counts, against its being spread as all shingles are.
+    expected = counts.sum(axis=1, keepdims=True) * shares
+    evidence = (counts * np.log(np.maximum(counts, 1) / expected)).sum(axis=1)
+    rates, strongest = counts / shares, np.argsort(-evidence, kind="stable")
+
+    def telling(own: int) -> np.ndarray:
+        apart = strongest[(rates[:, own] >= MIN_ODDS * rates[:, 1 - own])[strongest]]
+        tested = np.count_nonzero(counts[:, own] >= _FEWEST_TEXTS)
+        return codes[apart[: _discoveries(evidence[apart], tested)]]
+
+    abusive, harmless = telling(0), codes[rates[:, 0] < MIN_ODDS * rates[:, 1]]
+    look_alikes = np.intersect1d(_enclosing(ordinary, abusive), harmless)
+    return Dictionaries(
+        _cover(toxic, abusive, size), _cover(ordinary, np.append(look_alikes, telling(1)), size)
     )
 
 
-def _toxic_stems(counts: DataFrame) -> DataFrame:
-    """The beginnings of words that are too concentrated in toxic documents to be so by chance."""
-    words, toxic, ordinary = counts.selectExpr(
-        "count(*)", "coalesce(sum(toxic), 0)", "coalesce(sum(ordinary), 0)"
-    ).first()
-    share = (toxic + 1) / (toxic + ordinary + 2)
-    log_likelihood_ratio = (
-        f"toxic * ln(toxic / (toxic + ordinary) / {share}D)"
-        f" + coalesce(ordinary * ln(ordinary / (toxic + ordinary) / {1 - share}D), 0)"
-    )
-    return summarize(
-        counts.selectExpr("*", _STEMS), ["stem"], toxic="sum(toxic)", ordinary="sum(ordinary)"
-    ).where(f"toxic >= {_MIN_ODDS} * ordinary AND {log_likelihood_ratio} >= {math.log1p(words)}D")
+def _train(bounds: Training, batches: Batches) -> Iterator[Columns]:
+    samples = {True: _Sample(bounds.sample_bytes), False: _Sample(bounds.sample_bytes)}
+    for batch in bounded(batches):
+        data, starts, lengths = Texts.of(batch["text"])
+        for toxic, start, length in zip(batch["toxic"].to_pylist(), starts, lengths):
+            samples[toxic].offer(data[start - 1 : start + length + SHINGLE_BYTES[-1]])
+    fitted = _fitted(samples[True].texts, samples[False].texts, bounds.dictionary_bytes)
+    yield {name: [content] for name, content in fitted._asdict().items()}
+
+
+class _Sample:
+    """Texts up to a total size, without near copies, whose harmless passages would seem telling."""
+
+    def __init__(self, room: int) -> None:
+        self.texts: list[np.ndarray] = []
+        self._room = room
+        self._first_holders: dict[int, int] = {}
+
+    def offer(self, text: np.ndarray) -> None:
+        if len(text) > self._room:
+            return
+        *_, codes = shingle_codes(text)
+        sketch = _distinct(codes)[:_SKETCH_SIZE].tolist()
+        holders = Counter(self._first_holders[c] for c in sketch if c in self._first_holders)
+        if 2 * max(holders.values(), default=0) <= len(sketch):
+            for code in sketch:
+                self._first_holders.setdefault(code, len(self.texts))
+            self.texts.append(text.copy())
+            self._room -= len(text)
+
+
+def _distinct(codes: np.ndarray) -> np.ndarray:
+    codes = np.sort(codes)
+    return codes[np.append(True, codes[1:] != codes[:-1])]
+
+
+def _common_shingles(*classes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The shingles of several texts, in how many of each class, and the classes' shares of all."""
+    uses = []
+    for texts in classes:
+        uses.append(np.concatenate([_distinct(c) for text in texts for c in shingle_codes(text)]))
+        uses[-1].sort()
+    common = []
+    for parts in zip(*(np.split(u, np.searchsorted(u, _RANGE_STARTS[1:])) for u in uses)):
+        codes, holders = np.unique(np.concatenate(parts), return_counts=True)
+        common.append(codes[holders >= _FEWEST_TEXTS])
+    codes, totals = np.concatenate(common), np.array(list(map(len, uses)))
+    counts = [np.searchsorted(u, codes, "right") - np.searchsorted(u, codes) for u in uses]
+    return codes, np.column_stack(counts), totals / totals.sum()
+
+
+def _discoveries(evidence: np.ndarray, tested: int) -> int:
+    """How many of some descending likelihood ratios pass Benjamini and Hochberg's procedure."""
+    allowed = FALSE_DISCOVERY_RATE * np.arange(1, len(evidence) + 1)
+    return np.flatnonzero(tested * np.exp(-evidence) <= allowed).max(initial=-1) + 1
+
+
+def _enclosing(texts: list[np.ndarray], wanted: np.ndarray) -> np.ndarray:
+    """The long shingles of some texts that begin or end with a ``wanted`` short one."""
+    found = []
+    for short, long in map(shingle_codes, _in_parts(texts)):
+        is_wanted = _ranks(short, wanted) >= 0
+        found.append(long[is_wanted[: len(long)] | is_wanted[-len(long) :]])
+    return np.concatenate(found)
+
+
+def _cover(texts: list[np.ndarray], wanted: np.ndarray, size: int) -> bytes:
+    """Passages of the texts that hold the ``wanted`` shingles, the first of these first.
+
+    A passage is an unbroken run of wanted shingles. The most common ones are preferred.
+    """
+    passages: Counter[tuple[int, ...]] = Counter()
+    for part in _in_parts(texts):
+        for codes in shingle_codes(part):
+            ranks = _ranks(codes, wanted)
+            edges = np.flatnonzero(np.diff(ranks >= 0, prepend=False, append=False))
+            passages.update(tuple(ranks[a:b].tolist()) for a, b in edges.reshape(-1, 2))
+    chosen, covered, room = [], set(), (size - len(_END)) // CODE_BYTES
+    for passage in sorted(passages, key=lambda ranks: (min(ranks), -passages[ranks], ranks)):
+        if len(chosen) + len(passage) <= room and not covered.issuperset(passage):
+            chosen += passage
+            covered.update(passage)
+    return wanted[chosen].tobytes() + _END
+
+
+def _in_parts(texts: list[np.ndarray]) -> Iterator[np.ndarray]:
+    return (np.concatenate(texts[some]) for some in slices(list(map(len, texts)), BATCH_BYTES))
+
+
+def _ranks(codes: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    return pc.index_in(pa.array(codes), pa.array(wanted)).fill_null(-1).to_numpy()

@@ -1,155 +1,132 @@
 """Scoring toxicity by compression distance.
 
-Every window of a text is compressed with a toxic and with an ordinary dictionary. Labelled
-documents calibrate how strongly each pair of lengths speaks for toxicity, and where the threshold
-on a document's strongest windows lies. Texts are compressed once and never shuffled to be scored.
+Every window of a text is compressed with a toxic and with an ordinary dictionary, and its gain is
+the number of bytes by which the toxic one does better. All labelled documents calibrate where the
+threshold on the gains lies for a text of each length. Texts are compressed once, and not shuffled.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
 from functools import partial
-from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import DataFrame
 
-from lendfunnel.llm.dictionaries import (
-    LENGTHS,
-    SAMPLE_ROWS,
-    Dictionaries,
-    train_dictionaries,
-    window_cells,
-)
+from lendfunnel.llm.dictionaries import Dictionaries, Training, train_dictionaries
 from lendfunnel.llm.tables import DOCUMENT_TYPE, keyed_texts, without_documents
-from lendfunnel.llm.tasks import Batches, Columns, bounded, list_array, map_batches
-from lendfunnel.llm.words import Words
+from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches
+from lendfunnel.llm.windows import Texts, compressors_with, spelled
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
-STRONGEST_WINDOWS = 3
-
+TRAINING = Training()
+# One matched shingle saves at least this many bytes. Smaller differences are rounding.
+MIN_GAIN = 3
 # Features are rounded to this step, so that any number of documents makes a small histogram.
-_STEP = 0.25
-_PRIOR_WINDOWS = 10
-_RIDGE = 0.1
-# Splitting into words takes some thirty times the memory of the text.
-_TEXT_BYTES_AT_ONCE = 3 << 19
-
-
-class Calibration(NamedTuple):
-    """Each cell's log-likelihood ratio, and the logistic weights of a document's features."""
+STEP = 0.25
 
-    evidence: np.ndarray
-    weights: np.ndarray
+_COUNTS = ("windows", "peaks", "gain")
+_FEATURES = f"array(1, {', '.join(f'round(ln(1 + {n}) / {STEP}D) * {STEP}D' for n in _COUNTS)})"
+# The constant is hardly penalised, or the length would stand in for it and excuse long texts.
+_RIDGE = np.array([0.001, *[0.1] * len(_COUNTS)])
 
 
 def score_toxicity(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
+    documents: DataFrame, labels: DataFrame, training: Training = TRAINING
 ) -> DataFrame:
     """Each row's ``doc_id``, its ``score`` from 0 to 1, and ``predicted``: 1 from a score of 0.5.
 
     ``labels`` marks some ids as ``toxic`` (1) or not (0). Null labels are ignored, and an id with
-    several is toxic if one says so. The dictionaries see at most ``sample_rows`` documents of each
-    class, the calibration all. A score depends on the text alone; a null text, or one without
-    words, scores 0. Every row is scored, repeated or not, and without labels none is toxic.
+    several is toxic if one says so. The dictionaries see a sample within the bounds of
+    ``training``, the calibration all. A score depends on the whole text and nothing else; a null
+    or blank text scores 0. Every row is scored, repeated or not, and without labels none is toxic.
+    An empty table gives no rows, and columns other than those named here are never read.
     """
-    return _scores(documents, labels, sample_rows).selectExpr(
+    return _scores(documents, labels, training).selectExpr(
         "document.doc_id", "score", "int(score >= 0.5) AS predicted"
     )
 
 
-def drop_toxic(
-    documents: DataFrame, labels: DataFrame, sample_rows: int = SAMPLE_ROWS
-) -> DataFrame:
+def drop_toxic(documents: DataFrame, labels: DataFrame, training: Training = TRAINING) -> DataFrame:
     """The rows, with all their columns, that ``score_toxicity`` does not predict to be toxic."""
-    scores = _scores(documents, labels, sample_rows)
-    return without_documents(documents, scores.where("score >= 0.5"))
+    return without_documents(documents, _scores(documents, labels, training).where("score >= 0.5"))
 
 
 def compression_profiles(documents: DataFrame, dictionaries: Dictionaries) -> DataFrame:
-    """Each ``document``'s number of distinct ``windows``, and their ``cells``.
+    """Each ``document``'s numbers of ``windows`` and of ``peaks``, and the ``gain`` of those.
 
-    A cell is listed no more often than a score can use it.
+    A peak is a window that gains more than the one before it and no less than the one after, so a
+    passage that two windows share counts once.
     """
     return map_batches(
         keyed_texts(documents),
         partial(_profiles, dictionaries),
-        f"document {DOCUMENT_TYPE}, windows long, cells array<short>",
+        f"document {DOCUMENT_TYPE}, windows int, peaks int, gain long",
     )
 
 
-def calibrate(profiles: DataFrame, labels: DataFrame) -> Calibration:
-    """Fit both steps on all profiles that have a boolean ``toxic`` label."""
-    labelled = profiles.selectExpr("document.doc_id", "windows", "cells").join(labels, "doc_id")
-    classes = {"toxic": "count_if(toxic)", "ordinary": "count_if(NOT toxic)"}
-    by_cell = summarize(labelled.selectExpr("toxic", "explode(cells) AS cell"), ["cell"], **classes)
-    counts = np.zeros((LENGTHS**2, 2))
-    for cell, *found in by_cell.collect():
-        counts[cell] = found
-    shares = (counts.sum(axis=0) + 1) / (counts.sum() + 2)
-    evidence = np.log(counts / shares + _PRIOR_WINDOWS) @ [1, -1]
-    histogram = summarize(labelled, [f"{_features(evidence)} AS features"], **classes)
-    return Calibration(evidence, _logistic_weights(sorted(histogram.collect())))
+def calibrate(profiles: DataFrame, labels: DataFrame) -> np.ndarray:
+    """The logistic weights of the features, from all profiles with a boolean ``toxic`` label."""
+    histogram = summarize(
+        profiles.select("document.doc_id", *_COUNTS).join(labels, "doc_id"),
+        [f"{_FEATURES} AS features"],
+        toxic="count_if(toxic)",
+        ordinary="count_if(NOT toxic)",
+    )
+    return _logistic_weights(sorted(histogram.collect()))
 
 
-def score_profiles(profiles: DataFrame, calibration: Calibration) -> DataFrame:
+def score_profiles(profiles: DataFrame, weights: np.ndarray) -> DataFrame:
     """Each ``document`` with its ``score``."""
-    logit = " + ".join(f"{weight}D * features[{n}]" for n, weight in enumerate(calibration.weights))
-    return profiles.selectExpr("*", f"{_features(calibration.evidence)} AS features").selectExpr(
+    logit = " + ".join(f"{weight}D * features[{n}]" for n, weight in enumerate(weights))
+    return profiles.selectExpr("*", f"{_FEATURES} AS features").selectExpr(
         "document", f"IF(windows = 0, 0D, 1 / (1 + exp(-({logit})))) AS score"
     )
 
 
-def _scores(documents: DataFrame, labels: DataFrame, sample_rows: int) -> DataFrame:
+def _scores(documents: DataFrame, labels: DataFrame, training: Training) -> DataFrame:
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL")
     verdicts = summarize(known, ["bigint(doc_id) AS doc_id"], toxic="bool_or(boolean(toxic))")
-    dictionaries = train_dictionaries(documents, verdicts, sample_rows)
+    dictionaries = train_dictionaries(documents, verdicts, training)
     profiles = checkpointed(compression_profiles(documents, dictionaries))
     return score_profiles(profiles, calibrate(profiles, verdicts))
 
 
 def _profiles(dictionaries: Dictionaries, batches: Batches) -> Iterator[Columns]:
-    for batch in bounded(batches, size=_TEXT_BYTES_AT_ONCE):
-        words = Words.of(batch["text"])
-        coded = words.spellings.dictionary_encode()
-        cells = window_cells(dictionaries)(coded.dictionary).to_numpy()
-        uses = _at_most(1, words.texts << 32 | coded.indices.to_numpy())
-        texts = uses >> 32
-        listed = _at_most(STRONGEST_WINDOWS, texts << 32 | cells[uses & 0xFFFFFFFF])
-        bounds = np.searchsorted(listed >> 32, np.arange(len(batch) + 1))
+    toxic, ordinary = (compressor.compress for compressor in compressors_with(dictionaries))
+
+    def gains_of(windows: np.ndarray) -> np.ndarray:
+        return np.array([len(ordinary(w)) - len(toxic(w)) for w in spelled(windows)], np.int32)
+
+    for batch in bounded(batches):
+        parts = [(owners, gains_of(rows)) for owners, rows in Texts.of(batch["text"]).windows()]
+        owners, gains = map(np.concatenate, zip(*parts))
+        peaks = _peaks(owners, gains, len(batch))
         yield {
             "document": batch["document"],
-            "windows": np.bincount(texts, minlength=len(batch)),
-            "cells": list_array(listed.astype(np.int16), bounds),
+            "windows": np.bincount(owners, minlength=len(batch)),
+            "peaks": np.bincount(owners[peaks], minlength=len(batch)),
+            "gain": np.bincount(owners[peaks], gains[peaks], len(batch)).astype(np.int64),
         }
 
 
-def _at_most(times: int, values: np.ndarray) -> np.ndarray:
-    """The values in order, each at most so many times."""
-    values = np.sort(values)
-    kept = np.ones(len(values), bool)
-    kept[times:] = values[times:] != values[:-times]
-    return values[kept]
-
-
-def _features(evidence: np.ndarray) -> str:
-    """A constant, the logarithm of the number of windows, and the evidence of the strongest."""
-    table = f"from_json('{np.round(evidence / _STEP).astype(int).tolist()}', 'ARRAY<INT>')"
-    steps = f"concat(transform(cells, c -> {table}[c]), array_repeat(0, {STRONGEST_WINDOWS}))"
-    strongest = f"slice(sort_array({steps}, false), 1, {STRONGEST_WINDOWS})"
-    size = f"int(round(ln(1 + windows) / {_STEP}))"
-    return f"transform(concat(array({round(1 / _STEP)}, {size}), {strongest}), n -> n * {_STEP}D)"
+def _peaks(owners: np.ndarray, gains: np.ndarray, texts: int) -> np.ndarray:
+    """Which windows are peaks, given all of them in order with the texts that own them."""
+    places = np.arange(len(gains)) + owners + 1
+    apart = np.zeros(len(gains) + texts + 1, np.int32)  # The gains, with a zero between texts.
+    apart[places] = gains
+    return (gains >= MIN_GAIN) & (gains > apart[places - 1]) & (gains >= apart[places + 1])
 
 
 def _logistic_weights(histogram: list[tuple[list[float], int, int]]) -> np.ndarray:
     """Ridge logistic regression by Newton's method. One blank ordinary document is assumed."""
-    blank = ([1, 0, *[0] * STRONGEST_WINDOWS], 0, 1)
+    blank = ([1, *[0] * len(_COUNTS)], 0, 1)
     features, toxic, ordinary = map(np.array, zip(blank, *histogram))
     weights = np.zeros(features.shape[1])
     for _ in range(50):
         chance = (1 + np.tanh(features @ weights / 2)) / 2
         gradient = features.T @ (chance * (toxic + ordinary) - toxic) + _RIDGE * weights
         curvature = features.T * (chance * (1 - chance) * (toxic + ordinary)) @ features
-        weights -= np.linalg.solve(curvature + _RIDGE * np.eye(len(weights)), gradient)
+        weights -= np.linalg.solve(curvature + np.diag(_RIDGE), gradient)
     return weights

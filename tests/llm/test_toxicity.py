@@ -1,17 +1,61 @@
-"""Toxicity scores by held-out accuracy. The insults here are made-up words."""
+"""Toxicity by held-out accuracy and by plain zstandard calls. The insults here are made up."""
 
+import math
 import random
+import re
+import struct
 import zlib
 
+import pyarrow as pa
 import pytest
 
 from lendfunnel.llm import queries
+from lendfunnel.llm.dictionaries import Training, train_dictionaries
 from lendfunnel.llm.tables import read_table
-from lendfunnel.llm.toxicity import drop_toxic, score_toxicity
+from lendfunnel.llm.toxicity import calibrate, compression_profiles, drop_toxic, score_toxicity
+from lendfunnel.llm.windows import Texts, compressors_with
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, insulting, prose, table
 
 LABELS = "doc_id long, toxic int"
+EVERYDAY = """you should go away and never come back here we they will can like people home now
+    very good day see the a to it is was all your kind not wanted""".split()
+
+
+def chatter(seed, words, phrase=""):
+    """Everyday words in random order, with a phrase somewhere among them."""
+    chance = random.Random(seed)
+    text = chance.choices(EVERYDAY, k=words)
+    text.insert(chance.randrange(words), phrase)
+    return " ".join(filter(None, text))
+
+
+def plain_profile(text, dictionaries):
+    """A text's numbers of windows and peaks and their gain, from one window at a time."""
+
+    def mixed(value):
+        value = value * 0x9E3779B97F4A7C15 % 2**64
+        return value ^ value >> 32
+
+    def gain(window):
+        short = [mixed(int.from_bytes(window[n : n + 6], "little")) for n in range(43)]
+        long = [mixed(a * 0x9E3779B97F4A7C15 + b) for a, b in zip(short, short[6:])]
+        data = bytes(32) + struct.pack("<80Q", *short, *long)
+        return len(ordinary.compress(data)) - len(toxic.compress(data))
+
+    toxic, ordinary = compressors_with(dictionaries)
+    folded = re.sub(rb"[^a-z0-9\x80-\xff]", b" ", f" {text} ".lower().encode())
+    windows = [folded[n : n + 48].ljust(48) for n in range(0, max(len(folded) - 12, 1), 36)]
+    gains = [0, *(gain(window) for window in windows if window.strip()), 0]
+    peaks = [b for a, b, c in zip(gains, gains[1:], gains[2:]) if a < b >= max(c, 3)]
+    return len(gains) - 2, len(peaks), sum(peaks)
+
+
+def predictions(spark, texts):
+    """For the texts from 300 on, after learning that every fifth before them is toxic."""
+    labels = table(spark, LABELS, [(n, int(n % 5 == 0)) for n in range(300)])
+    scores = score_toxicity(documents(spark, texts), labels).where("doc_id >= 300")
+    return [predicted for _, predicted in rows(scores, "doc_id", "predicted")]
 
 
 @pytest.fixture(scope="module")
@@ -24,10 +68,68 @@ def labelled():
 
 def test_unlabelled_documents_are_classified_from_a_sample(spark, labelled):
     texts, labels = labelled
-    scores = score_toxicity(documents(spark, texts), table(spark, LABELS, labels), sample_rows=55)
+    bounds = Training(sample_rows=55)
+    scores = score_toxicity(documents(spark, texts), table(spark, LABELS, labels), bounds)
     assert rows(scores, "doc_id", "predicted") == [(n, int(n % 5 == 0)) for n in range(400)]
 
 
+def test_a_phrase_of_ordinary_words_is_caught(spark):
+    texts = [chatter(n, 120, "your kind is not wanted here" * (n % 5 == 0)) for n in range(500)]
+    assert predictions(spark, texts) == [1, 0, 0, 0, 0] * 40
+
+
+@pytest.mark.parametrize("first_unspaced", [0, 300])
+def test_insults_in_unspaced_text_are_caught(spark, labelled, first_unspaced):
+    texts = list(labelled[0])
+    texts[first_unspaced:] = [re.sub("[ !]", "", text) for text in texts[first_unspaced:]]
+    assert predictions(spark, texts) == [1, 0, 0, 0, 0] * 20
+
+
+def test_a_two_character_insult_in_a_script_without_spaces_is_caught(spark):
+    chance, texts = random.Random(1), []
+    for n in range(400):
+        characters = [chr(0x4E00 + chance.randrange(99)) for _ in range(300)]
+        characters.insert(chance.randrange(300), "\u4e07\u4e09" * (n % 5 == 0))
+        texts.append("".join(characters))
+    found = predictions(spark, texts)
+    assert found == [int("\u4e07\u4e09" in text) for text in texts[300:]]
+
+
+def test_windows_hold_every_twelve_bytes_of_a_text():
+    texts = ["".join(random.Random(n).choices("abcdefghijk", k=n)) for n in range(1, 200)]
+    windows = [[] for _ in texts]
+    for owners, found in Texts.of(pa.array(texts)).windows():
+        for owner, window in zip(owners, found):
+            windows[owner].append(window.tobytes().decode())
+    for text, own in zip(texts, windows):
+        assert all(f" {text} "[n : n + 12] in "|".join(own) for n in range(len(text)))
+
+
+def test_scores_equal_those_from_plain_compression(spark, labelled):
+    texts, labels = labelled
+    corpus = documents(spark, texts)
+    verdicts = table(spark, "doc_id long, toxic boolean", [(n, bool(t)) for n, t in labels], False)
+    dictionaries = train_dictionaries(corpus, verdicts, Training())
+    weights = calibrate(compression_profiles(corpus, dictionaries), verdicts)
+    profiles = (plain_profile(text, dictionaries) for text in texts)
+    features = ([1, *(round(4 * math.log1p(n)) / 4 for n in profile)] for profile in profiles)
+    expected = [1 / (1 + math.exp(-weights @ row)) for row in features]
+    scores = rows(score_toxicity(corpus, table(spark, LABELS, labels)), "doc_id", "score")
+    assert [score for _, score in scores] == pytest.approx(expected)
+
+
+def test_the_ordinary_dictionary_offsets_a_look_alike_and_both_keep_their_size(spark):
+    harmless = "the wazzorkshire times"
+    texts = [chatter(n, 50, harmless if n < 6 else "wazzork" * (n % 2)) for n in range(200)]
+    verdicts = spark.range(200).selectExpr("id AS doc_id", "id > 5 AND id % 2 = 1 AS toxic")
+    trained = train_dictionaries(documents(spark, texts), verdicts, Training())
+    assert plain_profile(harmless, trained._replace(ordinary=trained.ordinary[-16:]))[1] == 1
+    assert plain_profile(harmless, trained)[1] == 0
+    small = train_dictionaries(documents(spark, texts), verdicts, Training(dictionary_bytes=99))
+    assert max(map(len, small)) <= 99 < len(trained.toxic)
+    assert plain_profile("a wazzork", small)[1] == 1
+
+
 def test_odd_rows(spark, labelled):
     texts, labels = labelled
     long = prose(1, 100_000)
