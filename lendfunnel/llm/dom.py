@@ -1,4 +1,4 @@
-"""Reading a page, however malformed, into its style nodes and its blocks of text."""
+"""Reading a page, however malformed, into its style nodes and its runs of text."""
 
 from __future__ import annotations
 
@@ -7,9 +7,12 @@ from collections import Counter
 from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 import xxhash
 
+from lendfunnel.llm.hints import LANDMARK_TAGS, UNSEEN_TAGS, Hint, hint_of
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, elements whose content is never shown as text, tags, and declarations. Each may also be
 # ended by the end of the page, so no match is ever tried twice.
@@ -28,14 +31,11 @@ _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
 # Kinds of HTML element.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside center div footer form header main nav section td".split())
-_FURNITURE = frozenset(
-    "aside button dialog footer form header menu nav select svg template".split()
-)
 _LISTS_AND_TABLES = frozenset("caption dd dl dt li ol table tbody tfoot th thead tr ul".split())
 _OTHER_BLOCKS = frozenset("address blockquote details figcaption figure p pre summary".split())
-_BLOCKS = HEADINGS | CONTAINERS | _FURNITURE | _LISTS_AND_TABLES | _OTHER_BLOCKS
+_BLOCKS = HEADINGS | CONTAINERS | LANDMARK_TAGS | UNSEEN_TAGS | _LISTS_AND_TABLES | _OTHER_BLOCKS
 _WITHIN_PARAGRAPHS = frozenset("button select svg template".split())
-# Inline elements that may announce themselves as furniture, and those whose text is a fallback.
+# Inline elements that may be furniture, and those whose text is a fallback.
 _INLINE_BOXES = frozenset("a ins small span".split())
 _MEDIA = frozenset("audio canvas object video".split())
 # The open elements that a start tag ends, beside paragraphs and headings.
@@ -48,41 +48,55 @@ _ENDS = {
     "tr": {"td", "th", "tr"},
     "tbody": {"td", "th", "tr", "thead", "tbody"},
 }
-# Words by which classes, ids and roles announce that an element is not the article.
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice pagination popup promo related share sidebar social sponsor
-    sponsored subscribe""".split()
-)
+
+
+class Style(NamedTuple):
+    """What tells an element from its siblings."""
+
+    kind: str  # its tag and first name; further classes often name the page's topic or author
+    names: str  # all its classes, its id and its role, without serial numbers
+    numbered: bool
+    hint: Hint
 
 
 @dataclass(slots=True, eq=False)
 class Node:
-    """The block elements of a page that have the same style under the same ancestors."""
+    """The elements of a page that have the same style under the same ancestors.
+
+    All block elements are nodes. Inline ones are only if their markup gives a hint.
+    """
 
     key: int  # the same on all pages of a host
     parent: Node | None
     tag: str
-    named: bool = False  # by a class or an id
-    announced: bool = False  # as furniture, by its tag or attributes
+    style: Style
+    first_run: int = 0  # how many runs of text come before its first element
+    last_run: int = -1  # the last run that it holds itself, or with which one of its elements began
     children: dict[str, Node] = field(default_factory=dict)
     elements: int = 0
     chars: int = 0
     link_chars: int = 0
 
+    @property
+    def is_inline(self) -> bool:
+        return self.parent is not None and self.tag not in _BLOCKS
+
 
 class Page:
-    """A page's ``nodes``, parents before children, and its ``blocks`` of text in page order."""
+    """A page's ``nodes``, parents before children, and the ``runs`` of text that each holds.
+
+    Runs are in page order, and keep their white space. A blank run without a node ends each block.
+    """
 
     def __init__(self, html: str, host: str = "") -> None:
-        self.nodes = [Node(_key(host, 0), None, "body")]
-        self.blocks: list[tuple[Node, str]] = []
+        self.nodes = [Node(_key(host, 0), None, "body", _style_of("body", ""))]
+        self.runs: list[tuple[Node | None, str]] = []
         self._open: list[tuple[Node, dict[str, int]]] = [(self.nodes[0], {})]
         self._open_tags: Counter[str] = Counter()
+        self._kinds: Counter[int] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
-        self._muted: list[str] = []  # Inline furniture, then the like elements open inside it.
+        self._inline: list[Node] = []  # An inline node, again for each like element inside it.
         position = 0
         for match in _MARKUP.finditer(html):
             self._add_text(html[position : match.start()])
@@ -95,19 +109,34 @@ class Page:
         self._add_text(html[position:])
         self._end_block()
 
+    def text_of(self, nodes: set[Node]) -> str:
+        """What some nodes say, with one space for all white space and between blocks."""
+        return _trimmed("".join(text for node, text in self.runs if node is None or node in nodes))
+
+    def wordings(self) -> list[tuple[Node, str]]:
+        """Each run that is not blank, trimmed."""
+        return [(node, _trimmed(text)) for node, text in self.runs if not text.isspace()]
+
     def _add_text(self, text: str) -> None:
-        if text and not self._muted:
+        if text:
             self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
-            if self._in_link:
+            if self._in_link and not self._inline:
                 self._open[-1][0].link_chars += len(self._pieces[-1].strip())
 
-    def _end_block(self) -> None:
-        if self._pieces and (text := " ".join("".join(self._pieces).split())):
-            node = self._open[-1][0]
-            node.chars += len(text)
-            self.blocks.append((node, text))
+    def _end_run(self) -> None:
+        if text := "".join(self._pieces):
+            node = self._inline[0] if self._inline else self._open[-1][0]
+            if chars := len(_trimmed(text)):
+                node.chars += chars
+                node.last_run = len(self.runs)
+            self.runs.append((node, text))
         self._pieces.clear()
-        self._muted.clear()
+
+    def _end_block(self) -> None:
+        self._end_run()
+        self._inline.clear()
+        if self.runs and self.runs[-1][0]:
+            self.runs.append((None, " "))
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in _BLOCKS:
@@ -122,36 +151,45 @@ class Page:
             or inner in _ENDS.get(tag, ())
         ):
             self._close()
-        parent, siblings = self._open[-1]
-        style, numbered, announced = _style_of(tag, attributes)
-        named = style != tag
-        if tag in CONTAINERS and (numbered or not named):  # Only their order tells these apart.
-            siblings[style] = siblings.get(style, 0) + 1
-            style = f"{style}:{siblings[style]}"
-        if style not in parent.children:
-            parent.children[style] = Node(_key(style, parent.key), parent, tag, named, announced)
-            self.nodes.append(parent.children[style])
-        parent.children[style].elements += 1
-        self._open.append((parent.children[style], {}))
+        self._open.append((self._node_of(tag, _style_of(tag, attributes)), {}))
         self._open_tags[tag] += 1
 
     def _start_inline(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a" and "href" in attributes.lower()
         if tag in ("br", "hr"):
             self._pieces.append(" ")
-        elif tag == self._muted[0] if self._muted else self._is_inline_furniture(tag, attributes):
-            self._muted.append(tag)
-
-    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
-        """In code listings nothing is, as their classes only colour the syntax."""
-        if self._open_tags["pre"] or attributes.endswith("/"):
-            return False
-        may_announce = tag in _INLINE_BOXES or "-" in tag
-        return tag in _MEDIA or (may_announce and _style_of(tag, attributes)[2])
+        elif self._inline:
+            self._inline += self._inline[:1] * (tag == self._inline[0].tag)
+        elif tag in _INLINE_BOXES or tag in _MEDIA or "-" in tag:
+            style = _style_of(tag, attributes)
+            # In code listings, classes only colour the syntax.
+            if style.hint and not self._open_tags["pre"] and not attributes.endswith("/"):
+                self._end_run()
+                self._inline.append(self._node_of(tag, style))
+
+    def _node_of(self, tag: str, style: Style) -> Node:
+        """The node of an element that starts now."""
+        parent, siblings = self._open[-1]
+        label = f"{style.kind} {style.names}"
+        # Containers without a name of their own are told apart by their order.
+        if tag in CONTAINERS and (style.numbered or not style.names):
+            siblings[label] = siblings.get(label, 0) + 1
+            label = f"{label}:{siblings[label]}"
+        if label not in parent.children:
+            kind = _key(style.kind, parent.key)
+            self._kinds[kind] += 1
+            key = _key(str(self._kinds[kind]), kind)
+            parent.children[label] = Node(key, parent, tag, style, len(self.runs))
+            self.nodes.append(parent.children[label])
+        node = parent.children[label]
+        node.elements += 1
+        node.last_run = len(self.runs)
+        return node
 
     def _end(self, tag: str) -> None:
-        if self._muted and tag == self._muted[0]:
-            self._muted.pop()
+        if self._inline and tag == self._inline[0].tag:
+            self._end_run()
+            self._inline.pop()
         if tag == "a":
             self._in_link = False
         elif tag in _BLOCKS:
@@ -167,18 +205,27 @@ class Page:
         return tag
 
 
+def _trimmed(text: str) -> str:
+    return " ".join(text.split())
+
+
 def _key(name: str, parent_key: int) -> int:
     return xxhash.xxh64_intdigest(name.encode(), parent_key) >> 1
 
 
 @lru_cache(maxsize=512)
-def _style_of(tag: str, attributes: str) -> tuple[str, bool, bool]:
-    """An element's tag and names, whether they had serial numbers, and whether it is furniture."""
+def _style_of(tag: str, attributes: str) -> Style:
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
     classes, in_classes = re.subn(r"[-_]\d+\b", "", values.get("class", ""))
-    identifier, in_id = re.subn(r"\d+", "", values.get("id", ""))
-    names = sorted({*classes.split(), *identifier.split(), *values.get("role", "").split()})
-    words = (word.lower() for word in re.findall(r"[A-Z]*[a-z\d]+|[A-Z]+", " ".join(names)))
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    announced = hidden or tag in _FURNITURE or not _FURNITURE_WORDS.isdisjoint(words)
-    return ".".join([tag, *names, *["hidden"] * hidden]), in_classes + in_id > 0, announced
+    # The id of a heading is a link target made from its words, and no part of its style.
+    identifier, in_id = re.subn(r"\d+", "", "" if tag in HEADINGS else values.get("id", ""))
+    role = values.get("role", "")
+    names = f"{classes} {identifier} {role}".split()
+    styled_away = "display:none" in values.get("style", "").replace(" ", "")
+    hidden = "hidden" in values or styled_away or tag in _MEDIA
+    return Style(
+        ".".join([tag, *names[:1], *["hidden"] * hidden]),
+        " ".join(sorted(names)),
+        in_classes + in_id > 0,
+        hint_of(tag, names, role, hidden),
+    )

@@ -1,25 +1,34 @@
-"""Removing a page's unimportant branches, given what its site's style tree says of each node."""
+"""Removing a page's unimportant branches, given what its site's style tree says of each node.
+
+Importance comes from entropy, and a branch's weight is its importance times its text. The article
+is found by following the heaviest branch down. Around it all else goes; within it, only boxes of
+low importance do. Markup is believed only where the tree has no evidence or cannot tell.
+"""
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
 from lendfunnel.llm.dom import CONTAINERS, HEADINGS, Node, Page
+from lendfunnel.llm.hints import Hint
 
 # How far a node with one layout takes its importance from its descendants.
 ATTENUATION = 0.9
 # Beside the main branch, a branch needs these shares of its importance and of its weight.
 MIN_IMPORTANCE = 0.5
 MIN_WEIGHT = 0.5
-# Comments and teasers vary as much as articles do, but come as a list of like boxes, which counts
+# Comments and teasers vary as much as articles do, but come as a list of like boxes, which weighs
 # only this much.
 LIST_WEIGHT = 0.2
 
 # Keeps weights comparable when all pages of a site are copies, so that nothing is important.
 _LEAST_IMPORTANCE = 0.02
+_NO_HEADING = "h7"
 _LIST_ITEMS = {"article", "div", "li"}
+_SECTIONS = {"article", "main", "section"}
 _WRAPPERS = (CONTAINERS | {"body"}) - {"article"}
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
 
@@ -36,117 +45,214 @@ class SiteNode(NamedTuple):
 
 @dataclass(slots=True)
 class _Branch:
-    """A node with all that lies below it."""
+    """A node with all that lies below it, but for furniture."""
 
     page_chars: int = 0
-    has_headline: bool = False
+    fresh_chars: int = 0  # of those, the ones in nodes whose text varies between pages
+    heading: str = _NO_HEADING  # the highest of such headings
+    has_title: bool = False
     has_main: bool = False
+    is_article: bool = False  # marked as one, with a heading and more, or wraps such an element
+    is_list: bool = False
     is_furniture: bool = False
     own_importance: float = 0.0  # of the text that lies directly in the node
-    listed_weight: float = 0.0
     chars: float = 0.0
     informative_chars: float = 0.0
+    boxed_weight: float = 0.0  # the part of its weight that lies in further containers
     weight: float = 0.0
     importance: float = 0.0
 
 
-def main_text(page: Page, site: Mapping[int, SiteNode]) -> str:
-    """The blocks of the branches that survive, joined by spaces."""
-    branches = _weigh_branches(page, site)
-    kept = {page.nodes[0]}
-    for node in page.nodes:
-        if node in kept and (children := _important_children(node, branches)):
-            kept.update(children)
-            if _only_wraps(node, children, branches):
-                kept.remove(node)
-    return " ".join(text for node, text in page.blocks if node in kept)
+def main_text(page: Page, site: Mapping[int, SiteNode], use_names: bool = True) -> str:
+    """The text of the branches that survive. Classes and ids are hints only with ``use_names``."""
+    return page.text_of(_Pruning(page, site, use_names).survivors())
 
 
-def _weigh_branches(page: Page, site: Mapping[int, SiteNode]) -> dict[Node, _Branch]:
-    """Composite importance from the leaves up. Weight is importance times characters.
+class _Pruning:
+    """A page's branches, weighed from the leaves up by the site's composite importance."""
 
-    A node that the site's other pages lack is fully important, as there is no entropy to hold
-    against it. Link text has no importance, and neither has what announces itself as furniture.
-    """
-    branches = {node: _Branch() for node in page.nodes}
-    page_chars = sum(node.chars for node in page.nodes)
-    for node in reversed(page.nodes):
-        branch = branches[node]
-        shared = site.get(node.key) or SiteNode(1.0, 0.0, 0, node.chars, node.elements)
+    def __init__(self, page: Page, site: Mapping[int, SiteNode], use_names: bool) -> None:
+        self._nodes, self._site, self._use_names = page.nodes, site, use_names
+        # A node that the site's other pages lack has no entropy to hold against it.
+        self._shared = {
+            node: site.get(node.key) or SiteNode(1.0, 0.0, 0, node.chars, node.elements)
+            for node in page.nodes
+        }
+        fresh = [n for n in page.nodes if n.chars and self._shared[n].content >= MIN_IMPORTANCE]
+        self._fresh, self._fresh_chars = set(fresh), sum(node.chars for node in fresh)
+        headings = (node for node in fresh if node.tag in HEADINGS)
+        self._title = min(headings, key=lambda node: node.tag, default=None)
+        self._branches: dict[Node, _Branch] = {}
+        for node in reversed(page.nodes):
+            self._branches[node] = self._weighed(node)
+
+    def survivors(self) -> set[Node]:
+        """The nodes whose own text belongs to the article."""
+        kept, within = {self._nodes[0]}, set()
+        for node in filter(kept.__contains__, self._nodes):
+            children = self._children(node)
+            blocks = [child for child in children if not child.is_inline]
+            # Within the article, lists, tables and the like are kept or removed as a whole.
+            if len(blocks) > 1 and not (node in within and node.tag not in CONTAINERS):
+                main = max(blocks, key=self._precedence)
+                if node in within or self._is_article_root(node, blocks, main):
+                    within.add(node)
+                blocks = (self._within if node in within else self._around)(blocks, main)
+            if node in within or node.tag == "article":
+                within.update(blocks)
+            kept.update(blocks)
+            if self._only_wraps(node, blocks):
+                kept.remove(node)
+            else:
+                kept.update(child for child in children if child.is_inline)
+        return kept
+
+    def _children(self, node: Node) -> list[Node]:
+        branches = ((child, self._branches[child]) for child in node.children.values())
+        return [child for child, below in branches if below.page_chars and not below.is_furniture]
+
+    def _weighed(self, node: Node) -> _Branch:
+        """Link text has no importance, however much it varies."""
+        shared, is_fresh, children = self._shared[node], node in self._fresh, self._children(node)
         unlinked = shared.chars * max(1 - node.link_chars / max(node.chars, 1), 0)
-        branch.page_chars += node.chars
-        branch.has_headline |= node.tag == "h1"
-        branch.has_main |= node.tag == "main"
-        branch.is_furniture = node.announced and not _holds_article(node, branch, page_chars)
-        branch.chars += shared.chars
-        branch.informative_chars += unlinked * shared.content
         own_weight = unlinked * max(shared.content, _LEAST_IMPORTANCE)
-        branch.own_importance = own_weight / (shared.chars or 1)
-        branch.weight += own_weight
+        branch = _Branch(
+            page_chars=node.chars,
+            fresh_chars=node.chars * is_fresh,
+            heading=node.tag if is_fresh and node.tag in HEADINGS else _NO_HEADING,
+            has_title=node is self._title,
+            has_main=node.tag == "main",
+            own_importance=own_weight / (shared.chars or 1),
+            chars=shared.chars,
+            informative_chars=unlinked * shared.content,
+            weight=own_weight,
+        )
+        for child in children:
+            below = self._branches[child]
+            branch.page_chars += below.page_chars
+            branch.fresh_chars += below.fresh_chars
+            branch.heading = min(branch.heading, below.heading)
+            branch.has_title |= below.has_title
+            branch.has_main |= below.has_main
+            branch.is_article |= below.is_article
+            branch.chars += below.chars
+            branch.informative_chars += below.chars * below.importance
+            branch.boxed_weight += below.weight * (child.tag in CONTAINERS)
+            branch.weight += below.weight
+        branch.is_article |= node.tag == "article" and branch.has_title and len(children) > 1
         inherited = ATTENUATION**shared.layouts if node.children else 1.0
         content = branch.informative_chars / max(branch.chars, 1)
         branch.importance = (1 - inherited) * shared.presentation + inherited * content
-        if 2 * branch.listed_weight > branch.weight and not branch.has_headline:
-            branch.importance *= LIST_WEIGHT
+        listed = sum(self._branches[item].weight for item in self._list_items(children))
+        if 2 * listed > branch.weight and not branch.has_title:
+            branch.is_list = True
             branch.weight *= LIST_WEIGHT
-        if node.parent and not branch.is_furniture:
-            above = branches[node.parent]
-            if node.children and shared.elements > 1.5 and node.tag in _LIST_ITEMS:
-                above.listed_weight += branch.weight
-            above.page_chars += branch.page_chars
-            above.has_headline |= branch.has_headline
-            above.has_main |= branch.has_main
-            above.chars += branch.chars
-            above.informative_chars += branch.chars * branch.importance
-            above.weight += branch.weight
-    return branches
-
-
-def _holds_article(node: Node, branch: _Branch, page_chars: int) -> bool:
-    """Whether a name misleads: a form around the whole page, say, or an article's own header."""
-    heads_article = node.tag == "header" and node.parent.tag in ("article", "main")
-    wraps_article = node.tag == "article" or 2 * branch.page_chars > page_chars
-    return branch.has_main or (branch.has_headline and (heads_article or wraps_article))
-
-
-def _important_children(node: Node, branches: dict[Node, _Branch]) -> list[Node]:
-    """The heaviest child, and those of its siblings that belong with it.
-
-    Within the article, only boxes of low importance go. Around it, light ones go too.
-    """
-    children = [c for c in node.children.values() if not branches[c].is_furniture]
-    children = [child for child in children if branches[child].page_chars]
-    if len(children) < 2:
-        return children
-    main = max(children, key=lambda child: (branches[child].has_main, branches[child].weight))
-    least = MIN_IMPORTANCE * branches[main].importance
-    informative = {child for child in children if branches[child].importance >= least}
-    headed = {child for child in informative if branches[child].has_headline}
-
-    is_running_text = not (main.tag in CONTAINERS and main.children)
-    joins_head_and_body = node.parent and headed and main not in headed
-    if node.tag == "article" or is_running_text or joins_head_and_body:
-        return [child for child in children if child in informative or not _is_box(child)]
-
-    def belongs(child: Node) -> bool:
-        is_heavy = branches[child].weight >= MIN_WEIGHT * branches[main].weight
-        continues_main = child.tag == main.tag == "section" and not child.named
-        return is_heavy or continues_main or child in headed or child.tag in _PROSE
-
-    return list(filter(belongs, informative))
-
-
-def _only_wraps(node: Node, children: list[Node], branches: dict[Node, _Branch]) -> bool:
-    """Whether the loose text around some kept children is template, such as a bare row of links.
-
-    Beside nothing but headings, it is what they head.
-    """
-    bodies = [branches[child].importance for child in children if child.tag not in HEADINGS]
-    if node.tag not in _WRAPPERS or not bodies:
-        return False
-    return branches[node].own_importance < MIN_IMPORTANCE * max(_LEAST_IMPORTANCE, *bodies)
-
-
-def _is_box(node: Node) -> bool:
-    """Whether a node may be a part of the layout, rather than a paragraph, list or table."""
-    return node.named or node.tag in CONTAINERS or node.tag == "tr"
+        branch.is_furniture = self._believes_hint(node, branch)
+        return branch
+
+    def _list_items(self, siblings: list[Node]) -> list[Node]:
+        """The boxes of a kind that the site's pages have several of."""
+        boxes, elements = [n for n in siblings if n.children and n.tag in _LIST_ITEMS], Counter()
+        for box in boxes:
+            elements[box.style] += self._shared[box].elements
+        return [box for box in boxes if elements[box.style] > 1.5 and box.style.kind != "div"]
+
+    def _believes_hint(self, node: Node, branch: _Branch) -> bool:
+        hint, has_evidence = node.style.hint, node.key in self._site
+        if hint in (Hint.NONE, Hint.UNSEEN):
+            return hint is Hint.UNSEEN
+        if branch.has_main or (hint < Hint.LANDMARK and not self._use_names):
+            return False
+        varies = has_evidence and branch.importance >= MIN_IMPORTANCE
+        if varies and (hint is Hint.FIXED or node.is_inline):
+            return False
+        if node.tag == "header" and branch.heading != _NO_HEADING:
+            return not (has_evidence or node.parent.tag in _SECTIONS)
+        if has_evidence and 0 < branch.fresh_chars == self._fresh_chars and node.children:
+            return hint is Hint.LANDMARK and node.tag != "form"
+        wraps_most = node.tag == "article" or 2 * branch.fresh_chars > self._fresh_chars
+        return not (branch.has_title and wraps_most)
+
+    def _precedence(self, node: Node) -> tuple[bool, bool, float]:
+        branch = self._branches[node]
+        return branch.has_main, branch.is_article, branch.weight
+
+    def _is_informative(self, node: Node, main: Node) -> bool:
+        branch = self._branches[node]
+        is_heading = branch.has_title and branch.fresh_chars * 2 > branch.page_chars
+        return is_heading or branch.importance >= MIN_IMPORTANCE * self._branches[main].importance
+
+    def _heads(self, siblings: list[Node], main: Node) -> list[Node]:
+        """The siblings before the main branch that hold a higher heading than it does."""
+        lowest = min(self._branches[main].heading, "h3")
+        before = siblings[: siblings.index(main)]
+        headed = [node for node in before if self._branches[node].heading < lowest]
+        return [node for node in headed if self._is_informative(node, main)]
+
+    def _is_article_root(self, node: Node, children: list[Node], main: Node) -> bool:
+        """Whether running text lies right here, or a heading and its body meet here."""
+        if node.tag == "article" or not (main.children and _is_layout(main)):
+            return True
+        return bool(node.parent and main.tag != "article" and self._heads(children, main))
+
+    def _around(self, siblings: list[Node], main: Node) -> list[Node]:
+        """The main branch, its heading, and what continues it in the same manner."""
+
+        def is_running_text(node: Node) -> bool:
+            return 2 * self._branches[node].boxed_weight < self._branches[node].weight
+
+        def continues(node: Node) -> bool:
+            if node.tag in _PROSE or (node.tag == main.tag == "section" and is_running_text(node)):
+                return True
+            is_heavy = self._branches[node].weight >= MIN_WEIGHT * self._branches[main].weight
+            is_alike = node.tag == main.tag and is_running_text(node) and is_running_text(main)
+            return is_heavy and (is_alike or not self._branches[main].has_title)
+
+        if self._branches[main].is_article:
+            return [main]
+        others = (node for node in siblings if self._is_informative(node, main) and continues(node))
+        return [main, *self._heads(siblings, main), *others]
+
+    def _within(self, siblings: list[Node], main: Node) -> list[Node]:
+        """All but the template's boxes, and but threads and their headings after the last text."""
+
+        def is_box(node: Node) -> bool:
+            return node.tag not in HEADINGS and bool(node.style.names or _is_layout(node))
+
+        def is_appended(node: Node) -> bool:
+            is_bare_heading = node.tag in HEADINGS and not self._is_informative(node, main)
+            return node is not main and (is_bare_heading or self._is_thread(node))
+
+        kept = [node for node in siblings if self._is_informative(node, main) or not is_box(node)]
+        while len(kept) > 1 and is_appended(kept[-1]) and self._ends_text(kept):
+            kept.pop()
+        return kept
+
+    def _ends_text(self, siblings: list[Node]) -> bool:
+        """Whether the last of some siblings begins after all the text beside it."""
+        *others, last = siblings
+        return all(node.last_run < last.first_run for node in [*others, last.parent])
+
+    def _is_thread(self, node: Node) -> bool:
+        """Whether a branch lists posts: like boxes without titles, each with a part of template."""
+        branch = self._branches[node]
+        if not branch.is_list or branch.heading < "h4":
+            return False
+        posts = self._list_items(self._children(node))
+        parts = ((part, post) for post in posts for part in self._children(post))
+        return not all(self._is_informative(part, post) for part, post in parts)
+
+    def _only_wraps(self, node: Node, children: list[Node]) -> bool:
+        """Whether the loose text around some kept children is template, such as a row of links.
+
+        Beside nothing but headings, it is what they head.
+        """
+        bodies = [self._branches[n].importance for n in children if n.tag not in HEADINGS]
+        if node.tag not in _WRAPPERS or not bodies:
+            return False
+        least = MIN_IMPORTANCE * max(_LEAST_IMPORTANCE, *bodies)
+        return self._branches[node].own_importance < least
+
+
+def _is_layout(node: Node) -> bool:
+    return node.tag in CONTAINERS or node.tag == "tr"

@@ -32,13 +32,17 @@ _TEXTS = "page_id long, url string, text string"
 
 
 def extract_main_text(
-    pages: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES
+    pages: DataFrame, max_broadcast_nodes: int = MAX_BROADCAST_NODES, use_names: bool = True
 ) -> DataFrame:
     """Each row's ``page_id`` and ``url``, with the ``text`` of its article and that ``n_chars``.
 
     Character references are decoded, white space is collapsed, and blocks are joined by one space.
     Null or empty ``html`` gives an empty text. A page whose URL is null or has no host, like the
-    only page of a host, is judged by itself. Every row gets a result, repeated or not.
+    only page of a host, is judged by itself. Every row gets a result, repeated or not, an empty
+    table gives none, and other columns are never read.
+
+    Entropy cannot tell an advert or a comment that changes with the page from the article. Where
+    their place and weight do not either, their classes and ids do, unless ``use_names`` is off.
 
     Trees of up to ``max_broadcast_nodes`` in all are sent to the tasks, and no page is shuffled.
     Larger ones are joined to the pages node by node, with the same result.
@@ -51,9 +55,10 @@ def extract_main_text(
     )
     nodes = checkpointed(site_style_trees(hosted))
     if nodes.count() <= max_broadcast_nodes:
-        texts = map_batches(hosted, partial(_extract_by_trees, nodes.toArrow()), _TEXTS)
+        texts = map_batches(hosted, partial(_extract_by_trees, use_names, nodes.toArrow()), _TEXTS)
     else:
-        texts = map_batches(_with_own_nodes(hosted, nodes), _extract_by_own_nodes, _TEXTS)
+        joined = _with_own_nodes(hosted, nodes)
+        texts = map_batches(joined, partial(_extract_by_own_nodes, use_names), _TEXTS)
     return texts.selectExpr("*", "bigint(length(text)) AS n_chars")
 
 
@@ -61,7 +66,7 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     """Each ``node`` that several pages of a ``host`` share, with the fields of ``SiteNode``.
 
     Entropies are to the base of the number of pages that have the node. A text found on k of m
-    pages has entropy log k / log m, and counts by its length. Digits are ignored, as in dates.
+    pages has entropy log k / log m, and counts by its length.
     """
     features = summarize(
         map_batches(pages.where("host <> ''").select("host", "html"), _count_features, _FEATURES),
@@ -117,21 +122,27 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
         for page in _parsed(batch):
             features = Counter()
             for node in page.nodes:
-                features[node.key, True, _digest(" ".join(node.children).encode())] = node.elements
-            for node, text in page.blocks:
-                wording = text.encode().translate(None, b"0123456789")
-                features[node.key, False, _digest(wording)] += len(text)
+                layout = " ".join(child.style.kind for child in node.children.values())
+                features[node.key, True, _digest(layout.encode())] = node.elements
+            for node, text in page.wordings():
+                features[node.key, False, _digest(_without_counts(text.encode()))] += len(text)
             pages.update(features.keys())
             sizes.update(features)
         keys = dict(zip(("node", "is_layout", "feature"), zip(*pages)))
         yield keys | {"pages": list(pages.values()), "size": [sizes[key] for key in pages]}
 
 
+def _without_counts(text: bytes) -> bytes:
+    """A template's text may hold a date or a count. Text that is mostly digits is data."""
+    words = text.translate(None, b"0123456789")
+    return words if 2 * len(words) > len(text) else text
+
+
 def _digest(content: bytes) -> int:
     return xxhash.xxh64_intdigest(content) >> 1
 
 
-def _extract_by_trees(nodes: pa.Table, batches: Batches) -> Iterator[Columns]:
+def _extract_by_trees(use_names: bool, nodes: pa.Table, batches: Batches) -> Iterator[Columns]:
     keys, *fields = (column.to_numpy() for column in nodes.sort_by("node").columns)
     values = np.column_stack(fields)
 
@@ -140,15 +151,16 @@ def _extract_by_trees(nodes: pa.Table, batches: Batches) -> Iterator[Columns]:
         places = np.searchsorted(keys, [node.key for node in page.nodes])
         places = places[places < len(keys)]
         found = map(SiteNode._make, values[places].tolist())
-        return main_text(page, dict(zip(keys[places].tolist(), found)))
+        return main_text(page, dict(zip(keys[places].tolist(), found)), use_names)
 
     for batch in bounded(batches, "html"):
         yield _with_texts(batch, list(map(text_of, _parsed(batch))))
 
 
-def _extract_by_own_nodes(batches: Batches) -> Iterator[Columns]:
+def _extract_by_own_nodes(use_names: bool, batches: Batches) -> Iterator[Columns]:
     def text_of(page: Page, tree: list[dict] | None) -> str:
-        return main_text(page, {node.pop("node"): SiteNode(**node) for node in tree or []})
+        site = {node.pop("node"): SiteNode(**node) for node in tree or []}
+        return main_text(page, site, use_names)
 
     for batch in bounded(batches, "html"):
         yield _with_texts(batch, list(map(text_of, _parsed(batch), batch["tree"].to_pylist())))

@@ -2,7 +2,9 @@
 
 import html
 import math
+import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -31,6 +33,22 @@ LAYOUTS = [
     """{top}<div id="w">{advert}<div><h1>{title}</h1><p>{first}<p>{second}</div></div>{legal}""",
     """<center>{top}<div><h1>{title}</h1>{first}<br>{second}</div>{legal} {number}</center>""",
 ]
+# Sites whose names mislead. Each is put between a header with the site's own title, and a footer.
+FRAME = "<header><h1>{top}</h1></header><nav><a href=/>{advert}</a></nav>%s<footer>{legal}</footer>"
+MISLEADING = [
+    '<article class="post category-social"><h2>{title}</h2><p>{first}<p>{second}</article>',
+    '<div class="content has-sidebar"><article><h2>{title}</h2><p>{first}<p>{second}</div>',
+    '<article><h1>{title}</h1><p>{first}<section id="market-share"><p>{second}</section></article>',
+    '<article><p>{title}<h2 id="Social_history">{first}</h2><p>{second}</article>',
+    '<article><h1>{title}</h1><p><span class="share-price">{first}</span> {second}</article>',
+    """<div><h1>{title}</h1><p>{first}<p>{second}</div>
+    <div class="replies"><div class="reply">{comment} {comment} {comment} {comment}</div></div>""",
+    '<div class="sidebar"><h2>{title}</h2><p>{first}<p class="notice">{second}</div>',
+    '<form><p>{title} <span class=social>{first}</span><section id=share>{second}</section></form>',
+    """<div class="post by-{title}"><header><h2><a href=/>{title}</a></h2></header><p>{first}
+    <div class=k>{advert}</div><p>{second}</p><h3>{top}</h3>"""
+    + "<div class=t>%s</div></div>" % ("<div class=u><p>{comment}<div>Answer</div></div>" * 30),
+]
 
 
 def site(layout, host, pages):
@@ -59,6 +77,64 @@ def test_templates_are_removed_by_entropy_alone(spark, max_broadcast_nodes):
     assert all(main_text(Page(page[2]), {}) != article[1] for page, article in cases)
 
 
+@pytest.mark.parametrize("use_names", [True, False])
+def test_entropy_overrules_misleading_names(spark, use_names):
+    cases = [
+        case
+        for n, layout in enumerate(MISLEADING)
+        for case in site(FRAME % layout, f"site{n}.example", range(100 * n, 100 * n + 30))
+    ]
+    pages, articles = zip(*cases)
+    found = extract_main_text(table(spark, PAGES, pages), use_names=use_names)
+    assert rows(found, "page_id", "text") == list(articles)
+
+
+def test_names_decide_only_between_parts_that_vary_alike(spark):
+    layout = """<article><h1>{title}</h1><p>{first} <span class=share>Tweet</span>
+    <div class=ad-slot>{comment}</div><p>{second}<div id=comments><p>{comment}</div></article>"""
+    pages, articles = zip(*site(layout, "a.test", range(30)))
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
+
+
+def test_headings_and_tables_that_every_article_has_are_kept(spark):
+    layout = """<div><h1>{}</h1><p>{}<h2 id=Comments class=h>Comments</h2><p>{}
+    <table class=data><tr><td class=label>Sold<td>{}</table></div>"""
+    parts = [(prose(n, 3), prose(-n - 99, 30), prose(n + 50, 9), 10**9 + n) for n in range(30)]
+    pages = [(n, "//a.test", layout.format(*part)) for n, part in enumerate(parts)]
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == [
+        (n, "{} {} Comments {} Sold {}".format(*part)) for n, part in enumerate(parts)
+    ]
+
+
+def test_the_trees_equal_ones_merged_in_memory(spark):
+    def random_element(depth):
+        names = chance.sample("abc", chance.randint(0, 3)) if depth else []
+        return chance.choice(["", "x", "yy", "zzz"]), {n: random_element(depth - 1) for n in names}
+
+    def markup(text, children):
+        return text + "".join(f"<div class={n}>{markup(*c)}</div>" for n, c in children.items())
+
+    def merged(elements):
+        """The nodes at and below the one that some pages' elements share."""
+        if (pages := len(elements)) > 1:
+            texts = Counter(text for text, _ in elements)
+            layouts = Counter(tuple(children) for _, children in elements)
+            chars = sum(len(text) * k for text, k in texts.items())
+            spread = sum(len(text) * k * math.log(k, pages) for text, k in texts.items())
+            entropy = -sum(k / pages * math.log(k / pages, pages) for k in layouts.values())
+            yield 1 - spread / (chars or 1), entropy, len(layouts), chars / pages
+            for name in "abc":
+                yield from merged([children[name] for _, children in elements if name in children])
+
+    chance = random.Random(1)
+    hosts = {f"h{n}": [random_element(3) for _ in range(n * n)] for n in range(1, 9)}
+    pages = [(host, markup(*root)) for host in hosts for root in hosts[host]]
+    trees = site_style_trees(table(spark, "host string, html string", pages))
+    found = rows(trees, "content", "presentation", "layouts", "chars")
+    expected = [node for roots in hosts.values() for node in merged(roots)]
+    assert sorted(found) == sorted((round(a, 6), round(b, 6), *rest) for a, b, *rest in expected)
+
+
 def test_a_rare_template_of_a_large_host_is_learned(spark):
     cases = [*site(LAYOUTS[0], "a.test", range(5)), *site(LAYOUTS[1], "a.test", range(5, 900))]
     pages, articles = zip(*cases)
@@ -131,7 +207,7 @@ def test_the_sample_pages(spark, sample_dir):
         markup = re.search("(?s)<article>.*</article>", page)[0]
         return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
 
-    pages = rows(read_table(spark, sample_dir, "pages"))
-    assert rows(queries.page_extraction(spark, sample_dir), "page_id", "url", "text") == [
-        (page_id, url, article(page)) for page_id, url, page in pages
-    ]
+    pages = read_table(spark, sample_dir, "pages")
+    expected = [(page_id, url, article(page)) for page_id, url, page in rows(pages)]
+    assert rows(queries.page_extraction(spark, sample_dir), "page_id", "url", "text") == expected
+    assert rows(extract_main_text(pages, use_names=False), "page_id", "url", "text") == expected
