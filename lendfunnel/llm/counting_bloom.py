@@ -49,34 +49,34 @@ class CountingBloom:
         both = self.counters.unionByName(other.counters)
         return CountingBloom(summarize(both, ["block", "place"], count="sum(count)"), self.blocks)
 
-    def repeats(self, max_blocks: int = MAX_BROADCAST_BLOCKS) -> RepeatFilter:
-        """The counters of 2 or more, as at most ``max_blocks`` masks that every task can hold.
+    def at_least(self, times: int, max_blocks: int = MAX_BROADCAST_BLOCKS) -> BloomFilter:
+        """A filter of the values added so many times, in at most ``max_blocks`` masks.
 
-        A larger sketch is folded onto itself. That clears fewer unique values, but never a repeat.
+        A larger sketch is folded onto itself. That passes more other values, but loses none.
         """
         blocks = min(self.blocks, 1 << max_blocks.bit_length() - 1)
         masks = summarize(
-            self.counters.where("count > 1"),
-            [f"block & {blocks - 1} AS repeat_block"],
-            repeat_mask="bit_or(shiftleft(1L, place))",
+            self.counters.where(f"count >= {times}"),
+            [f"block & {blocks - 1} AS bloom_block"],
+            bloom_mask="bit_or(shiftleft(1L, place))",
         )
-        return RepeatFilter(checkpointed(masks), blocks)
+        return BloomFilter(checkpointed(masks), blocks)
 
 
 @dataclass(frozen=True)
-class RepeatFilter:
-    """Tells the values that a sketch may have seen twice from those that it cannot have."""
+class BloomFilter:
+    """Passes all of some values and few others. It is small enough for every task to hold."""
 
     masks: DataFrame
     blocks: int
 
-    def mark(self, rows: DataFrame, digest: str) -> DataFrame:
-        """Add the boolean ``may_repeat`` to each row, without shuffling any."""
+    def mark(self, rows: DataFrame, digest: str, name: str) -> DataFrame:
+        """Add a column that says whether each row's digest passes, without shuffling any row."""
         own = " | ".join(f"shiftleft(1L, {place})" for place in _places(digest))
-        in_block = F.expr(f"repeat_block = {digest} & {self.blocks - 1}")
+        in_block = F.expr(f"bloom_block = {digest} & {self.blocks - 1}")
         return rows.join(F.broadcast(self.masks), in_block, "left").selectExpr(
-            "* EXCEPT (repeat_block, repeat_mask)",
-            f"({own}) & ~coalesce(repeat_mask, 0L) = 0 AS may_repeat",
+            "* EXCEPT (bloom_block, bloom_mask)",
+            f"({own}) & ~coalesce(bloom_mask, 0L) = 0 AS {name}",
         )
 
 

@@ -150,15 +150,15 @@ def audit_orders(counts: DataFrame, letters: str) -> DataFrame:
 def _mark_duplicates(rows: DataFrame, texts: DataFrame, max_broadcast_blocks: int) -> DataFrame:
     """Add ``is_duplicate`` to rows that have the ``document`` keys of some ``texts``."""
     digest = "document.digest"
-    repeats = CountingBloom.of(rows, digest, rows.count()).repeats(max_broadcast_blocks)
-    suspects = repeats.mark(texts, digest).where("may_repeat AND document.doc_id IS NOT NULL")
+    repeats = CountingBloom.of(rows, digest, rows.count()).at_least(2, max_broadcast_blocks)
+    is_suspect = "may_repeat AND document.doc_id IS NOT NULL"
+    suspects = repeats.mark(texts, digest, "may_repeat").where(is_suspect)
     # The minimum is taken within each task first, so a much-copied text leaves a task only once.
     originals = summarize(suspects, ["text"], doc_id="min(document.doc_id)").selectExpr(
         f"{DOCUMENT_KEY} AS original"
     )
-    is_duplicate = "may_repeat AND document.doc_id IS NOT NULL AND original IS NULL"
     return (
-        repeats.mark(rows, digest)
+        repeats.mark(rows, digest, "may_repeat")
         .join(originals, F.expr("document = original"), "left")
-        .selectExpr(*rows.columns, f"{is_duplicate} AS is_duplicate")
+        .selectExpr(*rows.columns, f"{is_suspect} AND original IS NULL AS is_duplicate")
     )

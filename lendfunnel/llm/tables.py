@@ -7,16 +7,16 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from lendfunnel.functions.expressions import literal
+from lendfunnel.llm.counting_bloom import CountingBloom
+from lendfunnel.operators.grouping import stack
 from lendfunnel.runtime import checkpointed
 from lendfunnel.sources.tables import table_path
 
 # Identifies a document in joins and groups even if its id is null or shared with another text.
 DOCUMENT_TYPE = "struct<doc_id: long, digest: long>"
 DOCUMENT_KEY = "named_struct('doc_id', doc_id, 'digest', xxhash64(coalesce(text, '')))"
-# Up to this many keys of rejected documents are broadcast, which spares the texts a shuffle.
+# Up to this many decisions about documents are broadcast, which spares the texts a shuffle.
 MAX_BROADCAST_KEYS = 1_000_000
-# The runs of letters and digits in a text, in lower case.
-WORDS = "regexp_extract_all(lower(text), {}, 0)".format(literal(r"[\p{L}\p{N}]+"))
 # The runs of characters between ASCII white space, as they are spelled.
 SPACED_WORDS = "regexp_extract_all(text, {}, 0)".format(literal(r"[^\x20\x09-\x0D]+"))
 # One document in five is kept out of training, to measure models on.
@@ -64,10 +64,26 @@ def counted_side(rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
     return join_side(stored, stored.count(), max_broadcast_rows)
 
 
+def with_decisions(rows: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
+    """Left-join wide rows to narrow decisions about a few of them, moving as few as possible.
+
+    Up to ``MAX_BROADCAST_KEYS`` decisions are broadcast. Of more, a bounded Bloom filter is, and
+    only the rows that pass it are shuffled.
+    """
+    decisions = checkpointed(decisions)
+    if (size := decisions.count()) <= MAX_BROADCAST_KEYS:
+        return rows.join(decisions.hint("broadcast"), key, "left")
+    digest = f"xxhash64({key})"
+    marked = CountingBloom.of(decisions, digest, size).at_least(1).mark(rows, digest, "may_match")
+    joined = marked.where("may_match").join(decisions.hint("merge"), key, "left")
+    return stack(joined, marked.where("NOT may_match")).drop("may_match")
+
+
 def without_documents(documents: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows, with all their columns, whose key is not a ``document`` of ``rejected``."""
-    keys = counted_side(rejected.select("document"), MAX_BROADCAST_KEYS)
-    return keyed_rows(documents).join(keys, "document", "left_anti").select("original.*")
+    keys = rejected.selectExpr("document", "true AS is_rejected").distinct()
+    decided = with_decisions(keyed_rows(documents), keys, "document")
+    return decided.where("is_rejected IS NULL").select("original.*")
 
 
 def let(name: str, value: str, expression: str) -> str:

@@ -97,7 +97,7 @@ def test_merged_sketches_clear_most_unique_values_and_no_repeat(spark):
     early, late = values(0, 8000), values(7000, 15_000)
     merged = sketch(early).merge(sketch(late))
     assert rows(merged.counters) == rows(sketch(early.union(late)).counters)
-    suspects = rows(merged.repeats().mark(values(0, 15_000), "digest").where("may_repeat"), "id")
+    suspects = rows(merged.at_least(2).mark(values(0, 15_000), "digest", "hit").where("hit"), "id")
     assert set(suspects) >= set(zip(range(7000, 8000))) and len(suspects) < 1000 + 0.02 * 14_000
     with pytest.raises(ValueError, match="one size"):
         merged.merge(sketch(late, capacity=10))
