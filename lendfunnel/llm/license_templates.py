@@ -1,7 +1,22 @@
-"""The customary wordings of common license notices, by SPDX identifier."""
+"""Catalogues of licenses: tables of an SPDX identifier as ``license``, and one wording as ``text``.
+
+A catalogue may also have a ``required`` phrase of each text, without which nothing is a match. By
+default that is the version number near the text's start, with the words before it.
+"""
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from lendfunnel.operators.grouping import stack
+
+# The published texts of common licenses. They are templates; none of them covers this library.
+FULL_TEXTS = Path(__file__).with_name("license_texts")
+
 # The elements of the Creative Commons licenses, and their names in full.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -13,25 +28,36 @@ _CREATIVE_COMMONS = {
 }
 # The GNU licenses: title and version.
 _GNU = {
+    "GPL-1.0": ("General Public License", "1"),
     "GPL-2.0": ("General Public License", "2"),
     "GPL-3.0": ("General Public License", "3"),
+    "LGPL-2.0": ("Library General Public License", "2"),
     "LGPL-2.1": ("Lesser General Public License", "2.1"),
     "LGPL-3.0": ("Lesser General Public License", "3"),
     "AGPL-3.0": ("Affero General Public License", "3"),
+    "GFDL-1.2": ("Free Documentation License", "1.2"),
+    "GFDL-1.3": ("Free Documentation License", "1.3"),
 }
+# Identifiers that are recognised in tags only.
+_TAGGED = (
+    *"0BSD Artistic-2.0 BSD-3-Clause-Clear BSD-4-Clause CDDL-1.0 EUPL-1.2 MIT-0 OFL-1.1".split(),
+    *(f"{name}-{scope}" for name in _GNU for scope in ("only", "or-later")),
+)
 
-TEMPLATES: dict[str, tuple[str, ...]] = {
+# The customary wordings of notices. Braces mark a required phrase.
+NOTICES: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        "licenses this file to you under the Apache License, Version 2.0",
     ),
-    "BSD-2-Clause": ("SPDX-License-Identifier: BSD-2-Clause",),
     "BSD-3-Clause": (
         "nor the names of its contributors may be used to endorse or promote products derived from"
         " this software without specific prior written permission",
-        "SPDX-License-Identifier: BSD-3-Clause",
     ),
-    "CC0-1.0": ("CC0 1.0 Universal Public Domain Dedication",),
+    "BSL-1.0": ("Distributed under the Boost Software License, Version 1.0",),
+    "CC0-1.0": ("{CC0 1.0 Universal} Public Domain Dedication",),
+    "EPL-1.0": ("made available under the terms of the Eclipse Public License v1.0",),
+    "EPL-2.0": ("made available under the terms of the Eclipse Public License 2.0",),
     "ISC": (
         "Permission to use, copy, modify, and/or distribute this software for any purpose with or"
         " without fee is hereby granted",
@@ -46,25 +72,61 @@ TEMPLATES: dict[str, tuple[str, ...]] = {
         "Released under the MIT License",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this"
         " software and associated documentation files",
-        "SPDX-License-Identifier: MIT",
     ),
+    "MPL-1.1": ("The contents of this file are subject to the Mozilla Public License Version 1.1",),
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
+    "Zlib": (
+        "Altered source versions must be plainly marked as such, and must not be misrepresented as"
+        " being the original software",
+    ),
     **{
-        f"CC-{elements}-4.0": (
-            f"Licensed under CC {elements} 4.0",
-            f"Creative Commons {title} 4.0 International License",
+        f"CC-{elements}-{version}": (
+            f"Licensed under {{CC {elements} {version}}}",
+            f"{{Creative Commons {title.replace('Derivatives', derived)} {version}}} {reach}",
         )
         for elements, title in _CREATIVE_COMMONS.items()
+        for version, reach, derived in [
+            ("3.0", "Unported License", "Derivs"),
+            ("4.0", "International License", "Derivatives"),
+        ]
     },
     **{
         name: (
-            f"licensed under the GNU {title}, version {version}",
-            f"under the terms of the GNU {title} as published by the Free Software Foundation,"
-            f" either version {version} of the License",
+            f"licensed under the {{GNU {title}, version {version}}}",
+            f"under the terms of the {{GNU {title}, version {version}}}",
+            f"under the terms of the {{GNU {title} as published by the Free Software Foundation,"
+            f" either version {version}}} of the License",
+            f"under the terms of the {{GNU {title} as published by the Free Software Foundation,"
+            f" version {version}}}",
         )
         for name, (title, version) in _GNU.items()
     },
 }
+
+
+def standard_catalogue(spark: SparkSession) -> DataFrame:
+    """The full texts and the notices that come with the library, and their SPDX tags."""
+    wordings = [(name, text) for name, texts in NOTICES.items() for text in texts]
+    wordings += [(path.stem, path.read_text("utf-8")) for path in sorted(FULL_TEXTS.glob("*.txt"))]
+    wordings += [(name, None) for name in _TAGGED]
+    listed = F.lit(json.dumps([{"license": name, "text": text} for name, text in wordings]))
+    rows = F.inline(F.from_json(listed, "array<struct<license: string, text: string>>"))
+    required = "nullif(regexp_extract(text, '[{](.*)[}]'), '') AS required"
+    return with_tags(spark.range(1, numPartitions=1).select(rows).selectExpr("*", required))
+
+
+def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
+    """The texts in a folder of files named ``<identifier>.txt``, and their SPDX tags."""
+    files = spark.read.text(folder, wholetext=True, pathGlobFilter="*.txt")
+    name = "regexp_replace(_metadata.file_name, '[.]txt$', '') AS license"
+    return with_tags(files.selectExpr(name, "value AS text"))
+
+
+def with_tags(catalogue: DataFrame) -> DataFrame:
+    """Add the line by which a source file declares each license of a catalogue."""
+    tag = "'SPDX-License-Identifier: ' || license"
+    names = catalogue.select("license").distinct()
+    return stack(catalogue, names.selectExpr("license", f"{tag} AS text", f"{tag} AS required"))

@@ -1,176 +1,190 @@
-"""Finding license notices by MinHash retrieval and exact containment, with built-in functions only.
+"""Finding licenses by MinHash retrieval and exact containment, with built-in functions only.
 
 Texts are cut into overlapping windows of word shingles. A window that shares a MinHash band with
-a window of some template retrieves that template. The passage around it is then verified: it must
-contain most of the template's shingles. Only retrieved passages are shuffled, never whole texts.
+a window of some template retrieves that template for its document. A second pass verifies those
+documents alone: some passage must contain most of the template's shingles, and its required phrase.
 """
 
 from __future__ import annotations
 
-import math
-import re
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from lendfunnel.functions.expressions import array_of, literal, record, rows_of
-from lendfunnel.llm.license_templates import TEMPLATES
-from lendfunnel.llm.tables import WORDS, derived_once
+from lendfunnel.functions.expressions import array_of, literal
+from lendfunnel.llm.counting_bloom import CountingBloom
+from lendfunnel.llm.license_templates import standard_catalogue
+from lendfunnel.llm.minhash_windows import SHINGLE_WORDS, STRIDE, band_keys, bands_needed
+from lendfunnel.llm.tables import counted_side, derived_once, join_side, keyed_texts
+from lendfunnel.operators.grouping import first_per_key, summarize
+from lendfunnel.runtime import checkpointed
 
-SHINGLE_WORDS = 3
-WINDOW_SHINGLES = 8
-STRIDE = 6
 MIN_CONTAINMENT = 0.8
 MISS_PROBABILITY = 0.001
-# Templates are broadcast, so their total size is limited.
-MAX_TEMPLATE_WORDS = 50_000
-
-# A notice may be a quarter longer than its template, as when names are filled in.
+MAX_BROADCAST_ROWS = 1_000_000
+
+# A run of letters and digits. A version number is one word, without a last ".0".
+_WORD = r"([\p{L}\p{N}]++(?:(?<=\d)\.(?!0\b)\d++)*+)(?:\.0\b)?"
+_VERSION = r"(?i)(?:\w+\W+){1,4}(?:(?:version|v)\W*\d+(?:\.\d+)*|\d+(?:\.\d+)+)"
+_BLANKS = r"\s+"
+_TITLE_CHARS = 160
+# A match may be a quarter longer than its template, as when names are filled in.
 _SLACK = 4
-_PASSAGE_LENGTH = f"int(size + size div {_SLACK})"
 
 
 def find_licenses(
     documents: DataFrame,
-    templates: Mapping[str, Sequence[str]] = TEMPLATES,
+    catalogue: DataFrame | None = None,
     min_containment: float = MIN_CONTAINMENT,
     miss_probability: float = MISS_PROBABILITY,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
 ) -> DataFrame:
-    """One row per notice: ``doc_id``, ``license``, ``containment``, ``first_word``, ``end_word``.
+    """One row per match: ``doc_id``, ``license``, ``containment``, ``first_word``, ``end_word``.
 
-    ``templates`` gives the wordings of each license. Case and punctuation are ignored, words are
-    counted from 0, and the end is exclusive. Where several templates match the same words, the most
-    contained one wins, then the longest, then the first by name. Null and empty texts have no
-    notices, repeated rows count once, and a null id is an id like any other.
-    """
-    wordings = [
-        (name, words)
-        for name, texts in sorted(templates.items())
-        for words in (re.findall(r"[^\W_]+", text.lower()) for text in texts)
-    ]
-    sizes = [len(words) - SHINGLE_WORDS + 1 for _, words in wordings]
-    if min(sizes, default=0) < 1 or sum(sizes) > MAX_TEMPLATE_WORDS:
-        raise ValueError(f"templates need {SHINGLE_WORDS} words each, {MAX_TEMPLATE_WORDS} at most")
-    bands = bands_needed(sizes, min_containment, miss_probability)
-    catalogue = documents.sparkSession.range(1, numPartitions=1).selectExpr(
-        rows_of(
-            record(template=str(number), license=literal(name), words=array_of(words))
-            for number, (name, words) in enumerate(wordings)
-        )
-    )
-    matches = _verified(_retrieved(documents, catalogue, bands), catalogue, min_containment)
-    return _best_per_place(matches)
+    ``catalogue`` is as ``license_templates`` describes, by default the standard one. Case and
+    punctuation are ignored, words are counted from 0, and the end is exclusive. A match is left
+    out if a third of its shingles lie in better ones: those with more shingles found less those
+    missing, then those that begin earlier in their template, then shorter ones, then by name.
 
-
-def bands_needed(sizes: Sequence[int], min_containment: float, miss_probability: float) -> int:
-    """How many one-row bands retrieve every match of templates with so many shingles.
-
-    A match lies in a passage of limited length, so one of the windows that cover the passage holds
-    its share of the common shingles. As long as they keep the template's order, that bounds the
-    window's Jaccard similarity with a template window, which is the chance that a band collides.
+    Null and empty texts have no matches, repeated rows count once, a null id is an id like any
+    other, and templates without a text are skipped. If either table is empty, so is the result.
+    Other columns are never read. A catalogue may have any size: whatever has more than
+    ``max_broadcast_rows`` is joined by a shuffle, with the same result.
     """
+    if catalogue is None:
+        catalogue = standard_catalogue(documents.sparkSession)
+    templates = _templates(catalogue, min_containment, miss_probability)
+    retrieved = checkpointed(_retrieved(documents, templates, max_broadcast_rows))
+    shared = checkpointed(_shared_shingles(documents, retrieved, templates, max_broadcast_rows))
+    return _best_per_place(_passages(shared, min_containment), shared)
 
-    def similarity(size: int) -> float:
-        overhang = size + size // _SLACK + STRIDE - 1 - WINDOW_SHINGLES
-        windows = 1 + max(math.ceil(overhang / STRIDE), 0)
-        shared = math.ceil(math.ceil(size * min_containment) / windows)
-        return shared / (WINDOW_SHINGLES + min(size, WINDOW_SHINGLES) - shared)
 
-    return math.ceil(math.log(miss_probability) / math.log1p(-min(map(similarity, sizes))))
+def _words(text: str) -> str:
+    return f"regexp_extract_all(lower({text}), {literal(_WORD)}, 1)"
 
 
-def _band_keys(texts: DataFrame, stride: int, bands: int) -> DataFrame:
-    """For each window of ``words``, beginning at ``first``, a ``band_key`` per band."""
-    last_shingle = f"size(words) - {SHINGLE_WORDS}"
-    last_window = f"greatest({last_shingle} - {WINDOW_SHINGLES - stride}, 0)"
+def _shingles(words: str) -> str:
+    starts = f"slice({words}, 1, greatest(size({words}) - {SHINGLE_WORDS - 1}, 0))"
+    shingle = ", ".join(f"{words}[i + {step}]" for step in range(SHINGLE_WORDS))
+    return f"transform({starts}, (word, i) -> concat_ws(' ', {shingle}))"
 
-    def shingle(step: int) -> str:
-        place = f"least(first + {step}, {last_shingle})"
-        return f"xxhash64({', '.join(f'get(words, {place} + {n})' for n in range(SHINGLE_WORDS))})"
 
-    steps = range(WINDOW_SHINGLES)
-    shingles = f"array({', '.join(map(shingle, steps))})"
-    minimum = f"least({', '.join(f'xxhash64(get(shingles, {step}) ^ seed)' for step in steps)})"
-    return (
-        texts.where(f"size(words) >= {SHINGLE_WORDS}")
-        .selectExpr("*", f"explode(sequence(0, {last_window}, {stride})) AS first")
-        .selectExpr("*", f"posexplode(array_repeat({shingles}, {bands})) AS (band, shingles)")
-        .selectExpr("*", "xxhash64(band) AS seed")
-        .selectExpr(*texts.columns, "first", f"xxhash64(band, {minimum}) AS band_key")
+def _templates(catalogue: DataFrame, min_containment: float, miss_probability: float) -> DataFrame:
+    """Each ``template``'s ``words``, ``wanted`` shingles, ``phrase``, ``reach`` and ``bands``."""
+    given = "required" if "required" in catalogue.columns else "NULL"
+    title = f"left(regexp_replace(text, {literal(_BLANKS)}, ' '), {_TITLE_CHARS})"
+    required = f"coalesce({given}, regexp_extract({title}, {literal(_VERSION)}, 0))"
+    texts = catalogue.where("text IS NOT NULL").selectExpr(
+        "license", f"{_words('text')} AS words", f"{_words(required)} AS required"
     )
-
-
-def _retrieved(documents: DataFrame, catalogue: DataFrame, bands: int) -> DataFrame:
-    """Each colliding ``template`` with the ``context`` in which a match could lie."""
-    index = (
-        _band_keys(catalogue, 1, bands)
-        .selectExpr("band_key", "template", f"size(words) - {SHINGLE_WORDS - 1} AS size")
-        .distinct()
+    templates = checkpointed(
+        texts.distinct().selectExpr(
+            "monotonically_increasing_id() AS template",
+            "license",
+            "words",
+            f"array_distinct({_shingles('words')}) AS wanted",
+            f"{_shingles('required')} AS phrase",
+            f"int((size(words) - {SHINGLE_WORDS - 1}) * {_SLACK + 1} DIV {_SLACK}) AS reach",
+        )
+    )
+    if not templates.where("size(wanted) = 0 OR size(array_except(phrase, wanted)) > 0").isEmpty():
+        raise ValueError(f"templates need {SHINGLE_WORDS} words each, and their required phrases")
+    bands = bands_needed("size(wanted)", "reach", min_containment, miss_probability)
+    return templates.selectExpr("*", f"{bands} AS bands")
+
+
+def _retrieved(documents: DataFrame, templates: DataFrame, max_broadcast_rows: int) -> DataFrame:
+    """Each ``document`` with every ``template`` that collides with it in some window and band."""
+    keys = band_keys(templates.select("template", "words", "bands"), 1, "bands")
+    index = checkpointed(keys.select("band_key", "template").distinct())
+    bands = sorted(band for (band,) in templates.selectExpr("explode(bands)").distinct().collect())
+    texts = derived_once(documents, _words("text"), "words")
+    windows = band_keys(texts, STRIDE, f"CAST({array_of(bands)} AS ARRAY<BIGINT>)").drop("words")
+    if (size := index.count()) > max_broadcast_rows:
+        # Nearly all windows collide with nothing, which a bounded filter tells before the shuffle.
+        members = CountingBloom.of(index, "band_key", size).at_least(1)
+        windows = members.mark(windows, "band_key", "may_collide").where("may_collide")
+    collisions = windows.join(join_side(index, size, max_broadcast_rows), "band_key")
+    return collisions.select("document", "template").distinct()
+
+
+def _shared_shingles(
+    documents: DataFrame, retrieved: DataFrame, templates: DataFrame, max_broadcast_rows: int
+) -> DataFrame:
+    """Each ``place`` at which a document has a ``shingle`` of a template that it retrieved."""
+    suspects = summarize(retrieved, ["document"], templates="collect_list(template)")
+    found = (
+        keyed_texts(documents)
+        .join(join_side(suspects, retrieved.count(), max_broadcast_rows), "document")
+        .selectExpr("* EXCEPT (text)", f"explode(array({_words('text')})) AS words")
+        .selectExpr("* EXCEPT (words)", f"posexplode({_shingles('words')}) AS (place, shingle)")
+    )
+    wanted = templates.join(retrieved.select("template").distinct(), "template").selectExpr(
+        "template",
+        "license",
+        "reach",
+        "size(wanted) AS size",
+        "size(array_distinct(phrase)) AS phrase_size",
+        "inline(transform(wanted, (shingle, n) -> (shingle, n, array_position(phrase, shingle))))"
+        " AS (shingle, in_template, in_phrase)",
     )
-    texts = derived_once(documents, WORDS, "words")
-    end = f"least(first + {WINDOW_SHINGLES + SHINGLE_WORDS} + {_PASSAGE_LENGTH}, size(words))"
     return (
-        _band_keys(texts, STRIDE, bands)
-        .join(F.broadcast(index), "band_key")
-        .selectExpr("*", f"greatest(first - {_PASSAGE_LENGTH}, 0) AS origin")
-        .selectExpr(
-            "document",
-            "template",
-            "origin",
-            f"slice(words, origin + 1, {end} - origin) AS context",
-        )
+        found.join(counted_side(wanted, max_broadcast_rows), "shingle")
+        .where("array_contains(templates, template)")
+        .drop("templates")
         .distinct()
     )
 
 
-def _shingles(words: str) -> str:
-    shingle = ", ".join(f"{words}[i + {step}]" for step in range(SHINGLE_WORDS))
-    places = f"sequence(0, size({words}) - {SHINGLE_WORDS})"
-    return f"transform({places}, i -> concat_ws(' ', {shingle}))"
-
+def _passages(shared: DataFrame, min_containment: float) -> DataFrame:
+    """The passages that begin with a shingle of a template, and contain enough of them.
 
-def _verified(candidates: DataFrame, catalogue: DataFrame, min_containment: float) -> DataFrame:
-    """The passages that begin with one of a template's shingles and contain enough of them."""
-    wanted = catalogue.selectExpr(
-        "template",
-        "license",
-        f"size(words) - {SHINGLE_WORDS - 1} AS size",
-        f"array_distinct({_shingles('words')}) AS wanted",
-    )
-    contained = f"size(array_intersect(wanted, {{}})) / size(wanted) >= {min_containment}"
-    openings = "filter(sequence(0, size(found) - 1), i -> array_contains(wanted, found[i]))"
-    passages = f"transform({openings}, i -> struct(i, slice(found, i + 1, {_PASSAGE_LENGTH})))"
+    A shingle counts for the passages that begin within reach before it, and after its previous
+    occurrence. A running sum over the ends of these intervals counts for all passages at once.
+    """
+    pair = "PARTITION BY document, template"
+    in_line = f"count_if(in_phrase > 0) OVER ({pair}, place - in_phrase)"
+    marked = shared.repartition("document").selectExpr(
+        "*",
+        f"lag(place) OVER ({pair}, shingle ORDER BY place) AS previous",
+        f"IF(in_phrase = 1 AND {in_line} = phrase_size, place, NULL) AS phrase_at",
+    ).selectExpr("*", f"min(phrase_at) OVER ({pair} ORDER BY place DESC) AS next_phrase")
+    events = "stack(3, greatest(previous, place - reach) + 1, 1, place, 0, place + 1, -1)"
     return (
-        candidates.join(F.broadcast(wanted), "template")
-        .selectExpr("*", f"{_shingles('context')} AS found")
-        .where(contained.format("found"))
-        .selectExpr("*", f"inline({passages}) AS (opening, passage)")
-        .where(contained.format("passage"))
-        .selectExpr("*", "array_intersect(passage, wanted) AS shared")
+        marked.selectExpr("*", f"{events} AS (first_word, change)")
         .selectExpr(
-            "document",
-            "license",
-            "size",
-            "size(shared) / size(wanted) AS containment",
-            "origin + opening AS first_word",
-            "int(origin + opening + array_position(passage, element_at(shared, -1))"
-            f" + {SHINGLE_WORDS - 1}) AS end_word",
+            "*",
+            f"sum(change) OVER ({pair} ORDER BY first_word) AS found",
+            f"max(place) OVER ({pair} ORDER BY first_word) + {SHINGLE_WORDS} AS end_word",
         )
+        .where("change = 0 AND (phrase_size = 0 OR next_phrase + phrase_size <= place + reach)")
+        .where(f"found / size >= {min_containment}D")
+        .drop("place")
     )
 
 
-def _best_per_place(matches: DataFrame) -> DataFrame:
-    """Reduce each run of overlapping matches to its best."""
-    in_order = "PARTITION BY document ORDER BY first_word"
-    reach = f"max(end_word) OVER ({in_order} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    preference = "containment DESC, size DESC, license, first_word DESC"
-    return (
-        matches.selectExpr("*", f"{reach} AS reach")
-        .selectExpr("*", f"count_if(first_word >= reach) OVER ({in_order}) AS notice")
-        .selectExpr(
-            "*", f"row_number() OVER (PARTITION BY document, notice ORDER BY {preference}) AS place"
+def _best_per_place(passages: DataFrame, shared: DataFrame) -> DataFrame:
+    """The passages that keep most of their shingles, if each goes to the best that claims it."""
+    ties = "in_template, end_word - first_word, license, first_word, template"
+    cost = f"struct(size - 2 * found, {ties}) AS cost"
+    nearby = ["document", "template", "first_word DIV (size DIV 4 + 1)"]
+    stretches = "explode(array(first_word DIV reach, first_word DIV reach + 1)) AS stretch"
+    places = shared.selectExpr("document", "template", "place", "place DIV reach AS stretch")
+    claims = (
+        first_per_key(passages.selectExpr("*", cost), nearby, "cost")
+        .selectExpr("*", stretches)
+        .join(places, ["document", "template", "stretch"])
+        .where(f"place BETWEEN first_word AND end_word - {SHINGLE_WORDS}")
+        .repartition("document")
+    )
+    # A template's own passages compete first, so that one which straddles its copy and the text
+    # beside it cannot claim that text.
+    for rivals, share in ("document, template", 1 / 5), ("document", 1 / 3):
+        lost = "avg(int(best < cost)) OVER (PARTITION BY document, template, first_word)"
+        claims = (
+            claims.selectExpr("*", f"min(cost) OVER (PARTITION BY {rivals}, place) AS best")
+            .selectExpr("*", f"{lost} AS lost")
+            .where(f"lost < {share}D")
+            .drop("best", "lost")
         )
-        .where("place = 1")
-        .select("document.doc_id", "license", "containment", "first_word", "end_word")
+    return claims.where("place = first_word").selectExpr(
+        "document.doc_id", "license", "found / size AS containment", "first_word", "end_word"
     )

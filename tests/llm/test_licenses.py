@@ -1,33 +1,47 @@
-"""License scans against a search of every passage."""
+"""License scans on real license texts, and against a search of every passage."""
 
 import random
 import re
 
 import pytest
 
-from lendfunnel.llm import queries
-from lendfunnel.llm.license_templates import TEMPLATES
-from lendfunnel.llm.licenses import bands_needed, find_licenses
+from lendfunnel.llm import licenses, queries
+from lendfunnel.llm.license_templates import FULL_TEXTS, NOTICES, read_catalogue
+from lendfunnel.llm.licenses import find_licenses
+from lendfunnel.llm.minhash_windows import bands_needed
 from lendfunnel.llm.tables import read_table
 from tests.comparing import rows
-from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python
+from tests.llm.corpus import ODD_TEXTS, documents, prose, runs_python, table
 
 RESERVED = "LicenseRef-All-Rights-Reserved"
+TEXTS = {path.stem: path.read_text("utf-8") for path in sorted(FULL_TEXTS.glob("*.txt"))}
 
 
 def shingles(text):
-    words = re.findall(r"[^\W_]+", text.lower())
+    words = re.findall(r"[^\W_]+(?:(?<=\d)\.\d+)?", text.lower())
     return list(zip(words, words[1:], words[2:]))
 
 
 def best_containment(text, template):
-    found, wanted = shingles(text), shingles(template)
-    passages = (set(found[n : n + len(wanted) * 5 // 4]) for n in range(len(found)))
-    return max(len(passage & set(wanted)) for passage in passages) / len(set(wanted))
+    found, reach, wanted = shingles(text), len(shingles(template)) * 5 // 4, set(shingles(template))
+    passages = (wanted.intersection(found[n : n + reach]) for n in range(len(found)))
+    return max(map(len, passages)) / len(wanted)
 
 
-def test_every_template_is_found_at_every_offset_as_its_own_license(spark):
-    cases = [(name, text, n) for name in TEMPLATES for text in TEMPLATES[name] for n in range(8)]
+def edited(template, edits, chance):
+    words = template.split()
+    for _ in range(edits):
+        place = chance.randrange(len(words))
+        words[place : place + chance.randrange(2)] = ["other"] * chance.randrange(3)
+    return " ".join(words)
+
+
+def catalogue(spark, templates):
+    return table(spark, "license string, text string", templates.items())
+
+
+def test_every_notice_is_found_at_every_offset_as_its_own_license(spark):
+    cases = [(name, text, n) for name in NOTICES for text in NOTICES[name] for n in range(8)]
     texts = [f"{prose(n, n)} {text.upper()}. {prose(n + 1, n % 3 * 9)}" for _, text, n in cases]
     assert rows(find_licenses(documents(spark, texts))) == [
         (doc_id, name, 1, first, first + len(shingles(text)) + 2)
@@ -35,35 +49,83 @@ def test_every_template_is_found_at_every_offset_as_its_own_license(spark):
     ]
 
 
+def test_full_texts_tags_and_versions_get_their_own_license_or_none(spark):
+    chance, tagged = random.Random(1), "GPL-2.0 GPL-3.0-or-later LGPL-2.1 MPL-2.0 MIT MIT-0".split()
+    affero = TEXTS["GPL-3.0"].split("END OF TERMS")[0].replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    cases = [
+        *((text, [name]) for name, text in TEXTS.items()),
+        *((t[:200] + " " + edited(t[200:], len(t) // 400, chance), [n]) for n, t in TEXTS.items()),
+        ("\n".join(TEXTS.values()), list(TEXTS)),
+        (TEXTS["MIT"] * 3, ["MIT"] * 3),
+        *((f"// SPDX-License-Identifier: {name}\nint main", [name]) for name in tagged),
+        ("licensed under the GNU General Public License, version 1", ["GPL-1.0"]),
+        ("licensed under the GNU General Public License, version 2.0.", ["GPL-2.0"]),
+        ("licensed under the GNU General Public License, version 4", []),
+        ("licensed under the GNU General Public License, version 2.5", []),
+        ("Licensed under the Apache License, Version 1.1", []),
+        ("Licensed under CC BY-NC-SA 2.0", []),
+        (affero, []),
+    ]
+    found = find_licenses(documents(spark, [text for text, _ in cases]))
+    assert [(n, name) for n, _, name in rows(found, "doc_id", "first_word", "license")] == [
+        (n, name) for n, (_, names) in enumerate(cases) for name in names
+    ]
+
+
 def test_edited_notices_are_found_exactly_when_enough_of_them_is_left(spark):
     chance, template = random.Random(1), prose(99, 60)
-    texts = []
-    for n in range(300):
-        words = template.split()
-        for _ in range(n % 8):
-            place = chance.randrange(len(words))
-            words[place : place + chance.randrange(2)] = ["other"] * chance.randrange(3)
-        texts.append(" ".join([prose(n + 100, n % 40), *words, prose(-n - 1000, 20)]))
+    texts = [
+        f"{prose(n + 100, n % 40)} {edited(template, n % 8, chance)} {prose(-n - 1000, 20)}"
+        for n in range(300)
+    ]
     best = enumerate(best_containment(text, template) for text in texts)
     expected = [(doc_id, share) for doc_id, share in best if share >= 0.8]
-    found = find_licenses(documents(spark, texts), {"Made-Up": [template]})
+    found = find_licenses(documents(spark, texts), catalogue(spark, {"Made-Up": template}))
     assert rows(found, "doc_id", "containment") == expected
     assert 100 < len(expected) < 300
 
 
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_a_large_catalogue_from_files_equals_brute_force(spark, tmp_path, limit):
+    chance = random.Random(2)
+    templates = [prose(n, [12, 30, 140, 800][n % 4]) for n in range(240)]
+    for n, template in enumerate(templates):
+        (tmp_path / f"Made-Up-{n}.txt").write_text(template, "utf-8")
+    texts = [
+        f"{prose(n + 999, 30)} {edited(template, chance.randint(0, len(template) // 45), chance)}"
+        for n, template in enumerate(templates[:100])
+    ]
+    best = enumerate(map(best_containment, texts, templates))
+    expected = [(n, f"Made-Up-{n}", share) for n, share in best if share >= 0.8]
+    listed = read_catalogue(spark, str(tmp_path))
+    found = find_licenses(documents(spark, texts), listed, max_broadcast_rows=limit)
+    assert rows(found, "doc_id", "license", "containment") == expected
+    assert 30 < len(expected) < 90 and sum(len(text.split()) for text in templates) > 50_000
+
+
+def test_stray_shingles_seldom_retrieve_a_long_template(spark):
+    chance, stray = random.Random(3), [" ".join(s) for s in shingles(TEXTS["GPL-3.0"])]
+    texts = [f" {prose(n, 20)} ".join(chance.sample(stray, 20)) for n in range(300)]
+    templates = licenses._templates(catalogue(spark, TEXTS), 0.8, 0.001)
+    retrieved = licenses._retrieved(documents(spark, texts), templates, 10**6)
+    assert retrieved.count() < 0.01 * len(texts) * len(TEXTS)
+
+
 def test_odd_rows(spark):
     notice = "All rights reserved."
-    texts = [*ODD_TEXTS, notice, notice, f"{notice} {notice}", f"{prose(1, 100_000)} {notice}"]
-    found = find_licenses(documents(spark, texts, ids=[*[9] * len(ODD_TEXTS), 1, 1, None, 2]))
+    texts = [*ODD_TEXTS, "1." * 10**5, notice, notice, f"{notice} {notice}"]
+    texts.append(f"{prose(1, 100_000)} {notice}")
+    found = find_licenses(documents(spark, texts, ids=[*[9] * len(ODD_TEXTS), 9, 1, 1, None, 2]))
     assert rows(found, "doc_id", "first_word") == [(1, 0), (2, 100_000), (None, 0), (None, 3)]
-    assert rows(find_licenses(documents(spark, []))) == []
+    assert rows(find_licenses(documents(spark, []), catalogue(spark, {"A": notice}))) == []
+    assert rows(find_licenses(documents(spark, [notice]), catalogue(spark, {"A": None}))) == []
 
 
 def test_bands_suffice_for_a_single_shingle_in_a_window(spark):
-    bands = bands_needed([1, 6, 100], 0.8, 0.001)
+    bands = len(spark.sql(f"SELECT {bands_needed('1', '1', 0.8, 0.001)}").first()[0])
     assert (7 / 8) ** bands <= 0.001 < (7 / 8) ** (bands - 1)
     with pytest.raises(ValueError, match="3 words each"):
-        find_licenses(documents(spark, []), {"Short": ["two words"]})
+        find_licenses(documents(spark, []), catalogue(spark, {"Short": "two words"}))
 
 
 def test_the_sample_corpus_is_scanned_without_python(spark, sample_dir):
