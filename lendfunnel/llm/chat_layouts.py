@@ -2,6 +2,7 @@
 
 A record's fingerprint is the hash of its nested field paths, such as ``messages[].role``. Each
 fingerprint is matched to a layout once, and a layout is only data: which paths hold which turns.
+This module applies layouts to raw JSON, and ``chat_tables`` to typed tables.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches
+from lendfunnel.runtime import checkpointed
 
 
 @dataclass(frozen=True)
@@ -59,7 +61,7 @@ def _exchange(name: str, asked: tuple[str, ...], answered: str) -> Layout:
     return Layout(name, (_SYSTEM, Turns(asked, role="user"), Turns((answered,), role="assistant")))
 
 
-# The first layout whose paths are all present is used.
+# The first layout whose paths are all present is used. Those that name their roles come first.
 LAYOUTS = (
     Layout(
         "messages",
@@ -70,14 +72,14 @@ LAYOUTS = (
         (_SYSTEM, Turns(("value",), role_path="from", each="conversations[]")),
         roles=(("human", "user"), ("gpt", "assistant"), ("bot", "assistant")),
     ),
+    Layout("turn_text", (Turns(("text",), role_path="role"),)),
+    Layout("turn_content", (Turns(("content", "content[].text"), role_path="role"),)),
     _exchange("instruction_output", ("instruction", "input"), "output"),
     _exchange("instruction_response", ("instruction", "context"), "response"),
     _exchange("prompt_completion", ("prompt",), "completion"),
     _exchange("prompt_response", ("prompt",), "response"),
     _exchange("question_answer", ("question",), "answer"),
     _exchange("question_response", ("question",), "response"),
-    Layout("turn_text", (Turns(("text",), role_path="role"),)),
-    Layout("turn_content", (Turns(("content", "content[].text"), role_path="role"),)),
 )
 
 _TURNS = (
@@ -87,31 +89,46 @@ _TURNS = (
 _NAMES = [column.split()[0] for column in _TURNS.split(",")]
 
 
-def as_records(rows: DataFrame, position: str | None = None) -> DataFrame:
-    """Any table as ``conv_id``, ``position`` and a JSON ``record`` of its other columns.
+def as_structs(rows: DataFrame, position: str | None = None) -> DataFrame:
+    """Any table as ``conv_id``, ``position`` and a ``record`` of its other columns.
 
     ``position`` names the column that orders the rows of one conversation, if it has several.
-    Tables of different layouts can be put together in this form.
     """
     fields = ", ".join(
         f"`{name.replace('`', '``')}`" for name in rows.columns if name not in ("conv_id", position)
     )
     return rows.selectExpr(
-        "bigint(conv_id)",
-        f"bigint({position or 0}) AS position",
-        f"to_json(struct({fields}), map('ignoreNullFields', 'false')) AS record",
+        "bigint(conv_id)", f"bigint({position or 0}) AS position", f"struct({fields}) AS record"
     )
 
 
+def as_records(rows: DataFrame, position: str | None = None) -> DataFrame:
+    """``as_structs``, with each record as JSON."""
+    spelled = "to_json(record, map('ignoreNullFields', 'false')) AS record"
+    return as_structs(rows, position).selectExpr("conv_id", "position", spelled)
+
+
 def canonical_turns(records: DataFrame, layouts: Sequence[Layout] = LAYOUTS) -> DataFrame:
     """A row per turn: ``conv_id``, ``position``, ``step`` within the record, ``role`` and ``text``.
 
     Each also has its record's ``fingerprint`` and ``layout``. Null roles and texts become empty,
     and repeated records repeat their turns. A record that is null, is not JSON or fits no layout
-    gives one row with a null layout, role and text, so that such records can be counted.
+    gives one row with a null layout, role and text, so that such records can be counted. An empty
+    table gives no rows. Further fields change nothing unless they complete an earlier layout; pass
+    a single layout to rule that out. The turns are stored, so that no record is parsed twice.
     """
     chosen = records.selectExpr("bigint(conv_id)", "bigint(position)", "record")
-    return map_batches(chosen, partial(_convert, layouts), _TURNS)
+    return checkpointed(map_batches(chosen, partial(_convert, layouts), _TURNS))
+
+
+def fingerprint_of(paths: set[str]) -> str:
+    """The hash of some field paths, in whatever order."""
+    return xxhash.xxh64_hexdigest(json.dumps(sorted(paths)).encode())
+
+
+def layout_for(paths: set[str], layouts: Sequence[Layout]) -> Layout | None:
+    """The first layout that needs no other paths."""
+    return next((layout for layout in layouts if layout.required_paths() <= paths), None)
 
 
 def field_paths(value: Any, path: str = "") -> Iterator[str]:
@@ -132,10 +149,9 @@ def _convert(layouts: Sequence[Layout], batches: Batches) -> Iterator[Columns]:
         rows = []
         for conv_id, position, text in zip(*batch.to_pydict().values()):
             record, paths = _parsed(text)
-            fingerprint = xxhash.xxh64_hexdigest(json.dumps(sorted(paths)).encode())
+            fingerprint = fingerprint_of(paths)
             if fingerprint not in by_fingerprint:
-                fitting = (layout for layout in layouts if layout.required_paths() <= paths)
-                by_fingerprint[fingerprint] = next(fitting, None)
+                by_fingerprint[fingerprint] = layout_for(paths, layouts)
             layout = by_fingerprint[fingerprint]
             turns = _turns_of(record, layout) if layout else [(None, None)]
             rows += [

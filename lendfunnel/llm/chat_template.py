@@ -60,7 +60,8 @@ def format_conversations(turns: DataFrame) -> DataFrame:
     are spread over tasks by range, so a conversation of any length is shared out.
 
     Turns follow their position, nulls last, then their step, role and text. Repeated turns all
-    count, null ids form one conversation, and the rows of unrecognised records are left out.
+    count, null ids form one conversation, and the rows of unrecognised records are left out. An
+    empty table gives no rows, and other columns are never read.
     """
     order = [F.asc_nulls_last(name) for name in ("conv_id", "position", "step")]
     ordered = (

@@ -1,5 +1,21 @@
 """What some corpus queries return, in plain SQL of DuckDB's dialect. Tests hold them to it."""
 
+# All columns but the formatted length, straight from the input.
+CONVERSATION_DIGESTS = """
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+), joined AS (
+    SELECT conv_id, count(*) AS n_turns,
+           string_agg(role || chr(10) || text || chr(10), '' ORDER BY turn, role, text) AS said,
+           string_agg(IF(role = 'assistant', text, ''), '' ORDER BY turn, role, text) AS trained
+    FROM turns
+    GROUP BY conv_id
+)
+SELECT conv_id, n_turns, sha256(said) AS turns_sha256,
+       length(trained) AS loss_chars, sha256(trained) AS loss_sha256
+FROM joined
+"""
+
 FILTER_AUDIT = r"""
 WITH split AS (
     SELECT doc_id, coalesce(source, '') AS part, coalesce(text, '') AS body,

@@ -6,7 +6,9 @@ import json
 import pytest
 from hypothesis import given, settings, strategies
 
+from lendfunnel.llm import queries
 from lendfunnel.llm.chat_layouts import Layout, Turns, as_records, canonical_turns
+from lendfunnel.llm.chat_tables import table_turns
 from lendfunnel.llm.chat_template import (
     CONTROL_STRINGS,
     conversation_digests,
@@ -16,8 +18,10 @@ from lendfunnel.llm.chat_template import (
     render,
     unescape,
 )
+from lendfunnel.llm.definitions import CONVERSATION_DIGESTS
+from lendfunnel.llm.tables import read_table
 from tests.comparing import rows
-from tests.llm.corpus import prose, table
+from tests.llm.corpus import plan, prose, run_sql, table
 
 ROWS = "conv_id long, turn long, role string, text string"
 EXCHANGE = [("user", "Q"), ("assistant", "A")]
@@ -34,7 +38,7 @@ def records(spark, values):
 
 
 def formatted(spark, turns):
-    return format_conversations(canonical_turns(as_records(table(spark, ROWS, turns), "turn")))
+    return format_conversations(table_turns(table(spark, ROWS, turns), "turn"))
 
 
 def digests(conv_id, turns):
@@ -60,6 +64,41 @@ def test_every_layout_gives_the_same_turns(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    "layout, columns, values",
+    [
+        ("turn_text", "role string, text string, prompt int, response int", ("user", "Q", 1, 2)),
+        ("prompt_response", "system string, prompt string, response long", ("S", "Q", 42)),
+        ("instruction_output", "instruction string, input string, output string", ("Q", "", "A")),
+        (
+            "speakers",
+            "conversations array<struct<from: string, value: string>>",
+            ([("human", "Q"), None, ("gpt", None), ("tool", "T")],),
+        ),
+        (
+            "messages",
+            "messages array<struct<role: string, content: array<struct<text: string>>>>",
+            ([("user", [("a",), (None,), ("b",)]), ("assistant", None)],),
+        ),
+    ],
+)
+def test_a_typed_table_is_converted_by_columns_as_its_json_would_be(spark, layout, columns, values):
+    both = [(1, *values), (None, *[None] * len(values))]
+    typed = table(spark, f"conv_id long, {columns}", both, clashing=False)
+    turns, parsed = table_turns(typed), canonical_turns(as_records(typed))
+    assert rows(turns.where("conv_id = 1")) == rows(parsed.where("conv_id = 1")) != []
+    assert rows(turns.drop("fingerprint")) == rows(parsed.drop("fingerprint").dropna(subset="role"))
+    assert set(rows(turns, "layout")) == {(layout,)}
+    assert "MapInArrow" not in plan(turns) and "json" not in plan(turns).lower()
+
+
+def test_a_table_of_maps_is_fingerprinted_row_by_row(spark):
+    chats = [(1, [{"role": "user", "content": "Q"}]), (2, [{"other": "x"}])]
+    schema = "conv_id long, messages array<map<string, string>>"
+    turns = table_turns(table(spark, schema, chats, clashing=False))
+    assert rows(turns, "conv_id", "role", "text") == [(1, "user", "Q"), (2, None, None)]
+
+
 def test_a_fingerprint_depends_on_paths_but_not_on_order_or_values(spark):
     values = [
         {"a": [{"b": 1}], "c": 2},
@@ -129,3 +168,9 @@ def test_a_very_long_conversation_is_shared_between_tasks(spark):
     parts = formatted(session, [(7, n, *turn) for n, turn in enumerate(turns)])
     assert parts.count() > 4
     assert rows(conversation_digests(parts)) == [digests(7, turns)]
+
+
+def test_the_sample_conversations(spark, sample_dir):
+    conversations = read_table(spark, sample_dir, "conversations")
+    found = queries.chat_digests(spark, sample_dir).drop("formatted_chars")
+    assert rows(found) == run_sql(CONVERSATION_DIGESTS, conversations=conversations)
