@@ -1,261 +1,227 @@
 """Finding copies of test items, edited ones too, in training documents.
 
-Rare word n-grams of the items are the seeds. Spark joins the documents' n-grams to them, and
-Smith-Waterman alignment then scores the passage around every seed against the whole item.
-
-An n-gram is rare if its words, at their frequencies in the whole corpus, would seldom meet by
-chance. Its own count plays no part, in the corpus or in the benchmark: an item that leaked a
-million times must still be found, and so must a passage that many items share.
+Spark joins the documents' n-grams to the rare seeds of the items. Smith-Waterman alignment then
+scores the excerpt around every seed against the passage that the seed leads to: a whole item, or
+what many items share. See ``benchmark_index``. Work and rows grow with documents plus items.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from lendfunnel.llm.alignment import MATCH, Spans, align
-from lendfunnel.llm.tables import DOCUMENT_TYPE, keyed_texts, without_documents
-from lendfunnel.llm.tasks import (
-    Batches,
-    Columns,
-    bounded,
-    bytes_of,
-    map_batches,
-    offsets_of,
-    ranges,
-    slices,
+from lendfunnel.llm.benchmark_index import (
+    ENOUGH_WORDS,
+    SEED_WORDS,
+    WORDS_AT_ONCE,
+    BenchmarkIndex,
+    index_benchmark,
 )
+from lendfunnel.llm.ngrams import Sieve, extended, ngram_hashes, word_hashes
+from lendfunnel.llm.tables import DOCUMENT_TYPE, join_side, keyed_texts, without_documents
+from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches, slices
 from lendfunnel.llm.words import Words
+from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
 MIN_SIMILARITY = 0.45
-# A part of an item counts from the score of the first many equal words, and always from the second.
-FEWEST_WORDS, ENOUGH_WORDS = 7, 13
 MAX_BROADCAST_ROWS = 500_000
 
-SEED_BITS = 24
-LONGEST_SEED = 5
-SEEDS_PER_ITEM = 4
-
-_HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
-_SIEVE_SPARE_BITS, _MOST_SIEVE_BITS = 10, 27
-_WORDS_AT_ONCE = 1 << 17
-_SEEDS = "hash long, item long, offset long, length long"
-_PASSAGES = f"document {DOCUMENT_TYPE}, first long, stop long, origin long, passage string"
+_EXCERPTS = f"document {DOCUMENT_TYPE}, first long, stop long, origin long, excerpt string"
 _ALIGNMENTS = (
-    f"document {DOCUMENT_TYPE}, item long, score int, similarity double, start int, end int"
+    f"document {DOCUMENT_TYPE}, passage_id long, score int, similarity double, start int, end int"
 )
 
 
+@dataclass(frozen=True)
+class Contamination:
+    """The alignments that score as copies, and several views of them.
+
+    ``start`` and ``end`` (exclusive) count code points; of equal places, the first is given.
+    """
+
+    alignments: DataFrame
+    index: BenchmarkIndex
+
+    def copies(self) -> DataFrame:
+        """One row per ``doc_id`` and the ``passage_id`` that it copies, with their best alignment.
+
+        ``n_items`` says for how many members that makes it a copy, and ``item_id`` is the least.
+        """
+        levels = summarize(
+            self.members(), ["passage_id", "min_score"], items="count(*)", item_id="min(item_id)"
+        )
+        best = _best(self.alignments, "passage_id")
+        return summarize(
+            best.join(levels, "passage_id").where("score >= min_score"),
+            best.columns,
+            item_id="min(item_id)",
+            n_items="sum(items)",
+        ).selectExpr("doc_id", "item_id", "* EXCEPT (doc_id, item_id)")
+
+    def members(self) -> DataFrame:
+        """Each ``item_id`` with each ``passage_id`` in it, its ``item_words`` and ``min_score``.
+
+        An item that is too short to be evidence has one row, in which the rest is null.
+        """
+        return self.index.item_ids.join(self.index.members, "item", "left").drop("item")
+
+    def item_report(self) -> DataFrame:
+        """``members``, each with the ``n_documents`` that copy enough of that passage for it."""
+        by_score = summarize(
+            _best(self.alignments, "passage_id"), ["passage_id", "score"], documents="count(*)"
+        )
+        members = self.members()
+        return summarize(
+            members.join(by_score, "passage_id", "left"),
+            members.columns,
+            n_documents="sum(IF(score >= min_score, documents, 0))",
+        )
+
+    def links(self) -> DataFrame:
+        """``copies`` expanded to one row per ``doc_id`` and ``item_id``, which may be very many.
+
+        Where a shared passage makes the link, the rest of the item might have added to the score.
+        """
+        pairs = self.alignments.drop("similarity").join(self.members(), "passage_id")
+        similarity = f"score / ({MATCH} * item_words) AS similarity"
+        return _best(pairs.where("score >= min_score").selectExpr("*", similarity), "item_id")
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
     min_similarity: float = MIN_SIMILARITY,
     max_broadcast_rows: int = MAX_BROADCAST_ROWS,
-) -> DataFrame:
-    """One row per ``doc_id`` and the ``item_id`` it copies, with their best alignment.
+    every_item: bool = True,
+) -> Contamination:
+    """Which documents copy which items of a benchmark.
 
     Words are compared without case and punctuation. ``score`` counts 2 per equal word and -1 per
     changed, added or missing one, and ``similarity`` is its share of an exact copy's score. A copy
     has ``min_similarity`` and the score of 7 equal words, or the score of 13, or is exact. That
     holds for a passage or instruction that many items share too: its copy counts for each of them.
-    ``start`` and ``end`` (exclusive) count code points; of equal places, the first is given.
+    An item of under five words is no evidence, unless they are rare enough to carry 36 bits.
+
+    Items that fill in one template with only short fixed parts have no passage in common. A copy
+    of one is then aligned with each, unless ``every_item`` is off, which finds the same documents.
 
-    Null texts, and those without words, match nothing. Repeated rows count once, and null ids are
-    kept. The items and their seeds are broadcast if they have at most ``max_broadcast_rows`` words,
-    and so are that many places of passages. Larger tables are shuffled, with the same result.
+    Null texts, and those without words, match nothing. Repeated rows count once, null ids are
+    kept, an empty table has no copies, and only the ids and ``text`` are read. Seeds, the words of
+    passages and the places of excerpts are broadcast up to ``max_broadcast_rows`` each. Beyond
+    that they are shuffled, with the same result.
     """
-    items = _distinct_items(benchmark)
-    item_ids = benchmark.selectExpr("bigint(item_id)", "text").distinct().join(items, "text")
-    return (
-        _alignments(documents, items, min_similarity, max_broadcast_rows)
-        .join(item_ids.drop("text"), "item")
-        .groupBy("document.doc_id", "item_id")
-        .agg(F.expr("min(struct(-score AS cost, start, end, similarity)) AS best"))
-        .selectExpr(
-            "doc_id", "item_id", "-best.cost AS score", "best.similarity", "best.start", "best.end"
-        )
-    )
+    texts = keyed_texts(documents)
+    index = index_benchmark(benchmark, texts, min_similarity, max_broadcast_rows)
+    aligned = partial(_aligned, texts, index.passages, max_broadcast_rows)
+
+    size = index.seeds.count()
+    sift = partial(_ngrams, Sieve(index.seeds, size))
+    ngrams = map_batches(texts, sift, f"document {DOCUMENT_TYPE}, place long, hash long")
+    candidates = _candidates(ngrams.join(join_side(index.seeds, size, max_broadcast_rows), "hash"))
+    alignments = aligned(candidates)
+    if every_item and not (hits := _confirmed_scouts(candidates, alignments, index)).isEmpty():
+        alignments = alignments.union(aligned(_candidates(hits.join(index.reserve, "hash"))))
+    return Contamination(alignments, index)
 
 
 def drop_contaminated(
     documents: DataFrame, benchmark: DataFrame, min_similarity: float = MIN_SIMILARITY
 ) -> DataFrame:
     """The rows, with all their columns, whose text copies no item of the benchmark."""
-    copies = _alignments(documents, _distinct_items(benchmark), min_similarity, MAX_BROADCAST_ROWS)
-    return without_documents(documents, copies)
-
+    found = find_contamination(documents, benchmark, min_similarity, every_item=False)
+    return without_documents(documents, found.alignments)
 
-class _Sieve:
-    """A bounded bitmap that passes every ``hash`` of a table, and spares a join most others."""
-
-    def __init__(self, table: DataFrame, rows: int) -> None:
-        bits = min(rows.bit_length() + _SIEVE_SPARE_BITS, _MOST_SIEVE_BITS)
-        self._shift = 64 - bits
-        cells = (
-            table.selectExpr(f"shiftrightunsigned(hash, {self._shift}) AS slot")
-            .groupBy(F.expr("slot DIV 64 AS cell"))
-            .agg(F.expr("bit_or(shiftleft(1L, int(slot % 64))) AS mask"))
-            .toArrow()
-        )
-        self._masks = np.zeros(1 << (bits - 6), np.int64)
-        self._masks[cells["cell"].to_numpy()] = cells["mask"].to_numpy()
-
-    def passed(self, hashes: np.ndarray) -> np.ndarray:
-        """The places of the hashes that may be in the table."""
-        slots = (hashes >> self._shift).view(np.int64)
-        return np.flatnonzero((self._masks[slots >> 6] >> (slots & 63)) & 1 != 0)
-
-
-def _distinct_items(benchmark: DataFrame) -> DataFrame:
-    """Each ``text`` once, with a number as its ``item`` key, which the checkpoint holds fixed."""
-    texts = benchmark.where("text <> ''").select("text").distinct()
-    return checkpointed(texts.withColumn("item", F.monotonically_increasing_id()))
-
-
-def _alignments(
-    documents: DataFrame, items: DataFrame, min_similarity: float, max_broadcast_rows: int
-) -> DataFrame:
-    def hinted(table: DataFrame, rows: int) -> DataFrame:
-        return table.hint("broadcast" if rows <= max_broadcast_rows else "merge")
 
-    texts = keyed_texts(documents)
-    words = checkpointed(map_batches(items, _item_words, "item long, offset long, hash long"))
-    size = words.count()
-    rated = (
-        words.join(hinted(_surprise(texts, words), size), "hash")
-        .groupBy("item")
-        .agg(F.expr("sort_array(collect_list(struct(offset, hash, bits))) AS words"))
+def _best(alignments: DataFrame, key: str) -> DataFrame:
+    best = "min(struct(-score AS cost, start, end, similarity))"
+    return summarize(alignments, ["document.doc_id AS doc_id", key], best=best).selectExpr(
+        "doc_id", key, "-best.cost AS score", "best.similarity", "best.start", "best.end"
     )
-    seeds = checkpointed(map_batches(rated, _seeds, _SEEDS))
-
-    sift = partial(_ngrams, _Sieve(seeds, size))
-    ngrams = map_batches(texts, sift, f"document {DOCUMENT_TYPE}, place long, hash long")
-    candidates = checkpointed(_candidates(ngrams.join(hinted(seeds, size), "hash")))
-
-    spans = candidates.groupBy("document").agg(F.expr("collect_set(struct(first, stop)) AS spans"))
-    suspects = texts.join(hinted(spans, candidates.count()), "document")
-    passages = map_batches(suspects, _passages, _PASSAGES)
-    pairs = candidates.join(passages.hint("merge"), ["document", "first", "stop"])
-    pairs = pairs.join(hinted(items, size), "item")
-    return map_batches(pairs, partial(_copies, min_similarity), _ALIGNMENTS)
-
-
-def _word_hashes(words: Words) -> np.ndarray:
-    """The hash of every word. These only find candidates; alignment compares the spellings."""
-    if not len(words.texts):
-        return np.zeros(0, np.uint64)
-    data, offsets = bytes_of(words.spellings)
-    lengths = words.ends - words.starts
-    weights = np.full(lengths.max(), _HASH_FACTOR).cumprod()
-    terms = weights[ranges(np.zeros_like(lengths), lengths)] * data.view("<u4")
-    hashes = np.add.reduceat(terms, offsets[:-1] // 4)
-    return (hashes ^ (hashes >> 32)) * _HASH_FACTOR
-
-
-def _ngram_hashes(words: np.ndarray) -> Iterator[np.ndarray]:
-    """For each size from 1, the hash of the n-gram at every place. A collision only costs time."""
-    hashes = np.zeros(len(words) + 1, np.uint64)
-    for step in range(LONGEST_SEED):
-        hashes = (hashes[:-1] + words[step:]) * _HASH_FACTOR
-        yield hashes
 
 
-def _item_words(batches: Batches) -> Iterator[Columns]:
+def _ngrams(sieve: Sieve, batches: Batches) -> Iterator[Columns]:
+    """The n-grams of documents that may be seeds, each with the ``place`` of its first word."""
     for batch in bounded(batches):
         words = Words.of(batch["text"])
-        yield {
-            "item": batch["item"].take(words.texts),
-            "offset": np.arange(len(words.texts)) - words.bounds[words.texts],
-            "hash": _word_hashes(words).view(np.int64),
-        }
-
-
-def _surprise(texts: DataFrame, words: DataFrame) -> DataFrame:
-    """Each word's ``hash`` and its information in ``bits``, by its share of the whole corpus."""
-    vocabulary = words.select("hash").distinct()
-    size = vocabulary.count()
-    sieve = _Sieve(vocabulary, size)
-
-    def count(batches: Batches) -> Iterator[Columns]:
-        for batch in bounded(batches):
-            hashes = _word_hashes(Words.of(batch["text"]))
-            kinds, uses = np.unique(hashes[sieve.passed(hashes)], return_counts=True)
-            yield {"hash": kinds.view(np.int64), "uses": uses}
-            yield {"hash": [None], "uses": [len(hashes) - uses.sum()]}  # All other words.
-
-    totals = map_batches(texts.select("text"), count, "hash long, uses long").groupBy("hash")
-    counts = checkpointed(totals.agg(F.sum("uses").alias("uses")))
-    (total,) = counts.selectExpr("coalesce(sum(uses), 0)").first()
-    bits = f"log2({total + size + 1} / (coalesce(uses, 0) + 1)) AS bits"
-    return vocabulary.join(counts, "hash", "left").selectExpr("hash", bits)
-
-
-def _seeds(batches: Batches) -> Iterator[Columns]:
-    """The seeds of items, each with its ``offset`` in the item and the item's ``length``.
-
-    From each word of an item, the candidate is the shortest n-gram with ``SEED_BITS`` of surprise.
-    Failing that, it has ``LONGEST_SEED`` words. All are seeds, however many items share them, but
-    for those that the item's end cuts short: these must be among its most surprising candidates.
-    """
-    for batch in bounded(batches, "words", _WORDS_AT_ONCE):
-        words, lengths = batch["words"].flatten(), batch["words"].value_lengths().to_numpy()
-        places, bounds = np.arange(len(words)), offsets_of(lengths)
-        items = np.repeat(np.arange(len(batch)), lengths)
-        # In whole steps of a binary fraction, sums are exact whatever else the batch holds.
-        before = np.append(0, np.cumsum(np.round(words.field("bits").to_numpy() * 2**20) / 2**20))
-        limits = np.minimum(places + LONGEST_SEED, bounds[items + 1])
-        ends = np.searchsorted(before, before[:-1] + SEED_BITS).clip(places + 2, limits)
-        sizes, bits = ends - places, before[ends] - before[:-1]
-        ranks = np.argsort(np.lexsort((-bits, items))) - bounds[items]
-        is_seed = (bits >= SEED_BITS) | (sizes == LONGEST_SEED) | (ranks < SEEDS_PER_ITEM)
-        by_size = _ngram_hashes(words.field("hash").to_numpy().view(np.uint64))
-        for size, hashes in enumerate(by_size, start=1):
-            chosen = np.flatnonzero(is_seed & (sizes == size))
+        for size, places, hashes in _sifted(sieve, word_hashes(words)):
+            texts = words.texts[places]
+            fits = places + size <= words.bounds[texts + 1]
             yield {
-                "hash": hashes[chosen].view(np.int64),
-                "item": batch["item"].take(items[chosen]),
-                "offset": words.field("offset").take(chosen),
-                "length": lengths[items[chosen]],
+                "document": batch["document"].take(texts[fits]),
+                "place": (places - words.bounds[texts])[fits],
+                "hash": hashes[fits].view(np.int64),
             }
 
 
-def _ngrams(sieve: _Sieve, batches: Batches) -> Iterator[Columns]:
-    """The n-grams of documents that may be seeds, each with the ``place`` of its first word."""
-    for batch in bounded(batches):
-        words = Words.of(batch["text"])
-        for last, hashes in enumerate(_ngram_hashes(_word_hashes(words))):
-            places = sieve.passed(hashes)
-            places = places[words.texts[places] == words.texts[places + last]]
-            yield {
-                "document": batch["document"].take(words.texts[places]),
-                "place": places - words.bounds[words.texts[places]],
-                "hash": hashes[places].view(np.int64),
-            }
+def _sifted(sieve: Sieve, words: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """By size, the places and hashes that pass. A long seed begins only where a short one does."""
+    begun = np.empty(0, np.int64)
+    for size, hashes in ngram_hashes(words, SEED_WORDS):
+        places = sieve.passed(hashes)
+        begun = np.union1d(begun[begun < len(hashes)], places)
+        yield size, places, hashes[places]
+    hashes = hashes[begun]
+    for size in range(SEED_WORDS + 1, ENOUGH_WORDS + 1):
+        hashes = extended(hashes, words.take(begun + size - 1, mode="clip"))
+        passed = sieve.passed(hashes)
+        yield size, begun[passed], hashes[passed]
 
 
 def _candidates(hits: DataFrame) -> DataFrame:
-    """Each ``item`` with the words of a ``document``, ``first`` to ``stop``, in which it may lie.
+    """Each passage with the words of a ``document``, ``first`` to ``stop``, in which it may lie.
 
-    A seed says where its item would begin. That place is rounded to a grid, so that the seeds of
-    one copy share a passage, which has room for half an item of added words on either side.
+    A seed says where its passage would begin. That place is rounded to a grid, so that the seeds of
+    one copy share an excerpt, which has room for half a passage of added words on either side.
     """
     margin = "(length DIV 2 + 1)"
     begin = f"(place - offset - pmod(place - offset, {margin}))"
-    return hits.selectExpr(
-        "document",
-        "item",
-        f"greatest({begin} - {margin}, 0) AS first",
-        f"{begin} + length + 2 * {margin} AS stop",
-    ).distinct()
+    first = f"greatest({begin} - {margin}, 0) AS first"
+    stop = f"{begin} + length + 2 * {margin} AS stop"
+    scouts = "collect_set(struct(hash, place)) FILTER (WHERE is_scout)"
+    return checkpointed(summarize(hits, ["document", "passage_id", first, stop], scouts=scouts))
+
+
+def _aligned(
+    texts: DataFrame, passages: DataFrame, max_broadcast_rows: int, candidates: DataFrame
+) -> DataFrame:
+    passages = checkpointed(passages.join(candidates.select("passage_id").distinct(), "passage_id"))
+    (words,) = passages.selectExpr("coalesce(sum(size(split(text, ' '))), 0)").first()
+    spans = summarize(candidates, ["document"], spans="collect_set(struct(first, stop))")
+    suspects = texts.join(join_side(spans, candidates.count(), max_broadcast_rows), "document")
+    excerpts = map_batches(suspects, _excerpts, _EXCERPTS)
+    pairs = candidates.drop("scouts").join(excerpts.hint("merge"), ["document", "first", "stop"])
+    pairs = pairs.join(join_side(passages, words, max_broadcast_rows), "passage_id")
+    return checkpointed(map_batches(pairs, _copies, _ALIGNMENTS))
+
+
+def _confirmed_scouts(
+    candidates: DataFrame, alignments: DataFrame, index: BenchmarkIndex
+) -> DataFrame:
+    """The hits of scouts whose item is copied, other than by a passage that it shares.
+
+    Such a document may fill in a template, and be a copy of the seed's other holders too.
+    """
+    copied = alignments.select("document", "passage_id")
+    scouts = candidates.where("size(scouts) > 0").join(copied, copied.columns, "left_semi")
+    parts = index.members.where("passage_id <> item").select("item", "passage_id")
+    explained = (
+        scouts.selectExpr("document", "passage_id AS item")
+        .join(parts, "item")
+        .join(copied, copied.columns, "left_semi")
+        .selectExpr("document", "item AS passage_id")
+    )
+    unexplained = scouts.join(explained, copied.columns, "left_anti")
+    return checkpointed(unexplained.selectExpr("document", "inline(scouts)"))
 
 
-def _passages(batches: Batches) -> Iterator[Columns]:
+def _excerpts(batches: Batches) -> Iterator[Columns]:
     """The text of each of the documents' ``spans``, and the code point that is its ``origin``."""
     for batch in bounded(batches):
         words, strings = Words.of(batch["text"]), batch["text"].to_pylist()
@@ -263,35 +229,34 @@ def _passages(batches: Batches) -> Iterator[Columns]:
         texts = np.repeat(np.arange(len(batch)), batch["spans"].value_lengths().to_numpy())
         starts = words.starts[words.bounds[texts] + firsts]
         ends = words.ends[np.minimum(words.bounds[texts] + stops, words.bounds[texts + 1]) - 1]
-        for some in slices(stops - firsts, _WORDS_AT_ONCE):
+        for some in slices(stops - firsts, WORDS_AT_ONCE):
             cuts = zip(texts[some], starts[some], ends[some])
             yield {
                 "document": batch["document"].take(texts[some]),
                 "first": firsts[some],
                 "stop": stops[some],
                 "origin": starts[some],
-                "passage": [strings[text][start:end] for text, start, end in cuts],
+                "excerpt": [strings[text][start:end] for text, start, end in cuts],
             }
 
 
-def _copies(min_similarity: float, batches: Batches) -> Iterator[Columns]:
-    """The alignments of each ``passage`` with its item's ``text`` that score as copies."""
+def _copies(batches: Batches) -> Iterator[Columns]:
+    """The alignments of each ``excerpt`` with its passage's ``text`` that reach ``min_score``."""
 
     def spans(words: Words, vocabulary: pa.Array) -> Spans:
         return Spans(words.ids_in(vocabulary), words.bounds[:-1], np.diff(words.bounds))
 
-    for batch in bounded(bounded(batches), "passage"):
-        items, passages = Words.of(batch["text"]), Words.of(batch["passage"])
-        vocabulary, lengths = items.spellings.unique(), np.diff(items.bounds)
-        scores, starts, stops = align(spans(items, vocabulary), spans(passages, vocabulary))
-        needed = (min_similarity * lengths).clip(FEWEST_WORDS, ENOUGH_WORDS)
-        copied = np.flatnonzero(scores >= MATCH * np.minimum(needed, lengths))
-        origins, firsts = batch["origin"].to_numpy()[copied], passages.bounds[copied]
+    for batch in bounded(bounded(batches), "excerpt"):
+        passages, excerpts = Words.of(batch["text"]), Words.of(batch["excerpt"])
+        vocabulary, lengths = passages.spellings.unique(), np.diff(passages.bounds)
+        scores, starts, stops = align(spans(passages, vocabulary), spans(excerpts, vocabulary))
+        copied = np.flatnonzero(scores >= batch["min_score"].to_numpy())
+        origins, firsts = batch["origin"].to_numpy()[copied], excerpts.bounds[copied]
         yield {
             "document": batch["document"].take(copied),
-            "item": batch["item"].take(copied),
+            "passage_id": batch["passage_id"].take(copied),
             "score": scores[copied],
             "similarity": (scores / (MATCH * lengths))[copied],
-            "start": origins + passages.starts[firsts + starts[copied]],
-            "end": origins + passages.ends[firsts + stops[copied] - 1],
+            "start": origins + excerpts.starts[firsts + starts[copied]],
+            "end": origins + excerpts.ends[firsts + stops[copied] - 1],
         }

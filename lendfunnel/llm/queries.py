@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendfunnel.llm.byte_bpe import round_trip
+from lendfunnel.llm.chat_tables import table_turns
+from lendfunnel.llm.chat_template import conversation_digests, format_conversations
 from lendfunnel.llm.decontamination import find_contamination
 from lendfunnel.llm.filter_audit import audit_filters
 from lendfunnel.llm.lexical_search import search_documents
@@ -68,6 +70,12 @@ def bpe_round_trip(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def chat_digests(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Format every conversation, and read back digests of its turns and of its loss mask."""
+    turns = table_turns(read_table(spark, source_dir, "conversations"), position="turn")
+    return conversation_digests(format_conversations(turns))
+
+
 def embedding_search(spark: SparkSession, source_dir: str) -> DataFrame:
     """The five nearest of all embeddings, by cosine, for every fiftieth of them."""
     embeddings = read_table(spark, source_dir, "embeddings")
@@ -75,9 +83,15 @@ def embedding_search(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every document that copies a benchmark item, with the item and the place of the copy."""
+    """Every document that copies a benchmark item or a passage that items share, and where."""
+    documents = read_table(spark, source_dir, "documents")
+    return find_contamination(documents, read_table(spark, source_dir, "benchmark")).copies()
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which items each passage of the benchmark belongs to, and which are too short to look for."""
     documents = read_table(spark, source_dir, "documents")
-    return find_contamination(documents, read_table(spark, source_dir, "benchmark"))
+    return find_contamination(documents, read_table(spark, source_dir, "benchmark")).item_report()
 
 
 def page_extraction(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -5,10 +5,11 @@ import random
 import numpy as np
 import pytest
 
-from lendfunnel.llm import queries
+from lendfunnel.llm import decontamination, queries
 from lendfunnel.llm.alignment import Spans, align
 from lendfunnel.llm.decontamination import drop_contaminated, find_contamination
 from lendfunnel.llm.tables import read_table
+from lendfunnel.runtime import checkpointed
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, plan, prose, table
 
@@ -65,14 +66,14 @@ def test_edited_copies_are_found_with_their_true_scores(spark, limit):
     needed = [14, 18, 23, 26, 26]
     expected = [row for row in scores if row[2] >= needed[row[1]]]
     corpus = documents(spark, [*texts, prose(7, 50_000)])
-    found = find_contamination(corpus, benchmark(spark, items), max_broadcast_rows=limit)
+    found = find_contamination(corpus, benchmark(spark, items), max_broadcast_rows=limit).links()
     assert rows(found, "doc_id", "item_id", "score") == expected
 
 
 def test_an_item_that_fills_the_corpus_or_has_only_common_words_is_found(spark):
     items = [prose(1, 20), "to be or not to be"]
     corpus = documents(spark, [items[0]] * 500 + ["be to or to not " * 200, "To be, or NOT to be?"])
-    found = find_contamination(corpus, benchmark(spark, items))
+    found = find_contamination(corpus, benchmark(spark, items)).links()
     assert rows(found, "doc_id", "item_id") == [*((n, 0) for n in range(500)), (501, 1)]
     assert rows(found.where("item_id = 1"), "doc_id", "start", "end") == [(501, 0, 19)]
 
@@ -81,19 +82,74 @@ def test_an_instruction_shared_by_many_items_and_equal_items_are_all_found(spark
     instruction, twin = prose(1, 15), prose(2, 20)
     items = [f"{instruction} {prose(100 + n, 20)}" for n in range(50)] + [twin] * 50
     corpus = documents(spark, [instruction, items[7], twin, prose(3, 50_000)])
-    found = find_contamination(corpus, benchmark(spark, items))
+    found = find_contamination(corpus, benchmark(spark, items)).links()
+    # An item is aligned by itself if the document goes on as it does, else by the instruction.
+    by_itself = [item.split()[15] == items[7].split()[15] for item in items[:50]]
+    aligned = [item if own else instruction for item, own in zip(items, by_itself)]
     assert rows(found, "doc_id", "item_id", "score") == [
         *((0, n, 30) for n in range(50)),
-        *((1, n, smith_waterman(items[n].split(), items[7].split())) for n in range(50)),
+        *((1, n, smith_waterman(aligned[n].split(), items[7].split())) for n in range(50)),
         *((2, n, 40) for n in range(50, 100)),
     ]
 
 
+@pytest.mark.parametrize("shared_words, links", [(14, 300 * 300), (10, 0)])
+def test_work_and_rows_grow_with_documents_plus_items(spark, monkeypatch, shared_words, links):
+    def counting(*arguments):
+        alignments.append(arguments[-1].count())
+        return aligned(*arguments)
+
+    def text(name):
+        return f"{prose(1, shared_words)} {name} {prose(name, 40)} {name} answer by one letter only"
+
+    aligned, alignments = decontamination._aligned, []
+    monkeypatch.setattr(decontamination, "_aligned", counting)
+    corpus = documents(spark, [text(f"d{n}") for n in range(300)])
+    found = find_contamination(corpus, benchmark(spark, [text(f"i{n}") for n in range(300)]))
+    assert sum(alignments) < 3 * 300 and found.copies().count() < 3 * 300
+    assert found.members().count() <= 2 * 300 and found.links().count() == links
+    assert found.copies().where("n_items = 300 AND item_id = 0").count() == links // 300
+
+
+def test_no_link_is_lost_among_nested_passages_and_filled_in_templates(spark):
+    chance = random.Random(3)
+    pieces = [prose(n, words) for n, words in enumerate([8, 9, 14, 15, 30, 6, 6, 6])]
+
+    def text(name):
+        if chance.random() < 0.3:
+            return f" {name} ".join(pieces[5:])
+        chosen = " ".join(sorted(chance.sample(pieces[:5], chance.randint(1, 2))))
+        return f"{chosen} {prose(name, chance.choice([0, 5, 20]))}"
+
+    items, texts = [text(f"i{n}") for n in range(120)], [text(f"d{n}") for n in range(40)]
+    scores = {
+        (doc_id, item_id): score
+        for doc_id, words in enumerate(map(str.split, texts))
+        for item_id, item in enumerate(map(str.split, items))
+        if (score := smith_waterman(item, words)) >= 2 * min(max(0.45 * len(item), 7), 13)
+    }
+    corpus = documents(spark, [*texts, prose(99, 50_000)])
+    links = rows(find_contamination(corpus, benchmark(spark, items)).links())
+    assert [row[:2] for row in links] == sorted(scores)
+    assert all(row[2] <= scores[row[:2]] for row in links)
+    kept = rows(drop_contaminated(corpus, benchmark(spark, items)), "doc_id")
+    assert {doc_id for (doc_id,) in kept} == set(range(41)) - {doc_id for doc_id, _ in scores}
+
+
+def test_a_short_item_is_evidence_only_if_its_words_are_rare(spark):
+    items = benchmark(spark, ["the", "of the ba", "quokka zymurgy fjord", None])
+    texts = [f"{prose(n, 2000)} of the ba" for n in range(50)] + ["a Quokka, zymurgy, fjord"]
+    found = find_contamination(documents(spark, texts), items)
+    assert rows(found.copies(), "doc_id", "item_id", "n_items") == [(50, 2, 1)]
+    report = rows(found.item_report(), "item_id", "min_score", "n_documents")
+    assert report == [(0, None, 0), (1, None, 0), (2, 6, 1), (3, None, 0)]
+
+
 def test_a_passage_shared_by_many_items_is_found_for_each_and_dropped(spark):
     passage = prose(1, 200)
     items = benchmark(spark, [f"{passage} {prose(100 + n, 20)}" for n in range(21)])
     corpus = documents(spark, [passage, prose(3, 50_000)])
-    found = find_contamination(corpus, items)
+    found = find_contamination(corpus, items).links()
     assert rows(found, "doc_id", "item_id", "score") == [(0, n, 400) for n in range(21)]
     assert rows(drop_contaminated(corpus, items), "doc_id") == [(1,)]
 
@@ -101,7 +157,8 @@ def test_a_passage_shared_by_many_items_is_found_for_each_and_dropped(spark):
 def test_a_part_of_only_common_words_is_found_although_its_item_has_rarer_ones(spark):
     part = "to be or not to be or to be not or not to"
     corpus = documents(spark, [part, "be be or or to to not not " * 200])
-    found = find_contamination(corpus, benchmark(spark, [f"{prose(1, 20)} not or be to {part}"]))
+    items = benchmark(spark, [f"{prose(1, 20)} not or be to {part}"])
+    found = find_contamination(corpus, items).links()
     assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 26)]
 
 
@@ -118,19 +175,25 @@ def test_the_texts_of_the_benchmark_are_never_collected(spark, monkeypatch):
 
     for name in ("collect", "toArrow", "toPandas", "toLocalIterator"):
         monkeypatch.setattr(type(corpus), name, recording(getattr(type(corpus), name)))
-    found = find_contamination(corpus, benchmark(spark, items))
+    found = find_contamination(corpus, benchmark(spark, items)).links()
     assert collected <= {"bigint"}
     assert rows(found, "doc_id", "item_id") == [(0, 7)]
 
 
 @pytest.mark.parametrize("limit, broadcast", [(20, True), (0, False)])
-def test_items_are_broadcast_only_up_to_a_limit(spark, limit, broadcast):
+def test_items_are_broadcast_only_up_to_a_limit(spark, monkeypatch, limit, broadcast):
+    def recording(frame):
+        plans.append(plan(frame))
+        return checkpointed(frame)
+
+    plans = []
+    monkeypatch.setattr(decontamination, "checkpointed", recording)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     corpus, items = documents(session, [prose(1, 20)]), benchmark(session, [prose(1, 20)])
-    found = find_contamination(corpus, items, max_broadcast_rows=limit)
+    found = find_contamination(corpus, items, max_broadcast_rows=limit).links()
     assert rows(found, "doc_id", "item_id", "score") == [(0, 0, 40)]
-    assert ("BroadcastHashJoin" in plan(found)) == broadcast
+    assert ("BroadcastHashJoin" in "".join(plans)) == broadcast
 
 
 def test_odd_rows(spark):
@@ -139,7 +202,7 @@ def test_odd_rows(spark):
     texts = [*ODD_TEXTS, head, tail, f"😀 {item} {item}", item, item, f"{filler} {item}"]
     corpus = documents(spark, texts, ids=[*[9] * (len(ODD_TEXTS) + 2), None, 1, 1, 2])
     items = benchmark(spark, [None, "", "?!", item])
-    assert rows(find_contamination(corpus, items.union(items))) == [
+    assert rows(find_contamination(corpus, items.union(items)).links()) == [
         (doc_id, 3, 60, 1, start, start + len(item))
         for doc_id, start in [(1, 0), (2, len(filler) + 1), (None, 2)]
     ]
@@ -150,7 +213,7 @@ def test_odd_rows(spark):
 
 @pytest.mark.parametrize("texts, items", [([], ["a b c"]), (["a b c"], []), (["a b c"], ["?"])])
 def test_empty_tables(spark, texts, items):
-    assert rows(find_contamination(documents(spark, texts), benchmark(spark, items))) == []
+    assert rows(find_contamination(documents(spark, texts), benchmark(spark, items)).copies()) == []
 
 
 def test_the_sample_corpus(spark, sample_dir):
