@@ -35,6 +35,16 @@ class KdTree:
             leaves[inside] = leaf
         return leaves
 
+    def squared_distances(self, leaf: int, points: np.ndarray) -> np.ndarray:
+        """How far each point is from the box of a leaf."""
+        gaps, node = np.zeros_like(points), leaf
+        while node > 1:
+            node, is_upper = divmod(node, 2)
+            axis, border = self.splits[node]
+            gap = border - points[:, axis] if is_upper else points[:, axis] - border
+            gaps[:, axis] = np.maximum(gaps[:, axis], gap)
+        return np.einsum("ij,ij->i", gaps, gaps)
+
     def leaves_within(
         self, points: np.ndarray, squared_radii: np.ndarray
     ) -> Iterator[tuple[int, np.ndarray]]:

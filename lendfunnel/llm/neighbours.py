@@ -1,9 +1,11 @@
 """Approximate nearest neighbours by cosine, in a kd-tree of projections spread over the cluster.
 
 The top of the tree is fitted on a sample and divides the projected space into cells. Every vector
-goes to its cell, a crowded cell is cut into shards, and a task builds the rest of the tree for one
-shard. A query first searches a shard of its own cell. The stopping test then gives a radius, and
-the query visits only the other shards within it. See ``projected_search`` for the test.
+is shuffled once, to its cell, and a crowded cell is cut into shards. These stay where they are
+stored, while blocks of queries go past them and a task builds the rest of the tree for each.
+
+A query first searches a shard of its own cell. The stopping test then gives a radius, and the query
+visits only the other shards within it. See ``projected_search`` for the test.
 """
 
 from __future__ import annotations
@@ -14,8 +16,10 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from lendfunnel.llm.blocks import BLOCK_BYTES, search_in_blocks
 from lendfunnel.llm.kdtree import KdTree
 from lendfunnel.llm.projected_search import (
     PROJECTED_DIMENSIONS,
@@ -24,18 +28,18 @@ from lendfunnel.llm.projected_search import (
     chi_square_quantile,
     stopping_radius,
 )
-from lendfunnel.llm.tasks import Batches, Columns, bounded, list_array, map_batches
+from lendfunnel.llm.tables import MAX_BROADCAST_KEYS, counted_side
+from lendfunnel.llm.tasks import Batches, Columns, bounded, list_array, map_batches, runs_of
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
 CONFIDENCE = 0.97
 SHARD_ROWS = 8192
-QUERY_BLOCK_ROWS = 2048
+QUERIES_AT_ONCE = 2048
+WAVE_GROWTH = 32
 SAMPLE_ROWS = 200_000
 
-_LENGTH = "size(embedding) AS length"
 _CELL = ["length", "cell"]
-_SHARD = [*_CELL, "shard"]
 _FOUND = "query_id long, vec_id long, score double"
 
 
@@ -46,6 +50,7 @@ def nearest_neighbours(
     confidence: float = CONFIDENCE,
     shard_rows: int = SHARD_ROWS,
     sample_rows: int = SAMPLE_ROWS,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Each query's k nearest: ``query_id``, ``rank`` from 1, ``vec_id`` and the cosine ``score``.
 
@@ -53,6 +58,7 @@ def nearest_neighbours(
     of at least ``confidence``. Ties go to the smaller id, a query never finds its own id, and it
     has fewer rows if there are fewer candidates of its length. Rows with a null id, or a vector
     that is null, zero or not all finite, take no part. Of the vectors of one id, the least counts.
+    If either table is empty, so is the result, and other columns are never read.
     """
     quantile = chi_square_quantile(confidence)
     count, ids = vectors.selectExpr("count(vec_id)", "count(DISTINCT bigint(vec_id))").first()
@@ -61,30 +67,44 @@ def nearest_neighbours(
     if ids < count:  # Counting the ids spares a table without repeats one shuffle of its vectors.
         vectors = _one_per_id(vectors)
     # Stored, since another machine might round a vector on a border into the other cell.
-    vectors, queries = (checkpointed(_placed(rows, top)) for rows in (vectors, queries))
-    cells = checkpointed(summarize(vectors, _CELL, shards=_parts(shard_rows)))
-    own_shard = "pmod(hash(vec_id), shards)"
-    index, at_home = (
-        rows.join(cells, _CELL).selectExpr("*", f"{own_shard} AS shard")
-        for rows in (vectors, queries)
-    )
-    search = partial(_search, index, k, quantile)
-
-    nearby = checkpointed(search(at_home.selectExpr("*", "double(NULL) AS floor")))
-    kth_best = f"IF(count(*) = {k}, min(score), NULL)"
-    floors = summarize(nearby, ["query_id AS vec_id"], floor=kth_best)
-    further = search(
-        _within_reach(queries.join(floors, "vec_id", "left"), top, quantile)
-        .join(cells, _CELL)
-        .selectExpr("*", "explode(sequence(0, shards - 1)) AS shard")
-        .where(f"NOT (cell = home AND shard = {own_shard})")
-    )
-    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)"
-    return (
-        nearby.union(further)
-        .selectExpr("query_id", f"{rank} AS rank", "vec_id", "score")
-        .where(f"rank <= {k}")
+    vectors = checkpointed(_placed(vectors, top))
+    sizes = summarize(vectors, _CELL, shards=f"int(ceil(count(*) / {shard_rows}))")
+    cells = counted_side(sizes, MAX_BROADCAST_KEYS)
+    shard = f"xxhash64({', '.join(_CELL)}, pmod(hash(vec_id), shards)) AS shard"
+    index, queries = (
+        rows.join(cells, _CELL, "left").selectExpr(shard, "cell", "vec_id", "embedding")
+        for rows in (vectors, _placed(queries, top))
     )
+    index = checkpointed(index.repartition("shard").sortWithinPartitions("shard"))
+    queries = checkpointed(queries.selectExpr("vec_id AS query_id", "embedding", "shard AS home"))
+
+    def best_in(shards: DataFrame, asking: DataFrame, at_home: bool) -> DataFrame:
+        search = partial(_search, top, k, quantile, at_home)
+        size = f"8 * (3 * size(embedding) + {PROJECTED_DIMENSIONS + 2 * k})"
+        return search_in_blocks(shards, asking, search, _FOUND, size, block_bytes)
+
+    best = _ranked(best_in(index, queries.selectExpr("*", "double(NULL) AS floor"), True), k)
+    for wave in _waves(math.ceil(count / shard_rows)):
+        best = checkpointed(best)
+        floors = best.where(f"rank = {k}").selectExpr("query_id", "score AS floor")
+        further = best_in(index.where(wave), queries.join(floors, "query_id", "left"), False)
+        best = _ranked(best.drop("rank").union(further), k)
+    return best
+
+
+def _waves(shards: int) -> list[str]:
+    """Conditions that divide the shards into random sets, each many times all before it.
+
+    Floors are raised after each, so a wave reports about as many rows at any size of the index.
+    """
+    scales = [WAVE_GROWTH**n for n in range(1, shards.bit_length()) if WAVE_GROWTH**n < shards]
+    level = " + ".join(f"int(shard % {scale} = 0)" for scale in scales) or "0"
+    return [f"{level} = {n}" for n in reversed(range(len(scales) + 1))]
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
+    rank = "row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id) AS rank"
+    return found.selectExpr("query_id", rank, "vec_id", "score").where(f"rank <= {k}")
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -122,65 +142,56 @@ def _placed(vectors: DataFrame, top: KdTree) -> DataFrame:
             cells = top.leaf_of(part.projected)
             yield {"vec_id": part.ids, "embedding": rows["embedding"], "cell": cells}
 
-    return map_batches(vectors, place, _in_cell(vectors)).selectExpr("*", _LENGTH)
-
-
-def _within_reach(queries: DataFrame, top: KdTree, quantile: float) -> DataFrame:
-    """Each query with its ``home``, once per ``cell`` that the test at its ``floor`` admits."""
-
-    def visit(batches: Batches) -> Iterator[Columns]:
-        for rows, part in _by_length(batches):
-            radii = stopping_radius(_floors(rows), quantile)
-            for cell, visitors in top.leaves_within(part.projected, radii):
-                columns = dict(zip(rows.column_names, rows.take(visitors).columns))
-                yield columns | {"home": columns["cell"], "cell": np.full(len(visitors), cell)}
-
-    schema = f"{_in_cell(queries)}, home long, floor double"
-    return map_batches(queries, visit, schema).selectExpr("*", _LENGTH)
-
-
-def _in_cell(vectors: DataFrame) -> str:
-    return f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cell long"
-
-
-def _floors(queries: pa.RecordBatch | pa.Table) -> np.ndarray:
-    """The k-th best cosine that each query has found so far."""
-    return queries["floor"].fill_null(-np.inf).to_numpy()
-
-
-def _search(index: DataFrame, k: int, quantile: float, visits: DataFrame) -> DataFrame:
-    """The best of each visit of a query to a shard. Many visits to one shard are cut in blocks."""
-
-    def search(points: pa.Table, asking: pa.Table) -> pa.Table:
-        if not (len(points) and len(asking)):
-            return _found(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))
-        queries = _vectors(asking)
-        result = Search(_vectors(points), queries, k, quantile).run(_floors(asking))
-        kept = np.isfinite(result.cosines)
-        return _found(queries.ids[kept.nonzero()[0]], result.ids[kept], result.cosines[kept])
-
-    visits = checkpointed(visits.select(*_SHARD, "vec_id", "embedding", "floor"))
-    blocks = summarize(visits, _SHARD, blocks=_parts(QUERY_BLOCK_ROWS))
-    task = f"struct({', '.join(_SHARD)}, block) AS task"
-    points = (
-        index.join(blocks, _SHARD)
-        .selectExpr("*", "explode(sequence(0, blocks - 1)) AS block")
-        .selectExpr(task, "vec_id", "embedding")
-    )
-    asking = (
-        visits.join(blocks, _SHARD)
-        .selectExpr("*", "pmod(hash(vec_id, 1), blocks) AS block")
-        .selectExpr(task, "vec_id", "embedding", "floor")
-    )
-    return points.groupBy("task").cogroup(asking.groupBy("task")).applyInArrow(search, _FOUND)
-
-
-def _found(query_ids: np.ndarray, vec_ids: np.ndarray, scores: np.ndarray) -> pa.Table:
-    return pa.table({"query_id": query_ids, "vec_id": vec_ids, "score": scores})
-
-
-def _parts(rows_each: int) -> str:
-    return f"int(ceil(count(*) / {rows_each}))"
+    schema = f"vec_id long, embedding {dict(vectors.dtypes)['embedding']}, cell long"
+    return map_batches(vectors, place, schema).selectExpr("*", "size(embedding) AS length")
+
+
+class _Visitors:
+    """Queries of one length, with the best that they have found in the shards of one task."""
+
+    def __init__(self, rows: pa.Table, k: int, quantile: float) -> None:
+        self.homes = rows["home"].to_numpy()
+        self._vectors, self._quantile = _vectors(rows, "query_id"), quantile
+        self._floors = rows["floor"].fill_null(-np.inf).to_numpy()
+        self._cosines = np.full((len(rows), k), -np.inf)
+        self._ids = np.zeros((len(rows), k), np.int64)
+
+    def reach(self, top: KdTree, cell: int) -> np.ndarray:
+        """Whose stopping test does not rule a cell out."""
+        radii = stopping_radius(np.maximum(self._floors, self._cosines[:, -1]), self._quantile)
+        return top.squared_distances(cell, self._vectors.projected) <= radii
+
+    def visit(self, shard: pa.Table, asking: np.ndarray) -> None:
+        """Let some of the queries search a shard."""
+        k = self._ids.shape[1]
+        points = _vectors(shard).without_surplus_copies(k + 1)
+        for some in np.array_split(asking, math.ceil(len(asking) / QUERIES_AT_ONCE)):
+            search = Search(points, self._vectors.take(some), k, self._quantile)
+            search.cosines, search.ids = self._cosines[some], self._ids[some]
+            search.run(self._floors[some])
+            self._cosines[some], self._ids[some] = search.cosines, search.ids
+
+    def found(self) -> Columns:
+        """The rows of all that they found."""
+        kept = np.isfinite(self._cosines)
+        query_ids = self._vectors.ids[kept.nonzero()[0]]
+        return {"query_id": query_ids, "vec_id": self._ids[kept], "score": self._cosines[kept]}
+
+
+def _search(
+    top: KdTree, k: int, quantile: float, at_home: bool, queries: pa.Table, batches: Batches
+) -> Iterator[Columns]:
+    """Take a block of queries past some shards: each to its home, or to all others in reach."""
+    lengths = pc.list_value_length(queries["embedding"]).to_numpy()
+    groups = {n: _Visitors(queries.filter(lengths == n), k, quantile) for n in np.unique(lengths)}
+    for shard in runs_of(batches, "shard"):
+        if visitors := groups.get(len(shard["embedding"][0])):
+            asking = visitors.homes == shard["shard"][0].as_py()
+            if not at_home:
+                asking = ~asking & visitors.reach(top, shard["cell"][0].as_py())
+            if asking.any():
+                visitors.visit(shard, np.flatnonzero(asking))
+    return (visitors.found() for visitors in groups.values())
 
 
 def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Vectors]]:
@@ -191,6 +202,6 @@ def _by_length(batches: Batches) -> Iterator[tuple[pa.RecordBatch, Vectors]]:
             yield rows, _vectors(pa.table(rows))
 
 
-def _vectors(rows: pa.Table) -> Vectors:
+def _vectors(rows: pa.Table, key: str = "vec_id") -> Vectors:
     values = rows["embedding"].combine_chunks().flatten().to_numpy()
-    return Vectors(rows["vec_id"].to_numpy(), values.reshape(len(rows), -1))
+    return Vectors(rows[key].to_numpy(), values.reshape(len(rows), -1))

@@ -9,7 +9,7 @@ with the k-th best true distance, a nearer point is unlikely to lie further out.
 from __future__ import annotations
 
 import math
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 
@@ -53,6 +53,24 @@ class Vectors:
         self.directions = self.values / self.norms[:, None]
         self.projected = np.einsum("ij,kj->ik", self.directions, _projection(values.shape[1]))
 
+    @cached_property
+    def tree(self) -> KdTree:
+        """The index of the projections."""
+        return KdTree(self.projected, LEAF_SIZE)
+
+    def take(self, rows: np.ndarray) -> Vectors:
+        """Some of the vectors."""
+        return Vectors(self.ids[rows], self.values[rows])
+
+    def without_surplus_copies(self, most: int) -> Vectors:
+        """Of equal vectors, only so many with the smallest ids."""
+        by_id = np.argsort(self.ids)
+        as_bytes = self.values[by_id].view(f"V{self.values[0].nbytes}").ravel()
+        order = np.argsort(as_bytes, kind="stable")
+        kept = np.ones(len(order), bool)
+        kept[most:] = as_bytes[order[most:]] != as_bytes[order[:-most]]
+        return self if kept.all() else self.take(by_id[order[kept]])
+
 
 @lru_cache(maxsize=8)
 def _projection(dimensions: int) -> np.ndarray:
@@ -64,7 +82,7 @@ class Search:
 
     def __init__(self, points: Vectors, queries: Vectors, k: int, quantile: float) -> None:
         self._points, self._queries, self._quantile = points, queries, quantile
-        self._tree = KdTree(points.projected, LEAF_SIZE)
+        self._tree = points.tree
         self.cosines = np.full((len(queries.ids), k), -np.inf)
         self.ids = np.zeros((len(queries.ids), k), np.int64)
         self.verified = 0

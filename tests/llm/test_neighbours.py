@@ -5,11 +5,12 @@ import math
 import numpy as np
 import pytest
 
-from lendfunnel.llm import neighbours, queries
+from lendfunnel.llm import blocks, neighbours, queries
 from lendfunnel.llm.kdtree import KdTree
 from lendfunnel.llm.neighbours import nearest_neighbours
 from lendfunnel.llm.projected_search import Search, Vectors, chi_square_quantile
 from lendfunnel.llm.tables import read_table
+from lendfunnel.runtime import checkpointed
 from tests.comparing import rows
 from tests.llm.corpus import table
 
@@ -67,16 +68,36 @@ def test_a_shard_reports_ties_with_the_floor_but_nothing_below_it():
 
 
 def test_recall_over_many_shards_with_a_third_of_the_vectors_equal(spark, monkeypatch):
-    monkeypatch.setattr(neighbours, "QUERY_BLOCK_ROWS", 40)
+    monkeypatch.setattr(neighbours, "QUERIES_AT_ONCE", 40)
+    monkeypatch.setattr(neighbours, "WAVE_GROWTH", 3)
     values = clustered(3000)
     values[::3] = values[0]
     vectors = embeddings(spark, enumerate(values.tolist()))
     asked = vectors.where("vec_id % 10 = 0")
-    found = rows(nearest_neighbours(vectors, asked, shard_rows=200, sample_rows=500))
+    sizes = {"shard_rows": 200, "sample_rows": 500, "block_bytes": 100_000}
+    found = rows(nearest_neighbours(vectors, asked, **sizes))
     assert recall(found, values, range(0, 3000, 10)) >= 0.95
     assert [row[2] for row in found if row[0] in (0, 2970)] == [3, 6, 9, 12, 15, 0, 3, 6, 9, 12]
 
 
+def test_what_is_stored_grows_in_proportion_to_vectors_that_no_test_prunes(spark, monkeypatch):
+    def counting(frame):
+        stored = checkpointed(frame)
+        totals[-1] += stored.count()
+        return stored
+
+    totals = []
+    for module in neighbours, blocks:
+        monkeypatch.setattr(module, "checkpointed", counting)
+    for count in 400, 3200:
+        values = np.random.default_rng(1).standard_normal((count, 64))
+        vectors = embeddings(spark, enumerate(values.tolist()))
+        totals.append(0)
+        found = nearest_neighbours(vectors, vectors.where("vec_id % 10 = 0"), shard_rows=100)
+        assert recall(rows(found), values, range(0, count, 10)) >= 0.9
+    assert totals[1] < 1.2 * 8 * totals[0]
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0, 0], [1, None], [math.nan, 1], [-math.inf, 1]]
     usable = [(1, [1e300, 0]), (2, [-1e-300, 0]), (3, [0, 2]), (3, [0, 2]), (4, [0, -1]), (5, [1])]
