@@ -1,25 +1,29 @@
 """Byte-level BPE encoding by merge replay, and decoding.
 
-A task reduces its share of the corpus to distinct words and replays the merges over all of them
-together. Nothing is shuffled. The ids are those that tiktoken gives for ordinary text, except
-next to letters so new to Unicode that the ``regex`` module knows them and tiktoken does not.
+The corpus is reduced to one table of its distinct words. Merges are replayed once over those that
+occur in several places, and their ids go to every task, so no text is shuffled. Any other word is
+replayed where it stands. The ids are those that tiktoken gives for ordinary text.
 """
 
 from __future__ import annotations
 
 import base64
+import re
+import sys
 from collections.abc import Iterator
-from functools import lru_cache, partial
-from itertools import chain
+from functools import cache, lru_cache, partial
+from itertools import chain, islice
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
+import tiktoken
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
-from lendfunnel.llm.fragments import TEXT_BYTES_AT_ONCE, FragmentEncoder
+from lendfunnel.llm.fragments import TEXT_BYTES_AT_ONCE, fragments_of, joined
+from lendfunnel.llm.memo import hashes_of
 from lendfunnel.llm.merge_replay import MergeReplay, Merges
 from lendfunnel.llm.tables import texts_of
 from lendfunnel.llm.tasks import (
@@ -31,19 +35,27 @@ from lendfunnel.llm.tasks import (
     map_batches,
     offsets_of,
 )
+from lendfunnel.operators.grouping import summarize
+from lendfunnel.runtime import checkpointed
 
+SHARED_BYTES = 64 << 20
 # How the GPT-2 family splits a text into the words that are merged separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+_BATCHES_AT_ONCE = 16
 
-def encode_texts(documents: DataFrame, ranks_path: str) -> DataFrame:
+
+def encode_texts(
+    documents: DataFrame, ranks_path: str, shared_bytes: int = SHARED_BYTES
+) -> DataFrame:
     """Each row's ``doc_id`` and token ``ids``, by a file of base64 tokens and their ranks.
 
     Null and empty texts give no ids, and there are no special tokens. Every row is encoded whole
-    and by itself, even if it is repeated or its id is null.
+    and by itself, even if it is repeated or its id is null. An empty table gives no rows, and other
+    columns are never read. The most widespread words are sent to the tasks, up to ``shared_bytes``.
+    A word beyond that is replayed in each batch that has it, with the same result.
     """
-    encode = partial(_encode, Path(ranks_path).read_bytes(), False)
-    return map_batches(texts_of(documents), encode, "doc_id long, ids array<int>")
+    return _encoded(documents, ranks_path, shared_bytes, decode_too=False)
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
@@ -59,21 +71,67 @@ def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:
 
 def round_trip(documents: DataFrame, ranks_path: str) -> DataFrame:
     """``encode_texts`` and ``decode_ids`` in one pass, to prove that an encoding lost nothing."""
-    encode = partial(_encode, Path(ranks_path).read_bytes(), True)
-    return map_batches(texts_of(documents), encode, "doc_id long, ids array<int>, decoded binary")
+    return _encoded(documents, ranks_path, SHARED_BYTES, decode_too=True)
+
+
+def word_table(documents: DataFrame) -> DataFrame:
+    """Each distinct ``word`` of the corpus, as a fragment's bytes, and in how many ``batches``."""
+
+    def words_of(batches: Batches) -> Iterator[Columns]:
+        for batch in bounded(batches, size=TEXT_BYTES_AT_ONCE):
+            yield {"word": fragments_of(batch["text"])[0].unique()}
+
+    words = map_batches(texts_of(documents).select("text"), words_of, "word binary")
+    return summarize(words, ["word"], batches="count(*)")
+
+
+@cache
+def pinned_pattern() -> str:
+    """``SPLIT_PATTERN`` with its classes spelled out as tiktoken has them.
+
+    Each regular expression engine knows the letters of another version of Unicode. An encoding
+    whose pattern is one class drops all other characters, which shows what that class holds.
+    """
+    every_character = "".join(map(chr, chain(range(0xD800), range(0xE000, sys.maxunicode + 1))))
+    single_bytes = {bytes([byte]): byte for byte in range(256)}
+
+    def members(name: str) -> str:
+        probe = tiktoken.Encoding(
+            name, pat_str=f"{name}+", mergeable_ranks=single_bytes, special_tokens={}
+        )
+        points = np.array([*map(ord, bytes(probe.encode_ordinary(every_character)).decode())])
+        runs = np.split(points, np.flatnonzero(np.diff(points) > 1) + 1)
+        return "".join(f"\\U{run[0]:08x}-\\U{run[-1]:08x}" for run in runs)
+
+    classes = {name: members(name) for name in (r"\s", r"\p{L}", r"\p{N}")}
+    pattern = SPLIT_PATTERN.replace("".join(classes), "".join(classes.values()))
+    pattern = pattern.replace(r"\S", "[^{}]".format(classes[r"\s"]))
+    return re.sub(r"\\s|\\p{.}", lambda match: f"[{classes[match[0]]}]", pattern)
 
 
 class ByteBpe:
     """A vocabulary at work on Arrow arrays."""
 
-    def __init__(self, rank_file: bytes) -> None:
+    def __init__(self, rank_file: bytes, pattern: str | None = None) -> None:
         lines = (line.split() for line in rank_file.splitlines() if line.strip())
         ranks = {base64.b64decode(token): int(rank) for token, rank in lines}
         self._merges = Merges(ranks)
         by_rank = {rank: token for token, rank in ranks.items()}
         self._tokens = pa.array(map(by_rank.get, range(self._merges.size)), pa.large_binary())
-        self._split = regex.compile(SPLIT_PATTERN).findall
-        self.encode = FragmentEncoder(self._encode_fragments)
+        self._split = re.compile(pattern or pinned_pattern()).findall
+
+    def encode(self, texts: pa.Array, shared: pa.RecordBatch | None = None) -> pa.ListArray:
+        """The ids of each text. ``shared`` lists some words' ids, in the order of their hashes."""
+        fragments, bounds = fragments_of(texts)
+        coded = fragments.dictionary_encode()
+        if not shared:
+            return joined(self.encode_fragments(coded.dictionary).take(coded.indices), bounds)
+        places = np.searchsorted(shared["hash"].to_numpy()[:-1], hashes_of(coded.dictionary))
+        is_known = np.asarray(pc.equal(shared["word"].take(places), coded.dictionary))
+        replayed = self.encode_fragments(coded.dictionary.filter(~is_known))
+        ids = pa.concat_arrays([replayed, shared["ids"].take(places[is_known]).cast(replayed.type)])
+        sources = np.argsort(np.argsort(is_known, kind="stable"))
+        return joined(ids.take(sources[coded.indices.to_numpy()]), bounds)
 
     def decode(self, lists: pa.ListArray) -> pa.Array:
         """The bytes of each list of ids, or null if one of its ids is not in the vocabulary."""
@@ -82,12 +140,12 @@ class ByteBpe:
         bounds = offsets_of(lists.value_lengths().to_numpy())
         return pc.binary_join(list_array(tokens, bounds), pa.scalar(b"", pa.large_binary()))
 
-    def _encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+    def encode_fragments(self, fragments: pa.Array) -> pa.ListArray:
+        """The ids of each fragment, by replaying the merges over all of them together."""
         split = list(map(self._split, fragments.cast(pa.large_string()).to_pylist()))
         words = pa.array(list(chain.from_iterable(split)), pa.large_binary()).dictionary_encode()
         ids = self._encode_words(words.dictionary).take(words.indices)
-        bounds = offsets_of(np.fromiter(map(len, split), np.int64))
-        return list_array(ids.values, ids.offsets.to_numpy()[bounds])
+        return joined(ids, offsets_of(np.fromiter(map(len, split), np.int64)))
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
         merged = list_array(*MergeReplay(self._merges, *bytes_of(words)).run())
@@ -100,10 +158,43 @@ class ByteBpe:
 _vocabulary = lru_cache(maxsize=1)(ByteBpe)
 
 
-def _encode(rank_file: bytes, decode_too: bool, batches: Batches) -> Iterator[Columns]:
+def _encoded(
+    documents: DataFrame, ranks_path: str, shared_bytes: int, decode_too: bool
+) -> DataFrame:
+    source = Path(ranks_path).read_bytes(), pinned_pattern()
+    words = _most_widespread(word_table(documents).where("batches > 1"), shared_bytes)
+    table = map_batches(words, partial(_replay, source), "hash long, word binary, ids array<int>")
+    shared = documents.sparkSession.sparkContext.broadcast(
+        next(iter(table.toArrow().sort_by("hash").combine_chunks().to_batches()), None)
+    )
+    schema = "doc_id long, ids array<int>" + ", decoded binary" * decode_too
+    return map_batches(texts_of(documents), partial(_encode, source, shared, decode_too), schema)
+
+
+def _most_widespread(words: DataFrame, size: int) -> DataFrame:
+    """The words of the most batches that fit in a size, even if each byte should be an id."""
+    words = checkpointed(words.selectExpr("word", "int(8 * log2(batches)) AS level"))
+    least, levels = None, summarize(words, ["level"], needed="sum(16 + 5L * length(word))")
+    for level, needed in sorted(levels.collect(), reverse=True):
+        if (size := size - needed) >= 0:
+            least = level
+    return words.where(words.level >= least)
+
+
+def _replay(source: tuple[bytes, str], batches: Batches) -> Iterator[Columns]:
+    """Many words are replayed together, since a merge takes some time however few it touches."""
+    while parts := list(islice(batches, _BATCHES_AT_ONCE)):
+        for batch in bounded([pa.concat_batches(parts)], "word"):
+            ids = _vocabulary(*source).encode_fragments(batch["word"])
+            yield {"hash": hashes_of(batch["word"]), "word": batch["word"], "ids": ids}
+
+
+def _encode(
+    source: tuple[bytes, str], shared: Broadcast, decode_too: bool, batches: Batches
+) -> Iterator[Columns]:
     for batch in bounded(batches, size=TEXT_BYTES_AT_ONCE):
-        vocabulary = _vocabulary(rank_file)
-        ids = vocabulary.encode(batch["text"])
+        vocabulary = _vocabulary(*source)
+        ids = vocabulary.encode(batch["text"], shared.value)
         columns = {"doc_id": batch["doc_id"], "ids": ids}
         yield columns | {"decoded": vocabulary.decode(ids)} if decode_too else columns
 

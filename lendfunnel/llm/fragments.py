@@ -47,6 +47,22 @@ def may_cut(data: np.ndarray, places: np.ndarray) -> np.ndarray:
     return (is_blank & ~after_blank) | (is_stop & after_letter)
 
 
+def fragments_of(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The fragments of all texts, and the first fragment of each text followed by their number."""
+    data, text_offsets = bytes_of(texts)
+    breaks = np.flatnonzero(data <= ord("."))
+    is_cut = np.zeros(len(data) + 1, bool)
+    is_cut[breaks] = may_cut(data, breaks)
+    is_cut[text_offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return binary_array(data, cuts), np.searchsorted(cuts, text_offsets)
+
+
+def joined(lists: pa.ListArray, bounds: np.ndarray) -> pa.ListArray:
+    """The lists between consecutive bounds, each run as one list."""
+    return list_array(lists.values, lists.offsets.to_numpy()[bounds])
+
+
 class FragmentEncoder:
     """Encodes texts through a function from distinct fragments to lists of ids."""
 
@@ -55,11 +71,5 @@ class FragmentEncoder:
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each text."""
-        data, text_offsets = bytes_of(texts)
-        breaks = np.flatnonzero(data <= ord("."))
-        is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[breaks] = may_cut(data, breaks)
-        is_cut[text_offsets] = True
-        cuts = np.flatnonzero(is_cut)
-        ids = self._ids_of(binary_array(data, cuts))
-        return list_array(ids.values, ids.offsets.to_numpy()[np.searchsorted(cuts, text_offsets)])
+        fragments, bounds = fragments_of(texts)
+        return joined(self._ids_of(fragments), bounds)

@@ -62,12 +62,17 @@ class Memo:
         return results
 
 
-def _slots_of(values: pa.Array) -> np.ndarray:
-    """Two rows of slots, from the sum of each value's bytes times a random factor per place."""
+def hashes_of(values: pa.Array) -> np.ndarray:
+    """The sum of each value's bytes times a random factor per place."""
     data, offsets = bytes_of(values)
     places = ranges(np.zeros(len(values), np.int64), np.diff(offsets))
     places &= len(_FACTORS) - 1
     sums = np.zeros(len(data) + 1, np.uint64)
     np.multiply(_FACTORS.take(places), data, out=sums[1:])
-    hashes = np.diff(np.cumsum(sums, out=sums)[offsets]).view(np.int64)
+    return np.diff(np.cumsum(sums, out=sums)[offsets]).view(np.int64)
+
+
+def _slots_of(values: pa.Array) -> np.ndarray:
+    """Two rows of slots."""
+    hashes = hashes_of(values)
     return np.stack([hashes >> 64 - n * _SLOT_BITS for n in (1, 2)]) & (1 << _SLOT_BITS) - 1

@@ -3,7 +3,6 @@
 import base64
 import hashlib
 import random
-import unicodedata
 from pathlib import Path
 
 import pyarrow as pa
@@ -11,8 +10,9 @@ import pytest
 import tiktoken
 from hypothesis import given, settings, strategies
 
-from lendfunnel.llm import fragments, queries
-from lendfunnel.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts
+from lendfunnel.llm import queries
+from lendfunnel.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_ids, encode_texts, word_table
+from lendfunnel.llm.memo import hashes_of
 from lendfunnel.llm.tables import read_table, tokenizer_file
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -43,8 +43,8 @@ def test_awkward_texts(encoders, texts):
     assert ours.decode(ids).to_pylist() == [text.encode() for text in texts]
 
 
-def test_every_assigned_character_is_split_as_tiktoken_splits_it(encoders):
-    points = [p for p in range(0x34000) if unicodedata.category(chr(p)) not in ("Cn", "Cs")]
+def test_every_code_point_is_split_as_tiktoken_splits_it(encoders):
+    points = [*range(0xD800), *range(0xE000, 0x110000)]
     texts = ["".join(f" {chr(p)}'s" for p in points[n : n + 64]) for n in range(0, len(points), 64)]
     ours, theirs = encoders
     found = ours.encode(pa.array(texts)).to_pylist()
@@ -52,8 +52,7 @@ def test_every_assigned_character_is_split_as_tiktoken_splits_it(encoders):
 
 
 @pytest.mark.parametrize("seed", range(30))
-def test_vocabularies_whose_ranks_follow_no_training_order(seed, monkeypatch):
-    monkeypatch.setattr(fragments, "REMEMBERED_BYTES", 100)
+def test_vocabularies_whose_ranks_follow_no_training_order(seed):
     chance = random.Random(seed)
     longer = sorted({bytes(chance.choices(b"ab", k=chance.randint(2, 5))) for _ in range(25)})
     tokens = [bytes([byte]) for byte in range(256)] + chance.sample(longer, len(longer))
@@ -76,6 +75,23 @@ def test_odd_rows_come_back_whole(spark):
     assert rows(encode_texts(documents(spark, []), path)) == []
 
 
+def test_the_corpus_has_each_word_once_however_much_of_that_is_shared(spark):
+    path, texts = tokenizer_file(RANKS), [f" {prose(n, 200)}" for n in range(60)]
+    corpus, theirs = documents(spark, texts), tiktoken_for(Path(path).read_bytes())
+    words = sorted({f" {word}".encode() for text in texts for word in text.split()})
+    assert rows(word_table(corpus), "word") == list(zip(words))
+    for size in 0, 40_000, 10**6:
+        assert rows(encode_texts(corpus, path, size)) == list(enumerate(map(theirs, texts)))
+
+
+def test_a_shared_word_is_not_replayed_again(encoders):
+    ours, theirs = encoders
+    word = pa.array([b" known"])
+    shared = pa.record_batch({"hash": hashes_of(word), "word": word, "ids": [[-1]]})
+    ids = ours.encode(pa.array(["a known word"]), shared).to_pylist()
+    assert ids == [[*theirs("a"), -1, *theirs(" word")]]
+
+
 def test_unknown_ids_decode_to_null(spark):
     ids = [None, [87], [87, -1], [50256], [None]]
     lists = table(spark, "doc_id long, ids array<int>", enumerate(ids))
