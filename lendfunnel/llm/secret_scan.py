@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendfunnel.functions.expressions import any_of, literal, one_of, record
-from lendfunnel.llm.tables import keyed_rows, texts_of
+from lendfunnel.llm.tables import keyed_rows, let, texts_of, with_decisions
 from lendfunnel.llm.trigrams import ANY_TEXT, trigram_postings, trigram_query
 
 
@@ -56,7 +56,7 @@ FORMAT_RULES = (
     Rule("stripe_key", r"\b[sr]k_live_[A-Za-z0-9]{16,}"),
     Rule("web_token", r"(?<![\w-])eyJ[\w-]{8,}+\.eyJ[\w-]{8,}+\.[\w-]{8,}"),
     Rule("bearer", r"(?i)\bbearer\x20+[A-Za-z0-9._~+/-]{20,}=*"),
-    Rule("url_password", r"://[^\s:/@]{1,64}:[^\s/@]{3,128}@"),
+    Rule("url_password", r"://[^\s:/@]*+:[^\s/@]++@"),
 )
 RULES = GENERIC_RULES + FORMAT_RULES
 
@@ -68,7 +68,8 @@ def find_secrets(
 
     Positions count code points from 0, and ends are exclusive. ``rule`` is the rule's place in
     ``rules``. Null and empty texts have no secrets. Every row is answered by its own text, even if
-    it is repeated or its id is null. ``postings`` may be a stored index of the same documents.
+    it is repeated or its id is null. An empty table gives no rows, and other columns are never
+    read. ``postings`` may be a stored index of the same documents.
     """
     admitted = _with_candidates(texts_of(documents), rules, postings)
     return admitted.selectExpr("original.doc_id", f"{_secrets(rules, 'length')} AS secrets")
@@ -79,7 +80,8 @@ def redact_secrets(
 ) -> DataFrame:
     """The same rows and columns, with each secret in ``text`` replaced by ``mask``.
 
-    Secrets that overlap or touch share one mask. Other texts, null ones too, stay as they are.
+    Secrets that overlap or touch share one mask. Other texts, null ones too, stay as they are, and
+    so do other columns, whatever their names. An empty table stays empty.
     """
     # In bytes, as a substring of characters would have to be counted from the start each time.
     located = _with_candidates(documents, rules, None).selectExpr(
@@ -90,7 +92,7 @@ def redact_secrets(
     rest = "string(substring(bytes, element_at(reach, -1) + 1))"
     joined = f"array_join(array_append({gaps}, {rest}), {literal(mask)})"
     reach = f"array_prepend({_running('secrets.end', 'greatest')}, 0)"
-    redacted = _let("bytes", "binary(text)", _let("reach", reach, joined))
+    redacted = let("bytes", "binary(text)", let("reach", reach, joined))
     text = F.expr(f"IF(size(secrets) = 0, original.text, {redacted})")
     return located.select(F.col("original").withField("text", text).alias("row")).select("row.*")
 
@@ -110,10 +112,8 @@ def _with_candidates(
         .where(any_of(*(query.holds("present") for query in queries if query != ANY_TEXT)))
         .selectExpr("document", f"array({flags}) AS admitted")
     )
-    return (
-        keyed_rows(documents)
-        .join(candidates, "document", "left")
-        .selectExpr("original", "coalesce(original.text, '') AS text", "admitted")
+    return with_decisions(keyed_rows(documents), candidates, "document").selectExpr(
+        "original", "coalesce(original.text, '') AS text", "admitted"
     )
 
 
@@ -145,7 +145,7 @@ def _matches(rule: Rule, number: int, measure: str) -> str:
     )
     spans = f"transform({_running(steps, 'try_add')}, (stop, i) -> {span})"
     reported = f"filter({spans}, (span, i) -> length(parts.value[i]) >= {rule.min_length})"
-    return f"IF(text RLIKE {pattern}, {_let('parts', parts, reported)}, array())"
+    return f"IF(text RLIKE {pattern}, {let('parts', parts, reported)}, array())"
 
 
 def _running(numbers: str, combine: str) -> str:
@@ -153,9 +153,4 @@ def _running(numbers: str, combine: str) -> str:
     reaches = "transform(sequence(0, int(log2(size(numbers)))), n -> shiftleft(1, n))"
     combined = f"IF(i < back, number, {combine}(number, so_far[i - back]))"
     one_pass = f"(so_far, back) -> transform(so_far, (number, i) -> {combined})"
-    return _let("numbers", numbers, f"aggregate({reaches}, numbers, {one_pass})")
-
-
-def _let(name: str, value: str, expression: str) -> str:
-    """An expression in which a name stands for a value that is worked out only once."""
-    return f"transform(array({value}), {name} -> {expression})[0]"
+    return let("numbers", numbers, f"aggregate({reaches}, numbers, {one_pass})")

@@ -50,6 +50,12 @@ def test_a_short_value_uses_up_its_text(spark):
     assert rows(found) == [(0, []), (1, [(2, 0, "assign", 15)])]
 
 
+def test_a_password_in_an_address_may_have_any_length(spark):
+    texts = [f"db://{'u' * 999}:{'p' * 9999}@host", "://x:" * 50_000, "cache://:pw@host"]
+    found = rows(find_secrets(documents(spark, texts)), "doc_id", "secrets.kind")
+    assert found == [(0, ["url_password"]), (1, []), (2, ["url_password"])]
+
+
 def test_rules_without_a_mandatory_trigram_scan_everything():
     assert [rule.kind for rule in RULES if trigram_query(rule.pattern) == ANY_TEXT] == ["hex"]
     for pattern in ("ab|cdef", "(abc)?", "[^a]bc", r"\p{L}abc", "[a-c&&[^b]]xyz"):
