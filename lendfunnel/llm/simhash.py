@@ -8,6 +8,7 @@ anchor's residents with its visitors finds every link.
 Over all 64 bits this would take some 10,000 copies of each fingerprint. So the two halves are
 covered separately: fingerprints at most three bits apart differ by at most one bit in some half.
 The Hamming code on 31 bits of a half has radius 1 and 2**26 anchors, 16 of them within reach.
+A corpus that would crowd those anchors widens them by bits of the other half.
 """
 
 from __future__ import annotations
@@ -15,20 +16,24 @@ from __future__ import annotations
 import string
 from collections.abc import Iterator
 from functools import partial
+from itertools import combinations
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lendfunnel.functions.expressions import literal
+from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.llm.components import merge_labels, smallest_reachable
-from lendfunnel.llm.tables import derived_once
+from lendfunnel.llm.tables import derived_once, with_decisions
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches, offsets_of, ranges, slices
+from lendfunnel.operators.grouping import first_per_key, stack, summarize
 from lendfunnel.runtime import checkpointed
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
 TILE_SIZE = 4096
+# Anchors are widened until each is home to at most this many fingerprints, on average.
+MAX_LOAD = 16
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _CODE_BITS = 31
@@ -50,6 +55,7 @@ def simhash_groups(
     Fingerprints link at ``max_distance`` (0 to 3) or fewer differing bits. Texts without words,
     null ones too, have fingerprint 0 and link like any other. Repeated rows count once, an id with
     several texts has a row for each and joins their groups, and rows without an id take no part.
+    An empty table gives no rows, and other columns are never read.
     """
     prints = fingerprints(documents.where("doc_id IS NOT NULL"), shingle_words)
     return group_fingerprints(checkpointed(prints), max_distance, tile_size)
@@ -60,22 +66,20 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One row of each group, with all its columns: the smallest id, then the smallest text.
 
-    Rows without an id belong to no group, and stay.
+    Rows without an id belong to no group, and stay. Texts are shuffled only if their id repeats.
     """
-    keepers = (
-        simhash_groups(documents, shingle_words, max_distance)
-        .where("doc_id = component_id")
-        .select("doc_id")
-    )
-    place = "row_number() OVER (PARTITION BY doc_id ORDER BY original.text)"
-    return (
-        documents.selectExpr("doc_id", "struct(*) AS original")
-        .join(keepers, "doc_id", "left_semi")
-        .selectExpr("original", f"{place} AS place")
-        .where("place = 1")
-        .select("original.*")
-        .union(documents.where("doc_id IS NULL"))
-    )
+    groups = simhash_groups(documents, shingle_words, max_distance)
+    rows = documents.selectExpr("bigint(doc_id) AS doc_id", "struct(*) AS original")
+    ids = stack(rows.select("doc_id"), groups.selectExpr("doc_id", "doc_id = component_id first"))
+    unusual = summarize(
+        ids.where("doc_id IS NOT NULL"),
+        ["doc_id"],
+        stays="bool_or(first)",
+        repeats="count_if(first IS NULL) > 1",
+    ).where("repeats OR NOT stays")
+    decided = with_decisions(rows, unusual, "doc_id")
+    ranked = first_per_key(decided.where("stays"), ["doc_id"], "original.text")
+    return decided.where("stays IS NULL").union(ranked).select("original.*")
 
 
 def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:
@@ -109,7 +113,10 @@ def fingerprints(documents: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Da
 
 
 def group_fingerprints(
-    prints: DataFrame, max_distance: int = MAX_DISTANCE, tile_size: int = TILE_SIZE
+    prints: DataFrame,
+    max_distance: int = MAX_DISTANCE,
+    tile_size: int = TILE_SIZE,
+    max_load: float = MAX_LOAD,
 ) -> DataFrame:
     """Add ``component_id`` to rows of ``doc_id`` and ``fingerprint``.
 
@@ -120,7 +127,8 @@ def group_fingerprints(
     if not 0 <= max_distance <= 3:
         raise ValueError("the anchors cover distances of 0 to 3 bits")
     nodes = checkpointed(prints.groupBy("fingerprint").agg(F.min("doc_id").alias("node")))
-    tiles = _tiles(anchor_copies(nodes, max_distance // 2), tile_size)
+    masks = widening_masks(nodes.count(), max_distance, max_load)
+    tiles = _tiles(widened(anchor_copies(nodes, max_distance // 2), masks), tile_size)
     # A repeated task may connect the same nodes by other links, so they are stored before any
     # shuffle could mix two attempts.
     links = checkpointed(
@@ -156,6 +164,33 @@ def anchor_copies(nodes: DataFrame, threshold: int) -> DataFrame:
     )
 
 
+def widening_masks(count: int, max_distance: int, max_load: float = MAX_LOAD) -> list[int]:
+    """Sets of bits of a half, such that close fingerprints agree in all bits of at least one.
+
+    The half is dealt into parts, of which at most ``max_distance`` can differ. More parts give
+    wider masks but more of them, so the fewest are taken that keep ``count`` within the load.
+    """
+    anchors = 2 ** (_CODE_BITS - len(_PARITY_CHECKS))
+    masks, parts = [0], max_distance
+    while count > max_load * (anchors << min(map(int.bit_count, masks))) and parts < 32:
+        parts += 1
+        dealt = [sum(1 << bit for bit in range(first, 32, parts)) for first in range(parts)]
+        masks = list(map(sum, combinations(dealt, parts - max_distance)))
+    return masks
+
+
+def widened(copies: DataFrame, masks: list[int]) -> DataFrame:
+    """Each of some ``anchor_copies`` once per mask, with its other half's bits in the anchor."""
+    if masks == [0]:
+        return copies
+    other = "shiftright(fingerprint, int(32 - shiftright(anchor, 32)))"
+    return (
+        copies.selectExpr("*", f"explode({array_of(masks)}) AS mask")
+        .withColumn("anchor", F.expr(f"xxhash64(anchor, mask, {other} & mask)"))
+        .drop("mask")
+    )
+
+
 def _tiles(copies: DataFrame, tile_size: int) -> DataFrame:
     """Lists of ``residents`` and ``members`` such that each pair at an anchor shares a row."""
     # Grouping by structs gives the join and the tiles shuffles of their own, so that Spark can

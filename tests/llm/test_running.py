@@ -8,7 +8,8 @@ import pytest
 from lendfunnel.catalog import named_queries
 from lendfunnel.llm import tables
 from lendfunnel.llm.__main__ import main
-from lendfunnel.llm.simhash import group_fingerprints
+from lendfunnel.llm.secret_scan import redact_secrets
+from lendfunnel.llm.simhash import drop_near_duplicates, group_fingerprints
 from lendfunnel.llm.style_tree import extract_main_text
 from lendfunnel.llm.tasks import bounded
 from tests.comparing import rows
@@ -51,6 +52,27 @@ def test_rejected_documents_are_broadcast_only_up_to_a_limit(hot_ids, monkeypatc
     assert join in plan(kept)
 
 
+@pytest.mark.parametrize("stage", [drop_near_duplicates, redact_secrets])
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_a_stage_shuffles_few_of_its_texts(spark, monkeypatch, stage, limit):
+    def shuffled_bytes(node):
+        if node.nodeName().endswith("QueryStage"):
+            return shuffled_bytes(node.plan())
+        size, children = node.metrics().get("dataSize"), node.children()
+        below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+        return below + (size.get().value() if node.nodeName() == "Exchange" else 0)
+
+    monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", limit)
+    # One text in twenty is a copy, and holds a made-up credential.
+    words = "array_join(transform(sequence(1, 200), n -> hash(id, n)), ' ')"
+    corpus = spark.range(400).selectExpr("id AS doc_id", f"IF(id % 20 > 0, {words}, '') AS body")
+    kept = stage(corpus.selectExpr("doc_id", "nvl(nullif(body, ''), 'token=abcdef') AS text"))
+    texts = [row.text for row in kept.collect()]
+    assert len(set(texts)) == 381 and texts.count("token=abcdef") <= 1
+    executed = kept._jdf.queryExecution().executedPlan().executedPlan()
+    assert shuffled_bytes(executed) < 0.1 * sum(map(len, texts))
+
+
 def test_batches_are_cut_between_rows_and_lose_none():
     texts = ["x" * length for length in random.Random(1).choices([0, 3, 40, 500], k=200)]
     batches = bounded([pa.record_batch({"text": texts})], size=99)

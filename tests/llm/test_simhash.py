@@ -16,6 +16,8 @@ from lendfunnel.llm.simhash import (
     fingerprints,
     group_fingerprints,
     simhash_groups,
+    widened,
+    widening_masks,
 )
 from tests.comparing import rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, table
@@ -51,8 +53,11 @@ def test_fingerprints_follow_their_definition(spark):
     assert rows(fingerprints(documents(spark, texts))) == list(enumerate(expected))
 
 
-@pytest.mark.parametrize("distance, tile_size", [(3, 4096), (3, 7), (2, 50), (1, 50), (0, 50)])
-def test_groups_equal_those_of_all_pairs(spark, distance, tile_size):
+@pytest.mark.parametrize(
+    "distance, tile_size, load",
+    [(3, 4096, 1), (3, 7, 1), (2, 50, 1), (1, 50, 1), (0, 50, 1), (3, 50, 1e-8), (2, 50, 1e-6)],
+)
+def test_groups_equal_those_of_all_pairs(spark, distance, tile_size, load):
     chance = random.Random(distance)
     centres = [0, 2**64 - 1, *(chance.getrandbits(64) for _ in range(300))]
     prints = centres + [flipped(centre, chance.randint(0, 4), chance) for centre in centres]
@@ -61,7 +66,7 @@ def test_groups_equal_those_of_all_pairs(spark, distance, tile_size):
         prints.append(flipped(prints[-1], distance, chance))
     chance.shuffle(prints)
     found = table(spark, "doc_id long, fingerprint long", enumerate(map(signed, prints)), False)
-    groups = group_fingerprints(found, distance, tile_size)
+    groups = group_fingerprints(found, distance, tile_size, load)
     assert rows(groups, "doc_id", "component_id") == list(enumerate(components(prints, distance)))
 
 
@@ -80,6 +85,16 @@ def test_a_half_goes_to_exactly_the_code_words_within_two_bits(spark):
     )
 
 
+def test_wider_anchors_bound_the_comparisons_of_a_huge_corpus(spark):
+    for count in 2**26, 2**30, 2**34, 2**38:
+        masks = widening_masks(count, 3)
+        assert sum(32 * count / 2 ** (26 + mask.bit_count()) for mask in masks) <= 2048
+    # These share their lower half, as hundreds would by chance among 2**34 fingerprints.
+    crowd = spark.range(1000).selectExpr("shiftleft(xxhash64(id), 32) AS fingerprint")
+    copies = widened(anchor_copies(crowd, threshold=1), widening_masks(2**34, 3))
+    assert max(rows(copies.groupBy("anchor").count(), "count")) < (20,)
+
+
 def test_a_long_chain_and_a_large_star_are_closed(spark):
     chain = random.Random(1).sample(range(500), 500)
     links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])]
