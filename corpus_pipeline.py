@@ -3,6 +3,7 @@
 Each stage takes the session, the documents that its predecessor kept, and the folder of source
 tables. All but the last return the columns that they were given. Null texts count as empty, so all
 texts without words are near duplicates of each other; the operators describe the other odd rows.
+Further columns may have any name, and an empty table passes through every stage as an empty one.
 """
 
 from __future__ import annotations
@@ -37,8 +38,9 @@ def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a mask, and count ``n_chars`` anew."""
-    return redact_secrets(docs).withColumn("n_chars", F.expr("bigint(length(text))"))
+    """Replace every credential by a mask, and count ``n_chars`` anew if there is such a column."""
+    lengths = {name: F.length("text").cast(kind) for name, kind in docs.dtypes if name == "n_chars"}
+    return redact_secrets(docs).withColumns(lengths)
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

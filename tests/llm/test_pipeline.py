@@ -67,5 +67,10 @@ def test_every_stage_takes_effect_and_is_not_repeated(spark, tmp_path, output, m
         corpus_pipeline.run(spark, "elsewhere", output.path)
 
 
+def test_masking_adds_no_column(spark):
+    corpus = table(spark, "doc_id long, text string", [(1, "token=abcdef")])
+    assert corpus_pipeline.mask_secrets(spark, corpus, "unused").dtypes == corpus.dtypes
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, []))) == []
