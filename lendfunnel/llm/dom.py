@@ -93,7 +93,6 @@ class Page:
         self.runs: list[tuple[Node | None, str]] = []
         self._open: list[tuple[Node, dict[str, int]]] = [(self.nodes[0], {})]
         self._open_tags: Counter[str] = Counter()
-        self._kinds: Counter[int] = Counter()
         self._pieces: list[str] = []
         self._in_link = False
         self._inline: list[Node] = []  # An inline node, again for each like element inside it.
@@ -108,6 +107,7 @@ class Page:
                 self._start(tag.lower(), attributes)
         self._add_text(html[position:])
         self._end_block()
+        self._assign_keys()
 
     def text_of(self, nodes: set[Node]) -> str:
         """What some nodes say, with one space for all white space and between blocks."""
@@ -117,6 +117,20 @@ class Page:
         """Each run that is not blank, trimmed."""
         return [(node, _trimmed(text)) for node, text in self.runs if not text.isspace()]
 
+    def _assign_keys(self) -> None:
+        """Number the nodes of a kind under each parent.
+
+        A nameless container is known by its first child, so that one which only some pages have
+        does not shift the others.
+        """
+        seen: Counter[int] = Counter()
+        for node in self.nodes[1:]:
+            kind = _key(node.style.kind, node.parent.key)
+            if node.children and node.tag in CONTAINERS and not node.style.names:
+                kind = _key(next(iter(node.children.values())).style.kind, kind)
+            seen[kind] += 1
+            node.key = _key(str(seen[kind]), kind)
+
     def _add_text(self, text: str) -> None:
         if text:
             self._pieces.append(unescape(_LONG_NUMBER.sub(r"&#\1", text) if "&#" in text else text))
@@ -176,10 +190,7 @@ class Page:
             siblings[label] = siblings.get(label, 0) + 1
             label = f"{label}:{siblings[label]}"
         if label not in parent.children:
-            kind = _key(style.kind, parent.key)
-            self._kinds[kind] += 1
-            key = _key(str(self._kinds[kind]), kind)
-            parent.children[label] = Node(key, parent, tag, style, len(self.runs))
+            parent.children[label] = Node(0, parent, tag, style, len(self.runs))
             self.nodes.append(parent.children[label])
         node = parent.children[label]
         node.elements += 1

@@ -23,6 +23,8 @@ MIN_WEIGHT = 0.5
 # Comments and teasers vary as much as articles do, but come as a list of like boxes, which weighs
 # only this much.
 LIST_WEIGHT = 0.2
+# A branch with the page's title is a whole article, not just its head, from this much text.
+WHOLE_PARAGRAPHS, WHOLE_CHARS = 1.5, 400
 
 # Keeps weights comparable when all pages of a site are copies, so that nothing is important.
 _LEAST_IMPORTANCE = 0.02
@@ -56,12 +58,22 @@ class _Branch:
     is_list: bool = False
     is_furniture: bool = False
     own_importance: float = 0.0  # of the text that lies directly in the node
+    paragraphs: float = 0.0
     chars: float = 0.0
     informative_chars: float = 0.0
     boxed_weight: float = 0.0  # the part of its weight that lies in further containers
     weight: float = 0.0
     importance: float = 0.0
 
+    @property
+    def is_running_text(self) -> bool:
+        return 2 * self.boxed_weight < self.weight
+
+    @property
+    def is_whole(self) -> bool:
+        is_long = self.paragraphs >= WHOLE_PARAGRAPHS or self.weight >= WHOLE_CHARS
+        return self.has_title and is_long
+
 
 def main_text(page: Page, site: Mapping[int, SiteNode], use_names: bool = True) -> str:
     """The text of the branches that survive. Classes and ids are hints only with ``use_names``."""
@@ -94,7 +106,7 @@ class _Pruning:
             blocks = [child for child in children if not child.is_inline]
             # Within the article, lists, tables and the like are kept or removed as a whole.
             if len(blocks) > 1 and not (node in within and node.tag not in CONTAINERS):
-                main = max(blocks, key=self._precedence)
+                main = self._main(blocks)
                 if node in within or self._is_article_root(node, blocks, main):
                     within.add(node)
                 blocks = (self._within if node in within else self._around)(blocks, main)
@@ -123,6 +135,7 @@ class _Pruning:
             has_title=node is self._title,
             has_main=node.tag == "main",
             own_importance=own_weight / (shared.chars or 1),
+            paragraphs=shared.elements * (is_fresh and node.tag == "p"),
             chars=shared.chars,
             informative_chars=unlinked * shared.content,
             weight=own_weight,
@@ -135,6 +148,7 @@ class _Pruning:
             branch.has_title |= below.has_title
             branch.has_main |= below.has_main
             branch.is_article |= below.is_article
+            branch.paragraphs += below.paragraphs
             branch.chars += below.chars
             branch.informative_chars += below.chars * below.importance
             branch.boxed_weight += below.weight * (child.tag in CONTAINERS)
@@ -173,9 +187,17 @@ class _Pruning:
         wraps_most = node.tag == "article" or 2 * branch.fresh_chars > self._fresh_chars
         return not (branch.has_title and wraps_most)
 
-    def _precedence(self, node: Node) -> tuple[bool, bool, float]:
-        branch = self._branches[node]
-        return branch.has_main, branch.is_article, branch.weight
+    def _main(self, siblings: list[Node]) -> Node:
+        """The heaviest branch. Threads count for less, and so do boxes beside a whole article."""
+
+        def precedence(node: Node) -> tuple[bool, bool, float]:
+            branch = self._branches[node]
+            in_full = branch.is_whole or branch.is_running_text or not has_whole
+            share = LIST_WEIGHT if self._is_thread(node) else 1 if in_full else MIN_WEIGHT
+            return branch.has_main, branch.is_article, branch.weight * share
+
+        has_whole = any(self._branches[node].is_whole for node in siblings)
+        return max(siblings, key=precedence)
 
     def _is_informative(self, node: Node, main: Node) -> bool:
         branch = self._branches[node]
@@ -198,17 +220,14 @@ class _Pruning:
     def _around(self, siblings: list[Node], main: Node) -> list[Node]:
         """The main branch, its heading, and what continues it in the same manner."""
 
-        def is_running_text(node: Node) -> bool:
-            return 2 * self._branches[node].boxed_weight < self._branches[node].weight
-
         def continues(node: Node) -> bool:
-            if node.tag in _PROSE or (node.tag == main.tag == "section" and is_running_text(node)):
+            branch = self._branches[node]
+            if node.tag in _PROSE or (node.tag == main.tag == "section" and not branch.is_list):
                 return True
-            is_heavy = self._branches[node].weight >= MIN_WEIGHT * self._branches[main].weight
-            is_alike = node.tag == main.tag and is_running_text(node) and is_running_text(main)
-            return is_heavy and (is_alike or not self._branches[main].has_title)
+            is_alike = node.tag == main.tag and branch.is_running_text and trunk.is_running_text
+            return branch.weight >= MIN_WEIGHT * trunk.weight and (is_alike or not trunk.is_whole)
 
-        if self._branches[main].is_article:
+        if (trunk := self._branches[main]).is_article:
             return [main]
         others = (node for node in siblings if self._is_informative(node, main) and continues(node))
         return [main, *self._heads(siblings, main), *others]

@@ -43,6 +43,8 @@ MISLEADING = [
     '<article><h1>{title}</h1><p><span class="share-price">{first}</span> {second}</article>',
     """<div><h1>{title}</h1><p>{first}<p>{second}</div>
     <div class="replies"><div class="reply">{comment} {comment} {comment} {comment}</div></div>""",
+    "<div><h2>{title}</h2><p>{first}<p>{second}</div><div>%s</div>" % ("<div>{comment}</div>" * 9),
+    "<section><h2>{title}</h2><p>{first}</section><section id=a><div><p>{second}</div></section>",
     '<div class="sidebar"><h2>{title}</h2><p>{first}<p class="notice">{second}</div>',
     '<form><p>{title} <span class=social>{first}</span><section id=share>{second}</section></form>',
     """<div class="post by-{title}"><header><h2><a href=/>{title}</a></h2></header><p>{first}
@@ -89,6 +91,13 @@ def test_entropy_overrules_misleading_names(spark, use_names):
     assert rows(found, "page_id", "text") == list(articles)
 
 
+def test_a_nameless_box_on_some_pages_does_not_confuse_the_others(spark):
+    layout = "<div><h2>{title}</h2><p>{first}<p>{second}</div><div><p>{legal}</div>"
+    with_box = site("<div>{advert}</div>" + layout, "a.test", range(15, 30))
+    pages, articles = zip(*site(layout, "a.test", range(15)), *with_box)
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
+
+
 def test_names_decide_only_between_parts_that_vary_alike(spark):
     layout = """<article><h1>{title}</h1><p>{first} <span class=share>Tweet</span>
     <div class=ad-slot>{comment}</div><p>{second}<div id=comments><p>{comment}</div></article>"""
