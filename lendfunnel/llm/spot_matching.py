@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from lendfunnel.llm.components import smallest_reachable
 from lendfunnel.llm.spot_signatures import SPOTS, Spots, likeness, spot_fingerprints
+from lendfunnel.llm.tables import with_decisions
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
@@ -42,12 +43,14 @@ def match_documents(
     prints = checkpointed(prints.selectExpr("*", digest))
     distinct = checkpointed(summarize(prints, ["digest", "fingerprint"], node="min(doc_id)"))
     index = checkpointed(pruned_index(distinct, threshold))
+    listed = index.selectExpr("entry.digest", "true AS is_listed").distinct()
+    compared = checkpointed(with_decisions(distinct, listed, "digest").where("is_listed"))
 
     # Comparing all of a list with its first member joins most of a group of near copies. What is
     # left to compare then are only the pairs of a list that are still in different classes.
-    roots = smallest_reachable(_links(_with_leaders(index), distinct, threshold))
+    roots = smallest_reachable(_links(_with_leaders(index), compared, threshold))
     others = _across_classes(_with_classes(index, roots))
-    roots = smallest_reachable(roots.union(_links(others, distinct, threshold)))
+    roots = smallest_reachable(roots.union(_links(others, compared, threshold)))
     classes = _with_classes(distinct.select("digest", "node"), roots)
     return prints.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
 
@@ -64,11 +67,9 @@ def pruned_index(fingerprints: DataFrame, threshold: float) -> DataFrame:
     postings = fingerprints.selectExpr(
         "digest", "node", "size(fingerprint) AS length", "explode(fingerprint) AS signature"
     )
-    # Grouping by a struct gives the join a shuffle of its own, in which Spark splits hot keys.
-    shared = summarize(postings, ["struct(signature) AS key"], holders="count(*)")
-    shared = shared.where("holders > 1").select("key.signature", "holders")
+    shared = summarize(postings, ["signature"], holders="count(*)").where("holders > 1")
     rarest_first = summarize(
-        postings.join(shared, "signature"),
+        with_decisions(postings, shared, "signature").where("holders IS NOT NULL"),
         ["digest", "node", "length"],
         shared="sort_array(collect_list(struct(holders, signature))).signature",
     )
