@@ -56,7 +56,7 @@ def write_token_files(
     ``path`` must not hold a token folder yet. Null and empty texts are the end id alone. Repeated
     rows are all stored, equal ids in the order of their texts, and null ids last. No rows give a
     valid empty folder. A special token spelled out in a text gets its id, as the tokenizer defines.
-    Texts are shuffled and tokenized once; the frequencies count every id.
+    Texts are shuffled and tokenized once; the frequencies count every id. No other column is read.
     """
     spark = documents.sparkSession
     folder = Folder(spark, path)
