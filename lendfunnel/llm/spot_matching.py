@@ -37,22 +37,38 @@ def match_documents(
     """
     if not _MARGIN < threshold <= 1:
         raise ValueError("the threshold must be above 0, and at most 1")
-    prints = spot_fingerprints(documents.where("doc_id IS NOT NULL"), spots)
-    # Two hashes, since the fingerprints of a large corpus would collide in one.
-    digest = "struct(xxhash64(fingerprint) AS high, xxhash64(1, fingerprint) AS low) AS digest"
-    prints = checkpointed(prints.selectExpr("*", digest))
-    distinct = checkpointed(summarize(prints, ["digest", "fingerprint"], node="min(doc_id)"))
-    index = checkpointed(pruned_index(distinct, threshold))
-    listed = index.selectExpr("entry.digest", "true AS is_listed").distinct()
-    compared = checkpointed(with_decisions(distinct, listed, "digest").where("is_listed"))
+    prints = checkpointed(
+        spot_fingerprints(documents.where("doc_id IS NOT NULL"), spots).selectExpr(
+            "monotonically_increasing_id() AS print_id", "doc_id AS node", "fingerprint"
+        )
+    )
+    copies = checkpointed(_copies(prints))
+    distinct = with_decisions(prints, copies.drop("node"), "print_id").where("parent IS NULL")
+    chosen = with_decisions(prints, matchable(distinct, threshold), "print_id")
+    compared = checkpointed(chosen.where("spare IS NOT NULL").select(prints.columns))
+    index = checkpointed(pruned_index(compared, threshold))
 
     # Comparing all of a list with its first member joins most of a group of near copies. What is
     # left to compare then are only the pairs of a list that are still in different classes.
-    roots = smallest_reachable(_links(_with_leaders(index), compared, threshold))
+    equal = copies.select("node", "parent").where("node <> parent")
+    roots = smallest_reachable(equal.union(_links(_with_leaders(index), compared, threshold)))
     others = _across_classes(_with_classes(index, roots))
     roots = smallest_reachable(roots.union(_links(others, compared, threshold)))
-    classes = _with_classes(distinct.select("digest", "node"), roots)
-    return prints.select("doc_id", "digest").join(classes, "digest").select("doc_id", "class_id")
+    return _with_classes(prints.select("node"), roots).selectExpr("node AS doc_id", "class_id")
+
+
+def matchable(fingerprints: DataFrame, threshold: float) -> DataFrame:
+    """Each ``print_id`` that shares enough signatures to have a match, and how many are ``spare``.
+
+    A signature that no other fingerprint has counts against every match, which prunes most
+    fingerprints altogether. The count names its only holder, so no posting has to be joined.
+    """
+    postings = fingerprints.selectExpr("print_id", "explode(fingerprint) AS signature")
+    held = summarize(postings, ["signature"], holders="count(*)", print_id="min(print_id)")
+    unshared = held.where("holders = 1").selectExpr("print_id", "-1L AS spare")
+    needed = f"ceil({threshold - _MARGIN}D * size(fingerprint))"
+    allowed = fingerprints.selectExpr("print_id", f"size(fingerprint) - {needed} AS spare")
+    return summarize(allowed.union(unshared), ["print_id"], spare="sum(spare)").where("spare >= 0")
 
 
 def pruned_index(fingerprints: DataFrame, threshold: float) -> DataFrame:
@@ -60,17 +76,18 @@ def pruned_index(fingerprints: DataFrame, threshold: float) -> DataFrame:
 
     Signatures are ordered from rare to frequent, and a fingerprint is listed under its first ones,
     until those that are ``left`` could not reach the threshold by themselves. Signatures that no
-    other fingerprint has need no list, which prunes most fingerprints altogether. An entry is
-    ``at_home`` in the partition of its ``length``, and visits that of the next shorter ones.
+    other fingerprint has need no list. An entry is ``at_home`` in the partition of its ``length``,
+    and visits that of the next shorter ones.
     """
     least = threshold - _MARGIN
     postings = fingerprints.selectExpr(
-        "digest", "node", "size(fingerprint) AS length", "explode(fingerprint) AS signature"
+        "print_id", "node", "size(fingerprint) AS length", "explode(fingerprint) AS signature"
     )
-    shared = summarize(postings, ["signature"], holders="count(*)").where("holders > 1")
+    # Grouping by a struct makes the join shuffle both sides, so that it can split a hot signature.
+    held = summarize(postings, ["struct(signature) AS key"], holders="count(*)")
     rarest_first = summarize(
-        with_decisions(postings, shared, "signature").where("holders IS NOT NULL"),
-        ["digest", "node", "length"],
+        postings.join(held.where("holders > 1").select("key.*", "holders"), "signature"),
+        ["print_id", "node", "length"],
         shared="sort_array(collect_list(struct(holders, signature))).signature",
     )
     needed = f"greatest(size(shared) - int(ceil({least}D * length)) + 1, 0)"
@@ -86,11 +103,24 @@ def pruned_index(fingerprints: DataFrame, threshold: float) -> DataFrame:
             "signature",
             f"{home} - IF(at_home, 0, 1) AS partition",
             "node",
-            "struct(node, digest, length, left, at_home) AS entry",
+            "struct(node, print_id, length, left, at_home) AS entry",
         )
     )
 
 
+def _copies(prints: DataFrame) -> DataFrame:
+    """All rows of each fingerprint but the first, whose ``node`` is their ``parent``."""
+    # Two hashes, since the fingerprints of a large corpus would collide in one.
+    digest = "struct(xxhash64(fingerprint) AS high, xxhash64(1, fingerprint) AS low) AS digest"
+    keys = prints.selectExpr("print_id", "node", digest)
+    groups = summarize(keys, ["digest"], first="min(struct(node, print_id))", members="count(*)")
+    return (
+        with_decisions(keys, groups.where("members > 1").drop("members"), "digest")
+        .where("print_id <> first.print_id")
+        .selectExpr("print_id", "node", "first.node AS parent")
+    )
+
+
 def _with_leaders(index: DataFrame) -> DataFrame:
     """Each ``entry`` with the first of its list as the ``other``."""
     leaders = summarize(index, [f"struct({', '.join(_LIST)}) AS key"], other="min(entry)")
@@ -124,13 +154,14 @@ def _links(pairs: DataFrame, fingerprints: DataFrame, threshold: float) -> DataF
     # Where two fingerprints first meet, they can share no more than either has left.
     most = "least(entry.left, other.left)"
     possible = f"{most} >= {threshold - _MARGIN}D * (entry.length + other.length - {most})"
+    both = "entry, other"
     candidates = (
         pairs.where(f"entry.node <> other.node AND {possible}")
-        .selectExpr("greatest(entry, other).digest AS ours", "least(entry, other).digest AS theirs")
+        .selectExpr(f"greatest({both}).print_id AS ours", f"least({both}).print_id AS theirs")
         .distinct()
     )
-    ours = fingerprints.selectExpr("digest AS ours", "node", "fingerprint")
-    theirs = fingerprints.selectExpr("digest AS theirs", "node AS parent", "fingerprint AS other")
+    ours = fingerprints.selectExpr("print_id AS ours", "node", "fingerprint")
+    theirs = ours.toDF("theirs", "parent", "other")
     return (
         candidates.join(ours, "ours")
         .join(theirs, "theirs")

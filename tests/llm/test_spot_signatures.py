@@ -8,7 +8,7 @@ import regex
 import xxhash
 
 from lendfunnel.llm import queries, spot_matching
-from lendfunnel.llm.spot_matching import match_documents
+from lendfunnel.llm.spot_matching import match_documents, matchable
 from lendfunnel.llm.spot_signatures import SPOTS, Spots, likeness, spelled, spot_fingerprints
 from lendfunnel.llm.tables import read_table
 from tests.comparing import rows
@@ -108,6 +108,12 @@ def test_near_copies_and_a_shared_passage_are_not_compared_in_all_pairs(spark, m
     assert sum(compared) <= 1200
 
 
+def test_fingerprints_with_too_many_signatures_of_their_own_are_pruned(spark):
+    prints = [[1, 2, 3, 4], [1, 2, 3, 4, 5], [1, 2, 3, 4, 6, 7], [8], [*range(1, 5), 9], [9, 10]]
+    numbered = table(spark, "print_id long, fingerprint array<long>", enumerate(prints))
+    assert rows(matchable(numbered, 0.8)) == [(0, 0), (1, 0), (4, 1)]
+
+
 def test_classes_of_odd_rows(spark):
     long = prose(1, 100_000)
     texts = [None, "", "?", "!", long, f"{long} more", "x", "x", "x", story(1), story(2), story(2)]
@@ -116,6 +122,12 @@ def test_classes_of_odd_rows(spark):
     assert rows(found) == [(n, class_id) for class_id in members for n in members[class_id]]
 
 
+def test_an_id_that_copies_two_documents_joins_their_classes(spark):
+    texts = [story(1), story(2), story(1), story(2), story(3)]
+    found = match_documents(documents(spark, texts, [7, 8, 9, 9, 10]))
+    assert rows(found) == [(7, 7), (8, 7), (9, 7), (9, 7), (10, 10)]
+
+
 def test_an_empty_table_and_impossible_settings(spark):
     empty = documents(spark, [])
     assert rows(spot_fingerprints(empty)) == rows(match_documents(empty)) == []
