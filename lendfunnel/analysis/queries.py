@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lendfunnel.analysis import (
     attribution,
     borrowers,
+    changes,
     cohorts,
     lending,
     monitor,
@@ -46,6 +47,14 @@ def cohort_restatement(
     return cohorts.restatement(Datasets.open(spark, source_dir, campaign), earlier)
 
 
+def conversion_change_drivers(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """Each month's change in cohort conversion, split into the mix of offers and their rates."""
+    cubes = computed_cubes(Datasets.open(spark, source_dir, campaign), COHORT)
+    return changes.conversion_effects(cubes[COHORT])
+
+
 def offer_amount_inflation(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
