@@ -12,21 +12,28 @@ from lendfunnel.operators.slices import slice_totals
 from lendfunnel.reports.slices import filters
 
 
+def participants(holdout: DataFrame, campaign: Campaign) -> DataFrame:
+    """The trial's sellers within the campaign, and whether they ``converted`` by the run date."""
+    converted = f"credit_date BETWEEN created_date AND {literal(campaign.run_date)}"
+    return holdout.where(in_scope("created_date", campaign)).selectExpr(
+        "*", f"coalesce({converted}, false) AS converted"
+    )
+
+
 def holdout_lift(holdout: DataFrame, campaign: Campaign) -> DataFrame:
     """The conversions that showing the card added, per site and product and for ALL of either.
 
     Sellers count by the arm that they were dealt to, whether or not they saw the card, since only
     that is random. The estimates are null if an arm is empty.
     """
-    converted = f"credit_date BETWEEN created_date AND {literal(campaign.run_date)}"
     counts = {
         "shown": "count_if(NOT withheld)",
         "control": "count_if(withheld)",
-        "shown_converted": f"count_if(NOT withheld AND {converted})",
-        "control_converted": f"count_if(withheld AND {converted})",
+        "shown_converted": "count_if(NOT withheld AND converted)",
+        "control_converted": "count_if(withheld AND converted)",
     }
     keys = ["site", "product"]
-    arms = summarize(holdout.where(in_scope("created_date", campaign)), keys, **counts)
+    arms = summarize(participants(holdout, campaign), keys, **counts)
     p, q = "try_divide(shown_converted, shown)", "try_divide(control_converted, control)"
     variance = f"try_divide({p} * (1 - {p}), shown) + try_divide({q} * (1 - {q}), control)"
     totals = slice_totals(arms, filters(campaign, *keys), {n: n for n in counts}, dense=False)

@@ -80,8 +80,13 @@ def offer_attributes(campaign: Campaign) -> list[str]:
     ]
 
 
+def feature_value(feature: str) -> str:
+    """A feature as a number, which is zero if it is missing."""
+    return f"coalesce(CAST(({feature}) AS DOUBLE), 0D)"
+
+
 def with_features(rows: DataFrame, features: Sequence[str], *kept: str) -> DataFrame:
     """The ``kept`` columns and a vector ``features``, in which a missing value is zero."""
-    values = ", ".join(f"coalesce(CAST(({feature}) AS DOUBLE), 0D)" for feature in features)
+    values = ", ".join(map(feature_value, features))
     vector = array_to_vector(F.expr(f"array({values})"))
     return rows.select(*map(F.expr, kept), vector.alias("features"))

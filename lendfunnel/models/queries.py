@@ -8,9 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lendfunnel.analysis.trial import holdout_lift
+from lendfunnel.analysis.trial import holdout_lift, participants
 from lendfunnel.config import CAMPAIGN, Campaign
-from lendfunnel.models import amounts, clusters, forecast, propensity, uplift
+from lendfunnel.models import amounts, clusters, forecast, persuasion, propensity, uplift
 from lendfunnel.plans.datasets import Datasets
 
 
@@ -54,6 +54,15 @@ def card_uplift(spark: SparkSession, source_dir: str, campaign: Campaign = CAMPA
     return uplift.estimate_uplift(uplift.followed_offers(data), campaign)
 
 
+def persuadable_sellers(
+    spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
+) -> DataFrame:
+    """How much the card changes each recent trial seller's chance to borrow, to aim it better."""
+    holdout = Datasets.open(spark, source_dir, campaign).sources["card_holdout"]
+    sellers = participants(holdout, campaign)
+    return persuasion.score_later_sellers(sellers, campaign.month_end(2), campaign)
+
+
 def uplift_validation(
     spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN
 ) -> DataFrame:
