@@ -33,6 +33,7 @@ from lendfunnel.runtime import checkpointed
 MIN_SIMILARITY = 0.45
 MAX_BROADCAST_ROWS = 500_000
 
+_TEXTS = f"document {DOCUMENT_TYPE}, text string"
 _EXCERPTS = f"document {DOCUMENT_TYPE}, first long, stop long, origin long, excerpt string"
 _ALIGNMENTS = (
     f"document {DOCUMENT_TYPE}, passage_id long, score int, similarity double, start int, end int"
@@ -115,7 +116,7 @@ def find_contamination(
     Null texts, and those without words, match nothing. Repeated rows count once, null ids are
     kept, an empty table has no copies, and only the ids and ``text`` are read. Seeds, the words of
     passages and the places of excerpts are broadcast up to ``max_broadcast_rows`` each. Beyond
-    that they are shuffled, with the same result.
+    that they are shuffled, with the same result, and so are the texts that may hold an excerpt.
     """
     texts = keyed_texts(documents)
     index = index_benchmark(benchmark, texts, min_similarity, max_broadcast_rows)
@@ -194,7 +195,10 @@ def _aligned(
     passages = checkpointed(passages.join(candidates.select("passage_id").distinct(), "passage_id"))
     (words,) = passages.selectExpr("coalesce(sum(size(split(text, ' '))), 0)").first()
     spans = summarize(candidates, ["document"], spans="collect_set(struct(first, stop))")
-    suspects = texts.join(join_side(spans, candidates.count(), max_broadcast_rows), "document")
+    if (size := candidates.count()) > max_broadcast_rows:
+        sieve = Sieve(candidates.selectExpr("document.digest AS hash"), size)
+        texts = map_batches(texts, partial(_sifted_texts, sieve), _TEXTS)
+    suspects = texts.join(join_side(spans, size, max_broadcast_rows), "document")
     excerpts = map_batches(suspects, _excerpts, _EXCERPTS)
     pairs = candidates.drop("scouts").join(excerpts.hint("merge"), ["document", "first", "stop"])
     pairs = pairs.join(join_side(passages, words, max_broadcast_rows), "passage_id")
@@ -221,6 +225,14 @@ def _confirmed_scouts(
     return checkpointed(unexplained.selectExpr("document", "inline(scouts)"))
 
 
+def _sifted_texts(sieve: Sieve, batches: Batches) -> Iterator[Columns]:
+    """The documents that may hold an excerpt, so that no others have to be shuffled."""
+    for batch in batches:
+        digests = batch["document"].field("digest").to_numpy().view(np.uint64)
+        passed = batch.take(sieve.passed(digests))
+        yield {"document": passed["document"], "text": passed["text"]}
+
+
 def _excerpts(batches: Batches) -> Iterator[Columns]:
     """The text of each of the documents' ``spans``, and the code point that is its ``origin``."""
     for batch in bounded(batches):
