@@ -13,7 +13,7 @@ from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.llm.counting_bloom import CountingBloom
 from lendfunnel.llm.license_templates import standard_catalogue
 from lendfunnel.llm.minhash_windows import SHINGLE_WORDS, STRIDE, band_keys, bands_needed
-from lendfunnel.llm.tables import counted_side, derived_once, join_side, keyed_texts
+from lendfunnel.llm.tables import counted_side, derived_once, join_few, join_side, keyed_texts
 from lendfunnel.operators.grouping import first_per_key, summarize
 from lendfunnel.runtime import checkpointed
 
@@ -111,9 +111,9 @@ def _shared_shingles(
 ) -> DataFrame:
     """Each ``place`` at which a document has a ``shingle`` of a template that it retrieved."""
     suspects = summarize(retrieved, ["document"], templates="collect_list(template)")
+    texts = keyed_texts(documents)
     found = (
-        keyed_texts(documents)
-        .join(join_side(suspects, retrieved.count(), max_broadcast_rows), "document")
+        join_few(texts, suspects, "document", retrieved.count(), max_broadcast_rows)
         .selectExpr("* EXCEPT (text)", f"explode(array({_words('text')})) AS words")
         .selectExpr("* EXCEPT (words)", f"posexplode({_shingles('words')}) AS (place, shingle)")
     )

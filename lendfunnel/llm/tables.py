@@ -64,6 +64,19 @@ def counted_side(rows: DataFrame, max_broadcast_rows: int) -> DataFrame:
     return join_side(stored, stored.count(), max_broadcast_rows)
 
 
+def join_few(
+    rows: DataFrame, others: DataFrame, key: str, size: int, max_broadcast: int
+) -> DataFrame:
+    """Inner-join wide rows to ``others`` that few of them match, moving as few as possible.
+
+    The others are broadcast if their counted ``size`` is within the bound. Beyond it a bounded
+    Bloom filter of their keys is, and only the rows that pass it are shuffled.
+    """
+    if size > max_broadcast:
+        rows = _sifted(rows, others, key, size).where("may_match").drop("may_match")
+    return rows.join(join_side(others, size, max_broadcast), key)
+
+
 def with_decisions(rows: DataFrame, decisions: DataFrame, key: str) -> DataFrame:
     """Left-join wide rows to narrow decisions about a few of them, moving as few as possible.
 
@@ -73,8 +86,7 @@ def with_decisions(rows: DataFrame, decisions: DataFrame, key: str) -> DataFrame
     decisions = checkpointed(decisions)
     if (size := decisions.count()) <= MAX_BROADCAST_KEYS:
         return rows.join(decisions.hint("broadcast"), key, "left")
-    digest = f"xxhash64({key})"
-    marked = CountingBloom.of(decisions, digest, size).at_least(1).mark(rows, digest, "may_match")
+    marked = _sifted(rows, decisions, key, size)
     joined = marked.where("may_match").join(decisions.hint("merge"), key, "left")
     return stack(joined, marked.where("NOT may_match")).drop("may_match")
 
@@ -99,3 +111,9 @@ def training_labels(spark: SparkSession, source_dir: str) -> DataFrame:
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file, by default in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
+def _sifted(rows: DataFrame, others: DataFrame, key: str, size: int) -> DataFrame:
+    """Add ``may_match``, which holds for every row whose key one of ``size`` others has."""
+    digest = f"xxhash64({key})"
+    return CountingBloom.of(others, digest, size).at_least(1).mark(rows, digest, "may_match")

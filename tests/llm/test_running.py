@@ -33,6 +33,14 @@ def splits_skew(frame):
     return "SortMergeJoin(skew=true)" in plan(frame)
 
 
+def shuffled_bytes(node):
+    if node.nodeName().endswith("QueryStage"):
+        return shuffled_bytes(node.plan())
+    size, children = node.metrics().get("dataSize"), node.children()
+    below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
+    return below + (size.get().value() if node.nodeName() == "Exchange" else 0)
+
+
 def test_a_large_group_of_copies_is_split(hot_ids):
     prints = hot_ids.selectExpr("id AS doc_id", "xxhash64(key) AS fingerprint")
     assert splits_skew(group_fingerprints(prints))
@@ -55,13 +63,6 @@ def test_rejected_documents_are_broadcast_only_up_to_a_limit(hot_ids, monkeypatc
 @pytest.mark.parametrize("stage", [drop_near_duplicates, redact_secrets])
 @pytest.mark.parametrize("limit", [10**6, 0])
 def test_a_stage_shuffles_few_of_its_texts(spark, monkeypatch, stage, limit):
-    def shuffled_bytes(node):
-        if node.nodeName().endswith("QueryStage"):
-            return shuffled_bytes(node.plan())
-        size, children = node.metrics().get("dataSize"), node.children()
-        below = sum(shuffled_bytes(children.apply(n)) for n in range(children.size()))
-        return below + (size.get().value() if node.nodeName() == "Exchange" else 0)
-
     monkeypatch.setattr(tables, "MAX_BROADCAST_KEYS", limit)
     # One text in twenty is a copy, and holds a made-up credential.
     words = "array_join(transform(sequence(1, 200), n -> hash(id, n)), ' ')"
@@ -73,6 +74,16 @@ def test_a_stage_shuffles_few_of_its_texts(spark, monkeypatch, stage, limit):
     assert shuffled_bytes(executed) < 0.1 * sum(map(len, texts))
 
 
+def test_texts_without_a_match_stay_in_place_beyond_the_broadcast_bound(spark):
+    corpus = spark.range(2000).selectExpr("struct(id) AS document", "rpad(id, 1000, 'x') AS text")
+    suspects = spark.range(0, 2000, 40).selectExpr("struct(id) AS document", "id")
+    joined = tables.join_few(corpus, suspects, "document", 50, max_broadcast=49)
+    assert sorted(row[1:] for row in joined.collect()) == sorted(
+        (str(n).ljust(1000, "x"), n) for n in range(0, 2000, 40)
+    )
+    assert 0 < shuffled_bytes(joined._jdf.queryExecution().executedPlan().executedPlan()) < 200_000
+
+
 def test_batches_are_cut_between_rows_and_lose_none():
     texts = ["x" * length for length in random.Random(1).choices([0, 3, 40, 500], k=200)]
     batches = bounded([pa.record_batch({"text": texts})], size=99)
