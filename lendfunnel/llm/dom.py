@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Container, Iterator
 from dataclasses import dataclass, field
-from functools import lru_cache
+from functools import cached_property, lru_cache
 from html import unescape
 from typing import NamedTuple
 
 import xxhash
 
-from lendfunnel.llm.hints import LANDMARK_TAGS, UNSEEN_TAGS, Hint, hint_of
+from lendfunnel.llm.hints import LANDMARK_TAGS, UNSEEN_TAGS, Hint, hint_of, hint_of_name
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 # Comments, elements whose content is never shown as text, tags, and declarations. Each may also be
@@ -27,17 +28,23 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 # Python refuses to convert very long numbers. Eight digits are already beyond every character.
 _LONG_NUMBER = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+_STYLED_AWAY = re.compile(r"(?i)(?<![\w-])(?:display\s*:\s*none|visibility\s*:\s*hidden)")
+# A shorter paragraph may serve as a heading.
+_SENTENCE_CHARS = 30
 
 # Kinds of HTML element.
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 CONTAINERS = frozenset("article aside center div footer form header main nav section td".split())
 _LISTS_AND_TABLES = frozenset("caption dd dl dt li ol table tbody tfoot th thead tr ul".split())
-_OTHER_BLOCKS = frozenset("address blockquote details figcaption figure p pre summary".split())
+_OTHER_BLOCKS = frozenset(
+    "address blockquote details fieldset figcaption figure hgroup legend p pre summary".split()
+)
 _BLOCKS = HEADINGS | CONTAINERS | LANDMARK_TAGS | UNSEEN_TAGS | _LISTS_AND_TABLES | _OTHER_BLOCKS
 _WITHIN_PARAGRAPHS = frozenset("button select svg template".split())
-# Inline elements that may be furniture, and those whose text is a fallback.
+_LOOSE = (CONTAINERS | {"p"}) - {"article", "td"}
+# Inline elements that may be furniture, and those whose text is a fallback or names a control.
 _INLINE_BOXES = frozenset("a ins small span".split())
-_MEDIA = frozenset("audio canvas object video".split())
+_INLINE_UNSEEN = frozenset("audio canvas datalist label object video".split())
 # The open elements that a start tag ends, beside paragraphs and headings.
 _ENDS = {
     "li": {"li"},
@@ -70,12 +77,14 @@ class Node:
     parent: Node | None
     tag: str
     style: Style
+    is_loose: bool = True  # no article, table, list or the like claims its text
     first_run: int = 0  # how many runs of text come before its first element
     last_run: int = -1  # the last run that it holds itself, or with which one of its elements began
     children: dict[str, Node] = field(default_factory=dict)
     elements: int = 0
     chars: int = 0
     link_chars: int = 0
+    has_paragraphs: bool = False
 
     @property
     def is_inline(self) -> bool:
@@ -109,9 +118,35 @@ class Page:
         self._end_block()
         self._assign_keys()
 
-    def text_of(self, nodes: set[Node]) -> str:
+    def text_of(self, nodes: set[Node], skipped_runs: Container[int] = ()) -> str:
         """What some nodes say, with one space for all white space and between blocks."""
-        return _trimmed("".join(text for node, text in self.runs if node is None or node in nodes))
+        runs = (run for place, run in enumerate(self.runs) if place not in skipped_runs)
+        return _trimmed("".join(text for node, text in runs if node is None or node in nodes))
+
+    def tree_keys(self) -> list[int]:
+        """All that a site's style tree may know of this page."""
+        return [*(node.key for node in self.nodes), *set(self.paragraphs.values())]
+
+    @cached_property
+    def paragraphs(self) -> dict[int, int]:
+        """By run, the key of each whole, loose paragraph: its node's key xor its text's digest."""
+        holders = [None, *(node for node, _ in self.runs)]
+        keys = {}
+        for place, (node, text) in enumerate(self.runs):
+            if node and node.is_loose and not (holders[place] or holders[place + 2]):
+                if len(text := _trimmed(text)) >= _SENTENCE_CHARS:
+                    keys[place] = node.key ^ digest_of(text.encode())
+        return keys
+
+    def captions(self) -> Iterator[tuple[Node, tuple[Node, str]]]:
+        """Each single element whose first text lies in no further box, with that run."""
+        previous = -1
+        for place, (node, text) in enumerate(self.runs):
+            if not text.isspace():
+                box = node if node.tag in CONTAINERS else node.parent
+                if box and box.first_run > previous and box.elements == 1:
+                    yield box, (node, text)
+                previous = place
 
     def wordings(self) -> list[tuple[Node, str]]:
         """Each run that is not blank, trimmed."""
@@ -170,11 +205,13 @@ class Page:
 
     def _start_inline(self, tag: str, attributes: str) -> None:
         self._in_link |= tag == "a" and "href" in attributes.lower()
-        if tag in ("br", "hr"):
+        if tag == "hr" and not self._inline:
+            self._end_block()
+        elif tag in ("br", "hr"):
             self._pieces.append(" ")
         elif self._inline:
             self._inline += self._inline[:1] * (tag == self._inline[0].tag)
-        elif tag in _INLINE_BOXES or tag in _MEDIA or "-" in tag:
+        elif tag in _INLINE_BOXES or tag in _INLINE_UNSEEN or "-" in tag:
             style = _style_of(tag, attributes)
             # In code listings, classes only colour the syntax.
             if style.hint and not self._open_tags["pre"] and not attributes.endswith("/"):
@@ -190,8 +227,10 @@ class Page:
             siblings[label] = siblings.get(label, 0) + 1
             label = f"{label}:{siblings[label]}"
         if label not in parent.children:
-            parent.children[label] = Node(0, parent, tag, style, len(self.runs))
+            is_loose = parent.is_loose and tag in _LOOSE
+            parent.children[label] = Node(0, parent, tag, style, is_loose, len(self.runs))
             self.nodes.append(parent.children[label])
+        parent.has_paragraphs |= tag == "p"
         node = parent.children[label]
         node.elements += 1
         node.last_run = len(self.runs)
@@ -216,12 +255,17 @@ class Page:
         return tag
 
 
+def digest_of(content: bytes, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxhash.xxh64_intdigest(content, seed) >> 1
+
+
 def _trimmed(text: str) -> str:
     return " ".join(text.split())
 
 
 def _key(name: str, parent_key: int) -> int:
-    return xxhash.xxh64_intdigest(name.encode(), parent_key) >> 1
+    return digest_of(name.encode(), parent_key)
 
 
 @lru_cache(maxsize=512)
@@ -232,8 +276,11 @@ def _style_of(tag: str, attributes: str) -> Style:
     identifier, in_id = re.subn(r"\d+", "", "" if tag in HEADINGS else values.get("id", ""))
     role = values.get("role", "")
     names = f"{classes} {identifier} {role}".split()
-    styled_away = "display:none" in values.get("style", "").replace(" ", "")
-    hidden = "hidden" in values or styled_away or tag in _MEDIA
+    # These often describe the one article, so they are part of a style only if they give a hint.
+    names += filter(hint_of_name, (values.get("aria-label", ""), values.get("itemprop", "")))
+    is_ornament = tag == "a" and values.get("aria-hidden") == "true"
+    styled_away = bool(_STYLED_AWAY.search(values.get("style", "")))
+    hidden = "hidden" in values or styled_away or is_ornament or tag in _INLINE_UNSEEN
     return Style(
         ".".join([tag, *names[:1], *["hidden"] * hidden]),
         " ".join(sorted(names)),

@@ -18,7 +18,7 @@ class Hint(IntEnum):
 
 
 # Tags and ARIA roles.
-LANDMARK_TAGS = frozenset("aside footer form header menu nav".split())
+LANDMARK_TAGS = frozenset("aside footer form header menu nav search".split())
 UNSEEN_TAGS = frozenset("button dialog select svg template".split())
 _LANDMARK_ROLES = frozenset("banner complementary contentinfo dialog navigation search".split())
 # Words of class names and ids: two kinds of furniture, and words that only say where or how it is.
@@ -27,15 +27,28 @@ _FIXED_WORDS = frozenset(
     navigation newsletter notice pagination popup share sharing social subscribe""".split()
 )
 _CHANGING_WORDS = frozenset(
-    """ad ads advert advertisement adverts comment comments promo recommended related replies reply
-    sidebar sponsor sponsored teaser teasers trending""".split()
+    """ad ads adsbygoogle advert advertisement adverts comment comments disqus promo recommended
+    related replies reply sidebar sponsor sponsored teaser teasers trending""".split()
 )
 _LAYOUT_WORDS = frozenset(
-    """area article articles bar block body bottom box button buttons container content entry form
-    icons inline inner item items left link links list main media page panel post posts primary
-    reader right section signup site slot stories text thread top unit user widget wrap
+    """area article articles bar block body bottom box button buttons container content div entry
+    form gpt icons inline inner item items left link links list main media page panel post posts
+    primary reader right section signup site slot stories text thread top unit user widget wrap
     wrapper""".split()
 )
+# The prefixes by which style sheets sort their classes: component, layout, object, utility, script.
+_NAMESPACE = re.compile("^(?:[clou]|js)-")
+# The captions of adverts and of reader comments, in several languages.
+ADVERT_CAPTION = re.compile(
+    r"\W*+(?:ads?|advert(?:isement)?s?|sponsored(?: content| links?)?"
+    r"|anzeige|pubblicità|publicidade?|publicité)\W*+",
+    re.IGNORECASE,
+)
+COMMENTS_CAPTION = re.compile(
+    r"[\W\d]*+(?:(?:reader |user )?comments?|replies"
+    r"|coment[aá]rios?|commentaires?|commenti|kommentare?)[\W\d]*+",
+    re.IGNORECASE,
+)
 
 
 def hint_of(tag: str, names: Iterable[str], role: str, hidden: bool) -> Hint:
@@ -44,12 +57,13 @@ def hint_of(tag: str, names: Iterable[str], role: str, hidden: bool) -> Hint:
         return Hint.UNSEEN
     if tag in LANDMARK_TAGS or role in _LANDMARK_ROLES:
         return Hint.LANDMARK
-    return max(map(_hint_of_name, names), default=Hint.NONE)
+    return max(map(hint_of_name, names), default=Hint.NONE)
 
 
-def _hint_of_name(name: str) -> Hint:
+def hint_of_name(name: str) -> Hint:
     """A name must speak of nothing else: ``share-buttons`` is a hint, ``share-price`` is none."""
-    words = set(map(str.lower, re.findall("[A-Z]*[a-z]+|[A-Z]+", name))) - _LAYOUT_WORDS
+    spelled = re.findall("[A-Z]*[a-z]+|[A-Z]+", _NAMESPACE.sub("", name))
+    words = set(map(str.lower, spelled)) - _LAYOUT_WORDS
     if not words or not words <= _FIXED_WORDS | _CHANGING_WORDS:
         return Hint.NONE
     return Hint.CHANGING if words & _CHANGING_WORDS else Hint.FIXED

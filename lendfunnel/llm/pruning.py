@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 from lendfunnel.llm.dom import CONTAINERS, HEADINGS, Node, Page
-from lendfunnel.llm.hints import Hint
+from lendfunnel.llm.hints import ADVERT_CAPTION, COMMENTS_CAPTION, Hint
 
 # How far a node with one layout takes its importance from its descendants.
 ATTENUATION = 0.9
@@ -30,6 +30,7 @@ WHOLE_PARAGRAPHS, WHOLE_CHARS = 1.5, 400
 _LEAST_IMPORTANCE = 0.02
 _NO_HEADING = "h7"
 _LIST_ITEMS = {"article", "div", "li"}
+_LISTS = {"ol", "ul"}
 _SECTIONS = {"article", "main", "section"}
 _WRAPPERS = (CONTAINERS | {"body"}) - {"article"}
 _PROSE = HEADINGS | {"p", "pre", "blockquote"}
@@ -52,6 +53,7 @@ class _Branch:
     page_chars: int = 0
     fresh_chars: int = 0  # of those, the ones in nodes whose text varies between pages
     heading: str = _NO_HEADING  # the highest of such headings
+    link_chars: int = 0
     has_title: bool = False
     has_main: bool = False
     is_article: bool = False  # marked as one, with a heading and more, or wraps such an element
@@ -77,7 +79,8 @@ class _Branch:
 
 def main_text(page: Page, site: Mapping[int, SiteNode], use_names: bool = True) -> str:
     """The text of the branches that survive. Classes and ids are hints only with ``use_names``."""
-    return page.text_of(_Pruning(page, site, use_names).survivors())
+    stock_paragraphs = {run for run, key in page.paragraphs.items() if key in site}
+    return page.text_of(_Pruning(page, site, use_names).survivors(), stock_paragraphs)
 
 
 class _Pruning:
@@ -94,6 +97,7 @@ class _Pruning:
         self._fresh, self._fresh_chars = set(fresh), sum(node.chars for node in fresh)
         headings = (node for node in fresh if node.tag in HEADINGS)
         self._title = min(headings, key=lambda node: node.tag, default=None)
+        self._captions = dict(page.captions()) if use_names else {}
         self._branches: dict[Node, _Branch] = {}
         for node in reversed(page.nodes):
             self._branches[node] = self._weighed(node)
@@ -132,6 +136,7 @@ class _Pruning:
             page_chars=node.chars,
             fresh_chars=node.chars * is_fresh,
             heading=node.tag if is_fresh and node.tag in HEADINGS else _NO_HEADING,
+            link_chars=node.link_chars,
             has_title=node is self._title,
             has_main=node.tag == "main",
             own_importance=own_weight / (shared.chars or 1),
@@ -145,6 +150,7 @@ class _Pruning:
             branch.page_chars += below.page_chars
             branch.fresh_chars += below.fresh_chars
             branch.heading = min(branch.heading, below.heading)
+            branch.link_chars += below.link_chars
             branch.has_title |= below.has_title
             branch.has_main |= below.has_main
             branch.is_article |= below.is_article
@@ -161,7 +167,7 @@ class _Pruning:
         if 2 * listed > branch.weight and not branch.has_title:
             branch.is_list = True
             branch.weight *= LIST_WEIGHT
-        branch.is_furniture = self._believes_hint(node, branch)
+        branch.is_furniture = self._believes_hint(node, branch) or self._is_captioned(node, branch)
         return branch
 
     def _list_items(self, siblings: list[Node]) -> list[Node]:
@@ -178,7 +184,7 @@ class _Pruning:
         if branch.has_main or (hint < Hint.LANDMARK and not self._use_names):
             return False
         varies = has_evidence and branch.importance >= MIN_IMPORTANCE
-        if varies and (hint is Hint.FIXED or node.is_inline):
+        if varies and (hint is Hint.FIXED or _is_phrase(node)):
             return False
         if node.tag == "header" and branch.heading != _NO_HEADING:
             return not (has_evidence or node.parent.tag in _SECTIONS)
@@ -187,6 +193,22 @@ class _Pruning:
         wraps_most = node.tag == "article" or 2 * branch.fresh_chars > self._fresh_chars
         return not (branch.has_title and wraps_most)
 
+    def _is_captioned(self, node: Node, branch: _Branch) -> bool:
+        """Whether a small box calls itself an advert, or a heading calls like boxes comments."""
+        if node not in self._captions or node.tag not in ("div", "section") or branch.has_title:
+            return False
+        holder, caption = self._captions[node]
+        fresh_elsewhere = self._fresh_chars - branch.fresh_chars
+        if ADVERT_CAPTION.fullmatch(caption):
+            is_small = branch.paragraphs < WHOLE_PARAGRAPHS and branch.fresh_chars < fresh_elsewhere
+            return is_small and holder.tag not in HEADINGS
+        if holder.tag not in HEADINGS or not COMMENTS_CAPTION.fullmatch(caption):
+            return False
+        posts = {child.style: child.tag for child in self._children(node) if child is not holder}
+        only_posts = len(posts) == holder.elements == 1 and not node.chars
+        follows_text = fresh_elsewhere > (self._title.chars if self._title else 0)
+        return only_posts and follows_text and set(posts.values()) <= _LISTS | _LIST_ITEMS
+
     def _main(self, siblings: list[Node]) -> Node:
         """The heaviest branch. Threads count for less, and so do boxes beside a whole article."""
 
@@ -233,17 +255,23 @@ class _Pruning:
         return [main, *self._heads(siblings, main), *others]
 
     def _within(self, siblings: list[Node], main: Node) -> list[Node]:
-        """All but the template's boxes, and but threads and their headings after the last text."""
+        """All but the template's boxes, and but the threads and links that follow the text."""
 
         def is_box(node: Node) -> bool:
+            if self._is_menu(node) and not self._branches[node].fresh_chars:
+                return True
             return node.tag not in HEADINGS and bool(node.style.names or _is_layout(node))
 
-        def is_appended(node: Node) -> bool:
-            is_bare_heading = node.tag in HEADINGS and not self._is_informative(node, main)
-            return node is not main and (is_bare_heading or self._is_thread(node))
+        def is_bare_heading(node: Node) -> bool:
+            return node.tag in HEADINGS and not self._is_informative(node, main)
+
+        def is_appended(before: Node, node: Node) -> bool:
+            leads_away = self._is_menu(node) and is_bare_heading(before)
+            is_extra = leads_away or is_bare_heading(node) or self._is_thread(node)
+            return is_extra and node is not main
 
         kept = [node for node in siblings if self._is_informative(node, main) or not is_box(node)]
-        while len(kept) > 1 and is_appended(kept[-1]) and self._ends_text(kept):
+        while len(kept) > 1 and is_appended(*kept[-2:]) and self._ends_text(kept):
             kept.pop()
         return kept
 
@@ -252,6 +280,11 @@ class _Pruning:
         *others, last = siblings
         return all(node.last_run < last.first_run for node in [*others, last.parent])
 
+    def _is_menu(self, node: Node) -> bool:
+        """Whether a branch is a list of nothing but links."""
+        branch = self._branches[node]
+        return node.tag in _LISTS and branch.link_chars >= branch.page_chars
+
     def _is_thread(self, node: Node) -> bool:
         """Whether a branch lists posts: like boxes without titles, each with a part of template."""
         branch = self._branches[node]
@@ -273,5 +306,13 @@ class _Pruning:
         return self._branches[node].own_importance < least
 
 
+def _is_phrase(node: Node) -> bool:
+    """Whether a node is inline, and does not stand alone between the paragraphs of a box."""
+    if not node.is_inline:
+        return False
+    box = node.parent
+    return bool(box.chars) or not (box.tag in CONTAINERS and box.has_paragraphs)
+
+
 def _is_layout(node: Node) -> bool:
     return node.tag in CONTAINERS or node.tag == "tr"

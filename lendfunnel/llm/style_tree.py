@@ -13,17 +13,18 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame
 
 from lendfunnel.functions.expressions import literal
-from lendfunnel.llm.dom import Page
-from lendfunnel.llm.pruning import SiteNode, main_text
+from lendfunnel.llm.dom import Page, digest_of
+from lendfunnel.llm.pruning import MIN_IMPORTANCE, SiteNode, main_text
 from lendfunnel.llm.tasks import Batches, Columns, bounded, map_batches
 from lendfunnel.operators.grouping import summarize
 from lendfunnel.runtime import checkpointed
 
 MAX_BROADCAST_NODES = 500_000
+# Among varying paragraphs, one is template if this many pages, and this share of them, repeat it.
+STOCK_PAGES, STOCK_SHARE = 8, 0.9
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:\s]*)"
 # A feature is a node's layout, sized by its elements, or one of its texts, sized by its characters.
@@ -42,7 +43,9 @@ def extract_main_text(
     table gives none, and other columns are never read.
 
     Entropy cannot tell an advert or a comment that changes with the page from the article. Where
-    their place and weight do not either, their classes and ids do, unless ``use_names`` is off.
+    their place and weight do not either, their names and captions do, unless ``use_names`` is off.
+    A paragraph that nearly all pages repeat goes, unless it has a number in it, or lies in an
+    ``article`` element, a table or a list.
 
     Trees of up to ``max_broadcast_nodes`` in all are sent to the tasks, and no page is shuffled.
     Larger ones are joined to the pages node by node, with the same result.
@@ -66,7 +69,8 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
     """Each ``node`` that several pages of a ``host`` share, with the fields of ``SiteNode``.
 
     Entropies are to the base of the number of pages that have the node. A text found on k of m
-    pages has entropy log k / log m, and counts by its length.
+    pages has entropy log k / log m, and counts by its length. A stock text within a node that
+    otherwise varies is a content node of its own.
     """
     features = summarize(
         map_batches(pages.where("host <> ''").select("host", "html"), _count_features, _FEATURES),
@@ -74,25 +78,43 @@ def site_style_trees(pages: DataFrame) -> DataFrame:
         k="sum(pages)",
         size="sum(size)",
     )
-    nodes = summarize(
-        features,
-        ["node"],
-        m="sum(IF(is_layout, k, 0))",
-        layouts="count_if(is_layout)",
-        layout_spread="sum(IF(is_layout, k * ln(k), 0))",
-        elements="sum(IF(is_layout, size, 0))",
-        text_spread="sum(IF(is_layout, 0, size * ln(k)))",
-        chars="sum(IF(is_layout, 0, size))",
-    )
+    measures = {
+        "m": "sum(IF(is_layout, k, 0))",
+        "layouts": "count_if(is_layout)",
+        "layout_spread": "sum(IF(is_layout, k * ln(k), 0))",
+        "elements": "sum(IF(is_layout, size, 0))",
+        "text_spread": "sum(IF(is_layout, 0, size * ln(k)))",
+        "chars": "sum(IF(is_layout, 0, size))",
+    }
+    # Only much-repeated texts keep a row of their own, so that little has to be stored.
+    repeated = f"IF(NOT is_layout AND k >= {STOCK_PAGES}, feature, NULL) AS wording"
+    tallies = checkpointed(summarize(features, ["node", repeated], k="max(k)", **measures))
+    totals = summarize(tallies, ["node"], **{name: f"sum({name})" for name in measures})
     # Rounded, so that the order in which tasks add up cannot tip a decision.
-    return nodes.where("m > 1").selectExpr(
+    nodes = totals.where("m > 1").selectExpr(
         "node",
+        "m",
         "round(1 - text_spread / (greatest(chars, 1) * ln(m)), 6) AS content",
         "round(1 - layout_spread / (m * ln(m)), 6) AS presentation",
         "layouts",
         "chars / m AS chars",
         "elements / m AS elements",
     )
+    return nodes.drop("m").unionByName(_stock_texts(tallies, nodes))
+
+
+def _stock_texts(tallies: DataFrame, nodes: DataFrame) -> DataFrame:
+    """A content node, keyed as in ``Page.paragraphs``, for each stock text of a varying node."""
+    varying = nodes.where(f"content >= {MIN_IMPORTANCE}").select("node", "m")
+    wordings = tallies.where("wording IS NOT NULL").drop("m").join(varying, "node")
+    return wordings.where(f"k >= {STOCK_SHARE} * m").selectExpr(
+        "node ^ wording AS node",
+        "round(1 - ln(k) / ln(m), 6) AS content",
+        "0D AS presentation",
+        "1L AS layouts",
+        "chars / m AS chars",
+        "k / m AS elements",
+    )
 
 
 def _with_own_nodes(pages: DataFrame, nodes: DataFrame) -> DataFrame:
@@ -100,8 +122,7 @@ def _with_own_nodes(pages: DataFrame, nodes: DataFrame) -> DataFrame:
 
     def list_nodes(batches: Batches) -> Iterator[Columns]:
         for batch in bounded(batches, "html"):
-            keys = [[node.key for node in page.nodes] for page in _parsed(batch)]
-            yield {"page": batch["page"], "nodes": keys}
+            yield {"page": batch["page"], "nodes": [page.tree_keys() for page in _parsed(batch)]}
 
     keyed = pages.selectExpr("*", "struct(page_id, xxhash64(host, html) AS digest) AS page")
     schema = "page struct<page_id: long, digest: long>, nodes array<long>"
@@ -123,9 +144,9 @@ def _count_features(batches: Batches) -> Iterator[Columns]:
             features = Counter()
             for node in page.nodes:
                 layout = " ".join(child.style.kind for child in node.children.values())
-                features[node.key, True, _digest(layout.encode())] = node.elements
+                features[node.key, True, digest_of(layout.encode())] = node.elements
             for node, text in page.wordings():
-                features[node.key, False, _digest(_without_counts(text.encode()))] += len(text)
+                features[node.key, False, digest_of(_without_counts(text.encode()))] += len(text)
             pages.update(features.keys())
             sizes.update(features)
         keys = dict(zip(("node", "is_layout", "feature"), zip(*pages)))
@@ -138,17 +159,13 @@ def _without_counts(text: bytes) -> bytes:
     return words if 2 * len(words) > len(text) else text
 
 
-def _digest(content: bytes) -> int:
-    return xxhash.xxh64_intdigest(content) >> 1
-
-
 def _extract_by_trees(use_names: bool, nodes: pa.Table, batches: Batches) -> Iterator[Columns]:
     keys, *fields = (column.to_numpy() for column in nodes.sort_by("node").columns)
     values = np.column_stack(fields)
 
     def text_of(page: Page) -> str:
         # The place of a key that the trees lack holds another node, which the page never asks for.
-        places = np.searchsorted(keys, [node.key for node in page.nodes])
+        places = np.searchsorted(keys, page.tree_keys())
         places = places[places < len(keys)]
         found = map(SiteNode._make, values[places].tolist())
         return main_text(page, dict(zip(keys[places].tolist(), found)), use_names)

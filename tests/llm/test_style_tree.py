@@ -52,6 +52,38 @@ MISLEADING = [
     + "<div class=t>%s</div></div>" % ("<div class=u><p>{comment}<div>Answer</div></div>" * 30),
 ]
 
+# Furniture between the paragraphs of an article, and after them.
+INSERTED = [
+    "<ins class=adsbygoogle>{comment}</ins>",
+    "<div id=div-gpt-ad-123-0>{comment}</div>",
+    "<div class=x><span>Advertisement</span><p>{comment}</div>",
+    "<div><p>- Anzeige -</p><div>{comment}</div></div>",
+    "<p aria-label=Advertisement>{comment}</p>",
+    '<div style="VISIBILITY: hidden">{comment}</div><p style="top:0;DISPLAY:\n NONE">{comment}',
+    "<label>Your email <input></label>",
+    "<ul><li><a href=#>Share</a><li><a href=#>Print this</a></ul>",
+]
+APPENDED = [
+    "<div id=disqus_thread><div><p>{comment}</div></div>",
+    '<div class="c-comments js-comments"><p>{comment}</div>',
+    "<div itemprop=comment><p>{comment}</div>",
+    "<section><h2>Comments (2)</h2>" + "<article><p>{comment}</article>" * 2,
+    "<div><h3>9 Kommentare</h3>" + "<div class=c>{title}<p>{comment}</p><a href=#>Re</a></div>" * 9,
+    "<h3>Read more</h3><ul><li><a href=1>{comment}</a><li><a href=2>{title}</a></ul>",
+]
+# Articles with a part that only resembles such furniture.
+LOOK_ALIKES = [
+    "<h1>{title}</h1><div class=b><p>Advertisement<p>{first}<p>{second}</div>",
+    "<h1>{title}</h1><p>{first}<section><h2>Advertisements</h2><p>{second}</section>",
+    "<h1>{title}</h1><p>{first}<section><h2>Comments</h2><p>{second}</section>",
+    "<h1>{title}</h1><section><h2>Comments</h2><div><p>{first}<p>{second}</div></section>",
+    "<h1>{title}</h1><p>{first}<ul><li><a href=1>{title}</a></ul><p>{second}",
+    "<h1>{title}</h1><p>{first}<ul><li><a href=1>{second}</a></ul>",
+    '<h1>{title}</h1><p>{first}<p style="backface-visibility: hidden">{second}',
+    "<hgroup><h1>{title}</h1></hgroup><p>{first}<fieldset><legend>{title}</legend>{second}",
+]
+NOTICE = "This site uses cookies, and all rights are reserved."
+
 
 def site(layout, host, pages):
     """Rows of a site's pages, and the text of each one's article."""
@@ -105,6 +137,60 @@ def test_names_decide_only_between_parts_that_vary_alike(spark):
     assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
 
 
+def test_furniture_within_an_article_is_removed(spark):
+    bodies = [f"{part}<p>{{second}}" for part in INSERTED] + [f"<p>{{second}}{p}" for p in APPENDED]
+    layouts = ("<article><h1>{title}</h1><p>{first}</p>" + body for body in bodies)
+    cases = [
+        case
+        for n, layout in enumerate(layouts)
+        for case in site(FRAME % layout, f"site{n}.example", range(100 * n, 100 * n + 20))
+    ]
+    pages, articles = zip(*cases)
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == list(articles)
+
+
+def test_text_that_only_resembles_furniture_is_kept(spark):
+    pages = [
+        page
+        for n, layout in enumerate(LOOK_ALIKES)
+        for page, _ in site(f"<article>{layout}", f"site{n}.example", range(100 * n, 100 * n + 20))
+    ]
+    whole = [(n, " ".join(re.sub("<[^>]*>", " ", markup).split())) for n, _, markup in pages]
+    assert rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text") == whole
+
+
+@pytest.mark.parametrize("limit", [10**6, -1])
+def test_a_stock_paragraph_goes_though_it_is_styled_like_the_others(spark, limit):
+    layouts = [
+        "<h1>{title}</h1><p>{first}<p>{second}<p>%s",
+        "<div><h1>{title}</h1><p>{first}<p>%s<p>{second}</div>",
+        "<div><h1>{title}</h1>{first}<br><br>{second}<hr>%s</div>",
+    ]
+    cases = [
+        case
+        for n, layout in enumerate(layouts)
+        for case in site(layout % NOTICE, f"site{n}.example", range(100 * n, 100 * n + 20))
+    ]
+    pages, articles = zip(*cases)
+    found = extract_main_text(table(spark, PAGES, pages), limit, use_names=False)
+    assert rows(found, "page_id", "text") == list(articles)
+
+
+def test_paragraphs_that_articles_share_for_other_reasons_are_kept(spark):
+    story = prose(1, 90)
+    hosts = {
+        "few": [[prose(n, 60), NOTICE] for n in range(2, 6)],
+        "quoted": [[prose(n, 60), *[NOTICE] * (n % 2)] for n in range(2, 42)],
+        "copies": [[story, NOTICE, prose(n, 9)] for n in range(2, 42)],
+        "headed": [["Ingredients", prose(n, 60)] for n in range(2, 42)],
+        "facts": [[prose(n, 60), f"The village has {n} houses and one inn."] for n in range(2, 42)],
+    }
+    texts = [(host, paragraphs) for host in hosts for paragraphs in hosts[host]]
+    pages = [(n, f"//{host}", "<p>".join(["", *text])) for n, (host, text) in enumerate(texts)]
+    found = rows(extract_main_text(table(spark, PAGES, pages)), "page_id", "text")
+    assert found == [(n, " ".join(text)) for n, (_, text) in enumerate(texts)]
+
+
 def test_headings_and_tables_that_every_article_has_are_kept(spark):
     layout = """<div><h1>{}</h1><p>{}<h2 id=Comments class=h>Comments</h2><p>{}
     <table class=data><tr><td class=label>Sold<td>{}</table></div>"""
