@@ -7,6 +7,8 @@ default that is the version number near the text's start, with the words before
 from __future__ import annotations
 
 import json
+from collections.abc import Iterator
+from itertools import product
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,9 @@ from lendfunnel.operators.grouping import stack
 # The published texts of common licenses. They are templates; none of them covers this library.
 FULL_TEXTS = Path(__file__).with_name("license_texts")
 
+# How a source file begins the line that declares its license.
+TAG = "SPDX-License-Identifier:"
+
 # The elements of the Creative Commons licenses, and their names in full.
 _CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -40,12 +45,12 @@ _GNU = {
 }
 # Identifiers that are recognised in tags only.
 _TAGGED = (
-    *"0BSD Artistic-2.0 BSD-3-Clause-Clear BSD-4-Clause CDDL-1.0 EUPL-1.2 MIT-0 OFL-1.1".split(),
+    *"Artistic-2.0 BSD-3-Clause-Clear BSD-4-Clause CDDL-1.0 EUPL-1.2 MIT-0 OFL-1.1".split(),
     *(f"{name}-{scope}" for name in _GNU for scope in ("only", "or-later")),
 )
 
 # The customary wordings of notices. Braces mark a required phrase.
-NOTICES: dict[str, tuple[str, ...]] = {
+_HEADERS: dict[str, tuple[str, ...]] = {
     "Apache-2.0": (
         "Licensed under the Apache License, Version 2.0",
         "licenses this file to you under the Apache License, Version 2.0",
@@ -66,6 +71,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "LicenseRef-BSD-Style": (
         "Redistribution and use in source and binary forms, with or without modification, are"
         " permitted provided that the following conditions are met",
+        "this source code is governed by a {BSD-style license}",
     ),
     "MIT": (
         "Licensed under the MIT License",
@@ -77,6 +83,7 @@ NOTICES: dict[str, tuple[str, ...]] = {
     "MPL-2.0": (
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     ),
+    "PSF-2.0": ("under the {Python Software Foundation License Version 2}",),
     "Unlicense": ("This is free and unencumbered software released into the public domain",),
     "Zlib": (
         "Altered source versions must be plainly marked as such, and must not be misrepresented as"
@@ -105,6 +112,53 @@ NOTICES: dict[str, tuple[str, ...]] = {
         for name, (title, version) in _GNU.items()
     },
 }
+# What prose calls some licenses, and the addresses at which some are published.
+_SHORT_NAMES = {
+    "Apache-2.0": ("Apache 2.0",),
+    "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"),
+    "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"),
+    "ISC": ("ISC",),
+    "MIT": ("MIT",),
+    "MPL-2.0": ("MPL 2.0",),
+    "Zlib": ("zlib",),
+}
+_ADDRESSES = {
+    "Apache-2.0": "apache.org/licenses/LICENSE-2.0",
+    "CC0-1.0": "creativecommons.org/publicdomain/zero/1.0",
+    "MPL-2.0": "mozilla.org/MPL/2.0",
+}
+
+
+def _references() -> Iterator[tuple[str, str]]:
+    """Each license with the short ways in which a read-me, a caption or a link refers to it."""
+    yield from _ADDRESSES.items()
+    for name, titles in _SHORT_NAMES.items():
+        yield name, f"opensource.org/licenses/{name}"
+        for lead, title in product(("under the", "terms of the"), titles):
+            yield name, f"{lead} {title} license"
+    for name, (title, version) in _GNU.items():
+        family = name.split("-")[0]
+        yield name, f"under the GNU {title} v{version}"
+        for lead, gap in product(("under the", "under the GNU"), ("", " ")):
+            yield name, f"{lead} {family}{gap}v{version}"
+        for folder in "licenses", "licenses/old-licenses":
+            yield name, f"gnu.org/{folder}/{name.replace('GFDL', 'FDL')}"
+    for (elements, title), version in product(_CREATIVE_COMMONS.items(), ("3.0", "4.0")):
+        name = f"CC-{elements}-{version}"
+        yield name, name
+        yield name, f"creativecommons.org/licenses/{elements}/{version}"
+        yield name, f"Creative Commons {title} License {version}"
+
+
+def _notices() -> dict[str, tuple[str, ...]]:
+    """The headers, and the references, of which every word is required."""
+    notices = dict(_HEADERS)
+    for name, text in _references():
+        notices[name] = (*notices.get(name, ()), f"{{{text}}}")
+    return notices
+
+
+NOTICES = _notices()
 
 
 def standard_catalogue(spark: SparkSession) -> DataFrame:
@@ -127,6 +181,6 @@ def read_catalogue(spark: SparkSession, folder: str) -> DataFrame:
 
 def with_tags(catalogue: DataFrame) -> DataFrame:
     """Add the line by which a source file declares each license of a catalogue."""
-    tag = "'SPDX-License-Identifier: ' || license"
+    tag = f"'{TAG} ' || license"
     names = catalogue.select("license").distinct()
     return stack(catalogue, names.selectExpr("license", f"{tag} AS text", f"{tag} AS required"))

@@ -11,8 +11,14 @@ from pyspark.sql import DataFrame
 
 from lendfunnel.functions.expressions import array_of, literal
 from lendfunnel.llm.counting_bloom import CountingBloom
-from lendfunnel.llm.license_templates import standard_catalogue
-from lendfunnel.llm.minhash_windows import SHINGLE_WORDS, STRIDE, band_keys, bands_needed
+from lendfunnel.llm.license_templates import TAG, standard_catalogue
+from lendfunnel.llm.minhash_windows import (
+    SHINGLE_WORDS,
+    STRIDE,
+    band_keys,
+    bands_needed,
+    with_spare_bands,
+)
 from lendfunnel.llm.tables import counted_side, derived_once, join_few, join_side, keyed_texts
 from lendfunnel.operators.grouping import first_per_key, summarize
 from lendfunnel.runtime import checkpointed
@@ -24,6 +30,11 @@ MAX_BROADCAST_ROWS = 1_000_000
 # A run of letters and digits. A version number is one word, without a last ".0".
 _WORD = r"([\p{L}\p{N}]++(?:(?<=\d)\.(?!0\b)\d++)*+)(?:\.0\b)?"
 _VERSION = r"(?i)(?:\w+\W+){1,4}(?:(?:version|v)\W*\d+(?:\.\d+)*|\d+(?:\.\d+)+)"
+# An operand of a tag's expression but the first. Each match goes on from the one before it.
+_OPERAND = (
+    rf"(?i)(?:{TAG}[ \t(]*+[\w.+-]++|\G(?!\A))(?:[ \t)]++WITH[ \t]++[\w.+-]++)?"
+    r"[ \t)]++(?:AND|OR)[ \t(]++([\w.+-]++)"
+)
 _BLANKS = r"\s+"
 _TITLE_CHARS = 160
 # A match may be a quarter longer than its template, as when names are filled in.
@@ -43,6 +54,7 @@ def find_licenses(
     punctuation are ignored, words are counted from 0, and the end is exclusive. A match is left
     out if a third of its shingles lie in better ones: those with more shingles found less those
     missing, then those that begin earlier in their template, then shorter ones, then by name.
+    A tag such as ``MIT OR Apache-2.0`` gives a row for each operand whose tag is in the catalogue.
 
     Null and empty texts have no matches, repeated rows count once, a null id is an id like any
     other, and templates without a text are skipped. If either table is empty, so is the result.
@@ -53,8 +65,12 @@ def find_licenses(
         catalogue = standard_catalogue(documents.sparkSession)
     templates = _templates(catalogue, min_containment, miss_probability)
     retrieved = checkpointed(_retrieved(documents, templates, max_broadcast_rows))
-    shared = checkpointed(_shared_shingles(documents, retrieved, templates, max_broadcast_rows))
-    return _best_per_place(_passages(shared, min_containment), shared)
+    listed = summarize(retrieved, ["document"], templates="collect_list(template)")
+    texts = keyed_texts(documents)
+    suspects = join_few(texts, listed, "document", retrieved.count(), max_broadcast_rows)
+    shared = checkpointed(_shared_shingles(suspects, retrieved, templates, max_broadcast_rows))
+    matches = _best_per_place(_passages(shared, min_containment), shared)
+    return matches.unionByName(_further_operands(suspects, templates))
 
 
 def _words(text: str) -> str:
@@ -93,9 +109,10 @@ def _templates(catalogue: DataFrame, min_containment: float, miss_probability: f
 
 def _retrieved(documents: DataFrame, templates: DataFrame, max_broadcast_rows: int) -> DataFrame:
     """Each ``document`` with every ``template`` that collides with it in some window and band."""
-    keys = band_keys(templates.select("template", "words", "bands"), 1, "bands")
-    index = checkpointed(keys.select("band_key", "template").distinct())
     bands = sorted(band for (band,) in templates.selectExpr("explode(bands)").distinct().collect())
+    indexed = with_spare_bands("bands", bands)
+    keys = band_keys(templates.select("template", "words", "bands"), 1, indexed)
+    index = checkpointed(keys.select("band_key", "template").distinct())
     texts = derived_once(documents, _words("text"), "words")
     windows = band_keys(texts, STRIDE, f"CAST({array_of(bands)} AS ARRAY<BIGINT>)").drop("words")
     if (size := index.count()) > max_broadcast_rows:
@@ -107,15 +124,12 @@ def _retrieved(documents: DataFrame, templates: DataFrame, max_broadcast_rows: i
 
 
 def _shared_shingles(
-    documents: DataFrame, retrieved: DataFrame, templates: DataFrame, max_broadcast_rows: int
+    suspects: DataFrame, retrieved: DataFrame, templates: DataFrame, max_broadcast_rows: int
 ) -> DataFrame:
     """Each ``place`` at which a document has a ``shingle`` of a template that it retrieved."""
-    suspects = summarize(retrieved, ["document"], templates="collect_list(template)")
-    texts = keyed_texts(documents)
-    found = (
-        join_few(texts, suspects, "document", retrieved.count(), max_broadcast_rows)
-        .selectExpr("* EXCEPT (text)", f"explode(array({_words('text')})) AS words")
-        .selectExpr("* EXCEPT (words)", f"posexplode({_shingles('words')}) AS (place, shingle)")
+    split = suspects.selectExpr("* EXCEPT (text)", f"explode(array({_words('text')})) AS words")
+    found = split.selectExpr(
+        "* EXCEPT (words)", f"posexplode({_shingles('words')}) AS (place, shingle)"
     )
     wanted = templates.join(retrieved.select("template").distinct(), "template").selectExpr(
         "template",
@@ -134,6 +148,34 @@ def _shared_shingles(
     )
 
 
+def _further_operands(suspects: DataFrame, templates: DataFrame) -> DataFrame:
+    """The matches of the operands that follow the first in the tags of retrieved documents."""
+    pattern = literal(_OPERAND)
+    parts = (
+        f"arrays_zip(split(text, {pattern}), regexp_extract_all(text, {pattern}, 0),"
+        f" regexp_extract_all(text, {pattern}, 1))"
+    )
+    typed = f"CAST({parts} AS ARRAY<STRUCT<gap: STRING, found: STRING, operand: STRING>>)"
+    tag = _words(f"'{TAG} ' || part.operand")
+    return (
+        suspects.where(f"text RLIKE '(?i){TAG}'")
+        .selectExpr("document", f"posexplode({typed}) AS (n, part)")
+        .where("part.operand IS NOT NULL")
+        .selectExpr(
+            "document",
+            "n",
+            f"size({_words('part.gap || part.found')}) AS step",
+            f"size({_words('part.operand')}) AS length",
+            f"{tag} AS words",
+        )
+        .distinct()
+        .selectExpr("*", "int(sum(step) OVER (PARTITION BY document ORDER BY n)) AS end_word")
+        .join(templates.select("words", "license").distinct(), "words")
+        .selectExpr("*", "1D AS containment", "end_word - length AS first_word")
+        .select("document.doc_id", "license", "containment", "first_word", "end_word")
+    )
+
+
 def _passages(shared: DataFrame, min_containment: float) -> DataFrame:
     """The passages that begin with a shingle of a template, and contain enough of them.
 

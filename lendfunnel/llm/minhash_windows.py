@@ -8,9 +8,12 @@ afford bands of several rows, which the stray shingles that it shares with any p
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from lendfunnel.functions.expressions import array_of
+
 SHINGLE_WORDS = 3
 WINDOW_SHINGLES = 8
 STRIDE = 6
@@ -42,6 +45,15 @@ def bands_needed(
     return f"transform(sequence(1, int({bands})), n -> {band})"
 
 
+def with_spare_bands(needed: str, computed: Sequence[int]) -> str:
+    """SQL for a template's bands, given all those that are ``computed`` for the texts anyway.
+
+    A short template is cheap to verify, so it takes every band of one row, and is missed less.
+    """
+    single = array_of([band for band in computed if band & _ROW_BITS == 1])
+    return f"IF({needed}[0] & {_ROW_BITS} = 1, CAST({single} AS ARRAY<BIGINT>), {needed})"
+
+
 def band_keys(texts: DataFrame, stride: int, bands: str) -> DataFrame:
     """A row with the ``band_key`` of every window of ``words`` in each of some ``bands``."""
     last_shingle = f"size(words) - {SHINGLE_WORDS}"

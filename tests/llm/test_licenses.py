@@ -6,7 +6,7 @@ import re
 import pytest
 
 from lendfunnel.llm import licenses, queries
-from lendfunnel.llm.license_templates import FULL_TEXTS, NOTICES, read_catalogue
+from lendfunnel.llm.license_templates import FULL_TEXTS, NOTICES, read_catalogue, with_tags
 from lendfunnel.llm.licenses import find_licenses
 from lendfunnel.llm.minhash_windows import bands_needed
 from lendfunnel.llm.tables import read_table
@@ -65,6 +65,13 @@ def test_full_texts_tags_and_versions_get_their_own_license_or_none(spark):
         ("Licensed under the Apache License, Version 1.1", []),
         ("Licensed under CC BY-NC-SA 2.0", []),
         (affero, []),
+        ("This project is licensed under the terms of the MIT license.", ["MIT"]),
+        ("Released under the GNU GPL v2, and its manual under the GPLv3.", ["GPL-2.0", "GPL-3.0"]),
+        ("licensed under the GNU Lesser General Public License v2.1", ["LGPL-2.1"]),
+        ("Photo: CC BY-SA 4.0", ["CC-BY-SA-4.0"]),
+        ("<a href='https://creativecommons.org/licenses/by-nc/3.0/'>", ["CC-BY-NC-3.0"]),
+        ("https://creativecommons.org/licenses/by-nc/2.5/", []),
+        ("She studied under the MIT professor, under the terms of the grant.", []),
     ]
     found = find_licenses(documents(spark, [text for text, _ in cases]))
     assert [(n, name) for n, _, name in rows(found, "doc_id", "first_word", "license")] == [
@@ -72,6 +79,29 @@ def test_full_texts_tags_and_versions_get_their_own_license_or_none(spark):
     ]
 
 
+@pytest.mark.parametrize("limit", [10**6, 0])
+def test_every_operand_of_a_tag_is_found_in_its_place(spark, limit):
+    tag = "// SPDX-License-Identifier:"
+    texts = [
+        *[f"{tag} MIT OR Apache-2.0"] * 2,
+        f"two words\n{tag} (Unknown WITH some-exception OR MIT-0) AND MIT\n{tag} MIT or GPL-2.0+",
+        f" or MIT\n{tag} GPL-2.0\nor MIT, and {tag} MIT OR Unknown",
+    ]
+    names = dict.fromkeys(["Apache-2.0", "GPL-2.0", "MIT", "MIT-0"])
+    tags = with_tags(catalogue(spark, names).select("license", "text"))
+    found = find_licenses(documents(spark, texts, [0, 0, 1, None]), tags, max_broadcast_rows=limit)
+    assert rows(found, "doc_id", "first_word", "end_word", "license") == [
+        (0, 0, 4, "MIT"),
+        (0, 5, 7, "Apache-2.0"),
+        (1, 10, 12, "MIT-0"),
+        (1, 13, 14, "MIT"),
+        (1, 14, 18, "MIT"),
+        (1, 19, 21, "GPL-2.0"),
+        (None, 2, 7, "GPL-2.0"),
+        (None, 10, 14, "MIT"),
+    ]
+
+
 def test_edited_notices_are_found_exactly_when_enough_of_them_is_left(spark):
     chance, template = random.Random(1), prose(99, 60)
     texts = [
