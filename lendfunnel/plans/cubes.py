full_refresh: count the seller snapshots once for all four cubes

Symptom: A refresh scanned and aggregated both seller snapshots three times: for the funnel, for all-time sellers and for sellers across sites.
Evidence: On 0.10 GB, full_refresh read 20,740,665 rows from tables that hold 9.5 million, shuffled 337 MB and used 878 JVM CPU seconds a GB.
Fix: When funnel and universe are built together, one cached count per seller, site and month serves all three. Datasets used alone keep their own filtered scan.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2322 -> 1267 s, shuffle 3.00 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 4.20 -> 2.64 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 487 -> 386 MB; at 6 GB of input CPU 6988 -> 3650 s, shuffle 20.50 -> 17.66 GB, spill 0.00 -> 0.00 GB, read 24.47 -> 18.35 GB, longest task 26 -> 15 s, peak JVM execution memory of a task 721 -> 638 MB; with hot keys, at 1 GB of input CPU 2262 -> 1384 s, shuffle 2.35 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.65 -> 2.56 GB, longest task 31 -> 18 s, peak JVM execution memory of a task 428 -> 311 MB.

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from contextlib import ExitStack
+from contextlib import ExitStack, nullcontext
 from typing import TypeVar
 
 from pyspark.sql import DataFrame
@@ -21,20 +21,24 @@ def build_cubes(
     """Hand each named cube to ``store``, which must write it, and return what ``store`` returns.
 
     What the cubes share is cached until they are stored, so each log is scanned once however many
-    cubes are built. The universe shares nothing with the funnel cubes and is built beside them.
+    cubes are built. The universe shares only the sellers with the funnel and is built beside it.
     """
+    groups = [[n for n in names if n != UNIVERSE], [n for n in names if n == UNIVERSE]]
+    one_count = all(groups)
+    if one_count:
+        data = data.with_one_seller_count()
     if {MONTHLY, COHORT} & set(names):
         data = data.with_one_activity()
 
     def build(group: Sequence[str]) -> dict[str, Stored]:
         with ExitStack() as cached:
-            for dataset in _shared_datasets(set(group)):
+            for dataset in _shared_datasets(set(group), one_count):
                 cached.enter_context(persisted(getattr(data, dataset)))
             stored = concurrently(data.spark, lambda name: store(name, getattr(data, name)), group)
         return dict(zip(group, stored))
 
-    groups = [[n for n in names if n != UNIVERSE], [n for n in names if n == UNIVERSE]]
-    funnel, universe = concurrently(data.spark, build, groups)
+    with persisted(data.seller_months) if one_count else nullcontext():
+        funnel, universe = concurrently(data.spark, build, groups)
     return funnel | universe
 
 
@@ -43,14 +47,19 @@ def computed_cubes(data: Datasets, *names: str) -> dict[str, DataFrame]:
     return build_cubes(data, names, lambda _, cube: checkpointed(cube))
 
 
-def _shared_datasets(cubes: set[str]) -> list[str]:
-    """The datasets that a set of cubes reads more than once, upstream first."""
+def _shared_datasets(cubes: set[str], one_count: bool) -> list[str]:
+    """The datasets that a set of cubes reads more than once, upstream first.
+
+    With ``one_count`` the seller-months are cached already, and mere selections of them need no
+    cache of their own. Their aggregate across sites does: Spark reuses no shuffle of cached rows.
+    """
     from_offers = len(cubes & {MONTHLY, COHORT})
     reused = {
         "full_activity": from_offers > 0,
-        "campaign_sellers": from_offers > 0 and EXPOSURE in cubes,
+        "campaign_sellers": from_offers > 0 and EXPOSURE in cubes and not one_count,
         "segmented_offers": from_offers > 0,
         "touched_credits": from_offers > 1,
-        "sellers_ever": UNIVERSE in cubes,
+        "sellers_ever": UNIVERSE in cubes and not one_count,
+        "sellers_across_sites": UNIVERSE in cubes and one_count,
     }
     return [dataset for dataset, is_reused in reused.items() if is_reused]

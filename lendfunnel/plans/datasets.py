@@ -28,7 +28,8 @@ class Datasets:
     """Every dataset of one campaign over one set of sources, as a lazy DataFrame.
 
     Each reads only the tables it needs, and none runs a job by itself. Whoever builds several
-    cubes passes a cached ``shared_activity`` table, which stands in for the logs.
+    cubes passes a cached ``shared_activity`` table, which stands in for the logs, and
+    ``shared_sellers``, which stands in for the seller snapshots.
     """
 
     def __init__(
@@ -36,11 +37,13 @@ class Datasets:
         sources: Sources,
         campaign: Campaign = CAMPAIGN,
         shared_activity: DataFrame | None = None,
+        shared_sellers: DataFrame | None = None,
     ) -> None:
         self.spark = sources.spark
         self.sources = sources
         self.campaign = campaign
         self._shared_activity = shared_activity
+        self._shared_sellers = shared_sellers
 
     @classmethod
     def open(cls, spark: SparkSession, source_dir: str, campaign: Campaign = CAMPAIGN) -> Datasets:
@@ -49,7 +52,11 @@ class Datasets:
 
     def with_one_activity(self) -> Datasets:
         """The same datasets, all derived from ``full_activity``, so that caching it serves all."""
-        return Datasets(self.sources, self.campaign, self.full_activity)
+        return Datasets(self.sources, self.campaign, self.full_activity, self._shared_sellers)
+
+    def with_one_seller_count(self) -> Datasets:
+        """The same datasets, all taking eligibility from ``seller_months``, to cache it for all."""
+        return Datasets(self.sources, self.campaign, self._shared_activity, self.seller_months)
 
     # What sellers did
 
@@ -112,21 +119,33 @@ class Datasets:
 
     @cached_property
     def period_snapshots(self) -> DataFrame:
-        return self.snapshots.where(month_id_in_period("month_id", self.campaign))
+        return self._in_period(self.snapshots)
+
+    @cached_property
+    def seller_months(self) -> DataFrame:
+        """The snapshots counted per seller and month, of any site and time."""
+        if self._shared_sellers is not None:
+            return self._shared_sellers
+        return sellers.seller_months(self.snapshots)
 
     @cached_property
     def campaign_sellers(self) -> DataFrame:
         """Eligible seller-months of the campaign's sites and period."""
-        in_sites = self.period_snapshots.where(one_of("site", self.campaign.sites))
-        return sellers.eligible_months(in_sites)
+        in_sites = one_of("site", self.campaign.sites)
+        if self._shared_sellers is not None:
+            return sellers.eligible_months(self._in_period(self.seller_months).where(in_sites))
+        return sellers.eligible_months(sellers.seller_months(self.period_snapshots.where(in_sites)))
 
     @cached_property
     def sellers_ever(self) -> DataFrame:
         """Eligible seller-months of any site and time."""
-        return sellers.eligible_months(self.snapshots).selectExpr(*activity.SELLER_MONTH, "pairs")
+        eligible = sellers.eligible_months(self.seller_months)
+        return eligible.selectExpr(*activity.SELLER_MONTH, "pairs")
 
     @cached_property
     def sellers_across_sites(self) -> DataFrame:
+        if self._shared_sellers is not None:
+            return sellers.eligible_across_sites(self._in_period(self.seller_months))
         return sellers.eligible_across_sites(self.period_snapshots)
 
     # The card's funnel
@@ -257,3 +276,6 @@ class Datasets:
         return universe_lending.loan_originations(
             self.sources["credits"], self.sources["fx_rates"], eligible, self.campaign
         )
+
+    def _in_period(self, rows: DataFrame) -> DataFrame:
+        return rows.where(month_id_in_period("month_id", self.campaign))

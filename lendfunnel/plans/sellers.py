@@ -31,18 +31,30 @@ def snapshot_rows(segments: DataFrame, units: DataFrame, campaign: Campaign) ->
     ).where("cust_id IS NOT NULL")
 
 
-def eligible_months(snapshots: DataFrame) -> DataFrame:
-    """Each eligible ``cust_id``, ``site`` and ``month``, with ``pairs`` in all and by segment."""
+def seller_months(snapshots: DataFrame) -> DataFrame:
+    """Each ``cust_id``, ``site`` and ``month`` with a seller or an online row, and its ``pairs``.
+
+    A row keeps the ``month_id`` and flags of those it sums up, so it can stand in for them wherever
+    repeats do not matter.
+    """
     by_segment = {
         _pairs_of(segment): f"count_if(segment = {literal(segment)}) * count_if(is_online)"
         for segment in SEGMENT_LABELS
     }
     return summarize(
-        snapshots.where("site IS NOT NULL AND (is_seller OR is_online)"),
+        snapshots.where("is_seller OR is_online"),
         ["cust_id", "site", SNAPSHOT_MONTH],
+        month_id="max(month_id)",
+        is_seller="bool_or(is_seller)",
+        is_online="bool_or(is_online)",
         pairs=PAIRS,
         **by_segment,
-    ).where("pairs > 0")
+    )
+
+
+def eligible_months(months: DataFrame) -> DataFrame:
+    """Those of the ``seller_months`` that are eligible, with ``pairs`` in all and by segment."""
+    return months.where("site IS NOT NULL AND pairs > 0").drop("month_id", "is_seller", "is_online")
 
 
 def per_segment(eligible: DataFrame, *columns: str) -> DataFrame:

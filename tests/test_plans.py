@@ -150,3 +150,10 @@ def test_cubes_share_a_cache_that_is_released_afterwards(spark, sample_dir):
     plans = build_cubes(data, list(CUBES), lambda _, cube: plan(cube))
     assert all("InMemoryRelation" in text for text in plans.values())
     assert "InMemoryRelation" not in plan(Datasets.open(spark, sample_dir).cohort_cube)
+
+
+@pytest.mark.parametrize("table", ["seller_segments", "seller_units"])
+def test_all_cubes_take_their_sellers_from_one_scan(spark, sample_dir, table):
+    plans = build_cubes(Datasets.open(spark, sample_dir), list(CUBES), lambda _, cube: plan(cube))
+    scan = rf"Location: .*{table}.*\n(?:PushedFilters: (.*))?"
+    assert len({filters for text in plans.values() for filters in re.findall(scan, text)}) == 1

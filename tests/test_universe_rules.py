@@ -1,6 +1,7 @@
 """The rules by which all lending is measured, on rows small enough to work out by hand."""
 
 from lendfunnel.plans import queries
+from lendfunnel.plans.datasets import Datasets
 from tests.building import cardholder, credit, day, debt, offer, purchase, rate, sellers, version
 from tests.comparing import rows
 
@@ -115,3 +116,18 @@ def test_loans_and_purchases_are_rounded_apart_and_their_seller_counts_twice(spa
         fx_rates=[rate("02-10", 2)],
     )
     assert rows(queries.universe_originations(spark, folder)) == [("SA", day("02-01"), 2, 12)]
+
+
+def test_one_count_of_the_snapshots_keeps_every_rule_of_eligibility(spark, sources):
+    tables = sellers(1, 2, 2, None, months=[202512, 202603, 202613])
+    for customer, seller_site, online_site in (3, "SA", "SB"), (4, None, None), (5, "SX", "SX"):
+        march = {"months": [202603], "segment": None}
+        tables["seller_segments"] += sellers(customer, site=seller_site, **march)["seller_segments"]
+        tables["seller_units"] += sellers(customer, site=online_site, **march)["seller_units"]
+    alone = Datasets.open(spark, sources(**tables))
+
+    for data in alone, alone.with_one_seller_count():
+        in_march = rows(data.sellers_ever.where("month = '2026-03-01'"), "cust_id", "pairs")
+        assert in_march == [(1, 1), (2, 4), (5, 1)]
+        assert rows(data.campaign_sellers, "cust_id", "pairs") == [(1, 1), (2, 4)]
+        assert rows(data.sellers_across_sites) == [(n, day("03-01")) for n in range(1, 6)]
