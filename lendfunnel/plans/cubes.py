@@ -14,13 +14,17 @@ from lendfunnel.sources.snapshots import COHORT, EXPOSURE, MONTHLY, UNIVERSE
 
 Stored = TypeVar("Stored")
 
+# A cube's plan needs the same shuffle of these twice. Spark reuses a shuffle only if no cache lies
+# upstream of it, so where they derive from the cached sellers they are checkpointed instead.
+_SHUFFLED_TWICE = ("segmented_offers", "sellers_across_sites")
+
 
 def build_cubes(
     data: Datasets, names: Sequence[str], store: Callable[[str, DataFrame], Stored]
 ) -> dict[str, Stored]:
     """Hand each named cube to ``store``, which must write it, and return what ``store`` returns.
 
-    What the cubes share is cached until they are stored, so each log is scanned once however many
+    What the cubes share is kept until they are stored, so each log is scanned once however many
     cubes are built. The universe shares only the sellers with the funnel and is built beside it.
     """
     groups = [[n for n in names if n != UNIVERSE], [n for n in names if n == UNIVERSE]]
@@ -29,11 +33,17 @@ def build_cubes(
         data = data.with_one_seller_count()
     if {MONTHLY, COHORT} & set(names):
         data = data.with_one_activity()
+        if one_count:
+            # The offers meet the activity before their last shuffle, so it cannot be cached either.
+            data = data.with_activity(checkpointed(data.full_activity))
 
     def build(group: Sequence[str]) -> dict[str, Stored]:
         with ExitStack() as cached:
             for dataset in _shared_datasets(set(group), one_count):
-                cached.enter_context(persisted(getattr(data, dataset)))
+                if one_count and dataset in _SHUFFLED_TWICE:
+                    setattr(data, dataset, checkpointed(getattr(data, dataset)))
+                else:
+                    cached.enter_context(persisted(getattr(data, dataset)))
             stored = concurrently(data.spark, lambda name: store(name, getattr(data, name)), group)
         return dict(zip(group, stored))
 
@@ -50,12 +60,12 @@ def computed_cubes(data: Datasets, *names: str) -> dict[str, DataFrame]:
 def _shared_datasets(cubes: set[str], one_count: bool) -> list[str]:
     """The datasets that a set of cubes reads more than once, upstream first.
 
-    With ``one_count`` the seller-months are cached already, and mere selections of them need no
-    cache of their own. Their aggregate across sites does: Spark reuses no shuffle of cached rows.
+    With ``one_count`` the activity and the seller-months are kept already, and mere selections of
+    them need no copy of their own.
     """
     from_offers = len(cubes & {MONTHLY, COHORT})
     reused = {
-        "full_activity": from_offers > 0,
+        "full_activity": from_offers > 0 and not one_count,
         "campaign_sellers": from_offers > 0 and EXPOSURE in cubes and not one_count,
         "segmented_offers": from_offers > 0,
         "touched_credits": from_offers > 1,

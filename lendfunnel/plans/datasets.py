@@ -54,6 +54,10 @@ class Datasets:
         """The same datasets, all derived from ``full_activity``, so that caching it serves all."""
         return Datasets(self.sources, self.campaign, self.full_activity, self._shared_sellers)
 
+    def with_activity(self, stored: DataFrame) -> Datasets:
+        """The same datasets, derived from an activity table that has been computed already."""
+        return Datasets(self.sources, self.campaign, stored, self._shared_sellers)
+
     def with_one_seller_count(self) -> Datasets:
         """The same datasets, all taking eligibility from ``seller_months``, to cache it for all."""
         return Datasets(self.sources, self.campaign, self._shared_activity, self.seller_months)

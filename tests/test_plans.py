@@ -157,3 +157,14 @@ def test_all_cubes_take_their_sellers_from_one_scan(spark, sample_dir, table):
     plans = build_cubes(Datasets.open(spark, sample_dir), list(CUBES), lambda _, cube: plan(cube))
     scan = rf"Location: .*{table}.*\n(?:PushedFilters: (.*))?"
     assert len({filters for text in plans.values() for filters in re.findall(scan, text)}) == 1
+
+
+def test_cubes_built_together_repeat_no_shuffle_of_offers_or_sellers(at_scale, sample_dir):
+    def reused_columns(_, cube):
+        cube.collect()
+        return re.findall(r"\) ReusedExchange .*\nOutput \[\d+\]: \[(.*)\]", plan(cube))
+
+    reused = build_cubes(Datasets.open(at_scale, sample_dir), list(CUBES), reused_columns)
+    assert any("offer_lc" in columns for columns in reused["monthly_cube"])
+    assert any("offer_lc" in columns for columns in reused["cohort_cube"])
+    assert any(re.fullmatch(r"cust_id\S+, month\S+", each) for each in reused["universe_cube"])
