@@ -22,7 +22,7 @@ from lendfunnel.reports.dashboards import PANELS, SHARED_PANELS, Reports, with_p
 from lendfunnel.runtime import concurrently
 from lendfunnel.sources.extract import write_extract
 from lendfunnel.sources.folders import Folder
-from lendfunnel.sources.snapshots import CUBES, MONTHLY
+from lendfunnel.sources.snapshots import CUBES, MONTHLY, UNIVERSE
 
 DASHBOARD_DATA = (*with_panels(PANELS), *SHARED_PANELS)
 ALL_REPORTS = (*DASHBOARD_DATA, "sheet_summary")
@@ -47,7 +47,8 @@ def refresh(
 
     Every run covers the whole period, which is how late rows get counted. With ``incremental`` it
     gets there by adding the newly loaded log rows to what the last such run stored. Calling it
-    again with the same settings after a failure builds only the cubes that were not finished.
+    again with the same settings after a failure builds only the cubes that were not finished, and
+    a full run that finished a funnel cube builds them from the activity that it kept.
 
     With ``replay``, no source is read: the dashboards are rebuilt from the published snapshots and
     the settings recorded with them, while snapshots, extract and summary stay as they are.
@@ -70,7 +71,7 @@ def refresh(
         data = Datasets(sources, campaign)
         if incremental:
             data = Datasets(sources, campaign, update_activity(data, output))
-        build_snapshots(data, run)
+        build_snapshots(data, run, keep_activity=not incremental)
         run.publish()
         _write_reports(run, output, with_spreadsheet=True)
         run.close()
@@ -79,9 +80,18 @@ def refresh(
     return run
 
 
-def build_snapshots(data: Datasets, run: Run, names: Sequence[str] = tuple(CUBES)) -> None:
-    """Build and store those of the named cubes that a run has not finished yet."""
-    build_cubes(data, [name for name in run.unfinished() if name in names], run.store)
+def build_snapshots(
+    data: Datasets, run: Run, names: Sequence[str] = tuple(CUBES), *, keep_activity: bool = True
+) -> None:
+    """Build and store those of the named cubes that a run has not finished yet.
+
+    The run keeps the activity table for a restart. Pass ``keep_activity=False`` if ``data`` takes
+    it from a stored table already.
+    """
+    missing = [name for name in run.unfinished() if name in names]
+    if keep_activity and any(name != UNIVERSE for name in missing):
+        data = data.with_activity(run.keep_activity(data.full_activity))
+    build_cubes(data, missing, run.store)
 
 
 def _write_reports(run: Run, output: Folder, *, with_spreadsheet: bool) -> None:

@@ -2,7 +2,8 @@
 
 Run ``n`` writes its snapshots to ``runs/<n>``, next to small records of its progress. Readers use
 the newest run that has the ``published`` record. That record is a single file, added once all four
-cubes are finished, so the four snapshots replace those of the previous run in one step.
+cubes are finished, so the four snapshots replace those of the previous run in one step. A run also
+keeps the activity table behind its funnel cubes, so that a restart need not read the logs again.
 """
 
 from __future__ import annotations
@@ -11,7 +12,14 @@ from pyspark.sql import DataFrame
 
 from lendfunnel.config import Campaign
 from lendfunnel.sources.folders import Folder
-from lendfunnel.sources.snapshots import CUBES, MissingSnapshotError, read_snapshot, write_snapshot
+from lendfunnel.sources.sinks import is_complete, replacing
+from lendfunnel.sources.snapshots import (
+    CUBES,
+    UNIVERSE,
+    MissingSnapshotError,
+    read_snapshot,
+    write_snapshot,
+)
 
 _STARTED, _PUBLISHED, _CLOSED = "started.json", "published.json", "closed.json"
 
@@ -54,6 +62,17 @@ class Run:
         """The cubes that remain to be built."""
         return [name for name in CUBES if not self.folder.has(_finished(name))]
 
+    def keep_activity(self, activity: DataFrame) -> DataFrame:
+        """Store an activity table and read it back, unless a finished cube was built from one.
+
+        That one is then returned instead, so the funnel cubes of a run all see the same log rows.
+        """
+        folder = self.folder / "activity"
+        finished = CUBES.keys() - {UNIVERSE, *self.unfinished()}
+        if not (finished and is_complete(folder)):
+            replacing(activity).parquet(folder.path)
+        return folder.spark.read.schema(activity.schema).parquet(folder.path)
+
     def store(self, name: str, cube: DataFrame) -> None:
         """Write a cube's snapshot, over any partial one, and record it as finished."""
         write_snapshot(cube, self.folder, name)

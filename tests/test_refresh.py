@@ -10,15 +10,17 @@ import pytest
 
 from lendfunnel import CAMPAIGN
 from lendfunnel.cli import main
-from lendfunnel.jobs.refresh import ALL_REPORTS, DASHBOARD_DATA, refresh
+from lendfunnel.jobs.refresh import ALL_REPORTS, DASHBOARD_DATA, build_snapshots, refresh
 from lendfunnel.jobs.runs import Run
 from lendfunnel.jobs.validation import SchemaError, checked_sources
+from lendfunnel.plans.datasets import Datasets
+from lendfunnel.plans.events import EVENT_DAYS
 from lendfunnel.sources.extract import read_extract, write_extract
 from lendfunnel.sources.folders import Folder
 from lendfunnel.sources.sinks import read_report
 from lendfunnel.sources.snapshots import CUBES, MissingSnapshotError, read_snapshot, write_snapshot
 from lendfunnel.sources.tables import TABLES
-from tests.building import day, write_table
+from tests.building import day, sellers, touches, write_table
 from tests.comparing import assert_matches_definition, rows
 from tests.messy import messy_tables
 
@@ -148,6 +150,31 @@ def test_a_failed_refresh_stays_unpublished_and_is_resumed(
     assert_reports_match(output, ["penetration", "sheet_summary"], messy_dir)
 
 
+def test_a_restart_builds_the_other_cubes_without_the_logs(spark, sources, messy_dir, output):
+    run = Run.start(output, messy_dir, CAMPAIGN)
+    build_snapshots(Datasets.open(spark, messy_dir), run, ["exposure_cube"])
+
+    without_logs = messy_tables(seed=1) | {name: [] for name in EVENT_DAYS}
+    build_snapshots(Datasets.open(spark, sources(**without_logs)), run)
+    for name, cube in run.cubes().items():
+        assert_matches_definition(cube, name, messy_dir)
+
+
+@pytest.mark.parametrize("cube_finished", [False, True])
+def test_a_restart_reads_the_logs_unless_it_has_a_cube_and_its_whole_activity(
+    spark, sources, empty_dir, output, cube_finished
+):
+    run, empty = Run.start(output, "here", CAMPAIGN), Datasets.open(spark, empty_dir)
+    run.keep_activity(empty.full_activity)
+    if cube_finished:
+        run.folder.add_record("monthly_cube.finished.json", {"rows": 0})
+        Path(run.folder.path, "activity", "_SUCCESS").unlink()
+
+    grown = Datasets.open(spark, sources(**sellers(1), **touches("03-02")))
+    build_snapshots(grown, run, ["exposure_cube"])
+    assert rows(read_snapshot(run.folder, "exposure_cube"), "views", "clicks") == [(1, 1)]
+
+
 def test_only_an_open_run_with_the_same_settings_is_resumed(output):
     first = Run.start(output, "here", CAMPAIGN)
     assert Run.start(output, "here", CAMPAIGN).folder.path == first.folder.path
